@@ -1,0 +1,16 @@
+"""The plain SQL statements of what queries return."""
+
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parents[1]
+_SHARED_VIEWS = Path(__file__).with_name("shared_views.sql")
+
+
+def statements() -> dict[str, str]:
+    """Every query's SQL file by name, as a self-contained DuckDB statement over the data folder's tables."""
+    views = _SHARED_VIEWS.read_text(encoding="utf-8")
+    return {
+        path.stem: f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        for path in sorted(_PACKAGE.rglob("*.sql"))
+        if path != _SHARED_VIEWS
+    }
