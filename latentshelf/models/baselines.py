@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentshelf import defaults
+from latentshelf.functions.ratings import has_both_ids
 from latentshelf.functions.vectors import elementwise
 from latentshelf.models.least_squares import explicit_terms
 from latentshelf.operators.ids import SIDES, one_side, stack_sides
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.ranking_metrics import average_precision, collect_hits
-from latentshelf.sources.storage import materialize
+from latentshelf.sources.storage import materialize, materialize_and_measure
 from latentshelf.sources.tables import literal_rows
 
 
@@ -44,8 +45,10 @@ class OffsetModel:
     def __init__(self, ratings: DataFrame, sweeps: int = defaults.ITERATIONS, reg_param: float = defaults.REG_PARAM):
         if sweeps < 1:
             raise ValueError(f"at least one sweep is needed, not {sweeps}")
-        self.terms = materialize(explicit_terms(ratings))
-        self.mean = F.lit(self.terms.agg(F.sum("target") / F.sum("weight")).first()[0]).cast("double")
+        terms, measured = materialize_and_measure(explicit_terms(ratings), mean=F.sum("target") / F.sum("weight"))
+        # Stated up front, the filter that joins infer makes both uses of `books` one shuffle.
+        self.terms = terms.where(has_both_ids())
+        self.mean = F.lit(measured["mean"]).cast("double")
         residual = F.col("target") - F.col("weight") * (self.mean + F.col("offset"))
         best_offset = (F.sum(residual) / F.sum("weight") / (1 + reg_param)).alias("offset")
 

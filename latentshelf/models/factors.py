@@ -2,8 +2,7 @@
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,17 +20,18 @@ from latentshelf.sources.storage import Workspace, materialize
 _TABLES = ("user_vectors", "book_vectors")
 
 
-@dataclass(frozen=True)
 class FactorModel:
     """`users` has user_id and features, `books` has book_id and features; their dot product is a score."""
 
-    users: DataFrame
-    books: DataFrame
+    def __init__(self, users: DataFrame, books: DataFrame, rank: int | None = None):
+        self.users, self.books, self._rank = users, books, rank
 
-    @cached_property
+    @property
     def rank(self) -> int:
-        """The length of the vectors."""
-        return vector_length(self.books)
+        """The length of the vectors. Unless it was given, it is read from one of them on first use."""
+        if self._rank is None:
+            self._rank = vector_length(self.books)
+        return self._rank
 
     def predict(self, rows: DataFrame, keep_cold: bool = False) -> DataFrame:
         """Add the unclipped `prediction` for each row's user and book.
@@ -52,7 +52,8 @@ class FactorModel:
 
     def for_users(self, chosen: DataFrame) -> "FactorModel":
         """The model of the users who occur in `chosen`, so that no other user is searched for."""
-        return FactorModel(self.users.join(chosen.select("user_id").distinct(), "user_id", "semi"), self.books)
+        users = self.users.join(chosen.select("user_id").distinct(), "user_id", "semi")
+        return FactorModel(materialize(users), self.books, self._rank)
 
     def recommend(self, k: int = defaults.LIST_LENGTH, exclude: DataFrame | None = None) -> DataFrame:
         """(user_id, matches): each user's exact k best books, leaving out the pairs in `exclude`."""
@@ -65,8 +66,8 @@ class FactorModel:
 
     def materialized(self) -> "FactorModel":
         """The same model, computed once and cut loose from the job that made it."""
-        spark = self.users.sparkSession
-        return FactorModel(*concurrently(spark, lambda: materialize(self.users), lambda: materialize(self.books)))
+        writes = (partial(materialize, side) for side in (self.users, self.books))
+        return FactorModel(*concurrently(self.users.sparkSession, *writes), self._rank)
 
     def save(self, workspace: Workspace, inputs: dict[str, Any] | None = None) -> "FactorModel":
         """Save the tables user_vectors and book_vectors, and return the model as loaded back.
@@ -75,7 +76,7 @@ class FactorModel:
         """
         note = {"model_id": uuid.uuid4().hex, "inputs": inputs}
         writes = (partial(workspace.save, *table, note=note) for table in zip(_TABLES, (self.users, self.books)))
-        return FactorModel(*concurrently(workspace.spark, *writes))
+        return FactorModel(*concurrently(workspace.spark, *writes), self._rank)
 
     @classmethod
     def load(cls, workspace: Workspace) -> "FactorModel":

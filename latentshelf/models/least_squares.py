@@ -5,15 +5,18 @@ a stored model both need the step itself, applied to given vectors.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentshelf.functions.columns import total
 from latentshelf.kernels.least_squares import Equations, normal_equations, solve
-from latentshelf.operators.blocks import BlockKernel, apply_to_blocks
+from latentshelf.operators.blocks import LinkedBlocks
 from latentshelf.operators.joins import lookup
 from latentshelf.session import core_count
 from latentshelf.sources.schemas import PAIR
@@ -51,47 +54,42 @@ def implicit_terms(strengths: DataFrame, alpha: float) -> DataFrame:
     )
 
 
-class _Blocks:
-    """Terms laid out in blocks, with the partners whose vectors each block needs."""
-
-    def __init__(self, terms: DataFrame, n_blocks: int, *keys: str):
-        self.n_blocks = n_blocks
-        self.terms = terms.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(n_blocks)))
-        self.needs = materialize(self.terms.select("block", "partner_id").distinct())
-
-    def apply(self, partners: DataFrame, kernel: BlockKernel, schema: str) -> DataFrame:
-        """Send each partner's vector once to every block that needs it, and run the kernel there."""
-        return apply_to_blocks(self.terms, lookup(self.needs, partners, "partner_id"), self.n_blocks, kernel, schema)
-
-
 class SideSolver:
     """Solves for the vectors of all users or all books of some `terms`, again and again.
 
     An entity's terms normally lie in one block and are solved there. One with more terms than half a
     block is salted over several; each sends its share of the normal equations, and those are summed.
-    The terms are read on every solve, so they should be a saved or materialized table.
+    The terms are read more than once, so they should be a saved or materialized table.
     """
 
     def __init__(self, terms: DataFrame, side: str, terms_per_block: int = TERMS_PER_BLOCK):
-        self.key = f"{side}_id"
-        self.partner_key = "book_id" if side == "user" else "user_id"
-        terms = terms.withColumnsRenamed({self.key: "entity_id", self.partner_key: "partner_id"})
+        self._key = f"{side}_id"
+        self._partner_key = "book_id" if side == "user" else "user_id"
+        terms = terms.withColumnsRenamed({self._key: "entity_id", self._partner_key: "partner_id"})
         part_size = math.ceil(terms_per_block / 2)
-        sizes = terms.groupBy("entity_id").count()
-        is_heavy = F.col("count") > part_size
+        sizes = terms.groupBy("entity_id").count().withColumn("n_parts", F.ceil(F.col("count") / part_size))
+        is_heavy = F.col("n_parts") > 1
         n_light, n_heavy = sizes.agg(total("count", ~is_heavy), total("count", is_heavy)).first()
 
-        def block_count(n_terms: int) -> int:
+        def in_blocks(rows: DataFrame, n_terms: int, *keys: Column | str) -> LinkedBlocks:
             to_use_cores = min(core_count(terms.sparkSession), n_terms // MIN_TERMS_PER_BLOCK)
-            return max(1, to_use_cores, math.ceil(n_terms / terms_per_block))
+            n_blocks = max(1, to_use_cores, math.ceil(n_terms / terms_per_block))
+            block = F.pmod(F.xxhash64(*keys), F.lit(n_blocks))
+            return LinkedBlocks(rows.withColumn("block", block), n_blocks, "partner_id")
 
-        self.heavy = None
+        self._heavy = None
         if n_heavy:
-            parts = materialize(sizes.where(is_heavy).select("entity_id", F.ceil(F.col("count") / part_size).alias("parts")))
-            salted = lookup(terms, parts, "entity_id").withColumn("part", F.pmod(F.xxhash64("partner_id"), "parts"))
-            self.heavy = _Blocks(salted, block_count(n_heavy), "entity_id", "part")
-            terms = lookup(terms, parts, "entity_id", "anti")
-        self.light = _Blocks(terms, block_count(n_light), "entity_id")
+            heavy = materialize(sizes.where(is_heavy))
+            part = F.pmod(F.xxhash64("partner_id"), "n_parts")
+            self._heavy = in_blocks(lookup(terms, heavy, "entity_id"), n_heavy, "entity_id", part)
+            terms = lookup(terms, heavy, "entity_id", "anti")
+        self._light = in_blocks(terms, n_light, "entity_id")
+
+    @contextmanager
+    def kept_in_place(self) -> Iterator[None]:
+        """Keep the terms where they are for repeated solves, so that only vectors are shuffled."""
+        with self._light.kept_in_place(), self._heavy.kept_in_place() if self._heavy else nullcontext():
+            yield
 
     def solve(
         self, partners: DataFrame, reg_param: float, nonnegative: bool = True, background: np.ndarray | float = 0.0
@@ -104,14 +102,20 @@ class SideSolver:
         """
         if reg_param <= 0:
             raise ValueError(f"the solution is only unique for a positive reg_param, not {reg_param}")
-        partners = partners.select(F.col(self.partner_key).alias("partner_id"), "features")
+        partners = partners.select(self._partner_key, "features").toDF("partner_id", "features")
+        solved = partial(solve, reg_param=reg_param, nonnegative=nonnegative, background=background)
+
+        def solve_block(terms, vectors):
+            return map(solved, normal_equations(terms, vectors))
+
+        def share_out(terms, vectors):
+            return map(Equations.to_arrow, normal_equations(terms, vectors))
 
-        def solved(equations):
-            return solve(equations, reg_param, nonnegative, background)
+        def solve_shares(shares):
+            return pa.table(solved(Equations.summed(shares)))
 
-        solutions = self.light.apply(partners, lambda *block: map(solved, normal_equations(*block)), _SOLUTIONS)
-        if self.heavy:
-            shares = self.heavy.apply(partners, lambda *block: map(Equations.to_arrow, normal_equations(*block)), _EQUATIONS)
-            summed = shares.groupBy("entity_id").applyInArrow(lambda parts: pa.table(solved(Equations.summed(parts))), _SOLUTIONS)
-            solutions = solutions.unionByName(summed)
-        return solutions.withColumnRenamed("entity_id", self.key)
+        solutions = self._light.apply(partners, solve_block, _SOLUTIONS)
+        if self._heavy:
+            shares = self._heavy.apply(partners, share_out, _EQUATIONS)
+            solutions = solutions.unionByName(shares.groupBy("entity_id").applyInArrow(solve_shares, _SOLUTIONS))
+        return solutions.withColumnRenamed("entity_id", self._key)

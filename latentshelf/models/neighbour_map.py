@@ -17,7 +17,7 @@ from latentshelf.functions.draws import random_bits
 from latentshelf.functions.vectors import dot
 from latentshelf.kernels.layout import relax
 from latentshelf.models.geometry import principal_coordinates
-from latentshelf.operators.blocks import apply_to_blocks, vector_shape
+from latentshelf.operators.blocks import LinkedBlocks, vector_shape
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.numbering import number_rows
 from latentshelf.search.approximate import RECALL, CellIndex, without_self
@@ -58,14 +58,14 @@ def lay_out(
     n_regions = max(to_use_cores, math.ceil(n_points / points_per_region))
     graph = graph.withColumn("block", F.floor((F.col("row_num") - 1) / math.ceil(n_points / n_regions)))
     ends = F.explode(F.array_append("neighbours", F.col("point_id")))
-    needs = materialize(graph.select("block", ends.alias("point_id")).distinct())
+    regions = LinkedBlocks(graph, n_regions, ends.alias("point_id"))
 
     schedule = _FIRST_STEP_SIZE * np.linspace(1, 0, sweeps * _STEPS_PER_SWEEP, endpoint=False) ** 2
-    for sweep, step_sizes in enumerate(np.split(schedule, sweeps)):
-        crowd = positions.orderBy(random_bits("crowd", seed + sweep, "point_id")).limit(CROWD_SAMPLE).toArrow()
-        kernel = partial(relax, crowd=crowd, n_points=n_points, step_sizes=step_sizes, seed=seed + sweep)
-        moved = apply_to_blocks(graph, lookup(needs, positions, "point_id"), n_regions, kernel, _POSITIONS)
-        positions = materialize(moved)
+    with regions.kept_in_place():
+        for sweep, step_sizes in enumerate(np.split(schedule, sweeps)):
+            crowd = positions.orderBy(random_bits("crowd", seed + sweep, "point_id")).limit(CROWD_SAMPLE).toArrow()
+            kernel = partial(relax, crowd=crowd, n_points=n_points, step_sizes=step_sizes, seed=seed + sweep)
+            positions = materialize(regions.apply(positions, kernel, _POSITIONS))
     return lookup(keyed, positions, "point_id").drop("point_id")
 
 

@@ -1,19 +1,19 @@
 """Bringing a stored model up to date without training it from scratch."""
 
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentshelf import defaults
-from latentshelf.functions.columns import total
 from latentshelf.functions.vectors import dot
 from latentshelf.models.factors import FactorModel
 from latentshelf.models.least_squares import SideSolver, explicit_terms
-from latentshelf.operators.joins import lookup
+from latentshelf.operators.joins import complete, lookup
 from latentshelf.session import concurrently
 from latentshelf.sources.storage import Workspace, materialize
+from latentshelf.sources.tables import literal_rows
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, reg_param: float = defaults.REG_PARAM) -> DataFrame:
@@ -34,10 +34,13 @@ def refresh(
 ) -> tuple[FactorModel, DataFrame]:
     """Go on training from the model's own vectors; return the new model and its convergence trace.
 
-    Each sweep solves exactly for all books, then all users, and saves both, so a stopped run with the
-    same `inputs` goes on where it was. Ratings that the model cannot score are ignored, and vectors
-    without ratings stay. The trace comes from the users' solutions and costs no pass over the ratings.
+    Each sweep solves exactly for all books, then all users. The users are all that the next sweep needs
+    and are saved, so a stopped run with the same `inputs` goes on where it was. Ratings that the model
+    cannot score are ignored, and vectors without ratings stay. After the start, the trace comes from
+    the users' solutions and costs no pass over the ratings.
     """
+    if sweeps < 1:
+        raise ValueError(f"at least one sweep is needed, not {sweeps}")
     terms = materialize(
         lookup(lookup(explicit_terms(ratings), model.users, "user_id", "semi"), model.books, "book_id", "semi")
     )
@@ -45,31 +48,28 @@ def refresh(
         workspace.spark, lambda: SideSolver(terms, "user"), lambda: SideSolver(terms, "book")
     )
     inputs = {**inputs, "reg_param": reg_param}
-
-    def half_sweep(name: str, solver: SideSolver, partners: DataFrame) -> DataFrame:
-        return workspace.stage(name, inputs, lambda: solver.solve(partners, reg_param))
-
-    users, books = model.users, model.books
-    trace = [_starting_point(model, terms, reg_param)]
-    for sweep in range(1, sweeps + 1):
-        books = half_sweep(f"sweeps/{sweep}/books", book_solver, users)
-        users = half_sweep(f"sweeps/{sweep}/users", user_solver, books)
-        penalty = F.col("penalty") + F.col("partner_penalty")
-        trace.append(_trace_row(users, sweep, F.col("n_ratings"), F.col("squared_error"), penalty))
-    refreshed = FactorModel(_overlay(model.users, users, "user_id"), _overlay(model.books, books, "book_id"))
-    return refreshed, reduce(DataFrame.unionByName, trace)
-
-
-def _trace_row(rows: DataFrame, sweep: int, n_ratings: Column, squared_error: Column, penalty: Column) -> DataFrame:
-    return rows.agg(
-        F.lit(sweep).alias("round_no"),
-        total(n_ratings).alias("n_ratings"),
-        F.sum(squared_error + penalty).alias("objective"),
-        F.sqrt(F.sum(squared_error) / F.sum(n_ratings)).alias("rmse"),
+    users, swept = model.users, []
+    with user_solver.kept_in_place(), book_solver.kept_in_place():
+        for sweep in range(1, sweeps + 1):
+            books = book_solver.solve(users, reg_param)
+            if sweep == sweeps:
+                books = materialize(books)
+            users = workspace.stage(f"sweeps/{sweep}", inputs, partial(user_solver.solve, books, reg_param))
+            swept.append(users.withColumn("round_no", F.lit(sweep)))
+
+    losses = reduce(DataFrame.unionByName, swept).select(
+        "round_no", "n_ratings", "squared_error", (F.col("penalty") + F.col("partner_penalty")).alias("penalty")
+    )
+    trace = losses.union(_starting_losses(model, terms, reg_param)).groupBy("round_no").agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        (F.sum("squared_error") + F.sum("penalty")).alias("objective"),
+        F.sqrt(F.sum("squared_error") / F.sum("n_ratings")).alias("rmse"),
     )
+    refreshed = FactorModel(_overlay(model.users, users, "user_id"), _overlay(model.books, books, "book_id"))
+    return refreshed, complete(literal_rows(workspace.spark, zip(range(sweeps + 1)), "round_no INT"), trace)
 
 
-def _starting_point(model: FactorModel, terms: DataFrame, reg_param: float) -> DataFrame:
+def _starting_losses(model: FactorModel, terms: DataFrame, reg_param: float) -> DataFrame:
     users = model.users.select("user_id", F.col("features").alias("x"))
     books = model.books.select("book_id", F.col("features").alias("y"))
     scored = lookup(lookup(terms, users, "user_id"), books, "book_id").withColumns({
@@ -77,7 +77,7 @@ def _starting_point(model: FactorModel, terms: DataFrame, reg_param: float) -> D
         "lengths": dot("x", "x", model.rank) + dot("y", "y", model.rank),
     })
     squared_error = F.col("square") + F.col("score") * (F.col("weight") * F.col("score") - 2 * F.col("target"))
-    return _trace_row(scored, 0, F.col("n"), F.abs(squared_error), reg_param * F.col("n") * F.col("lengths"))
+    return scored.select(F.lit(0), "n", F.abs(squared_error), reg_param * F.col("n") * F.col("lengths"))
 
 
 def _overlay(stored: DataFrame, solved: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Dense linear algebra on bounded blocks of rows."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -9,31 +10,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latentshelf.kernels.least_squares import outer_product_sums
+from latentshelf.operators.joins import lookup
+from latentshelf.sources.storage import materialize
 
 BlockKernel = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
 
 
-def apply_to_blocks(
-    left: DataFrame, right: DataFrame, n_blocks: int, kernel: BlockKernel, schema: StructType | str
-) -> DataFrame:
-    """Run `kernel` on the rows that two tables have for each `block`, from 0 to `n_blocks` - 1.
+def _into_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """One partition per block. The columns are renamed to themselves, as both sides may come from one table."""
+    renewed = (f"`{name}` AS `{name}`" for name in rows.columns if name != "block")
+    return rows.selectExpr(*renewed, "INT(block) AS block").repartitionById(max(n_blocks, 1), "block")
 
-    Every block gets a task of its own. The caller keeps blocks small enough to fit in memory.
+
+class Blocks:
+    """Rows cut by their `block`, from 0 to `n_blocks` - 1, into tasks of their own.
+
+    The caller keeps blocks small enough to fit in memory.
     """
 
-    def by_block(rows: DataFrame):
-        numbered = rows.select(
-            *(F.col(name).alias(name) for name in rows.columns if name != "block"),
-            F.col("block").cast("int").alias("block"),
-        )
-        return numbered.repartitionById(max(n_blocks, 1), "block").groupBy("block")
+    def __init__(self, rows: DataFrame, n_blocks: int):
+        self.rows, self.n_blocks = _into_blocks(rows, n_blocks), n_blocks
+
+    def apply(self, others: DataFrame, kernel: BlockKernel, schema: StructType | str) -> DataFrame:
+        """Run `kernel` on each block's rows and the `others` that name the same block."""
+
+        def run(own_rows, other_rows):
+            if not (len(own_rows) and len(other_rows)):
+                return pa.table({})
+            return pa.Table.from_batches(list(kernel(own_rows, other_rows)))
+
+        other_blocks = _into_blocks(others, self.n_blocks).groupBy("block")
+        return self.rows.groupBy("block").cogroup(other_blocks).applyInArrow(run, schema)
+
+    @contextmanager
+    def kept_in_place(self) -> Iterator[None]:
+        """Cache the blocks, so that a loop shuffles them once. A lost block is simply computed again."""
+        self.rows.persist()
+        try:
+            yield
+        finally:
+            self.rows.unpersist()
+
+
+class LinkedBlocks(Blocks):
+    """Blocks whose rows refer to changing values, such as the vectors of the books that users rated.
+
+    `links` yields the ids that a row refers to, under the name of the values' key.
+    """
 
-    def run(left_rows, right_rows):
-        if not (len(left_rows) and len(right_rows)):
-            return pa.table({})
-        return pa.Table.from_batches(list(kernel(left_rows, right_rows)))
+    def __init__(self, rows: DataFrame, n_blocks: int, links: Column | str):
+        super().__init__(rows, n_blocks)
+        self._needs = materialize(rows.select(links, "block").distinct())
 
-    return by_block(left).cogroup(by_block(right)).applyInArrow(run, schema)
+    def apply(self, others: DataFrame, kernel: BlockKernel, schema: StructType | str) -> DataFrame:
+        """Send each value once to every block that refers to it, however often, and run `kernel` there."""
+        return super().apply(lookup(self._needs, others, self._needs.columns[0]), kernel, schema)
 
 
 def gram_matrix(rows: DataFrame, values: Column, width: int, places: Column | None = None) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from latentshelf.functions.columns import ascii_lower
 from latentshelf.operators.joins import lookup
 from latentshelf.sources.schemas import PAIR
+from latentshelf.sources.storage import materialize
 
 _SLUG_LENGTH = 40
 
@@ -30,13 +31,8 @@ def genre_fields(records: DataFrame) -> DataFrame:
 
 
 def attach_genres(rows: DataFrame, records: DataFrame, book_map: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows to their book's genre records, through the id map. Repeats on either side multiply.
-
-    Equal records travel as one row with a count, so a heap of copies makes no hot key on their side.
-    """
-    counted = records.groupBy("book_key", "genres").agg(F.count("*").alias("copies"))
-    joined = lookup(rows, lookup(counted, book_map, "book_key"), "book_id", how)
-    return joined.withColumn("copies", F.explode_outer(F.sequence(F.lit(1), "copies"))).drop("copies")
+    """Join rows to their book's genre records, through the id map. Repeats on either side multiply."""
+    return lookup(rows, lookup(records.select("book_key", "genres"), book_map, "book_key"), "book_id", how)
 
 
 def genre_weights(book_genres: DataFrame, book_map: DataFrame) -> DataFrame:
@@ -95,5 +91,5 @@ def subset_name(genre: Column) -> Column:
 
 def genre_subsets(interactions: DataFrame, weights: DataFrame) -> DataFrame:
     """Repeat each row for every `genre` of its book, with the `subset` folder that it belongs in."""
-    labels = weights.select("book_id", "genre", subset_name(F.col("genre")).alias("subset"))
+    labels = materialize(weights.select("book_id", "genre", subset_name(F.col("genre")).alias("subset")))
     return lookup(interactions, labels, "book_id")

@@ -33,5 +33,6 @@ def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
     """
     kept = lookup(table, changes.select(*keys), keys, "anti").withColumn("origin", F.lit("kept"))
     origin = F.when(F.col("existed"), "updated").otherwise("inserted")
-    changed = flag_known(changes, table, keys, "existed").select(*table.columns, origin.alias("origin"))
+    replaced = lookup(table.select(*keys), changes.select(*keys), keys, "semi")
+    changed = flag_known(changes, replaced, keys, "existed").select(*table.columns, origin.alias("origin"))
     return kept.unionByName(changed)

@@ -1,9 +1 @@
-SELECT event_id, user_id, book_id, rating,
-       CASE WHEN b.features IS NOT NULL THEN 'stored' WHEN g.features IS NOT NULL THEN 'genres' ELSE 'mean' END
-           AS vector_source,
-       list_dot_product(u.features::DOUBLE[], coalesce(b.features::DOUBLE[], g.features, (FROM mean_book_vector)))
-           AS prediction
-FROM held_out_ratings
-JOIN user_vectors u USING (user_id)
-LEFT JOIN book_vectors b USING (book_id)
-LEFT JOIN vectors_from_genres g USING (book_id)
+SELECT * FROM fallback_predictions

@@ -9,6 +9,7 @@ from latentshelf.models.cold_start import vectors_from_genres, vectors_from_meta
 from latentshelf.operators.features import category_features, standardised_features
 from latentshelf.operators.genres import taste_profiles, with_shares
 from latentshelf.operators.joins import lookup
+from latentshelf.operators.rating_metrics import regression_errors
 from latentshelf.operators.splitting import in_split, split_by_key
 from latentshelf.plans.inputs import DataFolder
 
@@ -47,6 +48,11 @@ def predict_with_cold_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired.select(*events.columns, "vector_source", dot("taste", "features", model.rank).alias("prediction"))
 
 
+def error_by_vector_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare held-out error for stored, genre-based and mean book vectors, to see what the fallback costs."""
+    return regression_errors(predict_with_cold_fallback(spark, data_dir), "vector_source")
+
+
 def learn_metadata_to_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every mapped book's vector from its metadata alone.
 

@@ -8,8 +8,15 @@ from latentshelf.models.evaluation import model_hits
 from latentshelf.operators import rating_metrics
 from latentshelf.operators.joins import complete
 from latentshelf.operators.lists import exposure, list_entries
-from latentshelf.operators.ranking_metrics import average_precision, metrics_at_depths, relevant_sets
+from latentshelf.operators.ranking_metrics import (
+    average_precision,
+    hits_in_lists,
+    metrics_at_depths,
+    relevant_pairs,
+    relevant_sets,
+)
 from latentshelf.plans.inputs import DataFolder
+from latentshelf.sources.schemas import PAIR
 from latentshelf.sources.storage import Workspace, materialize
 from latentshelf.sources.tables import literal_rows
 
@@ -45,17 +52,33 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_metrics.errors_by_genre(_held_out_predictions(data), data.genre_weights())
 
 
+def preview_worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the 20 held-out ratings that the model misses by most, to look over by eye."""
+    return rating_metrics.largest_errors(_held_out_predictions(DataFolder(spark, data_dir)).drop("cold_side"))
+
+
 def relevant_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect each user's set of held-out books, the ground truth of the ranking metrics."""
     return relevant_sets(DataFolder(spark, data_dir).relevant_pairs())
 
 
+def ranking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each user's ranked books with their relevant ones, the form that outside evaluators take."""
+    data = DataFolder(spark, data_dir)
+    truth = relevant_sets(data.relevant_pairs())
+    return data.model().for_users(truth).recommend().join(truth, "user_id").select(
+        "user_id", F.col("matches.book_id").alias("ranked_ids"), F.col("book_ids").alias("relevant_ids")
+    )
+
+
 def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each user's top 500 by average precision, with the mean over users on every row."""
     data = DataFolder(spark, data_dir)
     users = materialize(
         model_hits(data.model(), data.relevant_pairs()).select(
-            "user_id", "n_relevant", F.size("hit_ranks").cast("bigint").alias("n_hits"),
+            "user_id",
+            "n_relevant",
+            F.size("hit_ranks").cast("bigint").alias("n_hits"),
             average_precision().alias("average_precision"),
         )
     )
@@ -68,6 +91,15 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_at_depths(model_hits(data.model(), data.relevant_pairs()))
 
 
+def unseen_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the same metrics for lists as they would be served, without the books a user has already rated."""
+    data = DataFolder(spark, data_dir)
+    rated = data.training_ratings()
+    new_pairs = data.relevant_pairs().join(relevant_pairs(rated), list(PAIR), "anti")
+    lists = data.model().for_users(new_pairs).recommend(exclude=rated)
+    return metrics_at_depths(hits_in_lists(new_pairs, lists))
+
+
 def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which books the lists favour or never reach, next to how many people rated them."""
     data = DataFolder(spark, data_dir)

@@ -8,7 +8,7 @@ from latentshelf.operators.genres import genre_fields, vote_entries
 from latentshelf.operators.merging import current_shelf_states, latest_per_key, upsert
 from latentshelf.plans.inputs import DataFolder
 from latentshelf.session import concurrently
-from latentshelf.sources.genre_json import good_records, read_genre_json
+from latentshelf.sources.genre_json import good_records, json_fields, read_genre_json
 from latentshelf.sources.schemas import PAIR
 from latentshelf.sources.storage import Workspace, materialize
 from latentshelf.sources.tables import table_path
@@ -24,6 +24,11 @@ def ingest_genres_json(spark: SparkSession, data_dir: str, output_dir: str | Non
     return vote_entries(convert_genre_json(spark, table_path(data_dir, "genre_lines"), output_dir))
 
 
+def discover_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the top-level fields of the genre delivery and their types, assuming nothing about them."""
+    return json_fields(DataFolder(spark, data_dir).table("genre_lines"))
+
+
 def discover_genre_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the genre labels that the delivery holds, how often and with what votes, over every line."""
     return genre_fields(read_genre_json(spark, table_path(data_dir, "genre_lines")))

@@ -40,6 +40,10 @@ class DataFolder:
         """The rated events of the feed, each once."""
         return rated_events(self.feed())
 
+    def all_ratings(self) -> DataFrame:
+        """The rating triples of the history and of the feed together."""
+        return self.training_ratings().unionByName(self.held_out_ratings().drop("event_id"))
+
     def relevant_pairs(self) -> DataFrame:
         """The distinct (user, book) pairs that were rated in the feed."""
         return relevant_pairs(rating_triples(self.feed()))

@@ -27,6 +27,11 @@ def prepare_user_splits(spark: SparkSession, data_dir: str, output_dir: str | No
     return save_user_splits(spark, table_path(data_dir, "interactions"), output_dir)
 
 
+def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rating matrix as (user, book, rating): the rated rows with both ids, without their flags."""
+    return DataFolder(spark, data_dir).training_ratings()
+
+
 def filter_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the history for modelling: drop unrated rows, then the users with ten ratings or fewer."""
     return keep_active_users(drop_unrated(DataFolder(spark, data_dir).history()))
@@ -105,5 +110,5 @@ def drop_unseen_books(spark: SparkSession, data_dir: str, output_dir: str | None
 def write_genre_subsets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one subset of the history per genre, each in a folder of its own, and count what was written."""
     data = DataFolder(spark, data_dir)
-    subsets = genre_subsets(data.history(), data.genre_weights())
+    subsets = genre_subsets(data.history(), data.genre_weights()).hint("rebalance", "subset")
     return count_by(Workspace(spark, output_dir).save("subsets", subsets, partition_by=["subset"]), "genre")

@@ -19,6 +19,11 @@ def user_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.rank_users(DataFolder(spark, data_dir).history())
 
 
+def activity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many users and ratings each candidate for the minimum number of ratings would keep."""
+    return profiles.kept_by_threshold(DataFolder(spark, data_dir).history())
+
+
 def book_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each book's audience and ratings, to see which books have enough data to learn from."""
     return profiles.book_statistics(DataFolder(spark, data_dir).history())

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from latentshelf import defaults
 from latentshelf.functions.ratings import whole_stars
 from latentshelf.functions.vectors import norm
+from latentshelf.models.factors import FactorModel
+from latentshelf.models.updating import fold_in
 from latentshelf.operators.blocks import vector_length
 from latentshelf.operators.ids import SIDES, stack_sides
+from latentshelf.operators.joins import lookup
 from latentshelf.operators.lists import list_entries, spot_check
 from latentshelf.plans.inputs import DataFolder
 from latentshelf.search.exact import exact_top_k
@@ -51,6 +54,14 @@ def recommend_for_recent_users(spark: SparkSession, data_dir: str, hours: int =
     return list_entries(data.model().for_users(recent).recommend())
 
 
+def recommend_for_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 500 best unrated books for users whom the stored model lacks, by folding their ratings in."""
+    data = DataFolder(spark, data_dir)
+    model, ratings = data.model(), data.all_ratings()
+    newcomers = FactorModel(materialize(fold_in(model, ratings)), model.books)
+    return list_entries(newcomers.recommend(exclude=lookup(ratings, newcomers.users, "user_id", "semi")))
+
+
 def spot_check_recommendations(
     spark: SparkSession, data_dir: str, user_id: int = defaults.SPOT_CHECK_USER
 ) -> DataFrame:
@@ -72,7 +83,7 @@ def publish_recommendation_lists(spark: SparkSession, data_dir: str, output_dir:
     data = DataFolder(spark, data_dir)
     model, (user_map, book_map) = data.model(), data.id_maps()
     lists = exact_top_k(model.users, model.books.join(book_map, "book_id", "left"), defaults.LIST_LENGTH)
-    records = lists.join(user_map, "user_id", "left").select(
+    records = lists.where(F.size("matches") > 0).join(user_map, "user_id", "left").select(
         "user_id",
         "user_key",
         F.col("matches.book_id").alias("book_ids"),

@@ -55,7 +55,7 @@ def stars_from_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give vectors to the users whom the stored model lacks, from all their ratings, without retraining."""
     data = DataFolder(spark, data_dir)
-    return fold_in(data.model(), data.training_ratings().unionByName(data.held_out_ratings().drop("event_id")))
+    return fold_in(data.model(), data.all_ratings())
 
 
 def refresh_stored_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,14 +16,21 @@ from latentshelf.kernels.top_k import ROUNDING_MARGIN, exact_matches
 from latentshelf.operators.blocks import vector_shape
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.numbering import number_rows
-from latentshelf.search.shards import as_queries, drop_surplus_copies, items_per_shard, merge_answers, search_shards
+from latentshelf.search.shards import (
+    as_queries,
+    drop_surplus_copies,
+    items_per_shard,
+    matches_type,
+    merge_answers,
+    search_shards,
+)
 from latentshelf.sources.storage import materialize
 
 
 def exact_top_k(
     queries: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None, shard_size: int | None = None
 ) -> DataFrame:
-    """Each query's k best items, or all if there are fewer. Without items there are no rows.
+    """Each query's k best items, or all if there are fewer.
 
     `exclude` holds pairs, under the two id names, that must not be listed. They are masked before the
     cut, so a list stays full however many items its query excludes.
@@ -34,6 +41,8 @@ def exact_top_k(
     if exclude is None:
         items = drop_surplus_copies(items, n_items, k)
     packed = items.select(F.struct(*items.drop("features").columns).alias("item"), "features")
+    if not n_items:
+        return queries.select(query_name, F.array().cast(matches_type(packed)).alias("matches"))
     if n_items <= shard_size:
         shards = packed.withColumn("shard", F.lit(0))
     else:

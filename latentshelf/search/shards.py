@@ -6,15 +6,16 @@ number of the queries that asked for it, so its memory does not grow with either
 
 import math
 from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from latentshelf.functions.columns import literal_array
-from latentshelf.operators.blocks import apply_to_blocks
+from latentshelf.operators.blocks import Blocks
 from latentshelf.session import core_count
 
 VALUES_PER_SHARD = 1 << 23
@@ -50,6 +51,12 @@ def drop_surplus_copies(items: DataFrame, n_items: int, k: int) -> DataFrame:
     return items.withColumn("_copy_no", copy_no).where(F.col("_copy_no") <= k).drop("_copy_no")
 
 
+def matches_type(shards: DataFrame) -> ArrayType:
+    """The type of a list of matches with these items: the id, the score, then whatever is carried."""
+    item_id, *carried = (StructField(field.name, field.dataType) for field in shards.schema["item"].dataType)
+    return ArrayType(StructType([item_id, StructField("score", DoubleType()), *carried]))
+
+
 def search_shards(requests: DataFrame, shards: DataFrame, kernel: SearchKernel, k: int) -> DataFrame:
     """Answer each (query_id, shard) request from the `item` rows of that shard.
 
@@ -65,15 +72,10 @@ def search_shards(requests: DataFrame, shards: DataFrame, kernel: SearchKernel,
     n_lanes = F.get(literal_array(lanes, "int"), "shard")
     first_lane = F.get(literal_array(accumulate(lanes, initial=0), "int"), "shard")
 
-    item_id, *carried = (StructField(field.name, field.dataType) for field in shards.schema["item"].dataType)
-    match = StructType([item_id, StructField("score", DoubleType()), *carried])
-    return apply_to_blocks(
-        requests.withColumn("block", first_lane + F.pmod(F.xxhash64("query_id"), n_lanes)),
-        shards.where(n_lanes > 0).withColumn("block", F.explode(F.sequence(first_lane, first_lane + n_lanes - 1))),
-        sum(lanes),
-        lambda queries, items: kernel(queries, items, k),
-        StructType().add("query_id", LongType()).add("matches", ArrayType(match)).add("n_scored", LongType()),
-    )
+    answer = StructType().add("query_id", "long").add("matches", matches_type(shards)).add("n_scored", "long")
+    salted = requests.withColumn("block", first_lane + F.pmod(F.xxhash64("query_id"), n_lanes))
+    copied = shards.where(n_lanes > 0).withColumn("block", F.explode(F.sequence(first_lane, first_lane + n_lanes - 1)))
+    return Blocks(salted, sum(lanes)).apply(copied, partial(kernel, k=k), answer)
 
 
 def merge_answers(answers: DataFrame, n_shards: int, k: int) -> DataFrame:

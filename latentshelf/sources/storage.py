@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from latentshelf.sources import files
@@ -48,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows`, and compute named aggregates over them in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 @dataclass(frozen=True)
 class Version:
     """One finished write of a saved table."""
@@ -158,7 +165,7 @@ class Workspace:
         return self.save(name, build(), note=inputs, **options)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Save a summary under `reports/` and log its first rows."""
+        """Save a summary of a few rows under `reports/`, and log it."""
         saved = self.save(f"reports/{name}", rows)
         if log.isEnabledFor(logging.INFO):
             log.info("%s\n%s", name, saved.limit(_LOGGED_REPORT_ROWS).toPandas().to_string(index=False))

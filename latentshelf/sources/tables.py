@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from latentshelf.sources import schemas, storage
+from latentshelf.sources import files, schemas, storage
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that a data folder holds available to `spark.sql` under its name."""
+    present = files.list_names(spark, data_dir)
+    for name in schemas.TABLES:
+        if f"{name}.parquet" in present:
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     """Read shelf rows from plain Parquet or from a table that a job saved. 32-bit ids are widened."""
     if next(storage.live_versions(spark, path), None):

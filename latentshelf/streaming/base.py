@@ -55,9 +55,9 @@ class StreamedTable:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Consume everything that has arrived, and return the table."""
-        self.start(stream).awaitTermination()
+    def follow(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Run the stream until it stops, and return the table."""
+        self.start(stream, every).awaitTermination()
         return self.read()
 
 

@@ -28,7 +28,7 @@ class RatedLines(StreamedTable):
     schema = f"file_name STRING, line_no BIGINT, {schemas.INTERACTIONS}"
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        lines = batch if "line_no" in batch.columns else number_lines(batch, has_fixed_partitions=True)
         return drop_unrated(parse_shelf_lines(lines)).drop("is_malformed")
 
 
