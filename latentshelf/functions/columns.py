@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 
 
+def as_column(value: Column | str) -> Column:
+    """A column, given as itself or by name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
     return reduce(operator.or_, conditions)
@@ -33,8 +38,7 @@ def literal_array(values: Iterable[float], element_type: str) -> Column:
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of a count over the rows that meet `where`, and 0 over no rows."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+    return F.coalesce(F.sum(value if where is None else F.when(where, as_column(value))), F.lit(0))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from latentshelf.functions.columns import as_column
+
 
 def is_rated() -> Column:
     """Whether a row carries stars. A rating of 0 means shelved but not rated."""
@@ -20,11 +22,14 @@ def both_sides() -> Column:
 
 
 def whole_stars(score: Column | str) -> Column:
-    """A score rounded half up to whole stars. It is not clipped to the rating scale."""
-    return F.round(score).cast("int")
+    """A score rounded half up to whole stars. It is not clipped to the rating scale.
+
+    The difference of two truncations is exact, and spares the decimal that `round` builds per value.
+    """
+    return ((as_column(score) * 2).cast("bigint") - as_column(score).cast("bigint")).cast("int")
 
 
 def rmse(prediction: Column | str = "prediction") -> Column:
     """Aggregate: root mean squared error against `rating`, over the rows that have a prediction."""
-    error = F.col("rating") - (F.col(prediction) if isinstance(prediction, str) else prediction).cast("double")
+    error = F.col("rating") - as_column(prediction).cast("double")
     return F.sqrt(F.avg(error * error))

@@ -4,14 +4,13 @@ The expressions are written out term by term, so they run in generated code. `zi
 `aggregate` would be interpreted, and `posexplode` would multiply the rows to shuffle.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _sum_of(terms: Iterable[str]) -> Column:
-    return F.expr(" + ".join(terms) or "CAST(NULL AS DOUBLE)")
+# A long sum fused into a stage's generated method makes it too large for the JVM to compile, and ten
+# times slower. Starting from a zero that cannot be fused makes Spark split the sum into small methods.
+_MAX_FUSED_TERMS = 12
+_UNFUSED_ZERO = "aggregate(array(), 0D, (zero, nothing) -> zero)"
 
 
 def elementwise(template: str, length: int) -> Column:
@@ -20,9 +19,15 @@ def elementwise(template: str, length: int) -> Column:
     return F.expr(f"CAST(array({elements}) AS ARRAY<DOUBLE>)")
 
 
+def sum_of(terms: list[str]) -> Column:
+    """The sum of SQL terms in double precision, from the first to the last; null if there are none."""
+    start = [_UNFUSED_ZERO] if len(terms) > _MAX_FUSED_TERMS else []
+    return F.expr(" + ".join(start + terms) or "CAST(NULL AS DOUBLE)")
+
+
 def dot(left: str, right: str, length: int) -> Column:
-    """The dot product in double precision, summed from the first element to the last."""
-    return _sum_of(f"double({left}[{i}]) * double({right}[{i}])" for i in range(length))
+    """The dot product."""
+    return sum_of([f"double({left}[{i}]) * double({right}[{i}])" for i in range(length)])
 
 
 def norm(vector: str, length: int) -> Column:
@@ -32,7 +37,7 @@ def norm(vector: str, length: int) -> Column:
 
 def distance(left: str, right: str, length: int) -> Column:
     """The Euclidean distance."""
-    return F.sqrt(_sum_of(f"pow(double({left}[{i}]) - double({right}[{i}]), 2)" for i in range(length)))
+    return F.sqrt(sum_of([f"pow(double({left}[{i}]) - double({right}[{i}]), 2)" for i in range(length)]))
 
 
 def mean_vector(vector: str, length: int, weight: str = "1") -> Column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays hold about this many values, whatever the size of the block.
-TILE_VALUES = 1 << 20
+TILE_VALUES = 1 << 21
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from latentshelf.kernels.arrays import to_entries
 
@@ -12,6 +13,10 @@ _PUSH_SOFTENING = 0.01
 _LONGEST_MOVE = 4.0
 
 
+def _coordinates(positions: pa.Table) -> np.ndarray:
+    return np.array([positions["x"].to_numpy(), positions["y"].to_numpy()], np.float32)
+
+
 def relax(
     points: pa.Table, positions: pa.Table, crowd: pa.Table, n_points: int, step_sizes: np.ndarray, seed: int
 ) -> Iterator[pa.RecordBatch]:
@@ -19,34 +24,38 @@ def relax(
 
     The forces are the gradient of the LargeVis objective (Tang et al., 2016). `positions` covers the
     region's points and their neighbours; `crowd` is a sample of the whole map, which stands in for
-    the other regions. Points of other regions stay where they are. Positions are complex numbers.
+    the other regions. Points of other regions stay where they are.
     """
     points, positions = points.sort_by("point_id"), positions.sort_by("point_id")
     own_ids, known_ids = points["point_id"].to_numpy(), positions["point_id"].to_numpy()
-    spots = positions["x"].to_numpy() + 1j * positions["y"].to_numpy()
-    own = np.searchsorted(known_ids, own_ids)
-    tails, head_ids = to_entries(points["neighbours"])
-    tails, heads = own[tails], np.searchsorted(known_ids, head_ids)
-    strengths = to_entries(points["strengths"])[1]
-    ends = np.concatenate([tails, heads])
-    mass = 1 + np.bincount(ends, np.tile(strengths, 2), len(spots))[own]
-
-    outsiders = (crowd["x"].to_numpy() + 1j * crowd["y"].to_numpy())[~np.isin(crowd["point_id"], own_ids)]
-    own_share = len(own) / n_points if len(outsiders) else 1
+    spots, own = _coordinates(positions), np.searchsorted(known_ids, own_ids)
+    tail_rows, head_ids = to_entries(points["neighbours"])
+    tails, heads = own[tail_rows], np.searchsorted(known_ids, head_ids)
+    strengths = to_entries(points["strengths"])[1].astype(np.float32)
+
+    def per_point(ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(ends, values, len(known_ids))[own]
+
+    mass = 1 + per_point(tails, strengths) + per_point(heads, strengths)
+    outsiders = _coordinates(crowd)[:, ~np.isin(crowd["point_id"], own_ids)]
+    own_share = len(own) / n_points if outsiders.size else 1
     random = np.random.default_rng([seed, abs(int(own_ids[0]))])
-    shape = (len(own), _PUSHES_PER_POINT)
 
     for step_size in step_sizes:
-        gaps = spots[heads] - spots[tails]
-        pulls = strengths * gaps / (1 + gaps.real**2 + gaps.imag**2)
-        pulls = np.concatenate([pulls, -pulls])
-        force = (np.bincount(ends, pulls.real, len(spots)) + 1j * np.bincount(ends, pulls.imag, len(spots)))[own]
-
-        drawn = np.interp(random.random(shape), [0, own_share, 1], [0, len(own), len(own) + len(outsiders)])
-        gaps = spots[own, None] - np.concatenate([spots[own], outsiders]).take(drawn.astype(int), mode="clip")
-        squares = gaps.real**2 + gaps.imag**2
+        here = spots.take(own, axis=1)
+        gaps = spots.take(heads, axis=1) - spots.take(tails, axis=1)
+        pulls = gaps * (strengths / (1 + gaps[0] ** 2 + gaps[1] ** 2))
+        force = np.array([per_point(tails, pull) - per_point(heads, pull) for pull in pulls])
+
+        # Each point is pushed by its own stretch of one row of draws from the whole map.
+        pool = np.hstack([here, outsiders])
+        draws = random.random(len(own) + _PUSHES_PER_POINT - 1)
+        drawn = np.interp(draws, [0, own_share, 1], [0, len(own), pool.shape[1]]).astype(int)
+        gaps = here[:, None] - sliding_window_view(pool.take(drawn, axis=1, mode="clip"), len(own), axis=1)
+        squares = gaps[0] ** 2 + gaps[1] ** 2
         force += (gaps / ((_PUSH_SOFTENING + squares) * (1 + squares))).sum(axis=1)
 
         moves = step_size * force / mass
-        spots[own] += moves / np.maximum(1, np.abs(moves) / _LONGEST_MOVE)
-    yield pa.record_batch({"point_id": own_ids, "x": spots[own].real.copy(), "y": spots[own].imag.copy()})
+        spots[:, own] = here + moves / np.maximum(1, np.linalg.norm(moves, axis=0) / _LONGEST_MOVE)
+    x, y = spots.take(own, axis=1).astype(float)
+    yield pa.record_batch({"point_id": own_ids, "x": x, "y": y})

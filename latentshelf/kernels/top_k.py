@@ -1,8 +1,8 @@
 """Best matches by dot product between a block of queries and one shard of items.
 
-A matrix product shortlists the matches. Its summation order is up to the BLAS library, so equal
-vectors may score a last bit apart; the shortlist is therefore taken with a margin and scored again
-in element order. Scores then equal those of the SQL dot product, and ties go to the lower id.
+A fast single-precision matrix product shortlists the matches, with a margin that covers its rounding
+error. The shortlist is then scored in double precision and in element order. Final scores therefore
+equal those of the SQL dot product, equal vectors tie exactly, and ties go to the lower id.
 """
 
 from collections.abc import Iterator
@@ -13,45 +13,56 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from latentshelf.kernels.arrays import starts_of, tiles, to_entries, to_lists, to_matrix
 
-# Well above the relative rounding error of a dot product in double precision.
-ROUNDING_MARGIN = 1e-12
 # How many of a shard's longest vectors are scored first, to learn how far down a query has to look.
 LEAD_ITEMS = 8192
 
+_LARGEST_ROUGH_SCORE = np.finfo(np.float32).max
+
 
 class _Block:
-    """The queries and items of one task."""
+    """The queries and items of one task.
+
+    Rough scores are scaled to lie between -1 and 1, so they cannot overflow and share one error `margin`.
+    """
 
     def __init__(self, queries: pa.Table, items: pa.Table, k: int):
         self.k = k
-        self.query_ids = queries["query_id"].combine_chunks()
-        self.queries = to_matrix(queries["features"])
-        self.query_norms = np.linalg.norm(self.queries, axis=1)
-        self.items = items["item"].combine_chunks()
-        self.item_ids = self.items.field(0).to_numpy()
-        self.columns = np.ascontiguousarray(to_matrix(items["features"]).T)
-        self.item_norms = np.linalg.norm(self.columns, axis=0)
-        self.margins = ROUNDING_MARGIN * self.query_norms * self.item_norms.max()
-
-    def kth_best(self, scores: np.ndarray) -> np.ndarray:
+        self.query_ids, self.items = queries["query_id"].combine_chunks(), items["item"].combine_chunks()
+        self.queries, vectors = to_matrix(queries["features"]), to_matrix(items["features"])
+        self.columns = np.ascontiguousarray(vectors.T)
+        self.by_id = np.argsort(self.items.field(0))
+        self.id_ranks = np.argsort(self.by_id)
+
+        query_norms, item_norms = np.linalg.norm(self.queries, axis=1), np.linalg.norm(vectors, axis=1)
+        self.is_zero = query_norms == 0
+        query_norms[self.is_zero], longest = 1, item_norms.max() or 1
+        self.scales, self.item_lengths = query_norms * longest, item_norms / longest
+        self.rough_queries = (self.queries / query_norms[:, None]).astype(np.float32)
+        self.rough_columns = (self.columns / longest).astype(np.float32)
+        self.margin = (len(self.columns) + 4) * np.finfo(np.float32).eps
+
+    def kth_best(self, rough: np.ndarray) -> np.ndarray:
         """Each row's k-th highest score, or minus infinity if it has fewer."""
-        if scores.shape[1] < self.k:
-            return np.full(len(scores), -np.inf)
-        return np.partition(scores, -self.k, axis=1)[:, -self.k]
+        if rough.shape[1] < self.k:
+            return np.full(len(rough), -np.inf)
+        return np.partition(rough, -self.k, axis=1)[:, -self.k]
 
-    def shortlist(self, rows: np.ndarray, scores: np.ndarray, floors: np.ndarray | float) -> np.ndarray:
-        """Flat positions of the scores that may be among the best. Minus infinity never is."""
-        cuts = np.maximum(self.kth_best(scores), floors) - self.margins[rows]
-        return np.flatnonzero(scores >= np.maximum(cuts, np.finfo(float).min)[:, None])
+    def shortlist(self, rough: np.ndarray, floors: np.ndarray | float = -np.inf) -> np.ndarray:
+        """Flat positions of the rough scores that may be among the best. Minus infinity never is."""
+        cuts = np.maximum(self.kth_best(rough), floors) - self.margin
+        finite_cuts = cuts.clip(-_LARGEST_ROUGH_SCORE, _LARGEST_ROUGH_SCORE).astype(np.float32)
+        return np.flatnonzero(rough >= finite_cuts[:, None])
 
     def ranked(self, rows: np.ndarray, owners: np.ndarray, places: np.ndarray, n_scored: np.ndarray) -> pa.RecordBatch:
         """Score the item at each of `places` for query `rows[owner]`, and list each query's best k."""
+        counts = np.bincount(owners, minlength=len(rows))
         scores = np.zeros(len(places))
         for query_column, item_column in zip(self.queries[rows].T, self.columns):
-            scores += query_column.take(owners) * item_column.take(places)
-        order = np.lexsort((self.item_ids[places], -scores, owners))
-        counts = np.bincount(owners, minlength=len(rows))
+            scores += query_column.repeat(counts) * item_column.take(places)
+        distinct_scores, score_ranks = np.unique(-scores, return_inverse=True)
+        order = np.argsort((owners * len(distinct_scores) + score_ranks) * len(self.items) + self.id_ranks[places])
         best = order[np.arange(len(order)) - starts_of(counts)[owners] < self.k]
+
         item_id, *carried = self.items.take(places[best]).flatten()
         id_name, *carried_names = self.items.type.names
         matches = pa.StructArray.from_arrays([item_id, scores[best], *carried], [id_name, "score", *carried_names])
@@ -70,32 +81,29 @@ def exact_matches(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.Rec
     """
     longest_first = np.argsort(-np.linalg.norm(to_matrix(items["features"]), axis=1))
     block = _Block(queries, items.take(longest_first), k)
-    by_id = np.argsort(block.item_ids)
-    banned = queries["banned"].combine_chunks()
-    # A zero query ties with everything, so it is shortlisted by id instead of by score.
-    is_zero, lowest_id_first = block.query_norms == 0, -np.argsort(by_id)
-    floors = np.where(is_zero, -np.inf, queries["floor"].to_numpy())
+    floors = np.where(block.is_zero, -np.inf, queries["floor"].to_numpy() / block.scales)
+    banned, sorted_ids = queries["banned"].combine_chunks(), block.items.field(0).to_numpy()[block.by_id]
 
     def prefix_scores(rows: np.ndarray, width: int) -> np.ndarray:
-        scores = block.queries[rows] @ block.columns[:, :width]
-        scores[is_zero[rows]] = lowest_id_first[:width]
+        rough = block.rough_queries[rows] @ block.rough_columns[:, :width]
+        # A zero query ties with everything, so it is shortlisted by id instead of by score.
+        rough[block.is_zero[rows]] = -block.id_ranks[:width]
         owners, ids = to_entries(banned.take(rows))
-        places = by_id[np.searchsorted(block.item_ids, ids, sorter=by_id)]
-        scores[owners[places < width], places[places < width]] = -np.inf
-        return scores
+        places = block.by_id[np.searchsorted(sorted_ids, ids)]
+        rough[owners[places < width], places[places < width]] = -np.inf
+        return rough
 
     if len(items) > 2 * LEAD_ITEMS:
         for rows in tiles(np.flatnonzero(np.isinf(floors)), LEAD_ITEMS):
             floors[rows] = block.kth_best(prefix_scores(rows, LEAD_ITEMS))
-    shortest_useful = (floors - block.margins) / np.where(is_zero, 1, block.query_norms)
-    reach = np.searchsorted(-block.item_norms, -shortest_useful, side="right")
+    reach = np.searchsorted(-block.item_lengths, block.margin - floors, side="right")
 
     waiting = np.argsort(-reach)
     while len(waiting):
         width = reach[waiting[0]]
         rows = next(tiles(waiting, width))
         waiting = waiting[len(rows) :]
-        owners, places = np.divmod(block.shortlist(rows, prefix_scores(rows, width), floors[rows]), width)
+        owners, places = np.divmod(block.shortlist(prefix_scores(rows, width), floors[rows]), width)
         yield block.ranked(rows, owners, places, np.full(len(rows), width))
 
 
@@ -113,18 +121,19 @@ def probed_matches(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.Re
     owners, cells = to_entries(probes)
     n_scored = np.bincount(owners, sizes[cells]).astype(np.int64)
     width = n_scored.max()
+    alike_together = np.argsort(np.bincount(owners, cells) / np.bincount(owners))
 
-    for rows in tiles(np.argsort(cells[starts_of(np.bincount(owners))]), width):
+    for rows in tiles(alike_together, width):
         probers, probed = to_entries(probes.take(rows))
         slots = probers * width + starts_of(sizes[probed]) - starts_of(n_scored[rows])[probers]
-        scores = np.full(len(rows) * width, -np.inf)
+        rough = np.full((len(rows) + 1, width), -np.inf, np.float32)
+        runs = sliding_window_view(rough.ravel(), width, writeable=True)
         by_cell = np.argsort(probed)
         distinct, firsts = np.unique(probed[by_cell], return_index=True)
         for cell, visits in zip(distinct, np.split(by_cell, firsts[1:])):
-            members = block.columns[:, cell_starts[cell] : cell_starts[cell] + sizes[cell]]
-            runs = sliding_window_view(scores, sizes[cell], writeable=True)
-            runs[slots[visits]] = block.queries[rows[probers[visits]]] @ members
-        found = block.shortlist(rows, scores.reshape(len(rows), width), -np.inf)
+            members = block.rough_columns[:, cell_starts[cell] : cell_starts[cell] + sizes[cell]]
+            runs[slots[visits], : sizes[cell]] = block.rough_queries[rows[probers[visits]]] @ members
+        found = block.shortlist(rough[:-1])
         visit = np.searchsorted(slots, found, side="right") - 1
         places = cell_starts[probed[visit]] + found - slots[visit]
         yield block.ranked(rows, probers[visit], places, n_scored[rows])

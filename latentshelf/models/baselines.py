@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentshelf import defaults
-from latentshelf.functions.ratings import has_both_ids
 from latentshelf.functions.vectors import elementwise
 from latentshelf.models.least_squares import explicit_terms
-from latentshelf.operators.ids import SIDES, one_side, stack_sides
+from latentshelf.operators.ids import SIDES
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.ranking_metrics import average_precision, collect_hits
 from latentshelf.sources.storage import materialize, materialize_and_measure
@@ -39,15 +38,13 @@ class OffsetModel:
     """The mean rating plus a user offset plus a book offset, fitted by alternating updates.
 
     Each sweep sets every book's offset to its mean residual, shrunk by 1 + `reg_param`, and then every
-    user's. `offsets[i]` is (side, entity_id, offset) after sweep i + 1.
+    user's. `offsets[i][side]` is that side's (id, offset) after sweep i + 1.
     """
 
     def __init__(self, ratings: DataFrame, sweeps: int = defaults.ITERATIONS, reg_param: float = defaults.REG_PARAM):
         if sweeps < 1:
             raise ValueError(f"at least one sweep is needed, not {sweeps}")
-        terms, measured = materialize_and_measure(explicit_terms(ratings), mean=F.sum("target") / F.sum("weight"))
-        # Stated up front, the filter that joins infer makes both uses of `books` one shuffle.
-        self.terms = terms.where(has_both_ids())
+        self.terms, measured = materialize_and_measure(explicit_terms(ratings), mean=F.sum("target") / F.sum("weight"))
         self.mean = F.lit(measured["mean"]).cast("double")
         residual = F.col("target") - F.col("weight") * (self.mean + F.col("offset"))
         best_offset = (F.sum(residual) / F.sum("weight") / (1 + reg_param)).alias("offset")
@@ -55,25 +52,22 @@ class OffsetModel:
         self.offsets = []
         with_user_offsets = self.terms.withColumn("offset", F.lit(0.0))
         for _ in range(sweeps):
-            books = with_user_offsets.groupBy("book_id").agg(best_offset)
-            users = lookup(self.terms, books, "book_id").groupBy("user_id").agg(best_offset)
-            self.offsets.append(materialize(stack_sides(users, books)))
-            with_user_offsets = lookup(self.terms, one_side(self.offsets[-1], "user"), "user_id")
+            books = materialize(with_user_offsets.groupBy("book_id").agg(best_offset))
+            users = materialize(lookup(self.terms, books, "book_id").groupBy("user_id").agg(best_offset))
+            with_user_offsets = lookup(self.terms, users, "user_id")
+            self.offsets.append({"user": users, "book": books})
 
     def error_trace(self, held_out: DataFrame) -> DataFrame:
         """(round_no, train_rmse, holdout_rmse) from the start to the last sweep, all in one pass."""
         steps = range(len(self.offsets) + 1)
-        numbered = (offsets.withColumn("sweep", F.lit(sweep)) for sweep, offsets in enumerate(self.offsets, 1))
-        paths = (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy("side", "entity_id")
-            .agg(elementwise("max(IF(sweep = {i}, offset, NULL))", len(steps)).alias("path"))
-        )
         terms = self.terms.withColumn("trains", F.lit(True)).unionByName(
             explicit_terms(held_out).withColumn("trains", F.lit(False))
         )
+        path = elementwise("max(IF(sweep = {i}, offset, NULL))", len(steps))
         for side in SIDES:
-            terms = lookup(terms, one_side(paths, side).withColumnRenamed("path", f"{side}_path"), f"{side}_id", "left")
+            numbered = (sides[side].withColumn("sweep", F.lit(sweep)) for sweep, sides in enumerate(self.offsets, 1))
+            paths = reduce(DataFrame.union, numbered).groupBy(f"{side}_id").agg(path.alias(f"{side}_path"))
+            terms = lookup(terms, paths, f"{side}_id", "left")
         guesses = elementwise("mean + coalesce(user_path[{i}], 0) + coalesce(book_path[{i}], 0)", len(steps))
         errors = elementwise("abs(square + guesses[{i}] * (weight * guesses[{i}] - 2 * target))", len(steps))
         scored = terms.withColumn("mean", self.mean).withColumn("guesses", guesses).withColumn("errors", errors)

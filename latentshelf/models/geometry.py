@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentshelf import defaults
-from latentshelf.functions.vectors import distance, mean_vector
+from latentshelf.functions.vectors import distance, mean_vector, sum_of
 from latentshelf.operators.blocks import gram_matrix, vector_length
 
 CLUSTERS = 10
@@ -33,7 +33,7 @@ def principal_coordinates(vectors: DataFrame, names: Sequence[str] = ("x", "y"))
 
     def coordinate(axis: np.ndarray) -> Column:
         signed = axis * np.sign(axis[np.abs(axis).argmax()])
-        return F.expr(" + ".join(f"(features[{i}] - {mean[i]:.17e}) * {signed[i]:.17e}" for i in range(length)))
+        return sum_of([f"(features[{i}] - {mean[i]:.17e}) * {signed[i]:.17e}" for i in range(length)])
 
     return [coordinate(axis).alias(name) for axis, name in zip(axes, names)]
 

@@ -18,7 +18,7 @@ from latentshelf.functions.columns import total
 from latentshelf.kernels.least_squares import Equations, normal_equations, solve
 from latentshelf.operators.blocks import LinkedBlocks
 from latentshelf.operators.joins import lookup
-from latentshelf.session import core_count
+from latentshelf.session import task_count
 from latentshelf.sources.schemas import PAIR
 from latentshelf.sources.storage import materialize
 
@@ -72,8 +72,7 @@ class SideSolver:
         n_light, n_heavy = sizes.agg(total("count", ~is_heavy), total("count", is_heavy)).first()
 
         def in_blocks(rows: DataFrame, n_terms: int, *keys: Column | str) -> LinkedBlocks:
-            to_use_cores = min(core_count(terms.sparkSession), n_terms // MIN_TERMS_PER_BLOCK)
-            n_blocks = max(1, to_use_cores, math.ceil(n_terms / terms_per_block))
+            n_blocks = task_count(terms.sparkSession, n_terms, MIN_TERMS_PER_BLOCK, terms_per_block)
             block = F.pmod(F.xxhash64(*keys), F.lit(n_blocks))
             return LinkedBlocks(rows.withColumn("block", block), n_blocks, "partner_id")
 

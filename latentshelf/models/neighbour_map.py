@@ -17,12 +17,12 @@ from latentshelf.functions.draws import random_bits
 from latentshelf.functions.vectors import dot
 from latentshelf.kernels.layout import relax
 from latentshelf.models.geometry import principal_coordinates
-from latentshelf.operators.blocks import LinkedBlocks, vector_shape
+from latentshelf.operators.blocks import LinkedBlocks
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.numbering import number_rows
 from latentshelf.search.approximate import RECALL, CellIndex, without_self
-from latentshelf.session import concurrently, core_count
-from latentshelf.sources.storage import materialize
+from latentshelf.session import concurrently, task_count
+from latentshelf.sources.storage import materialize, materialize_and_measure
 
 NEIGHBOURS = 12
 SWEEPS = 5
@@ -31,8 +31,9 @@ MIN_POINTS_PER_REGION = 1_000
 CROWD_SAMPLE = 4096
 
 _STEPS_PER_SWEEP = 80
-_FIRST_STEP_SIZE = 8.0
-_STARTING_SPREAD = 10.0
+_FIRST_STEP_SIZE = 4.0
+# The starting map has this standard deviation per square root of its points: a constant density.
+_STARTING_SPREAD = 0.25
 _POSITIONS = "point_id BIGINT, x DOUBLE, y DOUBLE"
 
 
@@ -45,17 +46,22 @@ def lay_out(
 ) -> DataFrame:
     """Add map coordinates `x` and `y` to rows with `features`. Equal vectors are one point of the map."""
     keyed = vectors.withColumn("point_id", F.xxhash64("features"))
-    points = materialize(keyed.groupBy("point_id").agg(F.min("features").alias("features")))
-    n_points, length = vector_shape(points)
+    points, measured = materialize_and_measure(
+        keyed.groupBy("point_id").agg(F.min("features").alias("features")),
+        n_points=F.count("*"),
+        length=F.max(F.size("features")),
+    )
+    n_points, length = measured["n_points"], measured["length"]
     if n_points < 2:
         return vectors.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
 
     spark = vectors.sparkSession
     graph, positions = concurrently(
-        spark, lambda: _neighbour_graph(points, length, n_neighbours, seed), lambda: _starting_positions(points)
+        spark,
+        lambda: _neighbour_graph(points, length, n_neighbours, seed),
+        lambda: _starting_positions(points, n_points),
     )
-    to_use_cores = min(core_count(spark), n_points // MIN_POINTS_PER_REGION)
-    n_regions = max(to_use_cores, math.ceil(n_points / points_per_region))
+    n_regions = task_count(spark, n_points, MIN_POINTS_PER_REGION, points_per_region)
     graph = graph.withColumn("block", F.floor((F.col("row_num") - 1) / math.ceil(n_points / n_regions)))
     ends = F.explode(F.array_append("neighbours", F.col("point_id")))
     regions = LinkedBlocks(graph, n_regions, ends.alias("point_id"))
@@ -78,7 +84,7 @@ def _neighbour_graph(points: DataFrame, length: int, n_neighbours: int, seed: in
     queries = points.select("point_id", F.concat("features", F.array(F.lit(1.0))).alias("features"))
     extended = F.concat("features", F.array(-dot("features", "features", length) / 2))
     items = points.select(F.col("point_id").alias("neighbour_id"), extended.alias("features"))
-    index = CellIndex(items, n_neighbours + 1, seed)
+    index = CellIndex(materialize(items), n_neighbours + 1, seed)
     [depth] = index.depths_for(queries, [RECALL])
     linked = without_self(index.search(queries, depth), n_neighbours).select(
         "point_id",
@@ -89,7 +95,7 @@ def _neighbour_graph(points: DataFrame, length: int, n_neighbours: int, seed: in
     return number_rows(linked.join(cells, "point_id"), ["cell", "point_id"]).drop("cell")
 
 
-def _starting_positions(points: DataFrame) -> DataFrame:
+def _starting_positions(points: DataFrame, n_points: int) -> DataFrame:
     flat = points.select("point_id", *principal_coordinates(points))
-    scale = _STARTING_SPREAD / (flat.agg(F.stddev_pop("x")).first()[0] or 1.0)
+    scale = _STARTING_SPREAD * math.sqrt(n_points) / (flat.agg(F.stddev_pop("x")).first()[0] or 1.0)
     return flat.withColumns({"x": F.col("x") * scale, "y": F.col("y") * scale})

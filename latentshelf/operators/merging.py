@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from latentshelf.functions.ratings import has_both_ids
 from latentshelf.operators.joins import flag_known, lookup
 from latentshelf.sources.schemas import PAIR
+from latentshelf.sources.storage import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,6 +32,7 @@ def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
 
     `origin` says whether a row was kept, updated or inserted. Kept rows keep their repeats.
     """
+    changes = materialize(changes)
     kept = lookup(table, changes.select(*keys), keys, "anti").withColumn("origin", F.lit("kept"))
     origin = F.when(F.col("existed"), "updated").otherwise("inserted")
     replaced = lookup(table.select(*keys), changes.select(*keys), keys, "semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from latentshelf.models.baselines import OffsetModel, most_rated_books, score_common_list
 from latentshelf.models.evaluation import model_hits
 from latentshelf.operators import rating_metrics
+from latentshelf.operators.ids import stack_sides
 from latentshelf.operators.joins import complete
 from latentshelf.operators.lists import exposure, list_entries
 from latentshelf.operators.ranking_metrics import (
@@ -21,8 +22,8 @@ from latentshelf.sources.storage import Workspace, materialize
 from latentshelf.sources.tables import literal_rows
 
 
-def _held_out_predictions(data: DataFolder) -> DataFrame:
-    return data.model().predict(data.held_out_ratings(), keep_cold=True)
+def _held_out_predictions(data: DataFolder, keep_cold: bool = False) -> DataFrame:
+    return data.model().predict(data.held_out_ratings(), keep_cold)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +44,18 @@ def star_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break held-out error down by the size of the user's history, to judge the activity threshold."""
     data = DataFolder(spark, data_dir)
-    return rating_metrics.errors_by_activity(_held_out_predictions(data), data.history())
+    return rating_metrics.errors_by_activity(_held_out_predictions(data, keep_cold=True), data.history())
 
 
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break held-out error and coverage down by genre."""
     data = DataFolder(spark, data_dir)
-    return rating_metrics.errors_by_genre(_held_out_predictions(data), data.genre_weights())
+    return rating_metrics.errors_by_genre(_held_out_predictions(data, keep_cold=True), data.genre_weights())
 
 
 def preview_worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 20 held-out ratings that the model misses by most, to look over by eye."""
-    return rating_metrics.largest_errors(_held_out_predictions(DataFolder(spark, data_dir)).drop("cold_side"))
+    return rating_metrics.largest_errors(_held_out_predictions(DataFolder(spark, data_dir)))
 
 
 def relevant_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +119,5 @@ def bias_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Fit a mean plus user and book offsets, as the error to beat; save the offsets and trace the error."""
     data = DataFolder(spark, data_dir)
     model = OffsetModel(data.training_ratings())
-    Workspace(spark, output_dir).save("offsets", model.offsets[-1], partition_by=["side"])
+    Workspace(spark, output_dir).save("offsets", stack_sides(*model.offsets[-1].values()), partition_by=["side"])
     return model.error_trace(data.held_out_ratings())

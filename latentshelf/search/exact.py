@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from latentshelf.functions.columns import literal_array
 from latentshelf.functions.vectors import norm
-from latentshelf.kernels.top_k import ROUNDING_MARGIN, exact_matches
+from latentshelf.kernels.top_k import exact_matches
 from latentshelf.operators.blocks import vector_shape
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.numbering import number_rows
@@ -26,6 +26,9 @@ from latentshelf.search.shards import (
 )
 from latentshelf.sources.storage import materialize
 
+# Well above the relative rounding error of a dot product in double precision.
+_ROUNDING_MARGIN = 1e-12
+
 
 def exact_top_k(
     queries: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None, shard_size: int | None = None
@@ -85,7 +88,7 @@ def _further_requests(
     in_reach = F.filter(literal_array(longest[1:], "double"), lambda best: best * F.col("stretch") >= F.col("floor"))
     return (
         queries.join(first_answers.select("query_id", floor.alias("floor")), "query_id")
-        .withColumn("stretch", norm("features", length) * (1 + ROUNDING_MARGIN))
+        .withColumn("stretch", norm("features", length) * (1 + _ROUNDING_MARGIN))
         .select("query_id", "features", "floor", F.posexplode(in_reach).alias("place", "longest"))
         .select("query_id", "features", "floor", (F.col("place") + 1).alias("shard"))
     )

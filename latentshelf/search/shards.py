@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from latentshelf.functions.columns import literal_array
+from latentshelf.functions.draws import random_bits
 from latentshelf.operators.blocks import Blocks
 from latentshelf.session import core_count
 
@@ -44,10 +45,12 @@ def drop_surplus_copies(items: DataFrame, n_items: int, k: int) -> DataFrame:
     """Of many items with one vector, keep the k lowest ids: the others can never make a list.
 
     Spark applies the limit before the shuffle too, so a huge group of copies does not meet in one task.
+    Vectors are compared by a 128-bit hash, which sorts far faster than arrays do.
     """
     if n_items <= _FEW_ITEMS:
         return items
-    copy_no = F.row_number().over(Window.partitionBy("features").orderBy(items.columns[0]))
+    same_vector = Window.partitionBy(*(random_bits("copies", half, "features") for half in (0, 1)))
+    copy_no = F.row_number().over(same_vector.orderBy(items.columns[0]))
     return items.withColumn("_copy_no", copy_no).where(F.col("_copy_no") <= k).drop("_copy_no")
 
 

@@ -1,5 +1,6 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -15,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The JVM does not compile larger methods, so Spark should not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative jobs and grids run more distinct plans than the default cache of generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every event id, which belongs on disk rather than in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,6 +41,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """How many tasks to cut some work into: never above `most` each, and one per core if each gets `least`."""
+    return max(1, min(core_count(spark), work // least), math.ceil(work / most))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent actions side by side and return their results in order.
 
