@@ -24,7 +24,7 @@ def both_sides() -> Column:
 def whole_stars(score: Column | str) -> Column:
     """A score rounded half up to whole stars. It is not clipped to the rating scale.
 
-    The difference of two truncations is exact, and spares the decimal that `round` builds per value.
+    The difference of two truncations is exact, and spares the decimal that `F.round()` builds per value.
     """
     return ((as_column(score) * 2).cast("bigint") - as_column(score).cast("bigint")).cast("int")
 

@@ -5,8 +5,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from latentshelf import defaults
-from latentshelf.models.als import AlsSettings, fit_als
+from latentshelf.models.als import fit_als
 from latentshelf.models.factors import FactorModel
+from latentshelf.models.settings import AlsSettings
 from latentshelf.operators.cleaning import keep_active_users, rating_triples
 from latentshelf.operators.lists import list_entries
 from latentshelf.sources.files import fingerprint

@@ -1,122 +1,164 @@
-"""Many small ridge regressions at once: one per user or book of a block."""
+"""One ridge regression per user or book of a block, for each of several models.
 
-from collections.abc import Iterable, Iterator
+A block has `terms`, one per entity and partner, and the vectors of those partners, one per model.
+"""
+
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from latentshelf.kernels.arrays import tiles, to_matrix, to_vectors
+from latentshelf.kernels.nonnegative import solve_from_rows, solve_from_systems
+
+# Histories whose lengths differ by less than this factor are padded to one length and solved together.
+_LENGTH_STEP = 1.25
+_WORKING_COPIES = 8
 
-from latentshelf.kernels.arrays import tiles, to_entries, to_matrix, to_vectors
 
-_FULL_EXCHANGES = 3
-_TOLERANCE = 1e-12
+class Problem(NamedTuple):
+    """What to solve for: each model's regularisation, the sign constraint, and a Gram matrix common to all."""
 
+    reg_params: Sequence[float]
+    nonnegative: bool = True
+    background: np.ndarray | None = None
 
-class Equations(NamedTuple):
-    """The normal equations of some entities. Those of two parts of a history simply add up."""
+
+class _Histories(NamedTuple):
+    """Some entities' terms, padded to one length. Each is scaled by the root of its weight; padding by 0."""
 
     entity_id: np.ndarray
     n_ratings: np.ndarray
     squares: np.ndarray
-    moments: np.ndarray
-    grams: np.ndarray
-
-    def to_arrow(self) -> pa.RecordBatch:
-        """One row per entity, for a shuffle."""
-        flat_grams = self.grams.reshape(len(self.grams), -1)
-        return pa.record_batch(self._replace(moments=to_vectors(self.moments), grams=to_vectors(flat_grams))._asdict())
-
-    @classmethod
-    def summed(cls, parts: pa.Table) -> "Equations":
-        """Add up the shuffled parts of one entity."""
-        moments = to_matrix(parts["moments"]).sum(axis=0, keepdims=True)
-        return cls(
-            parts["entity_id"].to_numpy()[:1],
-            parts["n_ratings"].to_numpy().sum(keepdims=True),
-            parts["squares"].to_numpy().sum(keepdims=True),
-            moments,
-            to_matrix(parts["grams"]).sum(axis=0).reshape(1, moments.size, moments.size),
-        )
-
-
-def normal_equations(terms: pa.Table, partners: pa.Table) -> Iterator[Equations]:
-    """The equations of every entity in `terms`, given the vectors of the partners that they name.
-
-    Entities with equally many terms share one batched matrix product.
-    """
-    terms = terms.sort_by([("entity_id", "ascending"), ("partner_id", "ascending")])
-    partners = partners.sort_by("partner_id")
-    vectors = to_matrix(partners["features"])
-    partner_of = np.searchsorted(partners["partner_id"].to_numpy(), terms["partner_id"].to_numpy())
-    counts, weights, targets, squares = (terms[name].to_numpy() for name in ("n", "weight", "target", "square"))
+    partner_rows: np.ndarray
+    scales: np.ndarray
+    targets: np.ndarray
+
+
+def _group_by_length(terms: pa.Table, rank: int) -> Iterator[_Histories]:
+    terms = terms.take(np.lexsort([terms["partner_id"].to_numpy(), terms["entity_id"].to_numpy()]))
     entities, starts, lengths = np.unique(terms["entity_id"].to_numpy(), return_index=True, return_counts=True)
-    rank = vectors.shape[1]
-
-    for group in tiles(np.argsort(lengths), rank * rank):
-        moments, grams = np.empty((len(group), rank)), np.empty((len(group), rank, rank))
-        n_ratings, square_sums = np.empty(len(group), np.int64), np.empty(len(group))
-        for length in np.unique(lengths[group]):
-            for slots in tiles(np.flatnonzero(lengths[group] == length), length * rank):
-                rows = starts[group[slots], None] + np.arange(length)
-                seen = vectors[partner_of[rows]]
-                grams[slots] = (seen * weights[rows, None]).transpose(0, 2, 1) @ seen
-                moments[slots] = (targets[rows][:, None, :] @ seen)[:, 0]
-                n_ratings[slots], square_sums[slots] = counts[rows].sum(axis=1), squares[rows].sum(axis=1)
-        yield Equations(entities[group], n_ratings, square_sums, moments, grams)
-
-
-def solve_nonnegative(systems: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Minimise x'Ax - 2b'x over x >= 0, exactly, for a stack of positive definite systems.
-
-    This is block principal pivoting (Judice and Pires, 1994): guess which values are free, solve for
-    those, and flip every guess that the optimality conditions refute. When flipping them all stops
-    helping, only the last is flipped, which is sure to end.
-    """
-    n_systems, rank = moments.shape
-    solution, free = np.zeros((n_systems, rank)), moments > 0
-    fewest_wrong, patience = np.full(n_systems, rank + 1), np.zeros(n_systems, int)
-    tolerance = _TOLERANCE * np.abs(moments).max(axis=1, keepdims=True)
-    pending = np.arange(n_systems)
-    while len(pending):
-        system, moment, is_free = systems[pending], moments[pending], free[pending]
-        reduced = np.where(is_free[:, :, None] & is_free[:, None, :], system, np.eye(rank))
-        trial = np.linalg.solve(reduced, (moment * is_free)[:, :, None])[:, :, 0]
-        solution[pending] = trial
-        slope = np.einsum("nij,nj->ni", system, trial) - moment
-        wrong = np.where(is_free, trial * np.einsum("nii->ni", system), slope) < -tolerance[pending]
-
-        n_wrong = wrong.sum(axis=1)
-        patience[pending] = np.where(n_wrong < fewest_wrong[pending], _FULL_EXCHANGES, patience[pending] - 1)
-        fewest_wrong[pending] = np.minimum(fewest_wrong[pending], n_wrong)
-        is_last = np.cumsum(wrong, axis=1) == n_wrong[:, None]
-        free[pending] ^= wrong & (is_last | (patience[pending] >= 0)[:, None])
-        pending = pending[n_wrong > 0]
-    return np.maximum(solution, 0) + 0.0
-
-
-def solve(equations: Equations, reg_param: float, nonnegative: bool, background: np.ndarray | float) -> pa.RecordBatch:
-    """Each entity's best vector, with its squared error and the penalties on it and on its partners."""
-    moments, grams = equations.moments, equations.grams + background
-    ridge = reg_param * equations.n_ratings
-    systems = grams + ridge[:, None, None] * np.eye(moments.shape[1])
-    best = solve_nonnegative(systems, moments) if nonnegative else np.linalg.solve(systems, moments[:, :, None])[:, :, 0]
-    explained = (best * (2 * moments - np.einsum("nij,nj->ni", grams, best))).sum(axis=1)
+    _, partner_rows = np.unique(terms["partner_id"].to_numpy(), return_inverse=True)
+    n_ratings, squares = (np.add.reduceat(terms[name].to_numpy(), starts) for name in ("n", "square"))
+    scales = np.sqrt(terms["weight"].to_numpy())
+    targets = terms["target"].to_numpy() / scales
+
+    bands = np.ceil(np.log(lengths) / np.log(_LENGTH_STEP))
+    for band in np.unique(bands):
+        places = np.arange(lengths[bands == band].max())
+        for group in tiles(np.flatnonzero(bands == band), _WORKING_COPIES * len(places) * rank):
+            is_real = places < lengths[group, None]
+            rows = starts[group, None] + places * is_real
+            padded = partner_rows[rows], scales[rows] * is_real, targets[rows] * is_real
+            yield _Histories(entities[group], n_ratings[group], squares[group], *padded)
+
+
+def _by_model(vectors: pa.Table, key: str) -> Iterator[tuple[int, pa.Table]]:
+    model_nos, ids = vectors["model_no"].to_numpy(), vectors[key].to_numpy()
+    vectors = vectors.combine_chunks()
+    for model_no in np.unique(model_nos):
+        rows = np.flatnonzero(model_nos == model_no)
+        yield model_no, vectors.take(rows[np.argsort(ids[rows])])
+
+
+def _regressions(terms: pa.Table, partners: pa.Table) -> Iterator[tuple[int, _Histories, np.ndarray, np.ndarray]]:
+    """For each model and group of histories: the scaled partner vectors Y, and the moments Y'r."""
+    groups = list(_group_by_length(terms, pc.max(pc.list_value_length(partners["features"])).as_py()))
+    for model_no, of_model in _by_model(partners, "partner_id"):
+        vectors = to_matrix(of_model["features"])
+        for group in groups:
+            rows = vectors[group.partner_rows]
+            rows *= group.scales[:, :, None]
+            yield model_no, group, rows, (group.targets[:, None, :] @ rows)[:, 0]
+
+
+def _solve_grams(grams: np.ndarray, moments: np.ndarray, ridges: np.ndarray, problem: Problem) -> np.ndarray:
+    systems = grams + (0 if problem.background is None else problem.background)
+    np.einsum("nii->ni", systems)[:] += ridges[:, None]
+    if problem.nonnegative:
+        return solve_from_systems(systems, moments)
+    return np.linalg.solve(systems, moments[:, :, None])[:, :, 0]
+
+
+def _solutions(
+    model_no: int,
+    entities: tuple[np.ndarray, np.ndarray, np.ndarray],
+    best: np.ndarray,
+    moments: np.ndarray,
+    partner_squares: np.ndarray,
+    reg_param: float,
+) -> pa.RecordBatch:
+    """At its optimum x, an entity's whole loss is its sum of squared ratings less x'Y'r."""
+    entity_id, n_ratings, squares = entities
+    penalty = reg_param * n_ratings * np.einsum("ni,ni->n", best, best)
     return pa.record_batch({
-        "entity_id": equations.entity_id,
-        "n_ratings": equations.n_ratings,
+        "entity_id": entity_id,
+        "model_no": np.full(len(best), model_no, np.int32),
+        "n_ratings": n_ratings,
         "features": to_vectors(best),
-        "squared_error": np.maximum(equations.squares - explained, 0),
-        "penalty": ridge * (best**2).sum(axis=1),
-        "partner_penalty": reg_param * np.einsum("nii->n", equations.grams),
+        "squared_error": np.maximum(squares - np.einsum("ni,ni->n", best, moments) - penalty, 0),
+        "penalty": penalty,
+        "partner_penalty": reg_param * partner_squares,
     })
 
 
-def outer_product_sums(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The non-zero entries of X'X for one partition of sparse rows, given as `places` and `values`."""
-    products = np.zeros((width, width))
-    for batch in batches:
-        dense = np.zeros((len(batch), width))
-        dense[to_entries(batch["places"])] = to_entries(batch["values"])[1]
-        products += dense.T @ dense
-    filled = np.flatnonzero(products)
-    yield pa.record_batch({"place": filled, "value": products.ravel()[filled]})
+def solve_block(terms: pa.Table, partners: pa.Table, problem: Problem) -> Iterator[pa.RecordBatch]:
+    """The best vector of every entity whose whole history lies in this block."""
+    is_plain = problem.nonnegative and problem.background is None
+    for model_no, group, rows, moments in _regressions(terms, partners):
+        reg_param = problem.reg_params[model_no]
+        if is_plain and rows.shape[1] < rows.shape[2]:
+            best = solve_from_rows(rows, group.targets, reg_param * group.n_ratings)
+        else:
+            best = _solve_grams(rows.transpose(0, 2, 1) @ rows, moments, reg_param * group.n_ratings, problem)
+        yield _solutions(model_no, group[:3], best, moments, np.einsum("nri,nri->n", rows, rows), reg_param)
+
+
+def equation_shares(terms: pa.Table, partners: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The normal equations of the parts of histories that lie in this block. They simply add up."""
+    for model_no, group, rows, moments in _regressions(terms, partners):
+        yield pa.record_batch({
+            "entity_id": group.entity_id,
+            "model_no": np.full(len(rows), model_no, np.int32),
+            "n_ratings": group.n_ratings,
+            "squares": group.squares,
+            "moments": to_vectors(moments),
+            "gram": to_vectors((rows.transpose(0, 2, 1) @ rows).reshape(len(rows), -1)),
+        })
+
+
+def solve_shares(shares: pa.Table, problem: Problem) -> pa.Table:
+    """The best vector of one entity in one model, from all its shares of the normal equations."""
+    model_no, moments = shares["model_no"][0].as_py(), to_matrix(shares["moments"]).sum(axis=0, keepdims=True)
+    grams = to_matrix(shares["gram"]).sum(axis=0).reshape(1, moments.size, moments.size)
+    n_ratings, squares = (shares[name].to_numpy().sum(keepdims=True) for name in ("n_ratings", "squares"))
+    reg_param = problem.reg_params[model_no]
+    best = _solve_grams(grams, moments, reg_param * n_ratings, problem)
+    entity = shares["entity_id"].to_numpy()[:1], n_ratings, squares
+    return pa.table(_solutions(model_no, entity, best, moments, np.einsum("nii->n", grams), reg_param))
+
+
+def squared_errors(ratings: pa.Table, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Per model and split: how many of a block's ratings have both vectors, and their squared error.
+
+    Each row of `ratings` stands for `n` equal ones.
+    """
+    for model_no, of_model in _by_model(vectors, "entity_id"):
+        matrix, scorable = to_matrix(of_model["features"]), ratings
+        for side in ("user", "book"):
+            ids = pc.if_else(pc.equal(of_model["side"], side), of_model["entity_id"], None)
+            scorable = scorable.append_column(side, pc.index_in(ratings[f"{side}_id"], ids, skip_nulls=True))
+        scorable = scorable.drop_null()
+        users, books = scorable["user"].to_numpy(), scorable["book"].to_numpy()
+        errors = scorable["rating"].to_numpy().astype(float)
+        for rows in tiles(np.arange(len(errors)), _WORKING_COPIES * matrix.shape[1]):
+            errors[rows] -= np.einsum("ni,ni->n", matrix[users[rows]], matrix[books[rows]])
+        splits, copies = scorable["split_name"].combine_chunks().dictionary_encode(), scorable["n"].to_numpy()
+        yield pa.record_batch({
+            "model_no": np.full(len(splits.dictionary), model_no, np.int32),
+            "split_name": splits.dictionary,
+            "n_scored": np.bincount(splits.indices, copies).astype(np.int64),
+            "squared_error": np.bincount(splits.indices, copies * errors**2).astype(float),
+        })

@@ -45,8 +45,8 @@ def with_fallback_vectors(books: DataFrame, known: DataFrame, weights: DataFrame
     """(book_id, features, vector_source) for the `known` books and for those of `books` that they lack."""
     cold = books.select("book_id").distinct().join(known, "book_id", "anti")
     source = F.when(F.col("n_genres") > 0, "genres").otherwise("mean")
-    inferred = vectors_from_genres(cold, known, weights, rank).select("book_id", "features", source.alias("vector_source"))
-    return inferred.union(known.select("book_id", "features", F.lit("stored")))
+    inferred = vectors_from_genres(cold, known, weights, rank).select("book_id", "features", source)
+    return known.select("book_id", "features", F.lit("stored").alias("vector_source")).union(inferred)
 
 
 def vectors_from_metadata(books: DataFrame, known: DataFrame, features: DataFrame, rank: int) -> DataFrame:

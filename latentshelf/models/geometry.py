@@ -43,8 +43,8 @@ def cluster(vectors: DataFrame, n_clusters: int = CLUSTERS, seed: int = defaults
     length = vector_length(vectors)
     if length:
         points = vectors.withColumn("point", array_to_vector("features"))
-        trainer = KMeans(featuresCol="point", predictionCol="cluster_id", k=n_clusters, seed=seed, maxIter=_MAX_ITERATIONS)
-        assigned = trainer.fit(points).transform(points)
+        model = KMeans(featuresCol="point", k=n_clusters, seed=seed, maxIter=_MAX_ITERATIONS).fit(points)
+        assigned = model.setPredictionCol("cluster_id").transform(points)
     else:
         assigned = vectors.withColumn("cluster_id", F.lit(0))
     one_row_per_cluster = assigned.groupBy("cluster_id").agg(mean_vector("features", length).alias("centre"))

@@ -1,21 +1,19 @@
 """Solving for one side's vectors while the other side's are held fixed.
 
-MLlib's ALS does this internally, but only from a random start. Folding in new users and refreshing
-a stored model both need the step itself, applied to given vectors.
+MLlib's ALS does this internally, but only for one model from a random start. Folding in new users,
+refreshing a stored model and fitting a grid in one go all need the step itself.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentshelf.functions.columns import total
-from latentshelf.kernels.least_squares import Equations, normal_equations, solve
+from latentshelf.kernels.least_squares import Problem, equation_shares, solve_block, solve_shares
 from latentshelf.operators.blocks import LinkedBlocks
 from latentshelf.operators.joins import lookup
 from latentshelf.session import task_count
@@ -25,11 +23,9 @@ from latentshelf.sources.storage import materialize
 TERMS_PER_BLOCK = 1_000_000
 MIN_TERMS_PER_BLOCK = 5_000
 
-_SOLUTIONS = (
-    "entity_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE, penalty DOUBLE, "
-    "partner_penalty DOUBLE"
-)
-_EQUATIONS = "entity_id BIGINT, n_ratings BIGINT, squares DOUBLE, moments ARRAY<DOUBLE>, grams ARRAY<DOUBLE>"
+_ENTITY = "entity_id BIGINT, model_no INT, n_ratings BIGINT"
+_SOLUTIONS = f"{_ENTITY}, features ARRAY<DOUBLE>, squared_error DOUBLE, penalty DOUBLE, partner_penalty DOUBLE"
+_SHARES = f"{_ENTITY}, squares DOUBLE, moments ARRAY<DOUBLE>, gram ARRAY<DOUBLE>"
 
 
 def explicit_terms(ratings: DataFrame) -> DataFrame:
@@ -54,35 +50,49 @@ def implicit_terms(strengths: DataFrame, alpha: float) -> DataFrame:
     )
 
 
+def term_blocks(
+    rows: DataFrame,
+    n_rows: int,
+    keys: Sequence[Column | str],
+    links: Column | str,
+    n_models: int = 1,
+    rows_per_block: int = TERMS_PER_BLOCK,
+) -> LinkedBlocks:
+    """Hash rows by `keys` into enough blocks to bound their size and to use the cores.
+
+    Spare cores go to lanes of models first, because a further block needs its own copy of the vectors.
+    """
+    n_tasks = task_count(rows.sparkSession, n_rows * n_models, MIN_TERMS_PER_BLOCK, rows_per_block * n_models)
+    n_lanes = min(n_models, n_tasks // max(1, math.ceil(n_rows / rows_per_block)))
+    n_blocks = n_tasks // n_lanes
+    return LinkedBlocks(rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(n_blocks))), n_blocks, links, n_lanes)
+
+
 class SideSolver:
     """Solves for the vectors of all users or all books of some `terms`, again and again.
 
-    An entity's terms normally lie in one block and are solved there. One with more terms than half a
+    An entity's terms normally lie in one block and are solved there. One with more than an eighth of a
     block is salted over several; each sends its share of the normal equations, and those are summed.
     The terms are read more than once, so they should be a saved or materialized table.
     """
 
-    def __init__(self, terms: DataFrame, side: str, terms_per_block: int = TERMS_PER_BLOCK):
-        self._key = f"{side}_id"
+    def __init__(self, terms: DataFrame, side: str, terms_per_block: int = TERMS_PER_BLOCK, n_models: int = 1):
+        self.key = f"{side}_id"
         self._partner_key = "book_id" if side == "user" else "user_id"
-        terms = terms.withColumnsRenamed({self._key: "entity_id", self._partner_key: "partner_id"})
-        part_size = math.ceil(terms_per_block / 2)
+        terms = terms.withColumnsRenamed({self.key: "entity_id", self._partner_key: "partner_id"})
+        part_size = math.ceil(terms_per_block / 8)
         sizes = terms.groupBy("entity_id").count().withColumn("n_parts", F.ceil(F.col("count") / part_size))
         is_heavy = F.col("n_parts") > 1
         n_light, n_heavy = sizes.agg(total("count", ~is_heavy), total("count", is_heavy)).first()
 
-        def in_blocks(rows: DataFrame, n_terms: int, *keys: Column | str) -> LinkedBlocks:
-            n_blocks = task_count(terms.sparkSession, n_terms, MIN_TERMS_PER_BLOCK, terms_per_block)
-            block = F.pmod(F.xxhash64(*keys), F.lit(n_blocks))
-            return LinkedBlocks(rows.withColumn("block", block), n_blocks, "partner_id")
-
+        in_blocks = partial(term_blocks, links="partner_id", n_models=n_models, rows_per_block=terms_per_block)
         self._heavy = None
         if n_heavy:
             heavy = materialize(sizes.where(is_heavy))
             part = F.pmod(F.xxhash64("partner_id"), "n_parts")
-            self._heavy = in_blocks(lookup(terms, heavy, "entity_id"), n_heavy, "entity_id", part)
+            self._heavy = in_blocks(lookup(terms, heavy, "entity_id"), n_heavy, ["entity_id", part])
             terms = lookup(terms, heavy, "entity_id", "anti")
-        self._light = in_blocks(terms, n_light, "entity_id")
+        self._light = in_blocks(terms, n_light, ["entity_id"])
 
     @contextmanager
     def kept_in_place(self) -> Iterator[None]:
@@ -90,31 +100,21 @@ class SideSolver:
         with self._light.kept_in_place(), self._heavy.kept_in_place() if self._heavy else nullcontext():
             yield
 
-    def solve(
-        self, partners: DataFrame, reg_param: float, nonnegative: bool = True, background: np.ndarray | float = 0.0
-    ) -> DataFrame:
-        """Each entity's vector that minimises `squared_error` + `penalty`, given a vector for every partner.
+    def solve(self, partners: DataFrame, reg_param: float) -> DataFrame:
+        """Each entity's non-negative vector of least `squared_error` + `penalty`, given every partner's.
 
         The penalty is `reg_param` times `n_ratings` times the vector's squared length, and
-        `partner_penalty` is the same for the partners of those ratings. `background` is a Gram matrix
-        that every entity shares, as in implicit feedback.
+        `partner_penalty` is the same for the partners of those ratings.
         """
-        if reg_param <= 0:
-            raise ValueError(f"the solution is only unique for a positive reg_param, not {reg_param}")
-        partners = partners.select(self._partner_key, "features").toDF("partner_id", "features")
-        solved = partial(solve, reg_param=reg_param, nonnegative=nonnegative, background=background)
-
-        def solve_block(terms, vectors):
-            return map(solved, normal_equations(terms, vectors))
-
-        def share_out(terms, vectors):
-            return map(Equations.to_arrow, normal_equations(terms, vectors))
-
-        def solve_shares(shares):
-            return pa.table(solved(Equations.summed(shares)))
-
-        solutions = self._light.apply(partners, solve_block, _SOLUTIONS)
+        return self.solve_many(partners.withColumn("model_no", F.lit(0)), Problem([reg_param])).drop("model_no")
+
+    def solve_many(self, partners: DataFrame, problem: Problem) -> DataFrame:
+        """The same for any `problem`, and for several models at once, told apart by `model_no` from 0."""
+        if min(problem.reg_params) <= 0:
+            raise ValueError(f"solutions are only unique for a positive reg_param, not {min(problem.reg_params)}")
+        partners = partners.selectExpr(f"{self._partner_key} AS partner_id", "model_no", "features")
+        solutions = self._light.apply(partners, partial(solve_block, problem=problem), _SOLUTIONS, "model_no")
         if self._heavy:
-            shares = self._heavy.apply(partners, share_out, _EQUATIONS)
-            solutions = solutions.unionByName(shares.groupBy("entity_id").applyInArrow(solve_shares, _SOLUTIONS))
-        return solutions.withColumnRenamed("entity_id", self._key)
+            shares = self._heavy.apply(partners, equation_shares, _SHARES, "model_no").groupBy("entity_id", "model_no")
+            solutions = solutions.union(shares.applyInArrow(lambda parts: solve_shares(parts, problem), _SOLUTIONS))
+        return solutions.withColumnRenamed("entity_id", self.key)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latentshelf.kernels.least_squares import outer_product_sums
+from latentshelf.kernels.arrays import outer_product_sums
 from latentshelf.operators.joins import lookup
 from latentshelf.sources.storage import materialize
 
@@ -42,29 +42,34 @@ class Blocks:
         other_blocks = _into_blocks(others, self.n_blocks).groupBy("block")
         return self.rows.groupBy("block").cogroup(other_blocks).applyInArrow(run, schema)
 
-    @contextmanager
-    def kept_in_place(self) -> Iterator[None]:
-        """Cache the blocks, so that a loop shuffles them once. A lost block is simply computed again."""
-        self.rows.persist()
-        try:
-            yield
-        finally:
-            self.rows.unpersist()
 
-
-class LinkedBlocks(Blocks):
+class LinkedBlocks:
     """Blocks whose rows refer to changing values, such as the vectors of the books that users rated.
 
-    `links` yields the ids that a row refers to, under the name of the values' key.
+    `links` yields the keys that a row refers to, under the names that the values have for them. With
+    `n_lanes`, every block exists that many times, and different sets of values are worked on side by side.
     """
 
-    def __init__(self, rows: DataFrame, n_blocks: int, links: Column | str):
-        super().__init__(rows, n_blocks)
+    def __init__(self, rows: DataFrame, n_blocks: int, links: Column | str, n_lanes: int = 1):
         self._needs = materialize(rows.select(links, "block").distinct())
+        self._n_lanes = n_lanes
+        lanes = F.expr(f"explode(sequence(block * {n_lanes}, (block + 1) * {n_lanes} - 1))")
+        self._blocks = Blocks(rows.withColumn("block", lanes), n_blocks * n_lanes)
 
-    def apply(self, others: DataFrame, kernel: BlockKernel, schema: StructType | str) -> DataFrame:
-        """Send each value once to every block that refers to it, however often, and run `kernel` there."""
-        return super().apply(lookup(self._needs, others, self._needs.columns[0]), kernel, schema)
+    def apply(self, values: DataFrame, kernel: BlockKernel, schema: str, lane: str = "0") -> DataFrame:
+        """Send each value once to every block that refers to it, in its `lane`, and run `kernel` there."""
+        sent = lookup(self._needs, values, self._needs.columns[:-1])
+        in_lane = F.expr(f"block * {self._n_lanes} + {lane} % {self._n_lanes}")
+        return self._blocks.apply(sent.withColumn("block", in_lane), kernel, schema)
+
+    @contextmanager
+    def kept_in_place(self) -> Iterator[None]:
+        """Cache the blocks, so that a loop shuffles them once. A lost block is simply computed again."""
+        self._blocks.rows.persist()
+        try:
+            yield
+        finally:
+            self._blocks.rows.unpersist()
 
 
 def gram_matrix(rows: DataFrame, values: Column, width: int, places: Column | None = None) -> np.ndarray:

@@ -47,7 +47,8 @@ def hits_in_lists(relevant: DataFrame, lists: DataFrame, *by: str) -> DataFrame:
 def hits_in_entries(relevant: DataFrame, entries: DataFrame, *by: str) -> DataFrame:
     """The same for lists that are given as one row per (user_id, list_rank, book_id)."""
     of_listed_users = lookup(relevant, entries.where(F.col("list_rank") == 1), "user_id", "semi")
-    return collect_hits(of_listed_users.join(entries.select(*PAIR, "list_rank"), list(PAIR), "left"), *by)
+    found = entries.select(*PAIR, "list_rank").join(relevant, list(PAIR), "semi")
+    return collect_hits(of_listed_users.join(found, list(PAIR), "left"), *by)
 
 
 def _sum(values: Column) -> Column:

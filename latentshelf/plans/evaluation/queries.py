@@ -42,7 +42,7 @@ def star_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break held-out error down by the size of the user's history, to judge the activity threshold."""
+    """Break held-out error down by the size of the user's history, to check the activity threshold."""
     data = DataFolder(spark, data_dir)
     return rating_metrics.errors_by_activity(_held_out_predictions(data, keep_cold=True), data.history())
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from latentshelf import defaults
 from latentshelf.jobs.end_to_end import recommend_from_csv
-from latentshelf.models.als import IMPLICIT, fit_als
+from latentshelf.models.als import fit_als
 from latentshelf.models.review_stars import HIGHEST_STARS, LOWEST_STARS, predict_stars
+from latentshelf.models.settings import IMPLICIT
 from latentshelf.models.updating import fold_in, refresh
 from latentshelf.operators import feedback
 from latentshelf.operators.cleaning import clean_ratings
@@ -43,7 +44,7 @@ def fit_implicit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stars_from_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every review's stars from its wording, so that unrated reviews can join the ratings.
 
-    A fifth of the rated reviews is kept out of the fit, as `split_name` test, to judge it by.
+    A fifth of the rated reviews is kept out of the fit, as `split_name` test, to measure its error on.
     """
     reviews = materialize(feedback.latest_review_texts(DataFolder(spark, data_dir).table("reviews")))
     is_labelled = F.col("rating").between(LOWEST_STARS, HIGHEST_STARS)

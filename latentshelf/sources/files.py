@@ -27,13 +27,19 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder under `parent` that is removed when the application ends."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class ScratchFolder:
+    """A new, uniquely named folder under `parent`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ _MARKER = "_FINISHED.json"
 _VERSION_NAME = re.compile(r"v(\d+)")
 _LOGGED_REPORT_ROWS = 100
 
+_scratch_of: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may fall back on a temporary one."""
@@ -43,9 +46,16 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, by way of a Parquet table in the shared folder."""
     spark = rows.sparkSession
-    folder = f"{files.make_scratch_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scratch = files.ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(scratch.path, mode="append")
+    written = spark.read.schema(rows.schema).parquet(scratch.path)
+    _scratch_of[written] = scratch
+    return written
+
+
+def discard(rows: DataFrame) -> None:
+    """Free the space of a table that `materialize` returned and that nothing will read again."""
+    _scratch_of.pop(rows).remove()
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

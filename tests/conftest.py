@@ -5,7 +5,7 @@ import os
 import pytest
 
 from latentshelf.session import start_session
-from tests.helpers import write_data_folder
+from tests.helpers import LARGE_TABLE_PLANS, write_data_folder
 from tests.odd_rows import ODD_TABLES
 
 
@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Small tables need small memory pages, and one session needs no class loader of its own.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -44,8 +47,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small tables as Spark would plan huge ones: nothing is broadcast and no partitions are merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(LARGE_TABLE_PLANS)
 
 
 @pytest.fixture(scope="session")

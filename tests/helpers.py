@@ -12,6 +12,12 @@ from latentshelf.sources.schemas import TABLES
 from latentshelf.sources.tables import literal_rows, table_path
 from tests.comparison import connect
 
+# Plan small tables as Spark would plan huge ones: nothing is broadcast and no partitions are merged.
+LARGE_TABLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def write_parquet(path, rows, ddl):
     """Write tuples as one Parquet file."""

@@ -6,8 +6,9 @@ import pytest
 from latentshelf import defaults
 from latentshelf.jobs import cold_start, end_to_end, experiment
 from latentshelf.jobs.preparation import save_row_splits
-from latentshelf.models.als import AlsSettings, RatingMatrix
+from latentshelf.models.als import RatingMatrix
 from latentshelf.models.factors import FactorModel
+from latentshelf.models.settings import AlsSettings
 from latentshelf.models.tuning import best_settings, search_grid, settings_grid
 from latentshelf.plans import catalog
 from latentshelf.plans.experiments import queries
@@ -62,12 +63,15 @@ def test_a_stopped_grid_search_fits_only_the_missing_cells(spark, odd_dir, out):
     train, workspace = DataFolder(spark, odd_dir).training_ratings(), Workspace(spark, out)
     grid, scored = settings_grid([2, 3], [0.1], AlsSettings(iterations=1)), []
 
-    def score(model):
-        scored.append(model.rank)
-        return {"validation": float(model.rank)}
+    def score(batch):
+        scored.extend(cell.rank for cell in batch.cells)
+        return [{"validation": float(cell.rank)} for cell in batch.cells]
+
+    def score_once(batch):
+        return stop() if scored else score(batch)
 
     with pytest.raises(InterruptedError):
-        search_grid(train, grid, lambda model: score(model) if model.rank == 3 else stop(), workspace, {"data": 1})
+        search_grid(train, grid, score_once, workspace, {"data": 1}, work_per_core=1)
     results = search_grid(train, grid, score, workspace, {"data": 1})
     assert scored == [3, 2]
     assert [scores["validation"] for scores in results.values()] == [2.0, 3.0]
@@ -106,8 +110,8 @@ def test_cold_start_groundwork_keeps_unknown_ids_and_joins_every_good_line(spark
     paths = (table_path(odd_dir, name) for name in ("interactions", "genre_lines", "book_id_map"))
     [cell] = cold_start.tune_and_enrich(spark, *paths, out, ranks=[3], reg_params=[0.1]).collect()
     ratings, workspace = rating_rows(odd_dir, min_ratings=11), Workspace(spark, out)
-    entries = catalog.statements()["ingest_genres_json"]
-    lines = select(odd_dir, f"SELECT DISTINCT book_id, file_name, line_no FROM ({entries}) JOIN book_id_map USING (book_key)")
+    entries = f"({catalog.statements()['ingest_genres_json']}) JOIN book_id_map USING (book_key)"
+    lines = select(odd_dir, f"SELECT DISTINCT book_id, file_name, line_no FROM {entries}")
     assert cell.n_ratings == len(ratings)
     assert cell.n_enriched == sum(book == line[0] for _, book, _ in ratings for line in lines)
 
@@ -152,8 +156,6 @@ def test_the_end_to_end_run_goes_on_from_its_last_finished_stage(spark, odd_dir,
 
     model = FactorModel.load(Workspace(spark, out))
     users, books = vectors_by_id(model.users), vectors_by_id(model.books)
-    assert entries == [
-        (user, place, *match) for user in (-200, 100) if user in users
-        for place, match in enumerate(brute_force_top_k(users[user], books, 500), 1)
-    ]
     assert (set(users), len(books)) == ({100}, 15)
+    best = brute_force_top_k(users[100], books, 500)
+    assert entries == [(100, place, *match) for place, match in enumerate(best, 1)]

@@ -12,7 +12,10 @@ from pyspark import cloudpickle
 
 from latentshelf.kernels import arrays, top_k
 from latentshelf.kernels.arrays import to_vectors
-from latentshelf.kernels.least_squares import solve_nonnegative
+from latentshelf.kernels.cells import probe_requests
+from latentshelf.kernels.layout import relax
+from latentshelf.kernels.least_squares import solve_block
+from latentshelf.kernels.nonnegative import solve_from_rows, solve_from_systems
 from tests.helpers import brute_force_top_k
 
 SEEDS = st.integers(0, 2**32 - 1)
@@ -84,14 +87,16 @@ def test_nonnegative_solutions_meet_the_optimality_conditions(seed, rank, n_rati
     random = np.random.default_rng(seed)
     seen = random.normal(size=(20, n_ratings, rank)) * (random.random((20, 1, rank)) < 0.8)
     systems = seen.transpose(0, 2, 1) @ seen + ridge * np.eye(rank)
-    moments = np.einsum("nri,nr->ni", seen, random.integers(-1, 6, (20, n_ratings)))
-    best = solve_nonnegative(systems, moments)
-    slopes = np.einsum("nij,nj->ni", systems, best) - moments
-    assert (best >= 0).all()
-    assert (slopes > -1e-7).all()
-    assert np.abs(slopes[best > 0]).max(initial=0) < 1e-7
+    stars = random.integers(-1, 6, (20, n_ratings)).astype(float)
+    moments = np.einsum("nri,nr->ni", seen, stars)
+    for best in (solve_from_systems(systems, moments), solve_from_rows(seen, stars, np.full(20, ridge))):
+        slopes = np.einsum("nij,nj->ni", systems, best) - moments
+        assert (best >= 0).all()
+        assert (slopes > -1e-7).all()
+        assert np.abs(slopes[best > 0]).max(initial=0) < 1e-7
 
 
 def test_kernels_load_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'latentshelf' not in sys.modules"
-    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(top_k.exact_matches), cwd=tmp_path, check=True)
+    shipped = cloudpickle.dumps([top_k.exact_matches, top_k.probed_matches, solve_block, probe_requests, relax])
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)

@@ -72,7 +72,9 @@ def test_the_rekeyed_history_translates_back(spark, odd_dir, out):
     assert Counter(restored) == Counter(INTERACTIONS)
 
 
-@pytest.mark.parametrize("merge, table", [(merge_feed_into_history, "interactions"), (merge_genre_delivery, "book_genres")])
+@pytest.mark.parametrize(
+    "merge, table", [(merge_feed_into_history, "interactions"), (merge_genre_delivery, "book_genres")]
+)
 def test_merging_the_same_changes_again_changes_nothing(spark, odd_dir, tmp_path, out, merge, table):
     merge(spark, odd_dir, out)
     once = Workspace(spark, out).load(table).drop("origin")

@@ -1,15 +1,30 @@
 """Every ready-made query against the SQL statement beside it, and on tables with nothing in them."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from latentshelf.plans import catalog
 from tests.comparison import assert_same_rows, connect
-from tests.helpers import write_data_folder
+from tests.helpers import LARGE_TABLE_PLANS, write_data_folder
 from tests.odd_rows import ODD_TABLES
 
 QUERIES = catalog.queries()
 STATEMENTS = catalog.statements()
 WITH_SQL = sorted(QUERIES.keys() & STATEMENTS.keys())
+WITHOUT_SQL = sorted(QUERIES.keys() - STATEMENTS.keys())
+NEEDING_BOOK_VECTORS = [
+    "infer_cold_vectors",
+    "mean_average_precision",
+    "predict_keep_cold",
+    "predict_with_cold_fallback",
+    "publish_recommendation_lists",
+    "ranking_metrics",
+]
+SQL_CASES = [
+    *((name, data) for name in WITH_SQL for data in ("small", "odd", "empty")),
+    *((name, "no_book_vectors") for name in NEEDING_BOOK_VECTORS),
+]
 
 # The rows that a query without SQL returns for empty tables, where there are any.
 ROWS_FROM_NOTHING = {
@@ -28,50 +43,46 @@ ROWS_FROM_NOTHING = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check_against_sql(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_same_rows(result.toArrow(), connect(data_dir).sql(STATEMENTS[name]).to_arrow_table())
+@pytest.fixture(scope="module")
+def folders(small_dir, odd_dir, empty_dir, tmp_path_factory):
+    no_book_vectors = write_data_folder(tmp_path_factory.mktemp("no_books"), {**ODD_TABLES, "book_vectors": []})
+    return {"small": small_dir, "odd": odd_dir, "empty": empty_dir, "no_book_vectors": no_book_vectors}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql(spark, small_dir, name):
-    check_against_sql(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def outcomes(spark, folders, request):
+    """The future plan and rows of each selected case. One case leaves most cores idle, so several run at once.
 
+    The odd rows go through the plans that large tables would get.
+    """
+    as_if_large = spark.newSession()
+    for key, value in LARGE_TABLE_PLANS.items():
+        as_if_large.conf.set(key, value)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_with_large_table_plans(spark, odd_dir, as_if_large, name):
-    check_against_sql(spark, name, odd_dir)
+    def run(name, data):
+        result = QUERIES[name](as_if_large if data == "odd" else spark, folders[data])
+        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_empty_tables(spark, empty_dir, name):
-    check_against_sql(spark, name, empty_dir)
+
+@pytest.mark.parametrize("name, data", SQL_CASES)
+def test_matches_sql(outcomes, folders, name, data):
+    plan, rows = outcomes[name, data].result()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_same_rows(rows, connect(folders[data]).sql(STATEMENTS[name]).to_arrow_table())
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+@pytest.mark.parametrize("name, data", [(name, "empty") for name in WITHOUT_SQL])
+def test_counts_are_zero_and_metrics_null_without_rows(outcomes, name, data):
+    _, rows = outcomes[name, data].result()
     assert len(rows) == ROWS_FROM_NOTHING.get(name, 0)
-    for row in rows:
-        assert all(value == 0 for column, value in row.asDict().items() if column.startswith("n_"))
-        assert all(value is None for column, value in row.asDict().items() if "rmse" in column or "map" in column)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "infer_cold_vectors",
-        "mean_average_precision",
-        "predict_keep_cold",
-        "predict_with_cold_fallback",
-        "publish_recommendation_lists",
-        "ranking_metrics",
-    ],
-)
-def test_matches_sql_for_a_model_without_books(spark, tmp_path, name):
-    check_against_sql(spark, name, write_data_folder(tmp_path, {**ODD_TABLES, "book_vectors": []}))
+    for row in rows.to_pylist():
+        assert all(value == 0 for column, value in row.items() if column.startswith("n_"))
+        assert all(value is None for column, value in row.items() if "rmse" in column or "map" in column)
 
 
 def test_every_query_says_what_it_does():

@@ -6,10 +6,16 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
-from latentshelf.models.als import IMPLICIT, AlsSettings, RatingMatrix, fit_als
+from latentshelf.functions.ratings import rmse
+from latentshelf.kernels.least_squares import Problem
+from latentshelf.models.als import RatingMatrix, fit_als
+from latentshelf.models.batch import ModelBatch
 from latentshelf.models.factors import FactorModel
 from latentshelf.models.least_squares import SideSolver, explicit_terms
+from latentshelf.models.settings import IMPLICIT, AlsSettings
+from latentshelf.models.tuning import settings_grid
 from latentshelf.models.updating import refresh
 from latentshelf.plans.evaluation.queries import bias_baseline
 from latentshelf.plans.inputs import DataFolder
@@ -89,7 +95,8 @@ def test_scores_and_lists_agree_with_mllib(spark, tiny_dir):
         fitted.userFactors.selectExpr("bigint(id) AS user_id", "features"),
         fitted.itemFactors.selectExpr("bigint(id) AS book_id", "features"),
     )
-    np.testing.assert_allclose(*(sorted(rows.collect()) for rows in (model.predict(ratings), fitted.transform(ratings))), atol=1e-5)
+    ours, theirs = (sorted(rows.collect()) for rows in (model.predict(ratings), fitted.transform(ratings)))
+    np.testing.assert_allclose(ours, theirs, atol=1e-5)
     ours, theirs = (sorted(lists.collect()) for lists in (model.recommend(5), fitted.recommendForAllUsers(5)))
     np.testing.assert_allclose([row[1] for row in ours], [row[1] for row in theirs], atol=1e-5)
 
@@ -100,20 +107,40 @@ def test_a_fit_does_not_depend_on_how_its_input_is_partitioned(spark, tiny_dir):
     assert_same_vectors(first, second, tolerance=1e-3)
 
 
-def test_salting_bulk_accounts_costs_no_accuracy(spark, tiny_dir):
+def test_a_batch_fits_each_cell_as_well_as_mllib_does(spark, small_dir):
+    data, cells = DataFolder(spark, small_dir), settings_grid([6, 20], [REG_PARAM, 0.3, 1.0])
+    batch = ModelBatch(materialize(explicit_terms(data.training_ratings())), cells)
+    held_out = data.held_out_ratings().withColumn("split_name", F.when(F.col("rating") > 3, "high").otherwise("low"))
+    scores = dict(zip(cells, batch.rmse_per_split(held_out)))
+    for cell in cells[::5]:
+        predictions = batch.model(cell).predict(held_out)
+        assert scores[cell] == pytest.approx(dict(predictions.groupBy("split_name").agg(rmse()).collect()))
+
+    cell = AlsSettings(20, REG_PARAM)
+    ours, mllib = (
+        objective(rating_rows(small_dir), vectors_by_id(model.users), vectors_by_id(model.books))
+        for model in (batch.model(cell), fit_als(data.training_ratings(), cell))
+    )
+    assert ours == pytest.approx(mllib, rel=0.01)
+
+
+def test_a_bulk_account_takes_the_salted_sweeps_at_no_cost_in_accuracy(spark, tiny_dir):
     rows, ratings, settings = rating_rows(tiny_dir), DataFolder(spark, tiny_dir).training_ratings(), AlsSettings(rank=5)
-    whole, salted = (RatingMatrix(ratings, limit).fit(settings) for limit in (10_000, 30))
+    matrices = [RatingMatrix(ratings, limit) for limit in (10_000, 30)]
+    assert [matrix.suits_mllib for matrix in matrices] == [True, False]
+    whole, salted = (matrix.fit(settings) for matrix in matrices)
     users, books = vectors_by_id(salted.users), vectors_by_id(salted.books)
     assert dict(salted.users.drop("features").collect()) == Counter(user for user, _, _ in rows)
     assert_same_vectors(users, best_vectors(rows, books))
-    assert objective(rows, users, books) < 1.02 * objective(rows, vectors_by_id(whole.users), vectors_by_id(whole.books))
+    by_mllib = objective(rows, vectors_by_id(whole.users), vectors_by_id(whole.books))
+    assert objective(rows, users, books) < 1.02 * by_mllib
 
 
-@pytest.mark.parametrize("ratings_per_part", [10_000, 30])
-def test_implicit_vectors_solve_the_weighted_problem_over_all_books(spark, tiny_dir, ratings_per_part):
+@pytest.mark.parametrize("max_ratings_per_id", [10_000, 30])
+def test_implicit_vectors_solve_the_weighted_problem_over_all_books(spark, tiny_dir, max_ratings_per_id):
     strengths = {(user, book): stars for user, book, stars in rating_rows(tiny_dir) if stars > 0}
     table = literal_rows(spark, [(*pair, stars) for pair, stars in strengths.items()], TRIPLES)
-    model = RatingMatrix(table, ratings_per_part).fit(replace(IMPLICIT, rank=4, iterations=3, alpha=2.0))
+    model = RatingMatrix(table, max_ratings_per_id).fit(replace(IMPLICIT, rank=4, iterations=3, alpha=2.0))
     users, books = vectors_by_id(model.users), vectors_by_id(model.books)
     matrix = np.array(list(books.values()))
     for user, vector in users.items():
@@ -133,16 +160,22 @@ def test_the_implicit_model_prefers_what_users_shelved(spark, small_dir):
 def test_a_history_cut_into_parts_gives_the_same_vector(spark, tiny_dir, terms_per_block):
     books = stored_vectors(tiny_dir, "book")
     ratings = [row for row in rating_rows(tiny_dir) if row[1] in books]
-    solver = SideSolver(materialize(explicit_terms(literal_rows(spark, ratings, TRIPLES))), "user", terms_per_block)
-    solved = solver.solve(DataFolder(spark, tiny_dir).model().books, REG_PARAM)
-    assert_same_vectors(vectors_by_id(solved), best_vectors(ratings, books))
+    terms = materialize(explicit_terms(literal_rows(spark, ratings, TRIPLES)))
+    models = F.posexplode(F.array(F.slice("features", 1, 3), F.slice("features", 1, 6), "features"))
+    partners = DataFolder(spark, tiny_dir).model().books.select("book_id", models.alias("model_no", "features"))
+    solver = SideSolver(terms, "user", terms_per_block, n_models=3)
+    solved = materialize(solver.solve_many(partners, Problem([5.0, REG_PARAM, REG_PARAM])))
+    for model_no, rank in [(1, 6), (2, 20)]:
+        expected = best_vectors(ratings, {book: vector[:rank] for book, vector in books.items()})
+        assert_same_vectors(vectors_by_id(solved.where(F.col("model_no") == model_no)), expected)
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
 def test_new_users_get_their_optimal_vector_and_its_best_unrated_books(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     known, books = stored_vectors(data_dir, "user"), stored_vectors(data_dir, "book")
-    ratings = [row for row in rating_rows(data_dir) + held_out_rows(data_dir) if row[0] not in known and row[1] in books]
+    everything = rating_rows(data_dir) + held_out_rows(data_dir)
+    ratings = [row for row in everything if row[0] not in known and row[1] in books]
     rows = queries.fold_in_new_users(spark, data_dir).collect()
     users = {row.user_id: np.array(row.features) for row in rows}
     assert_same_vectors(users, best_vectors(ratings, books))
@@ -151,7 +184,8 @@ def test_new_users_get_their_optimal_vector_and_its_best_unrated_books(spark, re
     for user, n_ratings, _, loss in rows:
         own = [row for row in ratings if row[0] == user]
         assert n_ratings == len(own)
-        assert loss == pytest.approx(np.square(errors(own, users, books)).sum() + REG_PARAM * len(own) * users[user] @ users[user])
+        penalty = REG_PARAM * len(own) * users[user] @ users[user]
+        assert loss == pytest.approx(np.square(errors(own, users, books)).sum() + penalty)
         wanted = brute_force_top_k(users[user], books, 500, banned={book for _, book, _ in own})
         assert [entry.book_id for entry in entries if entry.user_id == user] == [book for book, _ in wanted]
 
@@ -164,7 +198,8 @@ def test_refreshing_follows_exact_alternating_least_squares(spark, odd_dir, out)
         if sweep:
             books |= best_vectors([(book, user, stars) for user, book, stars in ratings], users)
             users |= best_vectors(ratings, books)
-        expected.append((sweep, len(ratings), objective(ratings, users, books), root_mean_square(errors(ratings, users, books))))
+        error = root_mean_square(errors(ratings, users, books))
+        expected.append((sweep, len(ratings), objective(ratings, users, books), error))
     np.testing.assert_allclose(sorted(queries.refresh_stored_model(spark, odd_dir, out).collect()), expected, rtol=1e-7)
     saved = FactorModel.load(Workspace(spark, out))
     assert_same_vectors(vectors_by_id(saved.users), users)
@@ -175,7 +210,8 @@ def test_a_stopped_refresh_goes_on_to_the_same_result(spark, tiny_dir, out):
     data, resumed = DataFolder(spark, tiny_dir), Workspace(spark, out)
     refresh(data.model(), data.training_ratings(), resumed, {}, sweeps=1)
     (model, trace), (fresh_model, fresh_trace) = (
-        refresh(data.model(), data.training_ratings(), workspace, {}, sweeps=2) for workspace in (resumed, Workspace(spark))
+        refresh(data.model(), data.training_ratings(), workspace, {}, sweeps=2)
+        for workspace in (resumed, Workspace(spark))
     )
     assert resumed.version("sweeps/1") == "v000001"
     steps = sorted(trace.collect())
