@@ -1,5 +1,6 @@
 """A latent-factor model as two tables, whether it was trained here, loaded or inferred."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -17,6 +18,8 @@ from latentshelf.search.exact import exact_top_k
 from latentshelf.session import concurrently
 from latentshelf.sources.storage import Workspace, materialize
 
+log = logging.getLogger(__name__)
+
 _TABLES = ("user_vectors", "book_vectors")
 
 
@@ -91,5 +94,6 @@ class FactorModel:
         """Fit and save a model, unless an earlier run saved both its tables from the same `inputs`."""
         user_note, book_note = map(workspace.note, _TABLES)
         if user_note and user_note == book_note and user_note["inputs"] == inputs:
+            log.info("reusing the model in %s", workspace.folder)
             return cls.load(workspace)
         return fit().save(workspace, inputs)

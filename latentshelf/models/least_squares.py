@@ -20,7 +20,7 @@ from latentshelf.session import task_count
 from latentshelf.sources.schemas import PAIR
 from latentshelf.sources.storage import materialize
 
-TERMS_PER_BLOCK = 1_000_000
+TERMS_PER_BLOCK = 500_000
 MIN_TERMS_PER_BLOCK = 5_000
 
 _ENTITY = "entity_id BIGINT, model_no INT, n_ratings BIGINT"

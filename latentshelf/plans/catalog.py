@@ -20,8 +20,8 @@ AREAS = (
     "exploration",
 )
 
-_PACKAGE = Path(__file__).parents[1]
-_SHARED_VIEWS = Path(__file__).with_name("shared_views.sql")
+_PLANS = Path(__file__).parent
+_SHARED_VIEWS = _PLANS / "shared_views.sql"
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
@@ -35,11 +35,11 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def statements() -> dict[str, str]:
-    """Each query's SQL file as a self-contained DuckDB statement over the tables of a data folder."""
+def statements(folder: Path = _PLANS) -> dict[str, str]:
+    """Each SQL file under `folder` as a self-contained DuckDB statement over the tables of a data folder."""
     views = _SHARED_VIEWS.read_text(encoding="utf-8")
     return {
         path.stem: f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.rglob("*.sql"))
+        for path in sorted(folder.rglob("*.sql"))
         if path != _SHARED_VIEWS
     }

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from latentshelf.sources import files
@@ -58,13 +58,6 @@ def discard(rows: DataFrame) -> None:
     _scratch_of.pop(rows).remove()
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows`, and compute named aggregates over them in the same pass."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
 @dataclass(frozen=True)
 class Version:
     """One finished write of a saved table."""
@@ -138,7 +131,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+        self.folder = folder.rstrip("/") if folder else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         """Where the named output lies."""
@@ -175,8 +168,8 @@ class Workspace:
         return self.save(name, build(), note=inputs, **options)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Save a summary of a few rows under `reports/`, and log it."""
-        saved = self.save(f"reports/{name}", rows)
+        """Save a summary of a few rows as one file under `reports/`, and log it."""
+        saved = self.save(f"reports/{name}", rows.repartition(1))
         if log.isEnabledFor(logging.INFO):
             log.info("%s\n%s", name, saved.limit(_LOGGED_REPORT_ROWS).toPandas().to_string(index=False))
         return saved

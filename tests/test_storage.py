@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -72,12 +73,22 @@ def test_a_record_is_never_overwritten(spark, out):
 
 def test_intermediates_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    rows, measured = storage.materialize_and_measure(spark.range(5), top=F.max("id"))
-    assert measured == {"top": 4}
+    rows = storage.materialize(spark.range(5))
+    assert rows.count() == 5
     assert all(name.startswith(Path(shared).as_uri()) for name in rows.inputFiles())
     assert Workspace(spark).folder.startswith(shared)
 
 
+def test_only_intermediates_can_be_discarded(spark, out):
+    intermediate, saved = storage.materialize(spark.range(5)), storage.save(spark.range(5), out)
+    folder = Path(urlparse(intermediate.inputFiles()[0]).path).parent
+    storage.discard(intermediate)
+    assert not folder.exists() and folder.parent.exists()
+    with pytest.raises(KeyError):
+        storage.discard(saved)
+    assert saved.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -6,20 +6,48 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from latentshelf.jobs import streams
-from latentshelf.plans import catalog
 from latentshelf.plans.inputs import DataFolder
 from latentshelf.sources import files, schemas, storage
+from latentshelf.sources.shelf_csv import read_shelf_csv
 from latentshelf.sources.storage import Workspace
-from latentshelf.sources.tables import literal_rows
+from latentshelf.sources.tables import literal_rows, table_path
 from latentshelf.streaming.sources import stream_feed, stream_lines
 from latentshelf.streaming.tables import DailyError, RatedLines, ShelfStates, UserActivity
-from tests.comparison import assert_same_rows, connect
-from tests.helpers import write_parquet
+from tests.helpers import bag, root_mean_square, stored_vectors, write_parquet
 from tests.odd_rows import CSV_LINES, FEED, ODD_TABLES, at
 
+EVENTS = sorted({event for event in FEED if None not in event[1:3]}, key=lambda event: (event[6], event[0]))
+RATINGS = [(user, book, stars, time) for _, user, book, _, stars, _, time in EVENTS if stars]
 
-def assert_matches_sql(result, name, data_dir):
-    assert_same_rows(result.toArrow(), connect(data_dir).sql(catalog.statements()[name]).to_arrow_table())
+
+def as_tuples(result):
+    return sorted(tuple(row.values()) for row in result.toArrow().to_pylist())
+
+
+def assert_all_rated_lines(result, data_dir):
+    in_one_go = read_shelf_csv(result.sparkSession, table_path(data_dir, "interaction_lines"))
+    assert bag(result) == bag(in_one_go.where("rating <> 0").drop("is_malformed"))
+
+
+def assert_last_events(result):
+    last = {event[1:3]: (*event[1:6], event[0], event[6]) for event in EVENTS}
+    assert as_tuples(result) == sorted(last.values())
+
+
+def assert_active_users(result):
+    """User 20 has fourteen deliveries but only ten events."""
+    assert as_tuples(result) == [(30, 11, 31 / 11, at(0), at(70))]
+
+
+def assert_daily_errors(result, data_dir):
+    users, books = stored_vectors(data_dir, "user"), stored_vectors(data_dir, "book")
+    rows = as_tuples(result.drop("squared_error"))
+    assert [row[0] for row in rows] == sorted({time.date() for *_, time in RATINGS})
+    for day, *figures in rows:
+        rated = [rating[:3] for rating in RATINGS if rating[3].date() == day]
+        errors = [stars - users[user] @ books[book] for user, book, stars in rated if user in users and book in books]
+        error = root_mean_square(errors) if errors else None
+        assert figures == pytest.approx([len(rated), len(errors), len(errors) / len(rated), error])
 
 
 def deliver_in_pieces(folder, rows, schema, n_files=4):
@@ -57,24 +85,24 @@ def feed(spark, tmp_path):
 def test_lines_are_ingested_exactly_once(spark, odd_dir, tmp_path, out, monkeypatch):
     inbox = deliver_in_pieces(tmp_path / "lines.parquet", ODD_TABLES["interaction_lines"], schemas.LINES)
     result = follow_through_two_stops(RatedLines(spark, out), stream_lines(spark, inbox, 1), monkeypatch)
-    assert_matches_sql(result, "stream_ingest_csv", odd_dir)
+    assert_all_rated_lines(result, odd_dir)
 
 
-def test_shelf_states_are_those_of_the_last_events(spark, odd_dir, feed, out, monkeypatch):
+def test_shelf_states_are_those_of_the_last_events(spark, feed, out, monkeypatch):
     result = follow_through_two_stops(ShelfStates(spark, out), feed, monkeypatch)
-    assert_matches_sql(result, "stream_latest_interactions", odd_dir)
+    assert_last_events(result)
 
 
-def test_activity_counts_each_event_once(spark, odd_dir, feed, out, monkeypatch):
+def test_activity_counts_each_event_once(spark, feed, out, monkeypatch):
     table = UserActivity(spark, out)
     follow_through_two_stops(table, feed, monkeypatch)
-    assert_matches_sql(table.active_users(), "stream_active_users", odd_dir)
+    assert_active_users(table.active_users())
 
 
 def test_daily_error_goes_by_utc_dates(spark, odd_dir, feed, out, configure, monkeypatch):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     result = follow_through_two_stops(DailyError(DataFolder(spark, odd_dir).model(), out), feed, monkeypatch)
-    assert_matches_sql(result.drop("squared_error"), "stream_daily_error", odd_dir)
+    assert_daily_errors(result, odd_dir)
 
 
 def test_csv_files_are_picked_up_as_they_arrive(spark, odd_dir, tmp_path, out, configure):
@@ -85,16 +113,16 @@ def test_csv_files_are_picked_up_as_they_arrive(spark, odd_dir, tmp_path, out, c
     (inbox / "a.csv").write_text("\n".join(CSV_LINES), encoding="utf-8")
     streams.follow_csv(spark, str(inbox), out)
     (inbox / "b.csv").write_text("100,50,1,5,0\n100,51,1,5,0\n")
-    assert_matches_sql(streams.follow_csv(spark, str(inbox), out), "stream_ingest_csv", odd_dir)
+    assert_all_rated_lines(streams.follow_csv(spark, str(inbox), out), odd_dir)
 
 
 def test_feed_jobs_share_an_output_folder(spark, odd_dir, tmp_path, out):
     inbox = deliver_in_pieces(tmp_path / "feed", FEED, schemas.FEED)
     DataFolder(spark, odd_dir).model().save(Workspace(spark, out))
-    assert_matches_sql(streams.follow_shelves(spark, inbox, out), "stream_latest_interactions", odd_dir)
-    assert_matches_sql(streams.follow_activity(spark, inbox, out), "stream_active_users", odd_dir)
+    assert_last_events(streams.follow_shelves(spark, inbox, out))
+    assert_active_users(streams.follow_activity(spark, inbox, out))
     errors = streams.follow_error(spark, inbox, out, out)
-    assert_matches_sql(errors.drop("squared_error"), "stream_daily_error", odd_dir)
+    assert_daily_errors(errors, odd_dir)
 
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, out):
