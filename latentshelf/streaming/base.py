@@ -46,12 +46,14 @@ class StreamedTable:
         latest = next(storage.live_versions(self.spark, self.path), None)
         if latest is not None and latest.note["batch_id"] >= batch_id:
             batch.write.format("noop").mode("append").save()
-        else:
-            self.store(self.changes(batch), {"batch_id": batch_id})
+            return
+        # A stateful stream's session has adaptive execution off; the union moves the batch to ours.
+        adopted = literal_rows(self.spark, [], batch.schema.toDDL()).union(batch)
+        self.store(self.changes(adopted), {"batch_id": batch_id})
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume what has arrived and stop, or keep going at an interval such as "1 minute"."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.apply_batch)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 

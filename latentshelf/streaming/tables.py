@@ -16,9 +16,20 @@ from latentshelf.streaming.base import KeyedTable, StreamedTable
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each rated event with both ids, once. There is no watermark, as a repeat may come however late."""
-    rated = feed.where(is_rated() & has_both_ids()).select("event_id", *schemas.PAIR, "rating", "event_time")
-    return rated.dropDuplicates(["event_id"])
+    """Each rated event with both ids, in the first batch that delivers it and in no other.
+
+    There is no watermark, because a repeat may come however late. `dropDuplicates` would shuffle every
+    copy of an event to one task; an aggregation combines them first. It remembers when each event was
+    first and last seen, by the batch's own timestamp, which a replayed batch keeps.
+    """
+    return (
+        feed.where(is_rated() & has_both_ids())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_id", *schemas.PAIR, "rating", "event_time")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class RatedLines(StreamedTable):
