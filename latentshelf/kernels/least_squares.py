@@ -69,7 +69,7 @@ def _regressions(terms: pa.Table, partners: pa.Table) -> Iterator[tuple[int, _Hi
     for model_no, of_model in _by_model(partners, "partner_id"):
         vectors = to_matrix(of_model["features"])
         for group in groups:
-            rows = vectors[group.partner_rows]
+            rows = vectors.take(group.partner_rows, axis=0)
             rows *= group.scales[:, :, None]
             yield model_no, group, rows, (group.targets[:, None, :] @ rows)[:, 0]
 

@@ -21,8 +21,11 @@ def _pivot(n_problems: int, rank: int, try_free: Callable[[np.ndarray, np.ndarra
     while len(pending):
         is_free = free[pending]
         pulls = try_free(pending, is_free)
-        solution[pending] = np.where(is_free & (pulls > 0), pulls, 0)
-        wrong = np.where(is_free, -pulls, pulls) > tolerance * np.abs(pulls).max(axis=1, keepdims=True)
+        solution[pending] = np.maximum(pulls, 0) * is_free
+        wrong = (pulls > 0) != is_free
+        doubtful = wrong.any(axis=1)
+        pending, sizes = pending[doubtful], np.abs(pulls[doubtful])
+        wrong = wrong[doubtful] & (sizes > tolerance * sizes.max(axis=1, keepdims=True))
 
         n_wrong = wrong.sum(axis=1)
         patience[pending] = np.where(n_wrong < fewest_wrong[pending], _FULL_EXCHANGES, patience[pending] - 1)
@@ -34,11 +37,16 @@ def _pivot(n_problems: int, rank: int, try_free: Callable[[np.ndarray, np.ndarra
     return solution
 
 
+def _subset(stack: np.ndarray, problems: np.ndarray) -> np.ndarray:
+    """Most problems are settled by the first guess, which is tried on the whole stack without copying it."""
+    return stack if len(problems) == len(stack) else stack[problems]
+
+
 def solve_from_systems(systems: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Minimise x'Ax - 2b'x over x >= 0, for positive definite systems A."""
 
     def try_free(problems: np.ndarray, is_free: np.ndarray) -> np.ndarray:
-        system, moment = systems[problems], moments[problems]
+        system, moment = _subset(systems, problems), moments[problems]
         if is_free.all():
             return np.linalg.solve(system, moment[:, :, None])[:, :, 0]
         reduced = np.where(is_free[:, :, None] & is_free[:, None, :], system, np.eye(moments.shape[1]))
@@ -56,8 +64,8 @@ def solve_from_rows(rows: np.ndarray, targets: np.ndarray, ridges: np.ndarray) -
     """
 
     def try_free(problems: np.ndarray, is_free: np.ndarray) -> np.ndarray:
-        seen = rows[problems]
-        overlaps = (seen * is_free[:, None, :]) @ seen.transpose(0, 2, 1)
+        seen = _subset(rows, problems)
+        overlaps = (seen if is_free.all() else seen * is_free[:, None, :]) @ seen.transpose(0, 2, 1)
         np.einsum("nii->ni", overlaps)[:] += ridges[problems, None]
         return (np.linalg.solve(overlaps, targets[problems, :, None]).transpose(0, 2, 1) @ seen)[:, 0]
 

@@ -73,7 +73,7 @@ class SideSolver:
 
     An entity's terms normally lie in one block and are solved there. One with more than an eighth of a
     block is salted over several; each sends its share of the normal equations, and those are summed.
-    The terms are read more than once, so they should be a saved or materialized table.
+    The terms are read more than once, and so are the partners if the solver `is_salted`.
     """
 
     def __init__(self, terms: DataFrame, side: str, terms_per_block: int = TERMS_PER_BLOCK, n_models: int = 1):
@@ -86,8 +86,8 @@ class SideSolver:
         n_light, n_heavy = sizes.agg(total("count", ~is_heavy), total("count", is_heavy)).first()
 
         in_blocks = partial(term_blocks, links="partner_id", n_models=n_models, rows_per_block=terms_per_block)
-        self._heavy = None
-        if n_heavy:
+        self.is_salted, self._heavy = n_heavy > 0, None
+        if self.is_salted:
             heavy = materialize(sizes.where(is_heavy))
             part = F.pmod(F.xxhash64("partner_id"), "n_parts")
             self._heavy = in_blocks(lookup(terms, heavy, "entity_id"), n_heavy, ["entity_id", part])

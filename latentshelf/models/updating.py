@@ -52,7 +52,7 @@ def refresh(
     with user_solver.kept_in_place(), book_solver.kept_in_place():
         for sweep in range(1, sweeps + 1):
             books = book_solver.solve(users, reg_param)
-            if sweep == sweeps:
+            if sweep == sweeps or user_solver.is_salted:
                 books = materialize(books)
             users = workspace.stage(f"sweeps/{sweep}", inputs, partial(user_solver.solve, books, reg_param))
             swept.append(users.withColumn("round_no", F.lit(sweep)))

@@ -23,7 +23,8 @@ VALUES_PER_SHARD = 1 << 23
 MATCHES_PER_TASK = 1 << 23
 MAX_QUERIES_PER_TASK = 1 << 16
 MIN_QUERIES_PER_TASK = 128
-MERGE_FAN_IN = 64
+# The most copies that one task makes of an item, and about the most lists that one row gathers.
+BRANCHING = 32
 
 # Up to this many items, scoring every copy of a vector is cheaper than a shuffle to drop them.
 _FEW_ITEMS = 20_000
@@ -77,8 +78,25 @@ def search_shards(requests: DataFrame, shards: DataFrame, kernel: SearchKernel,
 
     answer = StructType().add("query_id", "long").add("matches", matches_type(shards)).add("n_scored", "long")
     salted = requests.withColumn("block", first_lane + F.pmod(F.xxhash64("query_id"), n_lanes))
-    copied = shards.where(n_lanes > 0).withColumn("block", F.explode(F.sequence(first_lane, first_lane + n_lanes - 1)))
-    return Blocks(salted, sum(lanes)).apply(copied, partial(kernel, k=k), answer)
+    wanted = shards.where(n_lanes > 0).withColumns({"block": first_lane, "last_block": first_lane + n_lanes - 1})
+    return Blocks(salted, sum(lanes)).apply(_copy_to_lanes(wanted, lanes), partial(kernel, k=k), answer)
+
+
+def _copy_to_lanes(items: DataFrame, lanes: list[int]) -> DataFrame:
+    """Copy each item to every block from its `block` to its `last_block`.
+
+    A shard is read by one task, which must not write all its copies. They are made in steps, like a tree.
+    """
+    stride = 1
+    while stride * BRANCHING < max(lanes):
+        stride *= BRANCHING
+    while stride:
+        items = items.withColumn("block", F.explode(F.sequence("block", "last_block", F.lit(stride))))
+        if stride > 1:
+            branches = items.withColumn("last_block", F.least("last_block", F.col("block") + (stride - 1)))
+            items = branches.repartition(math.ceil(sum(lanes) / stride), "block", "item")
+        stride //= BRANCHING
+    return items.drop("last_block")
 
 
 def merge_answers(answers: DataFrame, n_shards: int, k: int) -> DataFrame:
@@ -89,7 +107,7 @@ def merge_answers(answers: DataFrame, n_shards: int, k: int) -> DataFrame:
     merged = [F.slice(F.sort_array(with_cost), 1, k)["match"].alias("matches"), F.sum("n_scored").alias("n_scored")]
     n_lists = n_shards
     while n_lists > 1:
-        n_lists = math.ceil(n_lists / MERGE_FAN_IN)
+        n_lists = math.ceil(n_lists / BRANCHING)
         part = F.pmod(F.xxhash64(F.get("matches", 0)), F.lit(n_lists))
         answers = answers.groupBy("query_id", part.alias("part")).agg(*merged).drop("part")
     return answers

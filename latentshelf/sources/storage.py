@@ -53,9 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
-def discard(rows: DataFrame) -> None:
-    """Free the space of a table that `materialize` returned and that nothing will read again."""
-    _scratch_of.pop(rows).remove()
+def discard(*intermediates: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and that nothing will read again."""
+    for rows in intermediates:
+        _scratch_of.pop(rows).remove()
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,17 @@
 """A stored table that a stream maintains, one micro-batch at a time."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from latentshelf.sources import files, storage
 from latentshelf.sources.tables import literal_rows
 
+MAX_APPENDED_BATCHES = 256
+
 
-class StreamedTable:
+class StreamedTable(ABC):
     """A saved table and the checkpoint of the stream that feeds it, side by side in one output folder.
 
     Each micro-batch is saved under its batch id, so a batch that Spark replays after a stop is skipped.
@@ -27,9 +31,9 @@ class StreamedTable:
         """The streaming part of the job, where any state across batches lives."""
         return stream
 
+    @abstractmethod
     def changes(self, batch: DataFrame) -> DataFrame:
         """The rows that one micro-batch adds."""
-        raise NotImplementedError
 
     def store(self, changes: DataFrame, note: dict[str, int]) -> None:
         """Commit one batch's rows."""
@@ -43,8 +47,10 @@ class StreamedTable:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch once. A replayed one is still run to its end, because that commits the state."""
-        latest = next(storage.live_versions(self.spark, self.path), None)
-        if latest is not None and latest.note["batch_id"] >= batch_id:
+        last_id = next((version.note["batch_id"] for version in storage.live_versions(self.spark, self.path)), -1)
+        if batch_id not in (last_id, last_id + 1):
+            raise RuntimeError(f"{self.path} ends at batch {last_id}, but its checkpoint is at batch {batch_id}")
+        if batch_id == last_id:
             batch.write.format("noop").mode("append").save()
             return
         # A stateful stream's session has adaptive execution off; the union moves the batch to ours.
@@ -67,16 +73,16 @@ class KeyedTable(StreamedTable):
     """A streamed table with one row per key, into which each batch is upserted.
 
     A batch is appended, and rows of one key are merged on reading. The table is rewritten only once
-    the appended rows outweigh the rest, so the total written stays in proportion to what arrives.
+    the appended batches outweigh the rest or are very many, so a small batch costs a small write.
     """
 
+    @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
         """One row per key. The result must not depend on how the rows were batched."""
-        raise NotImplementedError
 
     def store(self, changes: DataFrame, note: dict[str, int]) -> None:
         sizes = [files.size_in_bytes(self.spark, part.folder) for part in storage.live_versions(self.spark, self.path)]
-        if sizes and sum(sizes[:-1]) >= sizes[-1]:
+        if sizes and (sum(sizes[:-1]) >= sizes[-1] or len(sizes) > MAX_APPENDED_BATCHES):
             storage.save(self.merge(changes.unionByName(super().read())), self.path, note=note)
         else:
             super().store(changes, note)

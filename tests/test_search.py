@@ -87,6 +87,13 @@ def test_dropping_surplus_copies_changes_no_list(users, books, monkeypatch):
     assert found == {user: brute_force_top_k(vector, BOOKS, 20) for user, vector in USERS.items()}
 
 
+def test_a_shard_in_high_demand_is_copied_in_steps(users, books, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_QUERIES_PER_TASK", 28)
+    monkeypatch.setattr(shards, "BRANCHING", 3)
+    found = as_lists(exact_top_k(users, books, 20, shard_size=100))
+    assert found == {user: brute_force_top_k(vector, BOOKS, 20) for user, vector in USERS.items()}
+
+
 def test_most_shards_of_short_vectors_are_never_asked(users, books, monkeypatch):
     n_requests = []
 

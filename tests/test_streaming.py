@@ -135,3 +135,12 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, out):
 
     assert [apply(*batch) for batch in enumerate([5000, 1, 1, 6000, 1])] == [1, 2, 3, 4, 1]
     assert dict(table.read().groupBy("rating").count().collect()) == {3: 5999, 4: 1}
+
+
+def test_a_table_and_a_checkpoint_that_do_not_belong_together_are_refused(spark, out):
+    table, events = ShelfStates(spark, out), literal_rows(spark, FEED, schemas.FEED)
+    for batch_id in (0, 1, 1):
+        table.apply_batch(events, batch_id)
+    for batch_id in (0, 3):
+        with pytest.raises(RuntimeError, match="ends at batch 1"):
+            table.apply_batch(events, batch_id)
