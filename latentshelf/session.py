@@ -42,8 +42,9 @@ def core_count(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
-    """How many tasks to cut some work into: never above `most` each, and one per core if each gets `least`."""
-    return max(1, min(core_count(spark), work // least), math.ceil(work / most))
+    """How many tasks to cut some work into: never above `most` each, and full waves if each gets `least`."""
+    needed, cores = max(1, math.ceil(work / most)), core_count(spark)
+    return max(needed, min(math.ceil(needed / cores) * cores, work // least))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
