@@ -21,6 +21,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its path with the file system's scheme."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Total size of the files under a folder."""
     system, location = _locate(spark, folder)
