@@ -1,18 +1,110 @@
 """Ready-made corpus queries: each applies one operator, with its usual settings, to a whole table."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latentshelf.llm import bpe
+from latentshelf.llm.capture_index import merge_index, sorted_runs
+from latentshelf.llm.language import identify_languages, is_held_out, train_language_model
+from latentshelf.llm.licences import joined_labels, scan_licences
 from latentshelf.llm.near_duplicates import near_duplicate_components
+from latentshelf.llm.packing import pack_documents
+from latentshelf.llm.pseudonyms import configured_key, pseudonymize
+from latentshelf.llm.quality import judge_quality
 from latentshelf.llm.repeated_passages import remove_repeated_passages
+from latentshelf.llm.vocabulary import Vocabulary
+from latentshelf.llm.warc import write_archives
+from latentshelf.sources.files import ScratchFolder
+from latentshelf.sources.storage import shared_folder
 from latentshelf.sources.tables import table_path
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement of this name, which states those columns of a query that SQL can."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` table of a data folder."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def archived_captures(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages, in `folder` or as an intermediate, and return the merged index of what was written."""
+    folder = folder or ScratchFolder(spark, shared_folder(spark)).path
+    write_archives(spark.read.parquet(table_path(data_dir, "pages")), folder)
+    return merge_index(sorted_runs(spark, folder)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "timestamp",
+        "position",
+        "capture_no",
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the `held_out` quarter."""
+    docs = read_documents(spark, data_dir)
+    model = train_language_model(docs.where(~is_held_out()))
+    identified = identify_languages(docs.select("doc_id", "text"), model)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_documents(spark, data_dir), Vocabulary())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, and how often and where it names one of the base licences."""
+    base = F.filter("matches", lambda match: match.base)
+    return scan_licences(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        joined_labels(base).alias("base_labels"),
+        joined_labels(F.col("matches")).alias("labels"),
+        "score",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it lies within the limits of its language and source."""
+    return judge_quality(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("outliers", ",").alias("outliers"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and return digests of its ids and of the decoded text."""
+    vocabulary = Vocabulary()
+    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256),
+        }
+    )
+    return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones in passages of 50 bytes or more, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -29,3 +121,9 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 80% Jaccard similarity between five-word shingles."""
     return near_duplicate_components(read_documents(spark, data_dir))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with its personal data replaced under the session's key, and what was found where."""
+    replaced = pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), configured_key(spark))
+    return replaced.select("doc_id", "text", F.size("findings").cast("long").alias("n_findings"), "findings")

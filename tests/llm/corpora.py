@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "Two  WORDS",
     "12345 !!! 67",
     "\x00\x00 nul \x00",
-    "ÉCOLE école İstanbul K ß",
-    "no break em\u0085next line  \n\n end ",
-    "日本語のテキスト、句読点。 🙂🙂 é",
+    "ÉCOLE école İstanbul \u212a ß",
+    "no\u00a0break\u2003em\u0085next\u2028line \u00a0\n\n end ",
+    "日本語のテキスト、句読点。 🙂🙂 e\u0301",
     "it's they'll 'S ''s a'b $.5 <|endoftext|>  x<|endoftext|>.<|endoftext|> y",
     "line\nline\n\n\nline\r\n \nline\n",
 ]
@@ -56,3 +56,16 @@ def documents(spark, rows, partitions=3):
 def stored_rows(data_dir, table, *columns):
     """Tuples of some columns of a stored table."""
     return list(zip(*pq.read_table(table_path(data_dir, table), columns=list(columns)).to_pydict().values()))
+
+
+def jumbles(count):
+    """Short texts of the characters on which word splitters are most likely to disagree."""
+    parts = [*"ab É7.'$ \n\t\r\x0b\x1c\x85\xa0\u180e\u2003\u2028\u200b\u3000中\u0301\U0001e4d0\U00010d4a\u0378🙂"]
+    parts += ["'s", "'re", "  ", "\n\n", " the", "<|endoftext|>", "<|", "|>"]
+    draw = random.Random(count)
+    return ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(count)]
+
+
+def with_clashing_columns(rows, *names):
+    """A table with extra columns of the given names."""
+    return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in names))
