@@ -1,8 +1,11 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
 A corpus has far fewer distinct words than words, so the merges run once per distinct word and the ids are joined
-back. The commonest words, a fixed number of short ones, are broadcast: they cover most of the text and are all
-the hot keys. Only the occurrences of the other words are shuffled.
+back by position. The commonest words, a bounded number of short ones, are broadcast: they cover most of the text
+and are all the hot keys. Only the occurrences of the other words are shuffled.
+
+Splitting and the broadcast joins work on Arrow arrays inside the tasks. A Spark row per word and per token would
+cost several times as much as everything else.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,29 +13,39 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from latentshelf.kernels.arrays import to_lists
 from latentshelf.llm import arrays
-from latentshelf.llm.frames import id_and_text, settle
-from latentshelf.llm.vocabulary import Vocabulary
+from latentshelf.llm.frames import id_and_text, map_texts, settle, text_slices
+from latentshelf.llm.vocabulary import Vocabulary, split_words
 from latentshelf.operators.joins import lookup
 from latentshelf.sources.storage import discard
 
-BROADCAST_WORDS = 1 << 18
+BROADCAST_WORDS = 1 << 19
 BROADCAST_WORD_BYTES = 24
 
-# A word takes the white space before it. It ends where the tokenizer also splits, whatever its Unicode version.
-_WORD_PATTERN = r"(?U)\s*+(?:\p{L}++(?=[\x00-\x7F])|\S++)|\s++"
-_ROWS_PER_STEP = 200_000
+_SLICE_BYTES = 6 << 20
+_COUNTED_WORDS = 1 << 20
+_IDS_PER_STEP = 1 << 20
+_TEXT_KEY = ["id", "text_hash"]
 _WORD_END = -1
 
 
-def split_words(text: Column | str) -> Column:
-    """The words of a text. Joined together they are the text again."""
-    return F.regexp_extract_all(text, F.lit(_WORD_PATTERN), 0)
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word counts of a partition, handed on whenever `_COUNTED_WORDS` distinct words are held."""
+    known, counts = nothing = pa.array([], pa.binary()), np.zeros(0, np.int64)
+    for docs in text_slices(batches, _SLICE_BYTES):
+        coded = pa.concat_arrays([known, split_words(docs["text"]).values]).dictionary_encode()
+        added = np.bincount(coded.indices[len(known) :], minlength=len(coded.dictionary))
+        added[: len(known)] += counts
+        known, counts = coded.dictionary, added
+        if len(known) >= _COUNTED_WORDS:
+            yield pa.record_batch({"word": known, "n": counts})
+            known, counts = nothing
+    yield pa.record_batch({"word": known, "n": counts})
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -42,8 +55,9 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             yield batch.append_column("ids", vocabulary.encode_words(arrays.to_strings(batch["word"])))
 
-    counts = docs.select(F.explode_outer(split_words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    return counts.where(F.isnotnull("word")).mapInArrow(add_ids, "word STRING, n BIGINT, ids ARRAY<INT>")
+    partial_counts = docs.select("text").mapInArrow(_count_words, "word BINARY, n BIGINT")
+    counts = partial_counts.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
+    return counts.mapInArrow(add_ids, "word STRING, n BIGINT, ids ARRAY<INT>")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -53,41 +67,42 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROAD
     own. Other columns are ignored, and an empty table gives an empty result. `broadcast_words` bounds the
     broadcast and does not change the result.
     """
-    texts = id_and_text(docs).select(F.struct("doc_id", F.hash("text").alias("version")).alias("key"), "text")
+    texts = id_and_text(docs).withColumns({"id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")})
     table = settle(word_table(texts, vocabulary))
     short = table.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
-    common = settle(short.where(F.col("n") > _count_beyond(short, broadcast_words)).select("word", "ids"))
+    commonest = short.where(F.col("n") > _count_beyond(short, broadcast_words))
+    common = docs.sparkSession.sparkContext.broadcast(commonest.select(F.col("word").cast("binary"), "ids").toArrow())
 
-    occurrences = texts.select("key", F.posexplode_outer(split_words("text")).alias("place", "word"))
-    rare = lookup(occurrences.join(F.broadcast(common), "word", "anti"), table, "word")
+    rare = map_texts(texts, lambda rows: _rare_words(rows, common.value), "rare ARRAY<BINARY>", _TEXT_KEY, _SLICE_BYTES)
+    occurrences = rare.select(*_TEXT_KEY, F.posexplode(F.col("rare").cast("array<string>")).alias("place", "word"))
     closed = F.struct("place", F.array_append("ids", _WORD_END).alias("ids"))
-    by_place = rare.groupBy("key").agg(F.flatten(F.sort_array(F.collect_set(closed)).getField("ids")).alias("rare"))
-    rare_ids = settle(by_place)
+    # A text's rare words lie in different partitions, so combining them before the shuffle would only add bytes.
+    by_text = lookup(occurrences, table, "word").repartition(*_TEXT_KEY).groupBy(*_TEXT_KEY)
+    rare_ids = settle(by_text.agg(F.flatten(F.sort_array(F.collect_set(closed)).getField("ids")).alias("rare")))
     discard(table)
 
-    joined = lookup(_with_text_key(texts), _with_text_key(rare_ids).drop("key"), "text_key", "left")
-    words = _unrolled(joined, F.struct("key.doc_id", "rare"), split_words("text"), "word")
-    part = F.when(F.isnull("word"), F.array()).otherwise(F.col("ids"))
-    looked_up = words.join(F.broadcast(common), "word", "left").select("head", part.alias("part"))
-    return looked_up.mapInArrow(_assemble_ids, "doc_id BIGINT, ids ARRAY<INT>")
+    joined = lookup(texts, rare_ids, _TEXT_KEY, "left")
+    return map_texts(joined, lambda rows: _assemble_ids(rows, common.value), "ids ARRAY<INT>", ["doc_id"], _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace each row's `ids` by their `text`, without a shuffle. Other columns pass through, except `text`.
+    """Replace each row's `ids` by their `text`, by joining them to the broadcast pieces of the vocabulary.
 
     Special tokens are spelled out, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD. A null
-    or empty list gives an empty text.
+    or empty list gives an empty text. Other columns pass through, except one named `text`.
     """
-    pieces = encoded.sparkSession.createDataFrame(vocabulary.pieces())
-    rows = encoded.drop("text").withColumn("text", F.lit(""))
-    ids = _unrolled(rows, F.struct("*").dropFields("ids"), F.col("ids"), "id")
-    looked_up = ids.join(F.broadcast(pieces), "id", "left").select("head", F.col("piece").alias("part"))
-    schema = StructType([*rows.drop("ids", "text").schema, StructField("text", StringType())])
-    return looked_up.mapInArrow(_assemble_texts, schema)
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
+    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.asarray(pc.list_value_length(batch["ids"]).fill_null(0))
+            for rows in arrays.weighted_slices(lengths + 1, _IDS_PER_STEP):
+                data, bounds = arrays.flat_bytes(_left_join(batch["ids"][rows].flatten(), pieces.value))
+                texts = arrays.to_binary(data, np.diff(bounds[np.cumsum(lengths[rows])], prepend=0))
+                yield batch[rows].drop_columns("ids").append_column("text", pa.array(arrays.to_strings(texts)))
 
-def _with_text_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("text_key", F.concat_ws(":", "key.doc_id", "key.version"))
+    schema = StructType([*encoded.drop("ids", "text").schema, StructField("text", StringType())])
+    return encoded.drop("text").mapInArrow(join_pieces, schema)
 
 
 def _count_beyond(table: DataFrame, n_words: int) -> int:
@@ -99,50 +114,24 @@ def _count_beyond(table: DataFrame, n_words: int) -> int:
     return 0
 
 
-def _unrolled(rows: DataFrame, head: Column, elements: Column, name: str) -> DataFrame:
-    """A row per element, and at least one per input row. Only the first of those carries the `head`."""
-    packed = rows.select(head.alias("head"), elements.alias("elements"))
-    unrolled = packed.select("head", F.posexplode_outer("elements").alias("place", name))
-    return unrolled.select(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("head")).alias("head"), name)
+def _left_join(keys: pa.Array, table: pa.Table) -> pa.Array:
+    """For each key, in order, its value in a table of unique keys and values; null if it has none."""
+    return table[1].combine_chunks().take(pc.index_in(keys, table[0]))
 
 
-def _rolled_up(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
-    """Undo `_unrolled`: heads, parts and the parts' bounds for some whole documents at a time.
+def _rare_words(docs: pa.RecordBatch, common: pa.Table) -> dict[str, pa.Array]:
+    words = split_words(docs["text"])
+    is_rare = ~np.asarray(pc.is_in(words.values, common["word"]))
+    return {"rare": to_lists(arrays.sum_by_text(is_rare, np.asarray(words.offsets)), words.values.filter(is_rare))}
 
-    A broadcast join keeps the order of its rows, so a document's parts arrive together and need no shuffle.
-    """
 
-    def documents(rows: pa.Table) -> tuple[pa.StructArray, pa.Array, np.ndarray]:
-        is_head = rows["head"].is_valid()
-        bounds = np.append(np.flatnonzero(is_head), len(rows))
-        return rows["head"].filter(is_head).combine_chunks(), rows["part"].combine_chunks(), bounds
-
-    waiting, n_waiting = [], 0
-    for batch in batches:
-        if n_waiting >= _ROWS_PER_STEP and batch["head"].null_count < len(batch):
-            next_head = pc.index(batch["head"].is_valid(), True).as_py()
-            yield documents(pa.Table.from_batches([*waiting, batch[:next_head]]))
-            waiting, n_waiting, batch = [], 0, batch[next_head:]
-        waiting.append(batch)
-        n_waiting += len(batch)
-    if n_waiting:
-        yield documents(pa.Table.from_batches(waiting))
-
-
-def _assemble_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put each document's rare words, in order, in the places that the common words left open."""
-    for heads, parts, bounds in _rolled_up(batches):
-        is_rare, rare_ids = np.asarray(parts.is_null()), np.asarray(heads.field("rare").flatten())
-        lengths = np.array(parts.value_lengths().fill_null(0))
-        lengths[is_rare] = np.diff(np.flatnonzero(rare_ids == _WORD_END), prepend=-1) - 1
-        from_rare = np.repeat(is_rare, lengths)
-        ids = np.empty(len(from_rare), np.int32)
-        ids[from_rare], ids[~from_rare] = rare_ids[rare_ids != _WORD_END], parts.flatten()
-        yield pa.record_batch({"doc_id": heads.field("doc_id"), "ids": to_lists(arrays.sum_by_text(lengths, bounds), ids)})
-
-
-def _assemble_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for heads, parts, bounds in _rolled_up(batches):
-        data, piece_bounds = arrays.flat_bytes(parts)
-        texts = arrays.to_strings(arrays.to_binary(data, np.diff(piece_bounds[bounds])))
-        yield pa.RecordBatch.from_struct_array(heads).drop_columns("text").append_column("text", pa.array(texts))
+def _assemble_ids(docs: pa.RecordBatch, common: pa.Table) -> dict[str, pa.Array]:
+    """Put each text's rare words, in order, in the places that the common words leave open."""
+    words = split_words(docs["text"])
+    known, rare_ids = _left_join(words.values, common), np.asarray(docs["rare"].flatten())
+    is_rare, lengths = np.asarray(known.is_null()), np.array(known.value_lengths().fill_null(0))
+    lengths[is_rare] = np.diff(np.flatnonzero(rare_ids == _WORD_END), prepend=-1) - 1
+    from_rare = np.repeat(is_rare, lengths)
+    ids = np.empty(len(from_rare), np.int32)
+    ids[from_rare], ids[~from_rare] = rare_ids[rare_ids != _WORD_END], known.flatten()
+    return {"ids": to_lists(arrays.sum_by_text(lengths, np.asarray(words.offsets)), ids)}

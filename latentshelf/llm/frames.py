@@ -32,7 +32,11 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def map_texts(
-    rows: DataFrame, routine: Callable[[pa.RecordBatch], Mapping[str, Any]], added: str, keep: Sequence[str]
+    rows: DataFrame,
+    routine: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    added: str,
+    keep: Sequence[str],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Compute the `added` columns, given as DDL, slice by slice and without a shuffle.
 
@@ -44,7 +48,7 @@ def map_texts(
     kept = [name for name in keep if name.lower() not in added_fields.names]
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes):
             values = routine(batch)
             computed = {field.name: pa.array(values[field.name], field.type) for field in arrow_fields}
             yield pa.record_batch({name: batch[name] for name in kept} | computed)

@@ -21,7 +21,7 @@ from latentshelf.functions.columns import total
 from latentshelf.kernels.arrays import ArrowColumn, starts_of
 from latentshelf.llm import arrays
 from latentshelf.llm.frames import ROW_BYTES, id_and_text
-from latentshelf.llm.vocabulary import Vocabulary
+from latentshelf.llm.vocabulary import Vocabulary, split_words
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -30,8 +30,6 @@ POOL_BYTES = 4 << 20
 
 _SEQUENCE_BITS = 32
 _CACHED_WORDS = 1 << 19
-# The first UTF-8 bytes of all white space characters.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 
 
@@ -85,20 +83,12 @@ class _TextEncoder:
 
     def __call__(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
-        data, bounds = arrays.flat_bytes(texts)
-        # The tokenizer always splits before a space that no white space follows.
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = arrays.to_binary(data, np.diff(cuts))
-
-        known = self._words[:_CACHED_WORDS]
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        words, known = split_words(texts), self._words[:_CACHED_WORDS]
+        coded = pa.concat_arrays([known, words.values]).dictionary_encode()
         new_ids = self._vocabulary.encode_words(arrays.to_strings(coded.dictionary[len(known) :]))
         self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[: len(known)], new_ids])
         ids = self._ids.take(coded.indices[len(known) :])
-        counts = arrays.sum_by_text(np.asarray(pc.list_value_length(ids)), np.searchsorted(cuts, bounds))
+        counts = arrays.sum_by_text(np.asarray(pc.list_value_length(ids)), np.asarray(words.offsets))
         return np.asarray(ids.flatten()), counts
 
 

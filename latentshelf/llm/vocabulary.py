@@ -3,21 +3,48 @@
 import json
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, reduce
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
+from latentshelf.kernels.arrays import ArrowColumn, to_lists
+from latentshelf.llm.arrays import flat_bytes, to_binary
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level tokenizers split text before they merge bytes.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Short words of long-assigned characters, which every Unicode version splits alike.
-_PLAIN_WORD = re.compile(r"[\x00-߿ -⁯　-ヿ一-龥가-힣]{0,256}")
+_PLAIN_WORD = re.compile(r"[\x00-\u07ff\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]{0,256}")
+
+_STOPS = ".,;:!?"
+# The first UTF-8 bytes of all white space characters.
+_SPACE_STARTS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
+
+
+def split_words(texts: ArrowColumn) -> pa.ListArray:
+    """Cut each text into words, as bytes, at places where the tokenizer splits it whatever stands around them.
+
+    Those are before a space that a visible character of the same text follows, and between an ASCII letter and a
+    stop or a line break.
+    """
+    data, bounds = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = np.isin(np.arange(256), _SPACE_STARTS, invert=True)[data[spaces + 1]]
+    is_cut[bounds - 1] = False
+    stops = np.flatnonzero(reduce(np.logical_or, (data[1:] == byte for byte in f"{_STOPS}\n".encode())))
+    is_cut[stops + 1] = np.isin(np.arange(256), list(string.ascii_letters.encode()))[data[stops]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_lists(np.diff(np.searchsorted(cuts, bounds)), to_binary(data, np.diff(cuts)))
 
 
 def _byte_of_symbol() -> dict[int, int]:
@@ -33,10 +60,12 @@ def _is_plain_byte_level(settings: dict) -> bool:
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     within_words = all(
-        re.fullmatch(r"[^\w\s]\S*", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        re.fullmatch(rf"[^\s{_STOPS}]+", token["content"])
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in settings["added_tokens"]
     )
-    return splitter.get("use_regex", True) and not splitter["add_prefix_space"] and merged == sorted(merged) and within_words
+    splits_plainly = splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    return splits_plainly and merged == sorted(merged) and within_words
 
 
 class Vocabulary:
@@ -56,7 +85,8 @@ class Vocabulary:
         settings, to_byte = json.loads(zlib.decompress(self._packed)), _byte_of_symbol()
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         symbols = settings["model"]["vocab"].items()
-        return {piece.translate(to_byte).encode("latin-1"): rank for piece, rank in symbols if piece not in added}, added
+        ranks = {piece.translate(to_byte).encode("latin-1"): rank for piece, rank in symbols if piece not in added}
+        return ranks, added
 
     @cached_property
     def _rank_encoder(self) -> tiktoken.Encoding:

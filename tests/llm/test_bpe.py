@@ -5,10 +5,11 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from latentshelf.llm import bpe, queries
-from latentshelf.llm.vocabulary import Vocabulary
+from latentshelf.llm.vocabulary import Vocabulary, split_words
 from tests.helpers import bag
 from tests.llm.corpora import ODD_TEXTS, documents, jumbles, prose, stored_rows, with_clashing_columns
 
@@ -26,6 +27,13 @@ def test_awkward_rows_get_the_tokenizers_ids(spark, vocabulary, ids_of, broadcas
     assert found == Counter((doc_id, tuple(ids_of(text))) for doc_id, text in rows)
 
 
+def test_a_texts_words_do_not_depend_on_its_neighbours():
+    texts = [*ODD_TEXTS, *jumbles(300)]
+    together = split_words(pa.array(texts)).to_pylist()
+    assert together == [split_words(pa.array([text], pa.string()))[0].as_py() for text in texts]
+    assert [b"".join(words).decode() for words in together] == [text or "" for text in texts]
+
+
 def test_each_distinct_word_is_in_the_table_once(spark, vocabulary, ids_of):
     table = bpe.word_table(documents(spark, [(1, "to be, to be"), (2, None), (3, "to")]), vocabulary)
     counts = {"to": 2, " be": 2, ",": 1, " to": 1}
