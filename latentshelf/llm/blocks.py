@@ -23,6 +23,8 @@ from latentshelf.llm.frames import settle, text_slices
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1 << 20
 
+_COUNTED_KEYS = "n BIGINT, keys BINARY, counts BINARY"
+
 KeyCounter = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
@@ -50,7 +52,7 @@ def document_counts(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
     order = np.argsort(shared)
     found, places = locate(shared[order], keys)
     counts = np.ones(len(keys), np.int64)
-    counts[found] = from_binary(answers["counts"], np.int64)[order[places]]
+    counts[found] = from_binary(answers["counts"], np.uint32)[order[places]]
     return counts
 
 
@@ -72,7 +74,8 @@ def _answer_shared(received: pa.Table) -> pa.Table:
     order = np.argsort(keys)
     starts, lengths = runs(keys[order])
     in_blocks = from_binary(received["counts"], np.uint32)[order]
-    counts = np.repeat(np.add.reduceat(in_blocks, starts, dtype=np.int64), lengths)
+    in_corpus = np.add.reduceat(in_blocks, starts, dtype=np.int64).clip(max=np.iinfo(np.uint32).max)
+    counts = np.repeat(in_corpus.astype(np.uint32), lengths)
     shared = order[counts > 1]
     return pa.table(packets("block", senders(received)[shared], keys=keys[shared], counts=counts[counts > 1]))
 
@@ -106,8 +109,8 @@ class DocumentBlocks:
                     sent = packets("shard", shard_of(keys, n_shards), keys=keys, counts=counts.astype(np.uint32))
                     yield pa.record_batch({"block": pa.repeat(block, len(sent["n"])), **sent})
 
-        sent = self.table.mapInArrow(send, "block BIGINT, shard BIGINT, n BIGINT, keys BINARY, counts BINARY")
-        answers = sent.groupBy("shard").applyInArrow(_answer_shared, "block BIGINT, n BIGINT, keys BINARY, counts BINARY")
+        sent = self.table.mapInArrow(send, f"block BIGINT, shard BIGINT, {_COUNTED_KEYS}")
+        answers = sent.groupBy("shard").applyInArrow(_answer_shared, f"block BIGINT, {_COUNTED_KEYS}")
         return settle(answers)
 
     def revisit(

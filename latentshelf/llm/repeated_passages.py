@@ -15,7 +15,7 @@ Hashes only route the work. Every match is decided on the bytes themselves.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ MIN_BYTES = 50
 SUFFIXES_PER_SHARD = 1 << 19
 HOT_ANCHOR_DOCUMENTS = 1_000
 
+# Stretches overlap, so they outweigh their text. Anchors take turns, and only one turn's stretches are on disk.
+_TURNS = 2
 _WORD = 8
 _TILE_BYTES = 1 << 15
 _NO_WINDOW = np.uint64(0)
@@ -73,11 +75,15 @@ def remove_repeated_passages(
 
     blocks = DocumentBlocks.of(docs, block_bytes)
     shared = blocks.shared_keys(partial(_count_anchors, width=min_bytes), windows_per_anchor)
-    n_shards = max(1, math.ceil(shared.agg(total("n")).first()[0] * windows_per_anchor / suffixes_per_shard))
+    n_suffixes = shared.agg(total("n")).first()[0] * windows_per_anchor
+    n_shards = max(1, math.ceil(n_suffixes / _TURNS / suffixes_per_shard))
 
-    route = partial(_route_stretches, width=min_bytes, n_shards=n_shards, hot_documents=hot_documents)
-    stretches = blocks.revisit(shared, route, _STRETCHES)
-    matches = settle(stretches.groupBy("shard").applyInArrow(lambda rows: _match_shard(rows, min_bytes), _MATCHES))
+    def match(turn: int) -> DataFrame:
+        route = partial(_route_stretches, width=min_bytes, turn=turn, n_shards=n_shards, hot_documents=hot_documents)
+        by_shard = blocks.revisit(shared, route, _STRETCHES).groupBy("shard")
+        return settle(by_shard.applyInArrow(lambda received: _match_shard(received, min_bytes), _MATCHES))
+
+    matches = reduce(DataFrame.union, map(match, range(_TURNS)))
     discard(shared)
 
     cut = partial(_cut_matches, width=min_bytes, whole_characters=whole_characters)
@@ -145,7 +151,7 @@ def _window_hashes(text: np.ndarray, positions: np.ndarray, width: int) -> np.nd
 
 
 def _route_stretches(
-    block: int, docs: pa.RecordBatch, answers: pa.Table, width: int, n_shards: int, hot_documents: int
+    block: int, docs: pa.RecordBatch, answers: pa.Table, width: int, turn: int, n_shards: int, hot_documents: int
 ) -> pa.Table:
     """Address a block's possibly repeated windows to their shards.
 
@@ -155,7 +161,7 @@ def _route_stretches(
     ids = np.asarray(docs["doc_id"].cast(pa.int64()).fill_null(_LAST_ID))
     starts, lengths, anchors = _anchor_runs(text, bounds, width)
     counts = document_counts(answers, anchors)
-    shared = np.flatnonzero(counts > 1)
+    shared = np.flatnonzero((counts > 1) & ((anchors >> 1) % _TURNS == turn))
 
     def route(chosen: np.ndarray) -> pa.Table:
         positions = arrays.expand_ranges(starts[chosen], lengths[chosen])
