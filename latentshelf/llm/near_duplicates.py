@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latentshelf.functions.columns import computed_once
 from latentshelf.kernels.arrays import starts_of
 from latentshelf.llm import arrays
 from latentshelf.llm.blocks import BLOCK_BYTES, DocumentBlocks, document_counts
@@ -57,6 +58,10 @@ class _Shingler:
     percent: int
     n_orders: int
 
+    def __post_init__(self):
+        if not 0 < self.percent <= 100 or self.words < 1:
+            raise ValueError("min_percent must be from 1 to 100, and shingle_words positive")
+
     def sets(self, docs: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The sorted, distinct shingle hashes of each text."""
         for part in text_slices([docs]):
@@ -118,23 +123,12 @@ def near_duplicate_components(
     Rows with one id are one document, which links by any of its texts. Texts of any length are read whole, other
     columns are ignored, and an empty table gives an empty result. The keyword arguments do not change the result.
     """
-    if not 0 < min_percent <= 100 or shingle_words < 1:
-        raise ValueError("min_percent must be from 1 to 100, and shingle_words positive")
-    shingler = _Shingler(shingle_words, min_percent, n_orders)
-    blocks = DocumentBlocks.of(id_and_text(docs), block_bytes)
-    frequencies = blocks.shared_keys(shingler.count, _BYTES_PER_WORD)
-    described = settle(blocks.revisit(frequencies, shingler.describe, _SETS))
-    discard(blocks.table, frequencies)
-
-    linkable = described.where(F.isnotnull("digest"))
-    alike = (F.first(name).alias(name) for name in ("size", "shared", "n_prefix", "other_prefixes"))
-    sets = settle(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
-    copies = lookup(_by_digest(linkable, "left"), _by_digest(sets, "right"), "digest").drop("digest")
-
+    described, sets = _distinct_sets(docs, _Shingler(shingle_words, min_percent, n_orders), block_bytes)
     postings = settle(_postings_with_centres(sets))
     central_links = _verified(_central_pairs(postings, min_percent), sets, min_percent)
-    groups = connected_components(copies.unionByName(central_links))
-    grouped = settle(relabel(postings.where(F.col("set") != F.col("centre")).select("token", "set", "group"), groups, "group"))
+    groups = connected_components(_copies(described, sets).union(central_links.drop("similarity")))
+    uncompared = postings.where(F.col("set") != F.col("centre")).drop("centre")
+    grouped = settle(relabel(uncompared, groups, "group"))
     merges = connected_components(_bridges(grouped, sets, min_percent, postings_per_salt))
 
     sizes = described.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
@@ -143,21 +137,58 @@ def near_duplicate_components(
     return result
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different sets, and the documents that share a set.
+
+    A set is named by the lowest id that has it. The first table has `left` < `right` and their `similarity`; the
+    second, each other `doc_id` with the `representative` of its set. Sets and odd rows are as in
+    `near_duplicate_components`, which is the one to use on large groups of near copies: their links are quadratic.
+    """
+    described, sets = _distinct_sets(docs, _Shingler(shingle_words, min_percent, N_ORDERS), BLOCK_BYTES)
+    postings = settle(_postings_with_centres(sets).drop("centre"))
+    links = _bridges(postings, sets, min_percent, POSTINGS_PER_SALT)
+    pairs = settle(links.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")}))
+    copies = settle(_copies(described, sets).where(F.col("left") != F.col("right")).distinct())
+    discard(described, sets, postings)
+    return pairs, copies.toDF("doc_id", "representative")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
     """Keep the document with the lowest id of each component, with all its columns.
 
     Of rows with one id, that with the least text stays. Rows without an id stay, once per text.
     """
     components = near_duplicate_components(docs, shingle_words, min_percent)
     later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.select("doc_id", "text", F.struct("*").alias("row")).join(later, "doc_id", "anti")
+    kept = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")).join(later, "doc_id", "anti")
     same_document = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), F.sha2("text", 256)))
     place = F.row_number().over(same_document.orderBy(F.asc_nulls_last("text")))
-    return kept.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    firsts = kept.withColumn("place", place).where(F.col("place") == 1)
+    return firsts.select("text", "row.*").select(*(f"`{name}`" for name in docs.columns))
+
+
+def _distinct_sets(docs: DataFrame, shingler: _Shingler, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Two intermediates: every document as described, and each set that may have a link, under its lowest id."""
+    blocks = DocumentBlocks.of(id_and_text(docs), block_bytes)
+    frequencies = blocks.shared_keys(shingler.count, _BYTES_PER_WORD)
+    described = settle(blocks.revisit(frequencies, shingler.describe, _SETS))
+    discard(blocks.table, frequencies)
+    alike = (F.first(name).alias(name) for name in ("size", "shared", "n_prefix", "other_prefixes"))
+    by_set = described.where(F.isnotnull("digest")).groupBy("digest")
+    return described, settle(by_set.agg(F.min("doc_id").alias("doc_id"), *alike))
 
 
-def _by_digest(sets: DataFrame, name: str) -> DataFrame:
-    return sets.select(F.hex("digest").alias("digest"), F.col("doc_id").alias(name))
+def _copies(described: DataFrame, sets: DataFrame) -> DataFrame:
+    """A link from each document that may have any to the lowest id with an equal set."""
+    members, lowest = (
+        rows.where(F.isnotnull("digest")).select(F.hex("digest").alias("digest"), F.col("doc_id").alias(name))
+        for rows, name in ((described, "left"), (sets, "right"))
+    )
+    return lookup(members, lowest, "digest").drop("digest")
 
 
 def _postings_with_centres(sets: DataFrame) -> DataFrame:
@@ -185,7 +216,7 @@ def _central_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _bridges(postings: DataFrame, sets: DataFrame, percent: int, postings_per_salt: int) -> DataFrame:
-    """The links between different groups, as pairs of groups.
+    """The links between different groups, as pairs of groups with the link's `similarity`.
 
     Only the sets outside a token's largest group probe its postings, and a long list of postings is salted.
     """
@@ -207,8 +238,8 @@ def _bridges(postings: DataFrame, sets: DataFrame, percent: int, postings_per_sa
     )
     once = ~F.col("probes_too") | (F.col("probe_group") < F.col("group"))
     pairs = indexed.join(probes, ["token", "salt"]).where(once & _may_link(F.col("set"), F.col("probe"), percent))
-    pairs = pairs.select(F.col("set.doc_id").alias("left"), F.col("probe.doc_id").alias("right"), "group", "probe_group")
-    return _verified(pairs, sets, percent).select(F.col("group").alias("left"), F.col("probe_group").alias("right"))
+    pairs = pairs.selectExpr("set.doc_id AS left", "probe.doc_id AS right", "group", "probe_group")
+    return _verified(pairs, sets, percent).selectExpr("group AS left", "probe_group AS right", "similarity")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -219,6 +250,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         both = lookup(both, sets.select(F.col("doc_id").alias(side), content), side)
     left, right = F.col("left_set"), F.col("right_set")
     in_every_order = F.forall(F.zip_with(left.other_prefixes, right.other_prefixes, F.arrays_overlap), lambda met: met)
-    overlap = F.size(F.array_intersect(left.shared, right.shared)).cast("long")
-    is_similar = (100 + percent) * overlap >= percent * (left.size + right.size)
-    return both.where(F.when(in_every_order, is_similar)).select(*pairs.columns)
+    overlap = F.when(in_every_order, F.size(F.array_intersect(left.shared, right.shared)).cast("long"))
+    sizes = (left.size + right.size).alias("sizes")
+    compared = both.select(*pairs.columns, computed_once(overlap.alias("both"), sizes))
+    either = F.col("sizes") - F.col("both")
+    similar = compared.where(100 * F.col("both") >= percent * either)
+    return similar.select(*pairs.columns, (F.col("both") / either).alias("similarity"))

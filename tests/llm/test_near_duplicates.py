@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from latentshelf.llm import queries
 from latentshelf.llm.components import connected_components
-from latentshelf.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from latentshelf.llm.near_duplicates import drop_near_duplicates, near_duplicate_components, similar_pairs
 from tests.helpers import bag
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored_rows
 
@@ -79,6 +79,20 @@ def test_dense_overlaps_match_brute_force_in_small_salted_tasks(spark):
     assert bag(found) == brute_force(rows, 1, 65)
 
 
+def test_the_join_lists_every_link_between_different_sets_once(spark):
+    rows = [row for row in awkward_rows() if row[0] not in (None, 1)]
+    sets = {key: frozenset(own) for key, text in sorted(rows, reverse=True) if (own := shingle_set(text, 5))}
+    lowest = {shingles: doc_id for doc_id, shingles in sets.items()}
+    links = (
+        (*sorted([lowest[a], lowest[b]]), len(a & b) / len(a | b))
+        for a, b in itertools.combinations(lowest, 2)
+        if not a.isdisjoint(b) and 100 * len(a & b) >= 80 * len(a | b)
+    )
+    pairs, copies = similar_pairs(documents(spark, rows))
+    assert bag(pairs) == Counter(links)
+    assert bag(copies) == Counter((key, lowest[own]) for key, own in sets.items() if key != lowest[own])
+
+
 def test_the_stored_documents_match_brute_force(spark, tiny_dir):
     expected = brute_force(stored_rows(tiny_dir, "documents", "doc_id", "text"))
     assert any(doc_id != component for doc_id, _, component in expected)
