@@ -101,7 +101,10 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, n_landmarks: int = N_LANDMARKS, ridge: float = RIDGE
+    labelled: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    n_landmarks: int = N_LANDMARKS,
+    ridge: float = RIDGE,
 ) -> LanguageModel:
     """Learn from `text` and non-null `lang` of at most `max_training_rows` whole texts, equally many per language.
 
@@ -171,6 +174,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Keep the rows whose language is identified with at least `min_score`, and set `lang` to it."""
     rows = docs.select("text", F.struct("*").dropFields("text").alias("row"))
-    accepted = identify_languages(rows, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    is_placed = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    accepted = identify_languages(rows, model).where(is_placed)
     replaced = {"text": F.col("text"), "lang": F.col("lang_pred")}
     return accepted.select(*(replaced.get(name, F.col("row")[name]).alias(name) for name in docs.columns))

@@ -11,7 +11,9 @@ class Notice(NamedTuple):
     base: bool = False
 
 
-_GPL_GRANT = "under the terms of the {{GNU General Public License}} as published by the Free Software Foundation, either "
+_GPL_GRANT = (
+    "under the terms of the {{GNU General Public License}} as published by the Free Software Foundation, either "
+)
 
 NOTICES = (
     Notice("mit", "{{MIT License}}", base=True),

@@ -29,7 +29,8 @@ CONCLUSIVE_WORDS = 5
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _POSTINGS = "MAP<STRING, ARRAY<STRUCT<notice: INT, offset: INT>>>"
-_NOTICES = "ARRAY<STRUCT<label: STRING, base: BOOLEAN, terms: ARRAY<STRUCT<word: STRING, weight: DOUBLE, mandatory: BOOLEAN>>>>"
+_TERMS = "ARRAY<STRUCT<word: STRING, weight: DOUBLE, mandatory: BOOLEAN>>"
+_NOTICES = f"ARRAY<STRUCT<label: STRING, base: BOOLEAN, terms: {_TERMS}>>"
 
 
 def licence_words(text: Column) -> Column:
@@ -53,7 +54,8 @@ def inverse_frequencies(docs: DataFrame, notices: Sequence[Notice] = NOTICES) ->
     vocabulary = sorted({word for notice in notices for word, _ in _terms(notice)})
     present = F.array_distinct(F.filter(licence_words(F.col("text")), lambda word: word.isin(vocabulary)))
     # Every document also counts under the empty word.
-    counts = dict(id_and_text(docs).select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
+    mentions = id_and_text(docs).select(F.explode(F.array_append(present, "")).alias("word"))
+    counts = dict(mentions.groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
@@ -77,7 +79,8 @@ class NoticeIndex:
             weight = sum(idf[word] for word, _ in terms)
             entries = [{"word": word, "weight": idf[word] / weight, "mandatory": needed} for word, needed in terms]
             weighted.append({"label": notice.label, "base": notice.base, "terms": entries})
-        constants = (F.from_json(F.lit(json.dumps(value)), kind) for value, kind in ((postings, _POSTINGS), (weighted, _NOTICES)))
+        typed = (postings, _POSTINGS), (weighted, _NOTICES)
+        constants = (F.from_json(F.lit(json.dumps(value)), kind) for value, kind in typed)
         return cls(list(postings), *constants, len(notices))
 
     def votes(self, words: Column) -> Column:
@@ -117,7 +120,9 @@ class NoticeIndex:
         return F.filter(F.transform(F.filter(votes, is_agreed), verified), lambda match: match.coverage >= min_coverage)
 
 
-def scan_licences(docs: DataFrame, notices: Sequence[Notice] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+def scan_licences(
+    docs: DataFrame, notices: Sequence[Notice] = NOTICES, min_coverage: float = MIN_COVERAGE
+) -> DataFrame:
     """For each row: `doc_id`, `n_words`, its `matches` in text order, and the `score` of the best, from 0 to 1.
 
     A match has the notice's `label` and `base`, its range of words from `start` up to `end`, and its `coverage`.

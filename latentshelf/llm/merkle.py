@@ -123,7 +123,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     def apply(rows: pa.RecordBatch) -> dict[str, list]:
         trees = list(map(build_tree, to_strings(rows["text"])))
-        return {"fingerprint": [tree.digest.hex() for tree in trees], "branches": [list(_branches(tree)) for tree in trees]}
+        return {
+            "fingerprint": [tree.digest.hex() for tree in trees],
+            "branches": [list(_branches(tree)) for tree in trees],
+        }
 
     added = "fingerprint STRING, branches ARRAY<STRUCT<level: STRING, start: BIGINT, end: BIGINT, digest: BINARY>>"
     return map_texts(docs, apply, added, docs.drop("text").columns)

@@ -28,7 +28,7 @@ _TRIAL_KEY = "for trials only"
 # Characters and numbers are only exchanged for others of their own class.
 _ACCENTED = "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 _DIGITS = (string.digits,)
-_LETTERS_AND_DIGITS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED + "ß", _ACCENTED.upper())
+_LETTERS_AND_DIGITS = (*_DIGITS, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED + "ß", _ACCENTED.upper())
 _HEX_AND_OTHERS = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:])
 _OCTETS = tuple([str(octet) for octet in range(*ends)] for ends in ((0, 10), (10, 100), (100, 256)))
 
@@ -39,7 +39,9 @@ _FIRST_DAY, _END_DAY = datetime(1900, 1, 1), datetime(2100, 1, 1)
 Step = Callable[[int, int], int]
 
 
-def _by_class(classes: Sequence[Sequence[str]], parts_of: Callable[[str], list[str]] = list) -> Callable[[str, Step], str]:
+def _by_class(
+    classes: Sequence[Sequence[str]], parts_of: Callable[[str], list[str]] = list
+) -> Callable[[str, Step], str]:
     """Step a value as one number whose digits are its parts, each in the base of its class. Other parts stay."""
 
     def step_value(value: str, step: Step) -> str:
@@ -111,9 +113,14 @@ def _kind(name: str, is_valid: Callable[[str], bool] = bool) -> Callable[[str],
 
 _SHAPES = (
     _Shape(r"([\w.%+-]{1,64})@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _kind("email"), _by_class(_LETTERS_AND_DIGITS)),
-    _Shape(r"(?:AKIA|gh[opsu]_|sk[-_]live[-_]|xox[bp]-)([A-Za-z0-9-]{16,255})", _kind("secret"), _by_class(_HEX_AND_OTHERS)),
     _Shape(
-        r"""(?i:(?:api|access|secret)[_-]?(?:key|token)|token|secret|password)["']? ?[=:] ?["']?([A-Za-z0-9+/_-]{12,255})""",
+        r"(?:AKIA|gh[opsu]_|sk[-_]live[-_]|xox[bp]-)([A-Za-z0-9-]{16,255})",
+        _kind("secret"),
+        _by_class(_HEX_AND_OTHERS),
+    ),
+    _Shape(
+        r"(?i:(?:api|access|secret)[_-]?(?:key|token)|token|secret|password)"
+        r"""["']? ?[=:] ?["']?([A-Za-z0-9+/_-]{12,255})""",
         _kind("secret", lambda value: any(map(str.isdigit, value))),
         _by_class(_HEX_AND_OTHERS),
     ),

@@ -4,6 +4,7 @@ A fixed cutoff that suits one language rejects another: words are longer in some
 symbols. Here each signal's limits are fences around the quartiles of the document's own language and source.
 """
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -43,14 +44,17 @@ SIGNALS = {
     "repeated_words": Signal("n_repeat_words", "n_words", 0.08),
 }
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_non_letters")
+_COUNTS = (
+    "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, n_lines BIGINT, "
+    "n_capitals BIGINT, n_non_letters BIGINT"
+)
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
 # For each count of characters, the UTF-8 bytes that do not add to it.
 _UNCOUNTED_BYTES = {
-    "word_chars": b" \t\n\v\f\r" + _CONTINUATIONS,
+    "word_chars": string.whitespace.encode() + _CONTINUATIONS,
     "n_symbols": bytes(byte for byte in range(256) if byte not in SYMBOLS),
     "n_capitals": bytes(byte for byte in range(256) if not bytes([byte]).isupper()),
-    "n_non_letters": bytes(byte for byte in range(256) if byte > 0x7F or bytes([byte]).isalpha() or bytes([byte]).isspace()),
+    "n_non_letters": (string.ascii_letters + string.whitespace).encode() + bytes(range(0x80, 0x100)),
 }
 
 
@@ -87,8 +91,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     Words are separated by ASCII white space, and `word_chars` counts their characters. `n_dup_lines` are lines with
     a word that equal an earlier line. `n_repeat_words` lie in an eight-word window that the text has twice or more.
     """
-    added = ", ".join(f"{name} BIGINT" for name in _COUNTS)
-    return map_texts(id_and_text(docs, "lang", "source"), _count, added, ["doc_id", "lang", "source"])
+    return map_texts(id_and_text(docs, "lang", "source"), _count, _COUNTS, ["doc_id", "lang", "source"])
 
 
 def _per_signal(values: dict[str, Column]) -> Column:
@@ -135,14 +138,15 @@ def _group_key(*names: str) -> Column:
 
 
 def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Join each document to its group's limits. Adds `base_failed`, `kept` and the sorted `outliers` among its signals."""
+    """Join each document to its group's limits. Adds `base_failed`, `kept` and the signals that are `outliers`."""
     limits = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high"))))
     groups = thresholds.groupBy(_group_key("lang", "source").alias("group")).agg(limits.alias("limits"))
     joined = lookup(measured.withColumn("group", _group_key("lang", "source")), groups, "group", "left")
     beyond = F.map_filter(
         _signal_values(), lambda name, value: ~value.between(F.col("limits")[name].low, F.col("limits")[name].high)
     )
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    n_words = F.col("n_words")
+    base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     return joined.select(
         *measured.columns,
         base_failed.alias("base_failed"),
@@ -151,7 +155,9 @@ def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, fence_width: float = FENCE_WIDTH, min_documents: int = MIN_GROUP_DOCUMENTS) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, fence_width: float = FENCE_WIDTH, min_documents: int = MIN_GROUP_DOCUMENTS
+) -> DataFrame:
     """Measure every document, learn limits from all of them, and say which are `kept`. Texts are never shuffled.
 
     Whatever its group, a document with under 20 words or over 30% repeated words has `base_failed`. So do null and

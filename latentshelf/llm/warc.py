@@ -95,7 +95,8 @@ def write_archives(
         F.sha2(payload, 256).alias("digest"),
     )
     shareable = rows.where(F.isnotnull("page_id") & (F.length("payload") >= min_shared_bytes))
-    groups = shareable.groupBy("digest").agg(F.min(F.struct("page_id", "url", "date")).alias("original"), F.count("*").alias("n"))
+    lowest = F.min(F.struct("page_id", "url", "date")).alias("original")
+    groups = shareable.groupBy("digest").agg(lowest, F.count("*").alias("n"))
     originals = settle(groups.where(F.col("n") > 1).drop("n"))
     is_revisit = F.col("page_id") > F.col("original.page_id")
     planned = lookup(rows, originals, "digest", "left").withColumn("original", F.when(is_revisit, F.col("original")))

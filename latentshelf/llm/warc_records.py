@@ -18,7 +18,7 @@ _DEFAULT_PORTS = {"http": 80, "https": 443}
 
 
 def url_key(url: str) -> str:
-    """A URL in sort-friendly form, `com,example)/path?a=1`: spellings of one address agree and a site stays together."""
+    """A URL as `com,example)/path?a=1`, so that spellings of one address agree and a site sorts together."""
     url = url.lower()
     try:
         parts = urlsplit(url)
@@ -38,13 +38,15 @@ def _target(page: Mapping[str, Any]) -> str:
 
 
 def _record_id(page: Mapping[str, Any], digest: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join([_target(page), page['date'], str(page['page_id']), digest])).urn}>"
+    identity = " ".join([_target(page), page["date"], str(page["page_id"]), digest])
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, identity).urn}>"
 
 
 def _member(fields: Mapping[str, Any], block: bytes) -> bytes:
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
     deflater = zlib.compressobj(_COMPRESSION_LEVEL, wbits=_GZIP)
-    return deflater.compress("\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE) + deflater.flush()
+    return deflater.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE) + deflater.flush()
 
 
 def page_record(page: Mapping[str, Any]) -> bytes:

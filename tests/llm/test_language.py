@@ -37,7 +37,8 @@ def test_the_kernel_counts_shared_grams_of_all_lengths():
 
 
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(model):
-    known, fresh = unit_presence([row[1] for row in LABELLED]), unit_presence([prose(99, 9, name) for name in SYLLABLES])
+    known = unit_presence([row[1] for row in LABELLED])
+    fresh = unit_presence([prose(99, 9, name) for name in SYLLABLES])
     targets = np.array([[row[2] == name for name in model.languages] for row in LABELLED], float)
     coefficients = np.linalg.solve(known @ known.T + 0.05 * np.eye(len(known)), targets)
     np.testing.assert_allclose(fresh @ model.weights, fresh @ known.T @ coefficients, atol=1e-3)
@@ -53,7 +54,7 @@ def test_held_out_accuracy_on_the_stored_documents(spark, small_dir):
 
 def test_awkward_rows(spark, model):
     long_text = "12 " * 100_000 + prose(5, 20_000, "cc")
-    rows = [*enumerate(ODD_TEXTS), (None, long_text), (50, prose(77, 8, "bb").upper()), (50, prose(77, 8, "bb").upper())]
+    rows = [*enumerate(ODD_TEXTS), (None, long_text), *[(50, prose(77, 8, "bb").upper())] * 2]
     found = identify_languages(with_clashing_columns(documents(spark, rows), "score", "LANG_PRED"), model).collect()
     assert len(found) == len(rows) and model.languages == tuple(SYLLABLES)
     for row in found:

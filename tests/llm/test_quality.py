@@ -36,12 +36,14 @@ def test_counts_of_awkward_rows(spark):
 
 def test_merged_sketches_give_quantiles_within_one_percent(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 3_000), np.zeros(500))
-    rows = spark.createDataFrame([("all", place % 7, float(v)) for place, v in enumerate(values)], "k STRING, part INT, v DOUBLE")
+    dealt = [("all", place % 7, float(value)) for place, value in enumerate(values)]
+    rows = spark.createDataFrame(dealt, "k STRING, part INT, v DOUBLE")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["k", "part"], "v"), ["k"])
     assert bag(merged) == bag(quantile_sketch.sketch(rows, ["k"], "v"))
     shares = {"tenth": 0.1, "half": 0.5, "most": 0.99}
     found = quantile_sketch.quantiles(merged, ["k"], shares).first()
-    assert list(found[1:]) == pytest.approx([3_500, *np.quantile(values, list(shares.values()), method="inverted_cdf")], rel=0.01)
+    exact = np.quantile(values, list(shares.values()), method="inverted_cdf")
+    assert list(found[1:]) == pytest.approx([3_500, *exact], rel=0.01)
 
 
 def test_one_text_is_usual_in_one_source_and_an_outlier_in_another(spark):
@@ -58,8 +60,10 @@ def test_one_text_is_usual_in_one_source_and_an_outlier_in_another(spark):
 
 def test_verdicts_on_the_stored_documents_follow_their_labels(spark, small_dir):
     rows = {row.doc_id: row for row in queries.quality_verdicts(spark, small_dir).collect()}
-    assert {row[:7] for row in rows.values()} == {base_counts(*row) for row in stored_rows(small_dir, "documents", "doc_id", "text")}
-    judged = [(good, rows[key].kept) for key, good in stored_rows(small_dir, "labels", "doc_id", "quality") if not rows[key].base_failed]
+    texts = stored_rows(small_dir, "documents", "doc_id", "text")
+    assert {row[:7] for row in rows.values()} == {base_counts(*row) for row in texts}
+    labels = stored_rows(small_dir, "labels", "doc_id", "quality")
+    judged = [(good, rows[key].kept) for key, good in labels if not rows[key].base_failed]
     assert np.mean([kept for good, kept in judged if good]) > 0.95
     assert np.mean([kept for good, kept in judged if not good]) < 0.35
 

@@ -77,9 +77,10 @@ def test_another_match_length(spark):
 
 
 def test_the_report_matches_brute_force(spark, small_dir):
+    rows = stored_rows(small_dir, "documents", "doc_id", "text")
     expected = {
         (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, n_removed, spans, kept in brute_force(stored_rows(small_dir, "documents", "doc_id", "text"))
+        for doc_id, n_bytes, n_removed, spans, kept in brute_force(rows)
     }
     assert {row[:5] for row in queries.repeated_passage_report(spark, small_dir).collect()} == expected
 
@@ -117,5 +118,6 @@ def test_levels_follow_the_binary_digits_of_the_batch_count():
 def test_levels_find_every_repeat_at_any_batch_size(values, batch_size, draw):
     data, positions = bytes(values), np.arange(len(values) - 9)
     owners = np.array([draw.randrange(6) for _ in positions])
-    expected = [any(data[p : p + 10] == data[q : q + 10] and owners[q] < owners[p] for q in positions) for p in positions]
+    windows = [(data[start : start + 10], owners[start]) for start in positions]
+    expected = [any(other == window and lower < owner for other, lower in windows) for window, owner in windows]
     assert list(repeated_suffixes(np.frombuffer(data, np.uint8), positions, owners, 10, batch_size)) == expected

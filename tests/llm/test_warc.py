@@ -68,7 +68,7 @@ def test_awkward_pages_make_the_round_trip(spark, tmp_path):
 
 def test_histories_run_on_across_runs_and_ranges(spark, out, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
-    rows = [(key, "http://hot.example.com" if key % 2 else f"https://é{key % 23}.example.org/", "") for key in range(600)]
+    rows = [(key, "http://hot.example.com" if key % 2 else f"http://é{key % 23}.example.org", "") for key in range(600)]
     write_archives(spark.createDataFrame(rows, PAGES), out, F.timestamp_seconds(F.col("page_id") * 7 % 50))
     index = merge_index(sorted_runs(spark, out, captures_per_run=17), captures_per_range=40).collect()
     seen = Counter()
@@ -81,7 +81,7 @@ def test_histories_run_on_across_runs_and_ranges(spark, out, configure):
 
 def test_damage_is_noticed():
     # A record that is deliberately corrupted for the test.
-    page = {"page_id": 1, "url": "u", "date": "2020-01-01T00:00:00Z", "payload": b"x", "digest": "0" * 64, "original": None}
+    page = {"page_id": 1, "url": "u", "date": "2020", "payload": b"x", "digest": "0" * 64, "original": None}
     with pytest.raises(ValueError, match="digest"):
         read_capture(gzip.decompress(page_record(page)))
     with pytest.raises(EOFError):
