@@ -47,7 +47,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A null text becomes empty.
     """
     cleaned = remove_repeated_passages(docs.select(COLUMNS), whole_characters=True)
-    texts = cleaned.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long"))
+    text = F.col("kept").cast("string")
+    texts = cleaned.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
     return texts.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(COLUMNS)
 
 
@@ -57,7 +58,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and pack it into sequences of 2,048 tokens: a row per piece, with its ids and their checksum."""
+    """Tokenize every row and pack it into sequences of 2,048 tokens: a row per piece, with its ids and a checksum."""
     return pack_documents(docs, Vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
