@@ -8,7 +8,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latentshelf.jobs import cold_start, end_to_end, experiment, ingestion, preparation, streams
+from latentshelf.jobs import cold_start, end_to_end, experiment, ingestion, preparation, retraining, search, streams
 from latentshelf.plans import catalog
 from latentshelf.session import start_session
 from latentshelf.sources import storage
@@ -31,6 +31,7 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest-csv": ingestion.convert_shelf_csv,
     "ingest-genres": ingestion.convert_genre_json,
+    "ingest-supplements": ingestion.convert_supplementary_files,
     "prepare": preparation.prepare_from_csv,
     "split-sample": preparation.split_saved_sample,
     "split-rows": preparation.save_row_splits,
@@ -40,6 +41,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "tune-ranking": experiment.tune_by_ranking,
     "cold-start": cold_start.tune_and_enrich,
     "recommend": end_to_end.recommend_from_csv,
+    "recommend-approx": search.recommend_from_index,
+    "promote": retraining.challenge_stored_model,
     "follow-csv": streams.follow_csv,
     "follow-shelves": streams.follow_shelves,
     "follow-activity": streams.follow_activity,

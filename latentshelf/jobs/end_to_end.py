@@ -12,9 +12,10 @@ from latentshelf.operators.cleaning import keep_active_users, rating_triples
 from latentshelf.operators.lists import list_entries
 from latentshelf.sources.files import fingerprint
 from latentshelf.sources.shelf_csv import read_shelf_csv
-from latentshelf.sources.storage import Workspace, materialize
+from latentshelf.sources.storage import Workspace, freeing_intermediates, materialize
 
 
+@freeing_intermediates()
 def recommend_from_csv(
     spark: SparkSession,
     csv_path: str,

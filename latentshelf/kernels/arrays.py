@@ -44,12 +44,24 @@ def tiles(rows: np.ndarray, values_per_row: int) -> Iterator[np.ndarray]:
         yield rows[start : start + step]
 
 
+def similar_groups(vectors: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers in groups of at most `size`, made by halving along the widest axis again and again."""
+
+    def halved(rows: np.ndarray) -> list[np.ndarray]:
+        if len(rows) <= size:
+            return [rows]
+        points = vectors[rows]
+        ordered = rows[np.argsort(points[:, points.var(axis=0).argmax()])]
+        return [group for half in np.array_split(ordered, 2) for group in halved(half)]
+
+    return halved(np.arange(len(vectors)))
+
+
 def outer_product_sums(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The non-zero entries of X'X for one partition of sparse rows, given as `places` and `values`."""
+    """The non-zero entries of X'X for one partition of rows, given as `values`."""
     products = np.zeros((width, width))
     for batch in batches:
-        dense = np.zeros((len(batch), width))
-        dense[to_entries(batch["places"])] = to_entries(batch["values"])[1]
+        dense = to_matrix(batch["values"])
         products += dense.T @ dense
     filled = np.flatnonzero(products)
     yield pa.record_batch({"place": filled, "value": products.ravel()[filled]})

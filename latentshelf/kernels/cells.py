@@ -5,28 +5,79 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from latentshelf.kernels.arrays import starts_of, tiles, to_lists, to_matrix
+from latentshelf.kernels.arrays import similar_groups, starts_of, tiles, to_entries, to_lists, to_matrix, to_vectors
+
+ITERATIONS = 4
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    half_squares, nearest = (centres**2).sum(axis=1) / 2, np.empty(len(vectors), np.int32)
+    for rows in tiles(np.arange(len(vectors)), len(centres)):
+        nearest[rows] = (vectors[rows] @ centres.T - half_squares).argmax(axis=1)
+    return nearest
+
+
+def group_sums(vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct labels in order, with the number and the sum of the vectors of each."""
+    distinct, counts = np.unique(labels, return_counts=True)
+    return distinct, counts, np.add.reduceat(vectors[np.argsort(labels, kind="stable")], starts_of(counts))
 
 
 def with_nearest_centre(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Append `cell`, the number of the centre that is nearest to `features`."""
-    half_squares = (centres**2).sum(axis=1) / 2
+    for batch in batches:
+        yield batch.append_column("cell", pa.array(_nearest(to_matrix(batch["features"]), centres)))
+
+
+def cell_sums(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The number and the sum of a partition's vectors that are nearest to each centre."""
+    counts, sums = np.zeros(len(centres), np.int64), np.zeros(centres.shape)
     for batch in batches:
         vectors = to_matrix(batch["features"])
-        nearest = np.empty(len(vectors), np.int32)
-        for rows in tiles(np.arange(len(vectors)), len(centres)):
-            nearest[rows] = (vectors[rows] @ centres.T - half_squares).argmax(axis=1)
-        yield batch.append_column("cell", pa.array(nearest))
+        cells, batch_counts, batch_sums = group_sums(vectors, _nearest(vectors, centres))
+        counts[cells] += batch_counts
+        sums[cells] += batch_sums
+    filled = np.flatnonzero(counts)
+    yield pa.record_batch({"cell": filled, "n": counts[filled], "sums": to_vectors(sums[filled])})
+
 
+def with_leaves(cell: pa.Table, n_leaves: int) -> pa.Table:
+    """Append `leaf`, by k-means with about `n_leaves` centres among the items of one cell."""
+    cell = cell.sort_by(cell.column_names[0])
+    vectors = to_matrix(cell["features"])
+    centres = np.array([vectors[rows].mean(axis=0) for rows in similar_groups(vectors, -(-len(cell) // n_leaves))])
+    for _ in range(ITERATIONS):
+        _, counts, sums = group_sums(vectors, _nearest(vectors, centres))
+        centres = sums / counts[:, None]
+    return cell.append_column("leaf", pa.array(_nearest(vectors, centres)))
 
-def items_ahead(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each query and cell, how many items lie in the cells whose centres score higher."""
-    best_first = np.argsort(-(queries @ centres.T), axis=1)
+
+def items_ahead(scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each query and cluster, how many items lie in the clusters that the query scores higher."""
+    best_first = np.argsort(-scores, axis=1)
     ahead = np.empty(best_first.shape, np.int64)
     np.put_along_axis(ahead, best_first, starts_of(sizes[best_first]), axis=1)
     return ahead
 
 
+def best_leaves(queries: pa.Table, items: pa.Table, share: float) -> tuple[np.ndarray, pa.ChunkedArray]:
+    """Number a shard's leaves: each item's number, and each query's best, which hold `share` of its `cells`."""
+    per_cell = items["leaf"].to_numpy().max() + 1
+    labels = items["cell"].to_numpy().astype(np.int64) * per_cell + items["leaf"].to_numpy()
+    leaves, sizes, sums = group_sums(to_matrix(items["features"]), labels)
+    cells, homes = np.unique(leaves // per_cell, return_inverse=True)
+    vectors, visits, chosen = to_matrix(queries["features"]), queries["cells"].combine_chunks(), []
+    for rows in tiles(np.arange(len(vectors)), len(leaves)):
+        visitors, visited = to_entries(visits.take(rows))
+        is_open = np.zeros((len(rows), len(cells)), bool)
+        is_open[visitors, np.searchsorted(cells, visited)] = True
+        is_open = is_open[:, homes]
+        ahead = items_ahead(np.where(is_open, vectors[rows] @ sums.T / sizes, -np.inf), sizes)
+        is_chosen = ahead < share * (is_open @ sizes)[:, None]
+        chosen.append(to_lists(is_chosen.sum(axis=1), np.nonzero(is_chosen)[1]))
+    return np.searchsorted(leaves, labels), pa.chunked_array(chosen)
+
+
 def probe_requests(
     batches: Iterable[pa.RecordBatch], centres: np.ndarray, sizes: np.ndarray, shards: np.ndarray, depth: int
 ) -> Iterator[pa.RecordBatch]:
@@ -35,7 +86,7 @@ def probe_requests(
     for batch in batches:
         queries = to_matrix(batch["features"])
         for rows in tiles(np.arange(len(queries)), len(centres)):
-            probers, cells = np.nonzero(items_ahead(queries[rows], centres, sizes) < depth)
+            probers, cells = np.nonzero(items_ahead(queries[rows] @ centres.T, sizes) < depth)
             requests, lengths = np.unique(probers * n_shards + shards[cells], return_counts=True)
             yield (
                 batch.take(rows[requests // n_shards])

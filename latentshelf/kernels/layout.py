@@ -6,52 +6,43 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from latentshelf.kernels.arrays import to_entries
-
 _PUSHES_PER_POINT = 24
 _PUSH_SOFTENING = 0.01
 _LONGEST_MOVE = 4.0
 
 
-def _coordinates(positions: pa.Table) -> np.ndarray:
-    return np.array([positions["x"].to_numpy(), positions["y"].to_numpy()], np.float32)
-
-
 def relax(
-    points: pa.Table, positions: pa.Table, crowd: pa.Table, n_points: int, step_sizes: np.ndarray, seed: int
+    links: pa.Table, positions: pa.Table, n_points: int, step_sizes: np.ndarray, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """Move a region's points once per step size: neighbours pull, randomly drawn points push.
 
-    The forces are the gradient of the LargeVis objective (Tang et al., 2016). `positions` covers the
-    region's points and their neighbours; `crowd` is a sample of the whole map, which stands in for
-    the other regions. Points of other regions stay where they are.
+    The forces are the gradient of the LargeVis objective (Tang et al., 2016). In each of the `links`, `point_id`
+    pulls one of the region's points, `own_id`, with some `strength`. Those points push for themselves; links without
+    an `own_id` name the crowd that pushes for all others. Points of other regions stay at their `positions`.
     """
-    points, positions = points.sort_by("point_id"), positions.sort_by("point_id")
-    own_ids, known_ids = points["point_id"].to_numpy(), positions["point_id"].to_numpy()
-    spots, own = _coordinates(positions), np.searchsorted(known_ids, own_ids)
-    tail_rows, head_ids = to_entries(points["neighbours"])
-    tails, heads = own[tail_rows], np.searchsorted(known_ids, head_ids)
-    strengths = to_entries(points["strengths"])[1].astype(np.float32)
-
-    def per_point(ends: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.bincount(ends, values, len(known_ids))[own]
-
-    mass = 1 + per_point(tails, strengths) + per_point(heads, strengths)
-    outsiders = _coordinates(crowd)[:, ~np.isin(crowd["point_id"], own_ids)]
-    own_share = len(own) / n_points if outsiders.size else 1
+    links = links.sort_by([("own_id", "ascending"), ("point_id", "ascending")])
+    edges, positions = links.drop_null(), positions.sort_by("point_id")
+    known_ids = positions["point_id"].to_numpy()
+    spots = np.array([positions["x"].to_numpy(), positions["y"].to_numpy()], np.float32)
+    own_ids, pulled = np.unique(edges["own_id"].to_numpy(), return_inverse=True)
+    own = np.searchsorted(known_ids, own_ids)
+    pullers, crowd = np.split(np.searchsorted(known_ids, links["point_id"].to_numpy()), [len(edges)])
+    strengths = edges["strength"].to_numpy().astype(np.float32)
+
+    mass, near = 1 + np.bincount(pulled, strengths), np.union1d(own, pullers)
+    pool = np.concatenate([near, np.setdiff1d(crowd, near)])
+    near_share = len(near) / n_points if len(pool) > len(near) else 1
     random = np.random.default_rng([seed, abs(int(own_ids[0]))])
 
     for step_size in step_sizes:
         here = spots.take(own, axis=1)
-        gaps = spots.take(heads, axis=1) - spots.take(tails, axis=1)
-        pulls = gaps * (strengths / (1 + gaps[0] ** 2 + gaps[1] ** 2))
-        force = np.array([per_point(tails, pull) - per_point(heads, pull) for pull in pulls])
+        gaps = spots.take(pullers, axis=1) - here.take(pulled, axis=1)
+        force = np.array([np.bincount(pulled, pull) for pull in gaps * (strengths / (1 + gaps[0] ** 2 + gaps[1] ** 2))])
 
         # Each point is pushed by its own stretch of one row of draws from the whole map.
-        pool = np.hstack([here, outsiders])
         draws = random.random(len(own) + _PUSHES_PER_POINT - 1)
-        drawn = np.interp(draws, [0, own_share, 1], [0, len(own), pool.shape[1]]).astype(int)
-        gaps = here[:, None] - sliding_window_view(pool.take(drawn, axis=1, mode="clip"), len(own), axis=1)
+        drawn = pool.take(np.interp(draws, [0, near_share, 1], [0, len(near), len(pool)]).astype(int), mode="clip")
+        gaps = here[:, None] - sliding_window_view(spots.take(drawn, axis=1), len(own), axis=1)
         squares = gaps[0] ** 2 + gaps[1] ** 2
         force += (gaps / ((_PUSH_SOFTENING + squares) * (1 + squares))).sum(axis=1)
 

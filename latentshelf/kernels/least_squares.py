@@ -129,11 +129,21 @@ def equation_shares(terms: pa.Table, partners: pa.Table) -> Iterator[pa.RecordBa
         })
 
 
+def add_shares(shares: pa.Table) -> pa.Table:
+    """Some shares of one entity in one model, as a single share."""
+    return pa.table({
+        **{name: shares[name][:1] for name in ("entity_id", "model_no")},
+        **{name: shares[name].to_numpy().sum(keepdims=True) for name in ("n_ratings", "squares")},
+        **{name: to_vectors(to_matrix(shares[name]).sum(axis=0, keepdims=True)) for name in ("moments", "gram")},
+    })
+
+
 def solve_shares(shares: pa.Table, problem: Problem) -> pa.Table:
     """The best vector of one entity in one model, from all its shares of the normal equations."""
-    model_no, moments = shares["model_no"][0].as_py(), to_matrix(shares["moments"]).sum(axis=0, keepdims=True)
-    grams = to_matrix(shares["gram"]).sum(axis=0).reshape(1, moments.size, moments.size)
-    n_ratings, squares = (shares[name].to_numpy().sum(keepdims=True) for name in ("n_ratings", "squares"))
+    whole = add_shares(shares)
+    model_no, moments = whole["model_no"][0].as_py(), to_matrix(whole["moments"])
+    grams = to_matrix(whole["gram"]).reshape(1, moments.size, moments.size)
+    n_ratings, squares = (whole[name].to_numpy() for name in ("n_ratings", "squares"))
     reg_param = problem.reg_params[model_no]
     best = _solve_grams(grams, moments, reg_param * n_ratings, problem)
     entity = shares["entity_id"].to_numpy()[:1], n_ratings, squares

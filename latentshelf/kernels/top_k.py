@@ -12,6 +12,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from latentshelf.kernels.arrays import starts_of, tiles, to_entries, to_lists, to_matrix
+from latentshelf.kernels.cells import best_leaves
 
 # How many of a shard's longest vectors are scored first, to learn how far down a query has to look.
 LEAD_ITEMS = 8192
@@ -107,6 +108,13 @@ def exact_matches(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.Rec
         yield block.ranked(rows, owners, places, np.full(len(rows), width))
 
 
+def leaf_matches(queries: pa.Table, items: pa.Table, k: int, share: float) -> Iterator[pa.RecordBatch]:
+    """Each query's best k items in its best leaves, which hold `share` of the items of its `cells`."""
+    leaves, chosen = best_leaves(queries, items, share)
+    probes = queries.drop_columns("cells").append_column("cells", chosen)
+    return probed_matches(probes, items.drop_columns("cell").append_column("cell", pa.array(leaves)), k)
+
+
 def probed_matches(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """Each query's best k items among those in its `cells`.
 

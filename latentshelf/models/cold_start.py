@@ -3,18 +3,16 @@
 Both methods map attributes to latent factors, in the sense of Gantner et al. (2010).
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latentshelf.functions.columns import literal_array
 from latentshelf.functions.vectors import elementwise, mean_vector
-from latentshelf.operators.blocks import gram_matrix
+from latentshelf.models.ridge import TOLERANCE, ridge_effects, sum_effects
 from latentshelf.operators.genres import with_shares
 from latentshelf.operators.joins import lookup
-from latentshelf.sources.storage import materialize
-from latentshelf.sources.tables import literal_rows
+from latentshelf.sources.storage import discard, materialize
 
-COMMON_FEATURES = 256
 RIDGE = 4.0
 
 _INTERCEPT = "intercept"
@@ -49,61 +47,23 @@ def with_fallback_vectors(books: DataFrame, known: DataFrame, weights: DataFrame
     return known.select("book_id", "features", F.lit("stored").alias("vector_source")).union(inferred)
 
 
-def vectors_from_metadata(books: DataFrame, known: DataFrame, features: DataFrame, rank: int) -> DataFrame:
+def vectors_from_metadata(
+    books: DataFrame, known: DataFrame, features: DataFrame, rank: int, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Predict a non-negative vector for each of the distinct `books`, by a model fitted on the `known` ones.
 
-    A vector is a sum of effects, one per sparse feature. The commonest features, such as genres, overlap
-    heavily and are fitted together by ridge regression. Every other feature, such as an author, takes
-    its shrunken share of what that leaves unexplained, so the vocabulary can be of any size.
+    A vector is a sum of effects, one per sparse feature. All features, from genres to single authors, are fitted
+    together by one ridge regression with a free intercept.
     """
     everyone = books.select("book_id").union(known.select("book_id")).distinct()
     features = materialize(features.union(everyone.select("book_id", F.lit(_INTERCEPT), F.lit(1.0))))
-    observed = features.join(known, "book_id", "semi")
-    common = _ridge_effects(observed, known, rank)
-
-    explained = _sum_effects(observed, F.broadcast(common), rank).withColumnRenamed("features", "explained")
-    residuals = known.join(explained, "book_id").select(
-        "book_id", elementwise("features[{i}] - explained[{i}]", rank).alias("residual")
-    )
-    rare = observed.join(F.broadcast(common), "feature_name", "anti")
-    loads = rare.groupBy("book_id").agg(F.sum("feature_value").alias("load"))
-    share = f"sum(feature_value * residual[{{i}}]) / (sum(feature_value * load) + {RIDGE}D)"
-    rare_effects = (
-        lookup(rare, loads.join(residuals, "book_id"), "book_id")
-        .groupBy("feature_name")
-        .agg(elementwise(share, rank).alias("effect"))
-    )
-    predicted = _sum_effects(features.join(books, "book_id", "semi"), common.unionByName(rare_effects), rank)
-    clipped = elementwise("greatest(features[{i}], 0)", rank)
-    return books.join(predicted, "book_id", "left").withColumn("features", clipped)
-
-
-def _sum_effects(features: DataFrame, effects: DataFrame, rank: int) -> DataFrame:
-    summed = elementwise("sum(feature_value * effect[{i}])", rank)
-    return lookup(features, effects, "feature_name").groupBy("book_id").agg(summed.alias("features"))
-
-
-def _ridge_effects(observed: DataFrame, known: DataFrame, rank: int) -> DataFrame:
-    """(feature_name, effect) of the intercept and the commonest features: at most COMMON_FEATURES rows."""
-    spark = known.sparkSession
-    commonest_first = [F.col("feature_name") != _INTERCEPT, F.desc("count"), "feature_name"]
-    names = [row[0] for row in observed.groupBy("feature_name").count().orderBy(*commonest_first).take(COMMON_FEATURES)]
-    width = len(names)
-    effects = np.zeros((0, rank))
-    if names:
-        places = literal_rows(spark, enumerate(names), "place INT, feature_name STRING")
-        design = (
-            observed.join(F.broadcast(places), "feature_name")
-            .groupBy("book_id")
-            .agg(F.collect_list(F.struct("place", "feature_value")).alias("row"))
-            .join(known, "book_id")
-        )
-        products = gram_matrix(
-            design,
-            F.concat("row.feature_value", "features"),
-            width + rank,
-            F.concat("row.place", F.sequence(F.lit(width), F.lit(width + rank - 1))),
-        )
-        penalties = np.diag([0.0 if name == _INTERCEPT else RIDGE for name in names])
-        effects = np.linalg.solve(products[:width, :width] + penalties, products[:width, width:])
-    return literal_rows(spark, zip(names, effects.tolist()), "feature_name STRING, effect ARRAY<DOUBLE>")
+    observed = materialize(features.join(known, "book_id", "semi"))
+    mean = literal_array(known.agg(mean_vector("features", rank)).first()[0] or [0.0] * rank, "double")
+    targets = known.select("book_id", F.zip_with("features", mean, lambda value, usual: value - usual).alias("vector"))
+    penalty = F.when(F.col("feature_name") == _INTERCEPT, 0.0).otherwise(RIDGE)
+    effects = ridge_effects(observed, targets, rank, penalty, tolerance)
+    discard(observed)
+
+    predicted = books.join(sum_effects(features.join(books, "book_id", "semi"), effects, rank), "book_id", "left")
+    clipped = elementwise("greatest(vector[{i}] + mean[{i}], 0)", rank)
+    return predicted.withColumn("mean", mean).select(*books.columns, clipped.alias("features"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentshelf import defaults
@@ -16,7 +16,8 @@ from latentshelf.operators.ids import stack_sides
 from latentshelf.operators.joins import lookup
 from latentshelf.search.exact import exact_top_k
 from latentshelf.session import concurrently
-from latentshelf.sources.storage import Workspace, materialize
+from latentshelf.sources.storage import Workspace, load, materialize
+from latentshelf.sources.tables import find_table
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +68,6 @@ class FactorModel:
         """Both sides in one table, keyed by (side, entity_id)."""
         return stack_sides(self.users, self.books)
 
-    def materialized(self) -> "FactorModel":
-        """The same model, computed once and cut loose from the job that made it."""
-        writes = (partial(materialize, side) for side in (self.users, self.books))
-        return FactorModel(*concurrently(self.users.sparkSession, *writes), self._rank)
-
     def save(self, workspace: Workspace, inputs: dict[str, Any] | None = None) -> "FactorModel":
         """Save the tables user_vectors and book_vectors, and return the model as loaded back.
 
@@ -81,13 +77,29 @@ class FactorModel:
         writes = (partial(workspace.save, *table, note=note) for table in zip(_TABLES, (self.users, self.books)))
         return FactorModel(*concurrently(workspace.spark, *writes), self._rank)
 
+    @classmethod
+    def read(cls, spark: SparkSession, users_path: str, books_path: str) -> "FactorModel":
+        """Read two Parquet tables of `features`, whoever wrote them. The ids may be called `id`, as MLlib's are."""
+
+        def side(path: str, key: str) -> DataFrame:
+            rows = load(spark, path)
+            return rows.select(F.col(key if key in rows.columns else "id").cast("bigint").alias(key), "features")
+
+        return cls(side(users_path, "user_id"), side(books_path, "book_id"))
+
     @classmethod
     def load(cls, workspace: Workspace) -> "FactorModel":
-        """Load a saved model. It fails rather than mix two fits after a save that stopped halfway."""
+        """Load a folder's user_vectors and book_vectors, whether a job saved them or they are plain Parquet.
+
+        It fails rather than mix two fits after a save that stopped halfway.
+        """
         user_note, book_note = map(workspace.note, _TABLES)
         if user_note != book_note:
             raise ValueError(f"the user and book vectors in {workspace.folder} come from different fits")
-        return cls(*map(workspace.load, _TABLES))
+        if user_note is not None:
+            return cls(*map(workspace.load, _TABLES))
+        spark = workspace.spark
+        return cls.read(spark, *(find_table(spark, workspace.folder, name) or workspace.path(name) for name in _TABLES))
 
     @classmethod
     def stage(cls, workspace: Workspace, inputs: dict[str, Any], fit: Callable[[], "FactorModel"]) -> "FactorModel":

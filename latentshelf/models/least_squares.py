@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentshelf.functions.columns import total
-from latentshelf.kernels.least_squares import Problem, equation_shares, solve_block, solve_shares
+from latentshelf.kernels.least_squares import Problem, add_shares, equation_shares, solve_block, solve_shares
 from latentshelf.operators.blocks import LinkedBlocks
 from latentshelf.operators.joins import lookup
 from latentshelf.session import task_count
@@ -22,20 +22,21 @@ from latentshelf.sources.storage import materialize
 
 TERMS_PER_BLOCK = 500_000
 MIN_TERMS_PER_BLOCK = 5_000
+SHARES_PER_SUM = 64
 
 _ENTITY = "entity_id BIGINT, model_no INT, n_ratings BIGINT"
 _SOLUTIONS = f"{_ENTITY}, features ARRAY<DOUBLE>, squared_error DOUBLE, penalty DOUBLE, partner_penalty DOUBLE"
 _SHARES = f"{_ENTITY}, squares DOUBLE, moments ARRAY<DOUBLE>, gram ARRAY<DOUBLE>"
 
 
-def explicit_terms(ratings: DataFrame) -> DataFrame:
-    """One term of the squared error per (user, book), however often the pair is rated."""
-    stars = F.col("rating").cast("double")
+def explicit_terms(ratings: DataFrame, weight: Column | None = None) -> DataFrame:
+    """One term of the weighted squared error per (user, book), however often the pair is rated."""
+    stars, weight = F.col("rating").cast("double"), F.lit(1.0) if weight is None else weight.cast("double")
     return ratings.groupBy(*PAIR).agg(
         F.count("*").alias("n"),
-        F.count("*").cast("double").alias("weight"),
-        F.sum(stars).alias("target"),
-        F.sum(stars * stars).alias("square"),
+        F.sum(weight).alias("weight"),
+        F.sum(weight * stars).alias("target"),
+        F.sum(weight * stars * stars).alias("square"),
     )
 
 
@@ -72,7 +73,7 @@ class SideSolver:
     """Solves for the vectors of all users or all books of some `terms`, again and again.
 
     An entity's terms normally lie in one block and are solved there. One with more than an eighth of a
-    block is salted over several; each sends its share of the normal equations, and those are summed.
+    block is salted over several; each sends its share of the normal equations, and those are summed in steps.
     The terms are read more than once, and so are the partners if the solver `is_salted`.
     """
 
@@ -83,7 +84,10 @@ class SideSolver:
         part_size = math.ceil(terms_per_block / 8)
         sizes = terms.groupBy("entity_id").count().withColumn("n_parts", F.ceil(F.col("count") / part_size))
         is_heavy = F.col("n_parts") > 1
-        n_light, n_heavy = sizes.agg(total("count", ~is_heavy), total("count", is_heavy)).first()
+        n_light, n_heavy, self._most_parts = sizes.agg(
+            total("count", ~is_heavy), total("count", is_heavy), F.max("n_parts")
+        ).first()
+        self.n_terms = n_light + n_heavy
 
         in_blocks = partial(term_blocks, links="partner_id", n_models=n_models, rows_per_block=terms_per_block)
         self.is_salted, self._heavy = n_heavy > 0, None
@@ -115,6 +119,11 @@ class SideSolver:
         partners = partners.selectExpr(f"{self._partner_key} AS partner_id", "model_no", "features")
         solutions = self._light.apply(partners, partial(solve_block, problem=problem), _SOLUTIONS, "model_no")
         if self._heavy:
-            shares = self._heavy.apply(partners, equation_shares, _SHARES, "model_no").groupBy("entity_id", "model_no")
-            solutions = solutions.union(shares.applyInArrow(lambda parts: solve_shares(parts, problem), _SOLUTIONS))
+            shares, n_shares = self._heavy.apply(partners, equation_shares, _SHARES, "model_no"), self._most_parts
+            while n_shares > SHARES_PER_SUM:
+                n_shares = math.ceil(n_shares / SHARES_PER_SUM)
+                dealt = shares.withColumn("part", F.pmod(F.xxhash64("moments"), F.lit(n_shares)))
+                shares = dealt.groupBy("entity_id", "model_no", "part").applyInArrow(add_shares, _SHARES)
+            by_entity = shares.groupBy("entity_id", "model_no")
+            solutions = solutions.union(by_entity.applyInArrow(lambda parts: solve_shares(parts, problem), _SOLUTIONS))
         return solutions.withColumnRenamed("entity_id", self.key)

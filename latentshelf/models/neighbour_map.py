@@ -2,7 +2,8 @@
 
 The map is a force-directed layout of the nearest-neighbour graph, started from the principal axes.
 Points are cut into regions of similar vectors. In each sweep, every region moves its own points in a
-task of its own, and a join then tells it where its neighbours in other regions have gone.
+task of its own, and a join then tells it where its neighbours in other regions have gone. Each
+point is also dealt to a few regions by a hash, where it repels on behalf of the rest of the map.
 """
 
 import math
@@ -20,17 +21,16 @@ from latentshelf.models.geometry import principal_coordinates
 from latentshelf.operators.blocks import LinkedBlocks, vector_shape
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.numbering import number_rows
-from latentshelf.search.approximate import RECALL, CellIndex, without_self
-from latentshelf.session import concurrently, task_count
-from latentshelf.sources.storage import materialize
+from latentshelf.search.approximate import CellIndex, index_members, without_self
+from latentshelf.session import concurrently
+from latentshelf.sources.storage import discard, freeing_intermediates, materialize
 
 NEIGHBOURS = 12
-SWEEPS = 5
-POINTS_PER_REGION = 100_000
-MIN_POINTS_PER_REGION = 1_000
-CROWD_SAMPLE = 4096
+SWEEPS = 20
+POINTS_PER_REGION = 4_000
 
-_STEPS_PER_SWEEP = 80
+_CROWD_COPIES = 4
+_STEPS_PER_SWEEP = 20
 _FIRST_STEP_SIZE = 4.0
 # The starting map has this standard deviation per square root of its points: a constant density.
 _STARTING_SPREAD = 0.25
@@ -51,26 +51,41 @@ def lay_out(
     if n_points < 2:
         return vectors.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
 
-    spark = vectors.sparkSession
-    graph, positions = concurrently(
-        spark,
-        lambda: _neighbour_graph(points, length, n_neighbours, seed),
-        lambda: _starting_positions(points, n_points),
-    )
-    n_regions = task_count(spark, n_points, MIN_POINTS_PER_REGION, points_per_region)
-    graph = graph.withColumn("block", F.floor((F.col("row_num") - 1) / math.ceil(n_points / n_regions)))
-    ends = F.explode(F.array_append("neighbours", F.col("point_id")))
-    regions = LinkedBlocks(graph, n_regions, ends.alias("point_id"))
-
-    schedule = _FIRST_STEP_SIZE * np.linspace(1, 0, sweeps * _STEPS_PER_SWEEP, endpoint=False) ** 2
-    with regions.kept_in_place():
-        for sweep, step_sizes in enumerate(np.split(schedule, sweeps)):
-            crowd = positions.orderBy(random_bits("crowd", seed + sweep, "point_id")).limit(CROWD_SAMPLE).toArrow()
-            kernel = partial(relax, crowd=crowd, n_points=n_points, step_sizes=step_sizes, seed=seed + sweep)
-            positions = materialize(regions.apply(positions, kernel, _POSITIONS))
+    with freeing_intermediates() as keep:
+        graph, positions = concurrently(
+            vectors.sparkSession,
+            lambda: _neighbour_graph(points, length, n_neighbours, seed),
+            lambda: materialize(_starting_positions(points, n_points)),
+        )
+        n_regions = math.ceil(n_points / points_per_region)
+        graph = graph.withColumn("block", F.floor((F.col("row_num") - 1) / math.ceil(n_points / n_regions)))
+        regions = LinkedBlocks(materialize(_links(graph, n_regions, seed)), n_regions, "point_id")
+
+        schedule = _FIRST_STEP_SIZE * np.linspace(1, 0, sweeps * _STEPS_PER_SWEEP, endpoint=False) ** 2
+        with regions.kept_in_place():
+            for sweep, step_sizes in enumerate(np.split(schedule, sweeps)):
+                kernel = partial(relax, n_points=n_points, step_sizes=step_sizes, seed=seed + sweep)
+                positions, previous = materialize(regions.apply(positions, kernel, _POSITIONS)), positions
+                discard(previous)
+        keep(positions)
+    discard(points)
     return lookup(keyed, positions, "point_id").drop("point_id")
 
 
+def _links(graph: DataFrame, n_regions: int, seed: int) -> DataFrame:
+    """What each region, or `block`, must see: its own points, every edge at either end, and its share of the crowd."""
+    neighbour = F.inline(F.arrays_zip("neighbours", "strengths")).alias("other", "strength")
+    edges = graph.select("point_id", "block", neighbour)
+    own = graph.select("block", F.col("point_id").alias("own_id"), "point_id", F.lit(0.0).alias("strength"))
+    outgoing = edges.select("block", "point_id", "other", "strength")
+    homes = graph.select(F.col("point_id").alias("other"), "block")
+    incoming = lookup(edges.drop("block"), homes, "other").select("block", "other", "point_id", "strength")
+    dealt = (F.pmod(random_bits("crowd", seed + copy, "point_id"), F.lit(n_regions)) for copy in range(_CROWD_COPIES))
+    visits = graph.withColumn("visited", F.explode(F.array_distinct(F.array(*dealt))))
+    crowd = visits.where(F.col("visited") != F.col("block")).select("visited", F.lit(None), "point_id", F.lit(None))
+    return own.union(outgoing).union(incoming).union(crowd)
+
+
 def _neighbour_graph(points: DataFrame, length: int, n_neighbours: int, seed: int) -> DataFrame:
     """Each point's `neighbours` and their `strengths`, with a `row_num` that keeps similar points together.
 
@@ -80,9 +95,8 @@ def _neighbour_graph(points: DataFrame, length: int, n_neighbours: int, seed: in
     queries = points.select("point_id", F.concat("features", F.array(F.lit(1.0))).alias("features"))
     extended = F.concat("features", F.array(-dot("features", "features", length) / 2))
     items = points.select(F.col("point_id").alias("neighbour_id"), extended.alias("features"))
-    index = CellIndex(materialize(items), n_neighbours + 1, seed)
-    [depth] = index.depths_for(queries, [RECALL])
-    linked = without_self(index.search(queries, depth), n_neighbours).select(
+    index = CellIndex(index_members(materialize(items), n_neighbours + 1, seed), n_neighbours + 1)
+    linked = without_self(index.search(queries), n_neighbours).select(
         "point_id",
         F.col("matches.neighbour_id").alias("neighbours"),
         F.transform("matches", lambda _, place: 1 / F.sqrt(place + 1)).alias("strengths"),

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latentshelf.kernels.arrays import outer_product_sums
-from latentshelf.operators.joins import lookup
-from latentshelf.sources.storage import materialize
+from latentshelf.sources.storage import discard, materialize
 
 BlockKernel = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
 
@@ -48,6 +47,7 @@ class LinkedBlocks:
 
     `links` yields the keys that a row refers to, under the names that the values have for them. With
     `n_lanes`, every block exists that many times, and different sets of values are worked on side by side.
+    A key is needed at most once per block, so even the hottest one joins few rows.
     """
 
     def __init__(self, rows: DataFrame, n_blocks: int, links: Column | str, n_lanes: int = 1):
@@ -58,28 +58,36 @@ class LinkedBlocks:
 
     def apply(self, values: DataFrame, kernel: BlockKernel, schema: str, lane: str = "0") -> DataFrame:
         """Send each value once to every block that refers to it, in its `lane`, and run `kernel` there."""
-        sent = lookup(self._needs, values, self._needs.columns[:-1])
+        sent = self._needs.join(values, self._needs.columns[:-1])
         in_lane = F.expr(f"block * {self._n_lanes} + {lane} % {self._n_lanes}")
         return self._blocks.apply(sent.withColumn("block", in_lane), kernel, schema)
 
     @contextmanager
     def kept_in_place(self) -> Iterator[None]:
-        """Cache the blocks, so that a loop shuffles them once. A lost block is simply computed again."""
+        """Cache the blocks and their needs for a loop, which then shuffles only values, and free both after it.
+
+        A lost partition is simply computed again.
+        """
+        written, keys = self._needs, self._needs.columns[:-1]
+        n_partitions = int(written.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = written.repartition(min(n_partitions, self._blocks.n_blocks), *keys)
+        self._needs = placed.sortWithinPartitions(*keys).persist()
         self._blocks.rows.persist()
         try:
             yield
         finally:
             self._blocks.rows.unpersist()
+            self._needs.unpersist()
+            discard(written)
 
 
-def gram_matrix(rows: DataFrame, values: Column, width: int, places: Column | None = None) -> np.ndarray:
-    """X'X for the matrix whose rows are `values`, dense or at the given `places`.
+def gram_matrix(rows: DataFrame, values: Column, width: int) -> np.ndarray:
+    """X'X for the matrix whose rows are `values`.
 
     Each task adds up its own rows; only `width` squared sums are shuffled per task and collected.
     """
-    places = F.sequence(F.lit(0), F.lit(width - 1)) if places is None else places
     sums = (
-        rows.select(places.alias("places"), values.alias("values"))
+        rows.select(values.alias("values"))
         .mapInArrow(lambda batches: outer_product_sums(batches, width), "place BIGINT, value DOUBLE")
         .groupBy("place")
         .agg(F.sum("value").alias("value"))

@@ -20,9 +20,9 @@ def rating_triples(rows: DataFrame) -> DataFrame:
     return rows.where(is_rated() & has_both_ids()).select(*PAIR, "rating")
 
 
-def rated_events(feed: DataFrame) -> DataFrame:
-    """(event_id, user_id, book_id, rating) of the rated events with both ids, however often delivered."""
-    return feed.where(is_rated() & has_both_ids()).select("event_id", *PAIR, "rating").distinct()
+def rated_events(feed: DataFrame, *others: str) -> DataFrame:
+    """(event_id, user_id, book_id, rating) and any `others` of the rated events with both ids, each once."""
+    return feed.where(is_rated() & has_both_ids()).select("event_id", *PAIR, "rating", *others).distinct()
 
 
 def active_users(rows: DataFrame, min_rows: int = defaults.MIN_RATINGS) -> DataFrame:

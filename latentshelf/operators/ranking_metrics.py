@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latentshelf import defaults
 from latentshelf.operators.joins import complete, lookup
+from latentshelf.operators.numbering import number_rows
 from latentshelf.sources.schemas import PAIR
 from latentshelf.sources.tables import literal_rows
 
@@ -30,6 +32,15 @@ def relevant_sets(relevant: DataFrame) -> DataFrame:
     )
 
 
+def relevant_chunks(relevant: DataFrame, size: int = defaults.LIST_LENGTH) -> DataFrame:
+    """Each user's `relevant_ids`, ascending, in rows of at most `size` with a `chunk_no` from 1, and `n_relevant`."""
+    numbered = number_rows(relevant, PAIR)
+    users = numbered.groupBy("user_id").agg(F.min("row_num").alias("first"), F.count("*").alias("n_relevant"))
+    chunk_no = F.floor((F.col("row_num") - F.col("first")) / size) + 1
+    chunks = lookup(numbered, users, "user_id").groupBy("user_id", chunk_no.alias("chunk_no"), "n_relevant")
+    return chunks.agg(F.sort_array(F.collect_list("book_id")).alias("relevant_ids"))
+
+
 def collect_hits(placed: DataFrame, *by: str) -> DataFrame:
     """Per group and user, the hits among relevant pairs whose `list_rank` is null for a miss."""
     return placed.groupBy(*by, "user_id").agg(

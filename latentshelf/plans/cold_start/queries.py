@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from latentshelf import defaults
 from latentshelf.functions.vectors import dot
+from latentshelf.jobs.cold_start import rank_by_pool
 from latentshelf.models.cold_start import vectors_from_genres, vectors_from_metadata, with_fallback_vectors
 from latentshelf.operators.features import category_features, standardised_features
 from latentshelf.operators.genres import taste_profiles, with_shares
@@ -12,6 +13,7 @@ from latentshelf.operators.joins import lookup
 from latentshelf.operators.rating_metrics import regression_errors
 from latentshelf.operators.splitting import in_split, split_by_key
 from latentshelf.plans.inputs import DataFolder
+from latentshelf.sources.storage import Workspace
 
 
 def genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,12 @@ def infer_cold_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors_from_genres(cold, model.books, data.genre_weights(), model.rank)
 
 
+def rank_with_cold_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recommend from the whole catalogue, and measure ranking quality for stored, cold and all books."""
+    data, cold = DataFolder(spark, data_dir), infer_cold_vectors(spark, data_dir)
+    return rank_by_pool(data.model(), cold, data.relevant_pairs(), Workspace(spark, output_dir))
+
+
 def predict_with_cold_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict all held-out ratings of known users; a book without a vector borrows that of its genres."""
     data = DataFolder(spark, data_dir)

@@ -7,12 +7,13 @@ from latentshelf.models.baselines import OffsetModel, most_rated_books, score_co
 from latentshelf.models.evaluation import model_hits
 from latentshelf.operators import rating_metrics
 from latentshelf.operators.ids import stack_sides
-from latentshelf.operators.joins import complete
+from latentshelf.operators.joins import complete, lookup
 from latentshelf.operators.lists import exposure, list_entries
 from latentshelf.operators.ranking_metrics import (
     average_precision,
     hits_in_lists,
     metrics_at_depths,
+    relevant_chunks,
     relevant_pairs,
     relevant_sets,
 )
@@ -64,12 +65,14 @@ def relevant_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each user's ranked books with their relevant ones, the form that outside evaluators take."""
+    """Pair each user's ranked books with their relevant ones, the form that outside evaluators take.
+
+    A user with over 500 relevant books has several numbered rows, which together hold them all.
+    """
     data = DataFolder(spark, data_dir)
-    truth = relevant_sets(data.relevant_pairs())
-    return data.model().for_users(truth).recommend().join(truth, "user_id").select(
-        "user_id", F.col("matches.book_id").alias("ranked_ids"), F.col("book_ids").alias("relevant_ids")
-    )
+    truth = materialize(relevant_chunks(data.relevant_pairs()))
+    lists = data.model().for_users(truth).recommend().select("user_id", F.col("matches.book_id").alias("ranked_ids"))
+    return lookup(truth, lists, "user_id").select("user_id", "chunk_no", "ranked_ids", "relevant_ids", "n_relevant")
 
 
 def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,20 @@
 """Queries that run a whole experiment on the history. With an `output_dir`, a rerun resumes there."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from latentshelf.jobs import cold_start, experiment, studies
+from latentshelf.functions.columns import utc_date
+from latentshelf.jobs import cold_start, experiment, retraining, review_signals, studies
 from latentshelf.jobs.preparation import save_row_splits, save_user_splits
-from latentshelf.operators.cleaning import clean_ratings
+from latentshelf.operators.cleaning import clean_ratings, rated_events
+from latentshelf.operators.ids import add_ids
 from latentshelf.plans.inputs import DataFolder
 from latentshelf.sources.storage import Workspace
 from latentshelf.sources.tables import table_path
 
+FIRST_TEST_DAY = datetime.date(2024, 2, 1)
+
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split by rows, train the tuned model, list 500 books per user, and report error and ranking quality."""
@@ -45,13 +51,37 @@ def compare_cold_start(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def compare_feedback_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_feedback_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test whether learning from reads and reviews too ranks the feed's books better than stars alone."""
     data = DataFolder(spark, data_dir)
-    return studies.compare_feedback(data.history(), data.relevant_pairs())
+    return studies.compare_feedback(data.history(), data.relevant_pairs(), Workspace(spark, output_dir))
 
 
 def learning_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how error falls from 1% of the users to all of them. Fitting times are in the saved report."""
     ratings = clean_ratings(DataFolder(spark, data_dir).history())
     return studies.accuracy_by_sample_size(ratings, Workspace(spark, output_dir)).drop("fit_seconds")
+
+
+def compare_review_signals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test whether stars inferred from review wording, or review length as a weight, lower held-out error."""
+    data = DataFolder(spark, data_dir)
+    reviews = add_ids(data.table("reviews"), *data.id_maps(), "inner")
+    ratings = data.training_ratings(), data.held_out_ratings()
+    return review_signals.compare_signals(*ratings, reviews, Workspace(spark, output_dir)).drop("n_users", "map_500")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain on the history, and publish that model if it beats the stored one on the feed's first month."""
+    data = DataFolder(spark, data_dir)
+    is_test = utc_date("event_time") >= FIRST_TEST_DAY
+    validation, test = (rated_events(data.feed().where(chosen)) for chosen in (~is_test, is_test))
+    train, workspace = data.training_ratings(), Workspace(spark, output_dir)
+    return retraining.promote_better_model(train, validation, test, data.model(), workspace)
+
+
+def backtest_retraining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the feed week by week, to see what retraining gains in error and coverage over a frozen model."""
+    data = DataFolder(spark, data_dir)
+    events = rated_events(data.feed(), "event_time")
+    return retraining.backtest_weekly(data.training_ratings(), events, Workspace(spark, output_dir))

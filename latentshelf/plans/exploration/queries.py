@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentshelf import defaults
+from latentshelf.jobs.search import recommend_from_index
 from latentshelf.jobs.studies import recall_by_effort
 from latentshelf.models.geometry import cluster, principal_coordinates
 from latentshelf.models.neighbour_map import lay_out
 from latentshelf.operators.genres import with_main_genre
 from latentshelf.operators.ids import stack_sides
 from latentshelf.operators.lists import list_entries
+from latentshelf.operators.rating_graph import closest_by_raters
 from latentshelf.plans.inputs import DataFolder
-from latentshelf.search.approximate import approximate_top_k, nearest_by_cosine
+from latentshelf.search.approximate import nearest_by_cosine
 from latentshelf.sources.storage import Workspace
 
 SIMILAR_BOOKS = 10
@@ -24,10 +25,10 @@ def _tagged_vectors(data: DataFolder) -> DataFrame:
     return stack_sides(users, with_main_genre(model.books, data.genre_weights()))
 
 
-def approx_top_500(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find about nine in ten of each user's 500 best books while scoring a fraction of the catalogue."""
-    model = DataFolder(spark, data_dir).model()
-    return list_entries(approximate_top_k(model.users, model.books, defaults.LIST_LENGTH))
+def approx_top_500(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find over nine in ten of each user's 500 best books from a saved index, scoring a fraction of the catalogue."""
+    data = DataFolder(spark, data_dir)
+    return recommend_from_index(spark, data.path("user_vectors"), data.path("book_vectors"), output_dir)
 
 
 def search_recall_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,6 +43,11 @@ def approx_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.withColumn("similarity", F.least("score", F.lit(1.0))).drop("score")
 
 
+def co_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each book's ten closest books by shared raters, to hold against its neighbours in the learned space."""
+    return closest_by_raters(DataFolder(spark, data_dir).training_ratings(), SIMILAR_BOOKS)
+
+
 def project_vectors_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all books and users on the books' first two principal axes, with each book's main genre."""
     data = DataFolder(spark, data_dir)

@@ -8,9 +8,10 @@ from latentshelf.jobs.preparation import prepare_from_csv, save_user_splits
 from latentshelf.operators import sampling, splitting
 from latentshelf.operators.cleaning import active_users, drop_unrated, keep_active_users
 from latentshelf.operators.genres import genre_subsets
-from latentshelf.operators.joins import flag_known
+from latentshelf.operators.joins import flag_known, lookup
 from latentshelf.operators.numbering import number_rows
 from latentshelf.operators.profiles import count_by
+from latentshelf.operators.rating_graph import dense_core
 from latentshelf.plans.inputs import DataFolder
 from latentshelf.sources.schemas import PAIR, SHELF_COLUMNS
 from latentshelf.sources.storage import Workspace, materialize
@@ -37,6 +38,14 @@ def filter_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_active_users(drop_unrated(DataFolder(spark, data_dir).history()))
 
 
+def prune_to_dense_core(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the largest part in which every user and book has over ten partners, and save its ratings as `core`."""
+    data = DataFolder(spark, data_dir)
+    pairs = dense_core(data.training_ratings())
+    Workspace(spark, output_dir).save("core", lookup(drop_unrated(data.history()), pairs, PAIR, "semi"))
+    return pairs
+
+
 def sample_users_modulo(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save nested 1%, 5% and 10% samples of the clean history by user id, and return the largest.
 

@@ -14,7 +14,7 @@ from latentshelf.operators.cleaning import clean_ratings
 from latentshelf.operators.splitting import in_split, split_by_key
 from latentshelf.plans.inputs import DataFolder
 from latentshelf.sources.files import fingerprint
-from latentshelf.sources.storage import Workspace, materialize
+from latentshelf.sources.storage import Workspace, freeing_intermediates, materialize
 from latentshelf.sources.tables import table_path
 
 
@@ -25,8 +25,9 @@ def csv_to_recommendations(spark: SparkSession, data_dir: str, output_dir: str |
 
 def train_and_export_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the tuned rating model on all clean ratings, save it, and return its vectors as loaded back."""
-    ratings = materialize(clean_ratings(DataFolder(spark, data_dir).history()))
-    return fit_als(ratings).save(Workspace(spark, output_dir)).as_table()
+    ratings = clean_ratings(DataFolder(spark, data_dir).history())
+    with freeing_intermediates():
+        return fit_als(ratings).save(Workspace(spark, output_dir)).as_table()
 
 
 def interaction_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def interaction_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_implicit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn vectors from implicit feedback, which also uses the books that were read but not rated."""
-    strengths = materialize(feedback.implicit_feedback(DataFolder(spark, data_dir).history()))
+    strengths = feedback.implicit_feedback(DataFolder(spark, data_dir).history())
     return fit_als(strengths, IMPLICIT).as_table().withColumnRenamed("n_ratings", "n_pairs")
 
 

@@ -42,7 +42,7 @@ def exact_top_k(
     n_items, length = vector_shape(items)
     shard_size = shard_size or items_per_shard(length)
     if exclude is None:
-        items = drop_surplus_copies(items, n_items, k)
+        items = drop_surplus_copies(items, k)
     packed = items.select(F.struct(*items.drop("features").columns).alias("item"), "features")
     if not n_items:
         return queries.select(query_name, F.array().cast(matches_type(packed)).alias("matches"))

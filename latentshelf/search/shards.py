@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from latentshelf.functions.columns import literal_array
+from latentshelf.functions.columns import literal_array, total
 from latentshelf.functions.draws import random_bits
 from latentshelf.operators.blocks import Blocks
 from latentshelf.session import core_count
@@ -26,9 +26,6 @@ MIN_QUERIES_PER_TASK = 128
 # The most copies that one task makes of an item, and about the most lists that one row gathers.
 BRANCHING = 32
 
-# Up to this many items, scoring every copy of a vector is cheaper than a shuffle to drop them.
-_FEW_ITEMS = 20_000
-
 SearchKernel = Callable[[pa.Table, pa.Table, int], Iterable[pa.RecordBatch]]
 
 
@@ -42,14 +39,12 @@ def as_queries(rows: DataFrame) -> DataFrame:
     return rows.select(F.col(rows.columns[0]).cast("bigint").alias("query_id"), "features")
 
 
-def drop_surplus_copies(items: DataFrame, n_items: int, k: int) -> DataFrame:
+def drop_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     """Of many items with one vector, keep the k lowest ids: the others can never make a list.
 
     Spark applies the limit before the shuffle too, so a huge group of copies does not meet in one task.
     Vectors are compared by a 128-bit hash, which sorts far faster than arrays do.
     """
-    if n_items <= _FEW_ITEMS:
-        return items
     same_vector = Window.partitionBy(*(random_bits("copies", half, "features") for half in (0, 1)))
     copy_no = F.row_number().over(same_vector.orderBy(items.columns[0]))
     return items.withColumn("_copy_no", copy_no).where(F.col("_copy_no") <= k).drop("_copy_no")
@@ -65,11 +60,12 @@ def search_shards(requests: DataFrame, shards: DataFrame, kernel: SearchKernel,
     """Answer each (query_id, shard) request from the `item` rows of that shard.
 
     Returns (query_id, matches, n_scored) per request. A shard in high demand is salted into as many
-    lanes as its requests need, and its items are copied to each lane.
+    lanes as its requests need, and its items are copied to each lane. Every k `banned` ids weigh as one more request.
     """
     if k < 1:
         raise ValueError(f"a list needs at least one place, not {k}")
-    demand = dict(requests.groupBy("shard").count().collect())
+    n_banned = total(F.array_size("banned")) if "banned" in requests.columns else F.lit(0)
+    demand = dict(requests.groupBy("shard").agg(F.count("*") + n_banned / k).collect())
     even_share = max(MIN_QUERIES_PER_TASK, math.ceil(sum(demand.values()) / core_count(shards.sparkSession)))
     per_task = min(even_share, MAX_QUERIES_PER_TASK, math.ceil(MATCHES_PER_TASK / k))
     lanes = [math.ceil(demand.get(shard, 0) / per_task) for shard in range(max(demand, default=0) + 1)]

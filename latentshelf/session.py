@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,13 +21,16 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs and grids run more distinct plans than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every event id, which belongs on disk rather than in the heap.
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Streams remember every event id, which belongs on disk rather than in the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -50,12 +54,12 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent actions side by side and return their results in order.
 
-    The actions inherit the caller's job group and pool. The first failure is raised once the
+    The actions inherit the caller's job group, pool and context. The first failure is raised once the
     running actions have ended; actions that have not started by then never do.
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

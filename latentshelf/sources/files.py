@@ -13,6 +13,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(system.makeQualified(location).getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{source} cannot become {target}; another run may have written it")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -38,11 +52,17 @@ class ScratchFolder:
     """A new, uniquely named folder under `parent`. It is removed when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._spark, self.path = spark, f"{parent}/scratch-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def publish(self, target: str) -> None:
+        """Move the folder to a free path, where it outlasts the application."""
+        move(self._spark, self.path, target)
+        self._system.cancelDeleteOnExit(self._location)
+        self.path, self._location = target, _locate(self._spark, target)[1]
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)

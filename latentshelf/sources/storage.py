@@ -2,9 +2,9 @@
 
 Intermediates are written under the cluster's `spark.checkpoint.dir`, so they outlive any executor.
 
-A saved table is a folder of numbered versions, each a plain Spark output folder. A version counts
-once its marker file is there. Saving adds a version and never removes or rewrites one, so a rerun
-cannot double rows and a stop in mid-write leaves the earlier table readable.
+A saved table is a plain Spark output folder that any reader can open, plus a marker file with its schema. It is
+written elsewhere and takes its name when it is whole, so a stop in mid-write leaves the earlier table as it was.
+The table that it replaces is kept under `_replaced/` beside it, where no reader looks; nothing saved is deleted.
 """
 
 import logging
@@ -12,6 +12,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -23,11 +25,13 @@ from latentshelf.sources import files
 
 log = logging.getLogger(__name__)
 
+REPLACED = "_replaced"
+
 _MARKER = "_FINISHED.json"
-_VERSION_NAME = re.compile(r"v(\d+)")
 _LOGGED_REPORT_ROWS = 100
 
 _scratch_of: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[files.ScratchFolder]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="latentshelf-")
+        folder = files.ScratchFolder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -47,6 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, by way of a Parquet table in the shared folder."""
     spark = rows.sparkSession
     scratch = files.ScratchFolder(spark, shared_folder(spark))
+    _scope.get([]).append(scratch)
     rows.write.parquet(scratch.path, mode="append")
     written = spark.read.schema(rows.schema).parquet(scratch.path)
     _scratch_of[written] = scratch
@@ -59,41 +64,60 @@ def discard(*intermediates: DataFrame) -> None:
         _scratch_of.pop(rows).remove()
 
 
+@contextmanager
+def freeing_intermediates() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard, at the end of a block or a decorated function, every intermediate that was made in it.
+
+    What outlives it must be a saved table, or an intermediate that was passed through the yielded function.
+    """
+    made, outer = [], _scope.get([])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        made.remove(_scratch_of[rows])
+        outer.append(_scratch_of[rows])
+        return rows
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for scratch in made:
+            scratch.remove()
+
+
 @dataclass(frozen=True)
 class Version:
     """One finished write of a saved table."""
 
     folder: str
+    number: int
     schema: dict[str, Any]
     file_format: str
-    appends: bool
     note: dict[str, Any]
 
-    def read(self, spark: SparkSession, *earlier: "Version") -> DataFrame:
-        """The rows of this version, together with those of any earlier ones."""
-        schema = StructType.fromJson(self.schema)
-        folders = [version.folder for version in (self, *earlier)]
-        return spark.read.load(folders, self.file_format, schema).select(*schema.names)
-
+    @property
+    def name(self) -> str:
+        """The number as text that sorts by age."""
+        return f"v{self.number:06d}"
 
-def _version_numbers(spark: SparkSession, table: str) -> list[int]:
-    matches = map(_VERSION_NAME.fullmatch, files.list_names(spark, table))
-    return sorted((int(match[1]) for match in matches if match), reverse=True)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of this version."""
+        schema = StructType.fromJson(self.schema)
+        return spark.read.load(self.folder, self.file_format, schema).select(*schema.names)
 
 
-def _version_folder(table: str, number: int) -> str:
-    return f"{table}/v{number:06d}"
+def _replaced_folder(table: str) -> str:
+    return re.sub(r"([^/]+)/*$", rf"{REPLACED}/\1", table, count=1)
 
 
-def live_versions(spark: SparkSession, table: str) -> Iterator[Version]:
-    """The finished versions that make up a saved table now, newest first."""
-    for number in _version_numbers(spark, table):
-        folder = _version_folder(table, number)
-        marker = files.read_record(spark, f"{folder}/{_MARKER}")
-        if marker is not None:
-            yield Version(folder, **marker)
-            if not marker["appends"]:
-                return
+def current_version(spark: SparkSession, table: str) -> Version | None:
+    """The last finished write of a saved table, even if a stop came between setting it aside and naming the next."""
+    folder = table
+    if not files.exists(spark, table) and (names := files.list_names(spark, _replaced_folder(table))):
+        folder = f"{_replaced_folder(table)}/{max(names)}"
+    marker = files.read_record(spark, f"{folder}/{_MARKER}")
+    return marker and Version(folder, **marker)
 
 
 def save(
@@ -102,29 +126,41 @@ def save(
     *,
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
-    append: bool = False,
     note: dict[str, Any] | None = None,
 ) -> DataFrame:
-    """Write `rows` in place of the table's content, or in addition to it, and return them as read back."""
+    """Write `rows` in place of the table's content and return them as read back.
+
+    Only a table that this function wrote is ever replaced.
+    """
     spark = rows.sparkSession
-    folder = _version_folder(table, max(_version_numbers(spark, table), default=0) + 1)
-    rows.write.save(folder, file_format, partitionBy=list(partition_by) or None)
+    previous = current_version(spark, table)
+    if previous is None and files.exists(spark, table):
+        raise FileExistsError(f"{table} exists and is not a saved table")
     marker = {
+        "number": previous.number + 1 if previous else 1,
         "schema": rows.schema.jsonValue(),
         "file_format": file_format,
-        "appends": append,
         "note": note or {},
     }
-    files.write_record(spark, f"{folder}/{_MARKER}", marker)
-    return Version(folder, **marker).read(spark)
+    draft = files.ScratchFolder(spark, _replaced_folder(table))
+    try:
+        rows.write.save(draft.path, file_format, "append", list(partition_by) or None)
+        files.write_record(spark, f"{draft.path}/{_MARKER}", marker)
+        if previous and previous.folder == table:
+            files.move(spark, table, f"{_replaced_folder(table)}/{previous.name}")
+        files.move(spark, draft.path, table)
+    finally:
+        draft.remove()
+    return Version(table, **marker).read(spark)
 
 
 def load(spark: SparkSession, table: str) -> DataFrame:
-    """Read the current content of a saved table."""
-    versions = list(live_versions(spark, table))
-    if not versions:
+    """Read a saved table, or a Parquet table that anyone else wrote."""
+    if version := current_version(spark, table):
+        return version.read(spark)
+    if not files.exists(spark, table):
         raise FileNotFoundError(f"{table} holds no finished table")
-    return versions[0].read(spark, *versions[1:])
+    return spark.read.parquet(table)
 
 
 class Workspace:
@@ -138,6 +174,10 @@ class Workspace:
         """Where the named output lies."""
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "Workspace":
+        """A subfolder, as the output folder of one part of the job."""
+        return Workspace(self.spark, self.path(name))
+
     def save(self, name: str, rows: DataFrame, **options: Any) -> DataFrame:
         """Save a named table and return it as read back."""
         log.info("writing %s", self.path(name))
@@ -149,11 +189,12 @@ class Workspace:
 
     def note(self, name: str) -> dict[str, Any] | None:
         """The note that the named table was last saved with; None if no save has finished."""
-        return next((version.note for version in live_versions(self.spark, self.path(name))), None)
+        version = current_version(self.spark, self.path(name))
+        return version and version.note
 
     def version(self, name: str) -> str:
         """The name of the table's latest version, by which a later stage can depend on it."""
-        return next(live_versions(self.spark, self.path(name))).folder.rpartition("/")[2]
+        return current_version(self.spark, self.path(name)).name
 
     def stage(
         self, name: str, inputs: dict[str, Any], build: Callable[[], DataFrame], **options: Any

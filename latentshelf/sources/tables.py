@@ -5,6 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latentshelf.sources import files, schemas, storage
@@ -30,9 +31,18 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     """Read shelf rows from plain Parquet or from a table that a job saved. 32-bit ids are widened."""
-    if next(storage.live_versions(spark, path), None):
-        return storage.load(spark, path).select(*schemas.SHELF_COLUMNS)
-    return spark.read.schema(schemas.INTERACTIONS).parquet(path)
+    return spark.read.schema(schemas.INTERACTIONS).parquet(path).select(*schemas.SHELF_COLUMNS)
+
+
+def read_ratings(spark: SparkSession, path: str, *others: str) -> DataFrame:
+    """Read (user_id, book_id, rating) and any `others` from a Parquet table, whatever its number types."""
+    return storage.load(spark, path).select(*(F.col(key).cast("bigint") for key in schemas.PAIR), "rating", *others)
+
+
+def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of the table `NAME` or `NAME.parquet` in a folder, if there is one."""
+    paths = f"{folder}/{name}", table_path(folder, name)
+    return next((path for path in paths if files.exists(spark, path) or storage.current_version(spark, path)), None)
 
 
 def is_parquet(path: str) -> bool:
@@ -41,9 +51,15 @@ def is_parquet(path: str) -> bool:
 
 
 def read_id_map(spark: SparkSession, path: str, side: str) -> DataFrame:
-    """Read the user or book id map from a `.parquet` table, or else from CSV files of id and key with a header."""
+    """Read the user or book id map from a `.parquet` table, or else from CSV files of id and key with a header.
+
+    Keys stay exactly as written. A file is read by many tasks, unless a quoted key spans lines.
+    """
     reader = spark.read.schema(schemas.TABLES[f"{side}_id_map"])
-    return reader.parquet(path) if is_parquet(path) else reader.csv(path, header=True, mode="FAILFAST")
+    if is_parquet(path):
+        return reader.parquet(path)
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return reader.csv(path, header=True, escape='"', multiLine=not open_quotes.isEmpty(), mode="FAILFAST").fillna("")
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

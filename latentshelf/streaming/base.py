@@ -1,21 +1,41 @@
 """A stored table that a stream maintains, one micro-batch at a time."""
 
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from latentshelf.session import STATE_SETTINGS
 from latentshelf.sources import files, storage
 from latentshelf.sources.tables import literal_rows
 
-MAX_APPENDED_BATCHES = 256
+MERGED_AT_ONCE = 16
+
+_PART_NAME = re.compile(r"batches=(\d+)_to_(\d+)")
+
+
+class Part(NamedTuple):
+    """A Parquet folder with the rows of the micro-batches from `first` to `last`."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        """The folder's name, which other readers see as a partition value."""
+        return f"batches={self.first}_to_{self.last}"
 
 
 class StreamedTable(ABC):
-    """A saved table and the checkpoint of the stream that feeds it, side by side in one output folder.
+    """A Parquet table and the checkpoint of the stream that feeds it, side by side in one output folder.
 
-    Each micro-batch is saved under its batch id, so a batch that Spark replays after a stop is skipped.
-    A subclass names the table and its `schema`, and says what a batch adds.
+    A micro-batch is committed by giving its folder the batch's id, so one that Spark replays after a stop is
+    skipped. Sixteen parts of one size are merged into one, so the folders to list grow with the logarithm of the
+    number of batches. A subclass names the table and its `schema`, and says what a batch adds.
     """
 
     name: str
@@ -26,6 +46,8 @@ class StreamedTable(ABC):
         self.spark = spark
         self.path = workspace.path(self.name)
         self.checkpoint = workspace.path(f"checkpoints/{self.name}")
+        self._replaced = workspace.path(f"{storage.REPLACED}/{self.name}")
+        self._written: dict[Part, files.ScratchFolder] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, where any state across batches lives."""
@@ -35,30 +57,50 @@ class StreamedTable(ABC):
     def changes(self, batch: DataFrame) -> DataFrame:
         """The rows that one micro-batch adds."""
 
-    def store(self, changes: DataFrame, note: dict[str, int]) -> None:
-        """Commit one batch's rows."""
-        storage.save(changes, self.path, append=True, note=note)
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several batches come to. The result must not depend on how they were batched."""
+        return rows
+
+    def parts(self) -> list[Part]:
+        """The parts that make up the table, oldest first. One that a later part covers does not count."""
+        live = []
+        for part in sorted(self._stored_parts(), key=lambda part: -part.last):
+            if not live or part.last < live[0].first:
+                live.insert(0, part)
+        return live
 
     def read(self) -> DataFrame:
         """The table after the last committed batch."""
-        if next(storage.live_versions(self.spark, self.path), None) is None:
-            return literal_rows(self.spark, [], self.schema)
-        return storage.load(self.spark, self.path)
+        return self.merge(self._rows_of(self.parts()))
+
+    def absorbed_parts(self, parts: Sequence[Part], batch_id: int) -> Sequence[Part]:
+        """The latest parts, which are rewritten together with this batch."""
+        span = 1
+        while (batch_id + 1) % (span * MERGED_AT_ONCE) == 0:
+            span *= MERGED_AT_ONCE
+        return [part for part in parts if part.first > batch_id - span]
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch once. A replayed one is still run to its end, because that commits the state."""
-        last_id = next((version.note["batch_id"] for version in storage.live_versions(self.spark, self.path)), -1)
+        parts = self.parts()
+        last_id = parts[-1].last if parts else -1
         if batch_id not in (last_id, last_id + 1):
             raise RuntimeError(f"{self.path} ends at batch {last_id}, but its checkpoint is at batch {batch_id}")
         if batch_id == last_id:
             batch.write.format("noop").mode("append").save()
-            return
-        # A stateful stream's session has adaptive execution off; the union moves the batch to ours.
-        adopted = literal_rows(self.spark, [], batch.schema.toDDL()).union(batch)
-        self.store(self.changes(adopted), {"batch_id": batch_id})
+        else:
+            # A stateful stream's session has adaptive execution off; the union moves the batch to ours.
+            adopted = literal_rows(self.spark, [], batch.schema.toDDL()).union(batch)
+            self._commit(self.changes(adopted), batch_id, self.absorbed_parts(parts, batch_id))
+        self._retire_covered_parts()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume what has arrived and stop, or keep going at an interval such as "1 minute"."""
+        """Consume what has arrived and stop, or keep going at an interval such as "1 minute".
+
+        State is kept in RocksDB, unless the session names another store.
+        """
+        for key, value in STATE_SETTINGS.items():
+            stream.sparkSession.conf.set(key, stream.sparkSession.conf.get(key, value))
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
@@ -68,24 +110,44 @@ class StreamedTable(ABC):
         self.start(stream, every).awaitTermination()
         return self.read()
 
+    def _stored_parts(self) -> list[Part]:
+        matches = map(_PART_NAME.fullmatch, files.list_names(self.spark, self.path))
+        return [Part(*map(int, match.groups())) for match in matches if match]
+
+    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part.name}" for part in parts))
+
+    def _commit(self, changes: DataFrame, batch_id: int, absorbed: Sequence[Part]) -> None:
+        rows = self.merge(changes.unionByName(self._rows_of(absorbed))) if absorbed else changes
+        typed = rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+        part = Part(absorbed[0].first if absorbed else batch_id, batch_id)
+        folder = files.ScratchFolder(self.spark, self._replaced)
+        typed.write.parquet(folder.path, "append")
+        folder.publish(f"{self.path}/{part.name}")
+        self._written[part] = folder
+
+    def _retire_covered_parts(self) -> None:
+        """Remove the covered parts that this run wrote, and set aside those of earlier runs."""
+        for part in set(self._stored_parts()) - set(self.parts()):
+            if part in self._written:
+                self._written.pop(part).remove()
+            else:
+                files.move(self.spark, f"{self.path}/{part.name}", f"{self._replaced}/{part.name}")
+
 
 class KeyedTable(StreamedTable):
     """A streamed table with one row per key, into which each batch is upserted.
 
-    A batch is appended, and rows of one key are merged on reading. The table is rewritten only once
-    the appended batches outweigh the rest or are very many, so a small batch costs a small write.
+    A batch is appended, and rows of one key are merged on reading. The whole table is rewritten once the appended
+    batches outweigh the rest, so a small batch costs a small write.
     """
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
-        """One row per key. The result must not depend on how the rows were batched."""
-
-    def store(self, changes: DataFrame, note: dict[str, int]) -> None:
-        sizes = [files.size_in_bytes(self.spark, part.folder) for part in storage.live_versions(self.spark, self.path)]
-        if sizes and (sum(sizes[:-1]) >= sizes[-1] or len(sizes) > MAX_APPENDED_BATCHES):
-            storage.save(self.merge(changes.unionByName(super().read())), self.path, note=note)
-        else:
-            super().store(changes, note)
+        """One row per key."""
 
-    def read(self) -> DataFrame:
-        return self.merge(super().read())
+    def absorbed_parts(self, parts: Sequence[Part], batch_id: int) -> Sequence[Part]:
+        sizes = [files.size_in_bytes(self.spark, f"{self.path}/{part.name}") for part in parts]
+        return parts if sum(sizes[1:]) >= sum(sizes[:1]) else super().absorbed_parts(parts, batch_id)

@@ -87,6 +87,23 @@ def brute_force_top_k(query, items, k, banned=()):
     return sorted(scored, key=lambda match: (-match[1], match[0]))[:k]
 
 
+def average_precision(ranked, relevant):
+    """The precision at each hit of a list, summed and divided by the number of relevant items."""
+    places = [place for place, book in enumerate(ranked, 1) if book in relevant]
+    return sum(hit / place for hit, place in enumerate(places, 1)) / len(relevant)
+
+
+def brute_force_map(model, held_out):
+    """Mean average precision of a model's top 500, over the users of (user, book, ...) rows whom it knows."""
+    users, books, relevant = vectors_by_id(model.users), vectors_by_id(model.books), {}
+    for user, book, *_ in held_out:
+        relevant.setdefault(user, set()).add(book)
+    ids, matrix = np.array(list(books)), np.array(list(books.values()))
+    scores = {user: np.cumsum(matrix * users[user], axis=1)[:, -1] for user in users.keys() & relevant}
+    lists = {user: ids[np.lexsort([ids, -own])] for user, own in scores.items()}
+    return np.mean([average_precision(ranked[:500].tolist(), relevant[user]) for user, ranked in lists.items()])
+
+
 def descend_to_nonnegative_optimum(system, moment):
     """Minimise x'Ax - 2b'x over x >= 0 by plain coordinate descent."""
     best = np.zeros(len(moment))

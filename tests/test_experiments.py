@@ -6,7 +6,7 @@ import pytest
 from latentshelf import defaults
 from latentshelf.jobs import cold_start, end_to_end, experiment
 from latentshelf.jobs.preparation import save_row_splits
-from latentshelf.models.als import RatingMatrix
+from latentshelf.models.als import fit_als
 from latentshelf.models.factors import FactorModel
 from latentshelf.models.settings import AlsSettings
 from latentshelf.models.tuning import best_settings, search_grid, settings_grid
@@ -16,12 +16,17 @@ from latentshelf.plans.inputs import DataFolder
 from latentshelf.plans.training.queries import csv_to_recommendations
 from latentshelf.sources.storage import Workspace
 from latentshelf.sources.tables import table_path
-from tests.helpers import brute_force_top_k, rating_rows, root_mean_square, select, vectors_by_id
-
-
-def average_precision(ranked, relevant):
-    places = [place for place, book in enumerate(ranked, 1) if book in relevant]
-    return sum(hit / place for hit, place in enumerate(places, 1)) / len(relevant)
+from tests.helpers import (
+    average_precision,
+    brute_force_map,
+    brute_force_top_k,
+    held_out_rows,
+    rating_rows,
+    root_mean_square,
+    select,
+    vectors_by_id,
+    write_parquet,
+)
 
 
 def stop(*_):
@@ -104,6 +109,35 @@ def test_tuning_by_ranking_shows_the_test_score_of_the_winner_only(spark, tiny_d
     assert [cell for cell in cells if cell.is_best] == [max(cells, key=lambda cell: cell.map_validation)]
     assert all(0 < cell.map_validation < 1 and (cell.map_test is not None) == cell.is_best for cell in cells)
     assert Workspace(spark, out).load("splits").count() == cells[0].n_ratings == len(rating_rows(tiny_dir, 11))
+    [best], splits = [cell for cell in cells if cell.is_best], experiment.SavedSplits(spark, out)
+    model, held_out = fit_als(splits.train, AlsSettings(*best[:2])), splits.held_out.collect()
+    for name in ("validation", "test"):
+        rows = [row for row in held_out if row.split_name == name]
+        assert best[f"map_{name}"] == pytest.approx(brute_force_map(model, rows))
+
+
+def test_splits_of_any_writer_can_be_tuned_and_evaluated(spark, tiny_dir, tmp_path, out):
+    rows = [row for row in rating_rows(tiny_dir) if max(row) < 2**31]
+    for name, own in {"train": rows[::2], "validation": rows[1::4], "test": rows[3::4]}.items():
+        write_parquet(tmp_path / f"{name}.parquet", own, "user_id INT, book_id INT, rating DOUBLE")
+    [cell] = experiment.tune_by_error(spark, str(tmp_path), out, ranks=[3], reg_params=[0.1]).collect()
+    experiment.SavedSplits(spark, str(tmp_path)).rows.write.parquet(f"{tmp_path}/as_one", partitionBy="split_name")
+    metrics = experiment.evaluate_settings(spark, f"{tmp_path}/as_one", out, 3, 0.1).collect()
+    assert cell.n_ratings == len(rows)
+    assert all(row.rmse == pytest.approx(cell[f"rmse_{row.split_name}"]) for row in metrics)
+
+
+def test_a_cold_start_cell_has_the_error_of_the_saved_model(spark, tiny_dir, out):
+    paths = (table_path(tiny_dir, name) for name in ("interactions", "genre_lines", "book_id_map"))
+    cells = cold_start.tune_and_enrich(spark, *paths, out, ranks=[10, 15]).collect()
+    [tuned], workspace = [cell for cell in cells if cell[:2] == (10, 0.14)], Workspace(spark, out)
+    model, splits = FactorModel.load(workspace), workspace.load("splits").collect()
+    users, books = vectors_by_id(model.users), vectors_by_id(model.books)
+    assert len({cell.rmse_validation for cell in cells}) == 20
+    for name in ("validation", "test"):
+        rows = [row for row in splits if row.split_name == name and row.user_id in users and row.book_id in books]
+        errors = (row.rating - users[row.user_id] @ books[row.book_id] for row in rows)
+        assert tuned[f"rmse_{name}"] == pytest.approx(root_mean_square(errors))
 
 
 def test_cold_start_groundwork_keeps_unknown_ids_and_joins_every_good_line(spark, odd_dir, out):
@@ -130,11 +164,15 @@ def test_inferred_vectors_lie_between_learned_ones_and_the_mean(spark, small_dir
         assert row.rmse == pytest.approx(root_mean_square(rating.rating - rating[name] for rating in scored))
 
 
-def test_implicit_feedback_ranks_better_than_stars_alone(spark, small_dir):
-    explicit, implicit = sorted(queries.compare_feedback_models(spark, small_dir).collect())
+def test_implicit_feedback_ranks_better_than_stars_alone(spark, small_dir, out):
+    explicit, implicit = sorted(queries.compare_feedback_models(spark, small_dir, out).collect())
     assert explicit.n_train == len(rating_rows(small_dir))
     assert explicit.n_users == implicit.n_users > 0
     assert implicit.map_500 > explicit.map_500
+    models = [FactorModel.load(Workspace(spark, f"{out}/models/{row.model_name}")) for row in (explicit, implicit)]
+    in_both = set.intersection(*(set(vectors_by_id(model.users)) for model in models))
+    held_out = [row for row in held_out_rows(small_dir) if row[0] in in_both]
+    assert [explicit.map_500, implicit.map_500] == pytest.approx([brute_force_map(model, held_out) for model in models])
 
 
 def test_more_users_give_a_better_model(spark, small_dir, out):
@@ -151,7 +189,7 @@ def test_the_end_to_end_run_goes_on_from_its_last_finished_stage(spark, odd_dir,
         patch.setattr(FactorModel, "recommend", stop)
         csv_to_recommendations(spark, odd_dir, out)
     monkeypatch.setattr(end_to_end, "read_shelf_csv", stop)
-    monkeypatch.setattr(RatingMatrix, "fit", stop)
+    monkeypatch.setattr(end_to_end, "fit_als", stop)
     entries = sorted(map(tuple, csv_to_recommendations(spark, odd_dir, out).collect()))
 
     model = FactorModel.load(Workspace(spark, out))

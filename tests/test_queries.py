@@ -19,6 +19,7 @@ NEEDING_BOOK_VECTORS = [
     "predict_keep_cold",
     "predict_with_cold_fallback",
     "publish_recommendation_lists",
+    "rank_with_cold_books",
     "ranking_metrics",
 ]
 SQL_CASES = [
@@ -33,8 +34,10 @@ ROWS_FROM_NOTHING = {
     "cold_start_tune_and_enrich": 80,
     "compare_cold_start": 3,
     "compare_feedback_models": 2,
+    "compare_review_signals": 3,
     "learning_curve": 4,
     "refresh_stored_model": 11,
+    "retrain_and_promote": 4,
     "search_recall_report": 3,
     "train_and_evaluate": 2,
     "tune_by_validation_map": 4,

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from latentshelf.plans.exploration import queries
 from latentshelf.search import exact, shards
-from latentshelf.search.approximate import CellIndex, approximate_top_k
+from latentshelf.search.approximate import CellIndex, approximate_top_k, index_members
 from latentshelf.search.exact import exact_top_k
 from latentshelf.sources.storage import Workspace
 from latentshelf.sources.tables import literal_rows
-from tests.helpers import brute_force_top_k, stored_vectors, vector_table
+from tests.helpers import bag, brute_force_top_k, stored_vectors, vector_table
 
 
 def random_vectors(seed, n, id_step=1):
@@ -81,8 +81,7 @@ def test_lists_stay_full_however_much_is_excluded(spark, users, books, shard_siz
     assert found == {user: brute_force_top_k(vector, BOOKS, 7, banned[user]) for user, vector in USERS.items()}
 
 
-def test_dropping_surplus_copies_changes_no_list(users, books, monkeypatch):
-    monkeypatch.setattr(shards, "_FEW_ITEMS", 0)
+def test_dropping_surplus_copies_changes_no_list(users, books):
     found = as_lists(exact_top_k(users, books, 20, shard_size=100))
     assert found == {user: brute_force_top_k(vector, BOOKS, 20) for user, vector in USERS.items()}
 
@@ -113,25 +112,41 @@ def test_item_columns_ride_along(users, books):
 
 
 @pytest.mark.parametrize("shard_size", [None, 30])
-def test_approximate_search_reaches_the_recall_asked_for(users, books, shard_size):
-    lists = as_lists(approximate_top_k(users, books, 10, recall=0.9, shard_size=shard_size))
-    assert recall_of(lists, USERS, BOOKS, 10) >= 0.87
+def test_a_modest_depth_finds_most_of_the_best(users, books, shard_size):
+    lists = as_lists(approximate_top_k(users, books, 10, shard_size=shard_size))
+    assert recall_of(lists, USERS, BOOKS, 10) >= 0.9
 
 
-def test_a_crowded_cell_is_split_and_full_depth_is_exact(users, books):
-    index = CellIndex(books, 10, shard_size=30)
-    assert index.sizes.sum() == len(BOOKS)
+def test_the_index_does_not_depend_on_partitions(books):
+    first, second = (bag(index_members(rows, 10).drop("features")) for rows in (books, books.repartition(7)))
+    assert first == second
+
+
+def test_few_cells_hold_as_many_leaves(users, books):
+    index = CellIndex(index_members(books, 10, max_cells=5), 10, shard_size=120)
+    assert len(index.sizes) <= 5 and index.members.select("cell", "leaf").distinct().count() > 20
+    searched = index.search(users)
+    assert recall_of(as_lists(searched), USERS, BOOKS, 10) >= 0.9
+    assert searched.agg(F.avg("n_scored")).first()[0] < 0.6 * index.n_items
+
+
+@pytest.mark.parametrize("max_cells", [4, 1000])
+def test_a_crowded_cell_is_split_and_full_depth_is_exact(users, books, max_cells):
+    index = CellIndex(index_members(books, 10, shard_size=30, max_cells=max_cells), 10, shard_size=30)
+    assert index.sizes.sum() == len({tuple(vector) for vector in BOOKS.values()}) + 9
     assert index.sizes.max() < 45
     found = as_lists(index.search(users, depth=len(BOOKS)))
     assert found == {user: brute_force_top_k(vector, BOOKS, 10) for user, vector in USERS.items()}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_approximate_top_500(spark, request, folder):
+def test_approximate_top_500_from_a_saved_index(spark, request, folder, out):
     data_dir = request.getfixturevalue(folder)
     users, books = stored_vectors(data_dir, "user"), stored_vectors(data_dir, "book")
-    lists = entries_as_lists(queries.approx_top_500(spark, data_dir))
-    assert recall_of(lists, users, books, min(500, len(books))) >= 0.85
+    lists = entries_as_lists(queries.approx_top_500(spark, data_dir, out))
+    assert recall_of(lists, users, books, min(500, len(books))) >= 0.9
+    queries.approx_top_500(spark, data_dir, out)
+    assert Workspace(spark, out).version("book_index") == "v000001"
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
@@ -140,7 +155,7 @@ def test_similar_books_are_mostly_the_nearest(spark, request, folder):
     books = stored_vectors(data_dir, "book")
     directions = {key: vector / np.linalg.norm(vector) for key, vector in books.items() if vector.any()}
     lists = entries_as_lists(queries.approx_similar_books(spark, data_dir))
-    assert recall_of(lists, directions, directions, min(10, len(directions) - 1), skip_self=True) >= 0.85
+    assert recall_of(lists, directions, directions, min(10, len(directions) - 1), skip_self=True) >= 0.9
 
 
 def test_more_effort_scores_more_and_finds_more(spark, medium_dir, out):
@@ -150,3 +165,20 @@ def test_more_effort_scores_more_and_finds_more(spark, medium_dir, out):
     assert high.recall >= 0.9
     report = Workspace(spark, out).load("reports/search_recall").collect()
     assert all(row.depth >= 500 and row.search_seconds > 0 and row.exhaustive_seconds > 0 for row in report)
+
+
+def test_the_reported_work_and_recall_follow_from_the_saved_index(spark, small_dir, out):
+    queries.search_recall_report(spark, small_dir, out)
+    workspace = Workspace(spark, out)
+    members, report = workspace.load("book_index").collect(), sorted(workspace.load("reports/search_recall").collect())
+    vectors, cells = np.array([row.features for row in members]), np.array([row.cell for row in members])
+    centres = np.array([vectors[cells == cell].mean(axis=0) for cell in range(cells.max() + 1)])
+    assert report[0].n_scored < report[1].n_scored < report[2].n_scored
+    for level in report:
+        n_scored = n_found = 0
+        for user in stored_vectors(small_dir, "user").values():
+            scores, best_first = np.cumsum(vectors * user, axis=1)[:, -1], np.argsort(-(centres @ user))
+            n_cells = np.searchsorted(np.cumsum(np.bincount(cells)[best_first]), level.depth) + 1
+            probed = scores[np.isin(cells, best_first[:n_cells])]
+            n_scored, n_found = n_scored + len(probed), n_found + min(500, sum(probed >= np.sort(scores)[-500]))
+        assert (level.n_scored, level.n_found) == (n_scored, n_found)

@@ -1,14 +1,17 @@
 """Models of metadata, review text and the learned space, judged on held-out data or by brute force."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
-from latentshelf.models.cold_start import vectors_from_metadata
+from latentshelf.models.cold_start import RIDGE, vectors_from_metadata
 from latentshelf.models.neighbour_map import lay_out
 from latentshelf.models.review_stars import predict_stars
 from latentshelf.plans.cold_start.queries import learn_metadata_to_vectors
 from latentshelf.plans.exploration.queries import cluster_books, neighbour_map_2d, project_vectors_2d
 from latentshelf.plans.training.queries import stars_from_review_text
+from latentshelf.session import concurrently
 from latentshelf.sources.tables import literal_rows
 from tests.helpers import root_mean_square, select, stored_vectors, vector_table, vectors_by_id
 
@@ -47,7 +50,24 @@ def test_every_book_gets_one_vector_whatever_its_metadata(spark, odd_dir):
     assert np.isfinite([row.features for row in rows]).all()
 
 
-def test_rare_authors_count_beyond_the_common_features(spark):
+def test_the_fit_is_the_ridge_solution_over_all_features(spark):
+    random = np.random.default_rng(0)
+    design = random.random((500, 400)) * (random.random((500, 400)) < 0.01)
+    vectors = (3 + design @ random.normal(size=(400, 2))).astype(np.float32)
+    features = [(int(book), f"f{place}", design[book, place]) for book, place in zip(*design.nonzero())]
+    predicted = vectors_from_metadata(
+        spark.range(500).toDF("book_id"),
+        vector_table(spark, "book_id", dict(enumerate(vectors[:450]))),
+        literal_rows(spark, features, "book_id BIGINT, feature_name STRING, feature_value DOUBLE"),
+        rank=2,
+        tolerance=1e-6,
+    )
+    dense = np.column_stack([design, np.ones(500)])
+    effects = np.linalg.solve(dense[:450].T @ dense[:450] + np.diag([RIDGE] * 400 + [0]), dense[:450].T @ vectors[:450])
+    np.testing.assert_allclose([row.features for row in sorted(predicted.collect())], dense @ effects, atol=1e-5)
+
+
+def test_each_of_thousands_of_authors_counts(spark):
     styles = np.random.default_rng(0).random((2000, 2))
     authors = {book: book % 2000 for book in range(42_000)}
     known = vector_table(spark, "book_id", {book: styles[authors[book]] for book in range(40_000)})
@@ -117,13 +137,15 @@ def test_clusters_are_tight_and_settled(spark, request, folder):
     assert (own**2).sum() < 0.6 * np.square(points - points.mean(axis=0)).sum()
 
 
-def test_the_map_keeps_far_more_neighbours_than_a_linear_projection(spark, small_dir):
-    books = stored_vectors(small_dir, "book")
-    rows = lay_out(vector_table(spark, "book_id", books), points_per_region=200).collect()
-    points = np.array([books[row.book_id] for row in rows])
+def test_the_map_keeps_far_more_neighbours_than_a_linear_projection_however_it_is_cut(spark, small_dir):
+    books = dict(sorted(stored_vectors(small_dir, "book").items()))
+    table, points = vector_table(spark, "book_id", books), np.array(list(books.values()))
+    maps = concurrently(spark, *(partial(lay_out, table, points_per_region=-(-len(books) // n)) for n in (1, 16)))
+    spots = (np.array([(row.x, row.y) for row in sorted(rows.collect())]) for rows in maps)
+    whole, cut = (neighbours_kept(points, positions) for positions in spots)
     linear = points @ np.linalg.svd(points - points.mean(axis=0), full_matrices=False).Vh[:2].T
-    assert len(rows) == len(books)
-    assert neighbours_kept(points, np.array([(row.x, row.y) for row in rows])) > 2 * neighbours_kept(points, linear)
+    assert abs(whole - cut) < 0.03
+    assert cut > 2 * neighbours_kept(points, linear)
 
 
 def test_equal_vectors_share_a_spot_on_the_map(spark, odd_dir):

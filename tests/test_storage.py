@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from latentshelf.sources.storage import Workspace
 from tests.helpers import bag
 
 
-def test_saving_again_replaces_the_content_but_removes_no_file(spark, out):
-    first = storage.save(spark.range(3), out)
+def test_saving_again_shows_any_reader_each_row_once_but_removes_no_file(spark, out, tmp_path):
+    storage.save(spark.range(3), out)
     storage.save(spark.range(5), out)
-    assert storage.load(spark, out).count() == 5
-    assert first.count() == 3
+    assert storage.load(spark, out).count() == spark.read.parquet(out).count() == 5
+    assert pq.read_table(out).sort_by("id").to_pydict() == {"id": [0, 1, 2, 3, 4]}
+    assert storage.load(spark, f"{tmp_path}/_replaced/out/v000001").count() == 3
 
 
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, out):
@@ -29,16 +31,34 @@ def test_a_failed_write_leaves_the_earlier_table_readable(spark, out):
     assert storage.save(spark.range(4), out).count() == 4
 
 
-def test_a_version_without_its_marker_is_never_read(spark, out):
-    spark.range(7).write.parquet(f"{out}/v000001")
-    with pytest.raises(FileNotFoundError):
-        storage.load(spark, out)
+@pytest.mark.parametrize("n_moves", [0, 1])
+def test_a_stop_while_the_tables_change_places_leaves_the_earlier_one(spark, out, monkeypatch, n_moves):
+    storage.save(spark.range(3), out)
+    moves = iter([files.move] * n_moves)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move", lambda *paths: next(moves)(*paths))
+        storage.save(spark.range(7), out)
+    assert storage.load(spark, out).count() == 3
+    assert storage.save(spark.range(4), out).count() == spark.read.parquet(out).count() == 4
 
 
-def test_appends_add_to_the_last_replacement(spark, out):
-    for start, append in [(0, False), (10, True), (20, False), (30, True), (40, True)]:
-        storage.save(spark.range(start, start + 1), out, append=append)
-    assert set(bag(storage.load(spark, out))) == {(20,), (30,), (40,)}
+def test_a_table_of_another_writer_is_read_but_never_replaced(spark, out):
+    with pytest.raises(FileNotFoundError):
+        storage.load(spark, out)
+    spark.range(7).write.parquet(out)
+    with pytest.raises(FileExistsError):
+        storage.save(spark.range(1), out)
+    assert storage.load(spark, out).count() == 7
+
+
+def test_a_block_frees_its_intermediates_except_those_kept(spark):
+    with storage.freeing_intermediates():
+        with storage.freeing_intermediates() as keep:
+            made = concurrently(spark, *[lambda: storage.materialize(spark.range(5))] * 2)
+            folders = [Path(urlparse(rows.inputFiles()[0]).path).parent for rows in made]
+            keep(made[0])
+        assert [folder.exists() for folder in folders] == [True, False]
+    assert not folders[0].exists()
 
 
 @pytest.mark.parametrize("n_rows", [0, 4])

@@ -1,16 +1,20 @@
 """Streams end in the batch result, whatever the arrival order, the batch boundaries and the stops."""
 
+import os
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from latentshelf.jobs import streams
 from latentshelf.plans.inputs import DataFolder
-from latentshelf.sources import files, schemas, storage
+from latentshelf.sources import files, schemas
 from latentshelf.sources.shelf_csv import read_shelf_csv
 from latentshelf.sources.storage import Workspace
 from latentshelf.sources.tables import literal_rows, table_path
+from latentshelf.streaming import base
 from latentshelf.streaming.sources import stream_feed, stream_lines
 from latentshelf.streaming.tables import DailyError, RatedLines, ShelfStates, UserActivity
 from tests.helpers import bag, root_mean_square, stored_vectors, write_parquet
@@ -60,17 +64,17 @@ def deliver_in_pieces(folder, rows, schema, n_files=4):
 
 
 def follow_through_two_stops(table, stream, monkeypatch):
-    """Stop once before a batch's marker is written and once right after, then run to the end."""
-    write_record, calls = files.write_record, []
+    """Stop once before a batch's folder takes its name and once right after, then run to the end."""
+    publish, calls = files.ScratchFolder.publish, []
 
     def unreliable(*arguments):
         calls.append(arguments)
         if len(calls) != 2:
-            write_record(*arguments)
+            publish(*arguments)
         if len(calls) in (2, 4):
             raise InterruptedError
 
-    monkeypatch.setattr(files, "write_record", unreliable)
+    monkeypatch.setattr(files.ScratchFolder, "publish", unreliable)
     for _ in range(2):
         with pytest.raises(StreamingQueryException):
             table.follow(stream)
@@ -97,6 +101,7 @@ def test_activity_counts_each_event_once(spark, feed, out, monkeypatch):
     table = UserActivity(spark, out)
     follow_through_two_stops(table, feed, monkeypatch)
     assert_active_users(table.active_users())
+    assert "RocksDB" in Path(table.checkpoint, "offsets", "0").read_text()
 
 
 def test_daily_error_goes_by_utc_dates(spark, odd_dir, feed, out, configure, monkeypatch):
@@ -131,12 +136,37 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, out):
     def apply(batch_id, n_users):
         events = [(batch_id * 10_000 + user, user, 1, 1, batch_id, 0, at(batch_id)) for user in range(n_users)]
         table.apply_batch(literal_rows(spark, events, schemas.FEED), batch_id)
-        return len(list(storage.live_versions(spark, table.path)))
+        return len(table.parts())
 
     assert [apply(*batch) for batch in enumerate([5000, 1, 1, 6000, 1])] == [1, 2, 3, 4, 1]
     assert dict(table.read().groupBy("rating").count().collect()) == {3: 5999, 4: 1}
 
 
+def test_appended_batches_are_merged_across_restarts(spark, out, monkeypatch):
+    monkeypatch.setattr(base, "MERGED_AT_ONCE", 2)
+    for batch_ids in (range(3), range(3, 11)):
+        table = RatedLines(spark, out)
+        for batch_id in batch_ids:
+            table.apply_batch(literal_rows(spark, [("a.csv", 2, f"{batch_id},1,1,5,0")], schemas.LINES), batch_id)
+    assert sorted(os.listdir(table.path)) == ["batches=0_to_7", "batches=10_to_10", "batches=8_to_9"]
+    assert sorted(pq.read_table(table.path)["user_id"].to_pylist()) == list(range(11))
+    assert table.read().count() == spark.read.parquet(table.path).count() == 11
+    assert sorted(os.listdir(f"{out}/_replaced/{table.name}")) == ["batches=0_to_1", "batches=2_to_2"]
+
+
+def test_thousands_of_batches_make_few_parts(spark, out):
+    table, parts = RatedLines(spark, out), []
+    for batch_id in range(5_000):
+        absorbed = table.absorbed_parts(parts, batch_id)
+        parts[len(parts) - len(absorbed) :] = [base.Part(absorbed[0].first if absorbed else batch_id, batch_id)]
+        assert len(parts) <= 46 and sum(part.last - part.first + 1 for part in parts) == batch_id + 1
+
+
+def test_the_error_stream_takes_plain_vector_tables(spark, odd_dir, tmp_path, out):
+    inbox = deliver_in_pieces(tmp_path / "feed", FEED, schemas.FEED)
+    assert_daily_errors(streams.follow_error(spark, inbox, odd_dir, out), odd_dir)
+
+
 def test_a_table_and_a_checkpoint_that_do_not_belong_together_are_refused(spark, out):
     table, events = ShelfStates(spark, out), literal_rows(spark, FEED, schemas.FEED)
     for batch_id in (0, 1, 1):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from latentshelf.functions.ratings import rmse
 from latentshelf.kernels.least_squares import Problem
-from latentshelf.models.als import RatingMatrix, fit_als
+from latentshelf.models import least_squares
+from latentshelf.models.als import fit_als
 from latentshelf.models.batch import ModelBatch
 from latentshelf.models.factors import FactorModel
 from latentshelf.models.least_squares import SideSolver, explicit_terms
@@ -29,6 +30,7 @@ from tests.helpers import (
     held_out_rows,
     rating_rows,
     root_mean_square,
+    select,
     stored_vectors,
     vectors_by_id,
 )
@@ -88,13 +90,11 @@ def test_the_exported_model_is_a_nonnegative_optimum_under_the_original_ids(spar
     assert all(row.prediction == pytest.approx(users[row.user_id] @ books[row.book_id]) for row in scored)
 
 
-def test_scores_and_lists_agree_with_mllib(spark, tiny_dir):
+def test_scores_and_lists_agree_with_mllib(spark, tiny_dir, out):
     ratings = DataFolder(spark, tiny_dir).training_ratings().where("user_id < 1e9 AND book_id < 1e9")
     fitted = ALS(userCol="user_id", itemCol="book_id", maxIter=2, numUserBlocks=2, numItemBlocks=2, seed=1).fit(ratings)
-    model = FactorModel(
-        fitted.userFactors.selectExpr("bigint(id) AS user_id", "features"),
-        fitted.itemFactors.selectExpr("bigint(id) AS book_id", "features"),
-    )
+    fitted.save(out)
+    model = FactorModel.read(spark, f"{out}/userFactors", f"{out}/itemFactors")
     ours, theirs = (sorted(rows.collect()) for rows in (model.predict(ratings), fitted.transform(ratings)))
     np.testing.assert_allclose(ours, theirs, atol=1e-5)
     ours, theirs = (sorted(lists.collect()) for lists in (model.recommend(5), fitted.recommendForAllUsers(5)))
@@ -104,7 +104,7 @@ def test_scores_and_lists_agree_with_mllib(spark, tiny_dir):
 def test_a_fit_does_not_depend_on_how_its_input_is_partitioned(spark, tiny_dir):
     ratings, settings = DataFolder(spark, tiny_dir).training_ratings(), AlsSettings(rank=4, iterations=3)
     first, second = (vectors_by_id(fit_als(rows, settings).users) for rows in (ratings, ratings.repartition(5)))
-    assert_same_vectors(first, second, tolerance=1e-3)
+    assert_same_vectors(first, second)
 
 
 def test_a_batch_fits_each_cell_as_well_as_mllib_does(spark, small_dir):
@@ -116,31 +116,32 @@ def test_a_batch_fits_each_cell_as_well_as_mllib_does(spark, small_dir):
         predictions = batch.model(cell).predict(held_out)
         assert scores[cell] == pytest.approx(dict(predictions.groupBy("split_name").agg(rmse()).collect()))
 
-    cell = AlsSettings(20, REG_PARAM)
-    ours, mllib = (
-        objective(rating_rows(small_dir), vectors_by_id(model.users), vectors_by_id(model.books))
-        for model in (batch.model(cell), fit_als(data.training_ratings(), cell))
-    )
-    assert ours == pytest.approx(mllib, rel=0.01)
+    rows, model = rating_rows(small_dir), batch.model(AlsSettings(20, REG_PARAM))
+    user_ids, book_ids, stars = zip(*rows)
+    compact = list(zip(*(np.unique(ids, return_inverse=True)[1].tolist() for ids in (user_ids, book_ids)), stars))
+    trainer = ALS(userCol="user_id", itemCol="book_id", rank=20, regParam=REG_PARAM, nonnegative=True, seed=45)
+    fitted = trainer.setNumBlocks(2).fit(literal_rows(spark, compact, TRIPLES))
+    mllib = objective(compact, vectors_by_id(fitted.userFactors), vectors_by_id(fitted.itemFactors))
+    assert objective(rows, vectors_by_id(model.users), vectors_by_id(model.books)) == pytest.approx(mllib, rel=0.01)
 
 
-def test_a_bulk_account_takes_the_salted_sweeps_at_no_cost_in_accuracy(spark, tiny_dir):
-    rows, ratings, settings = rating_rows(tiny_dir), DataFolder(spark, tiny_dir).training_ratings(), AlsSettings(rank=5)
-    matrices = [RatingMatrix(ratings, limit) for limit in (10_000, 30)]
-    assert [matrix.suits_mllib for matrix in matrices] == [True, False]
-    whole, salted = (matrix.fit(settings) for matrix in matrices)
+def test_small_blocks_and_a_salted_bulk_account_give_the_same_model(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(least_squares, "SHARES_PER_SUM", 2)
+    rows, ratings = rating_rows(tiny_dir), DataFolder(spark, tiny_dir).training_ratings()
+    assert SideSolver(explicit_terms(ratings), "user", 150).is_salted
+    whole, salted = (fit_als(ratings, AlsSettings(5, iterations=3), terms_per_block=size) for size in (100_000, 150))
     users, books = vectors_by_id(salted.users), vectors_by_id(salted.books)
     assert dict(salted.users.drop("features").collect()) == Counter(user for user, _, _ in rows)
     assert_same_vectors(users, best_vectors(rows, books))
-    by_mllib = objective(rows, vectors_by_id(whole.users), vectors_by_id(whole.books))
-    assert objective(rows, users, books) < 1.02 * by_mllib
+    assert_same_vectors(users, vectors_by_id(whole.users))
+    assert_same_vectors(books, vectors_by_id(whole.books))
 
 
-@pytest.mark.parametrize("max_ratings_per_id", [10_000, 30])
-def test_implicit_vectors_solve_the_weighted_problem_over_all_books(spark, tiny_dir, max_ratings_per_id):
+@pytest.mark.parametrize("terms_per_block", [100_000, 240])
+def test_implicit_vectors_solve_the_weighted_problem_over_all_books(spark, tiny_dir, terms_per_block):
     strengths = {(user, book): stars for user, book, stars in rating_rows(tiny_dir) if stars > 0}
     table = literal_rows(spark, [(*pair, stars) for pair, stars in strengths.items()], TRIPLES)
-    model = RatingMatrix(table, max_ratings_per_id).fit(replace(IMPLICIT, rank=4, iterations=3, alpha=2.0))
+    model = fit_als(table, replace(IMPLICIT, rank=4, iterations=3, alpha=2.0), terms_per_block=terms_per_block)
     users, books = vectors_by_id(model.users), vectors_by_id(model.books)
     matrix = np.array(list(books.values()))
     for user, vector in users.items():
@@ -151,7 +152,12 @@ def test_implicit_vectors_solve_the_weighted_problem_over_all_books(spark, tiny_
 
 
 def test_the_implicit_model_prefers_what_users_shelved(spark, small_dir):
-    users, books = sides_of(queries.fit_implicit_model(spark, small_dir))
+    table = queries.fit_implicit_model(spark, small_dir)
+    engaged = "SELECT DISTINCT user_id, book_id FROM interactions WHERE rating > 0 OR is_read = 1 OR is_reviewed = 1"
+    pairs = [pair for pair in select(small_dir, engaged) if None not in pair]
+    counts = Counter(key for pair in pairs for key in zip(("user", "book"), pair))
+    assert {row[:2]: row.n_pairs for row in table.collect()} == counts
+    users, books = sides_of(table)
     liked = [row for row in rating_rows(small_dir) if row[2] > 0]
     assert share_above_a_random_book(liked, users, books) > 0.8
 
