@@ -2,8 +2,11 @@
 
 A text has about as many shingles as words. Nearly all of them occur once, and a search for duplicates needs
 only the others. Documents are therefore grouped into blocks. Each block counts its own keys and sends them
-to their shards as arrays, and the shards answer with the keys that several documents hold. A key that every
-document has costs its shard one entry per block.
+to their shards as arrays, and the shards answer with the keys that several documents hold.
+
+Nobody exchanges arrays with much more than `MAX_PARTNERS` others. If there are more shards, keys reach theirs in
+steps, one digit of its number at a time, and are added up on the way. So arrays stay long at any size, and a key
+that every document has costs a shard one entry per partner.
 """
 
 import math
@@ -19,11 +22,14 @@ from pyspark.sql.types import StructType
 from latentshelf.functions.columns import total
 from latentshelf.llm.arrays import byte_lengths, from_binary, locate, mix, runs, to_binary
 from latentshelf.llm.frames import settle, text_slices
+from latentshelf.sources.storage import discard
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1 << 20
+MAX_PARTNERS = 1 << 15
 
-_COUNTED_KEYS = "n BIGINT, keys BINARY, counts BINARY"
+_SENT = "block BIGINT, shard BIGINT, n BIGINT, keys BINARY, counts BINARY"
+_ANSWERS = "block BIGINT, n BIGINT, keys BINARY, counts BINARY"
 
 KeyCounter = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -48,11 +54,10 @@ def senders(received: pa.Table) -> np.ndarray:
 
 def document_counts(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
     """How many documents hold each key, by a block's rows of `DocumentBlocks.shared_keys`."""
-    shared = from_binary(answers["keys"], np.uint64)
-    order = np.argsort(shared)
-    found, places = locate(shared[order], keys)
+    shared, shared_counts = _summed(answers)
+    found, places = locate(shared, keys)
     counts = np.ones(len(keys), np.int64)
-    counts[found] = from_binary(answers["counts"], np.uint32)[order[places]]
+    counts[found] = shared_counts[places]
     return counts
 
 
@@ -69,15 +74,45 @@ def _unpack(docs: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(docs.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _answer_shared(received: pa.Table) -> pa.Table:
+def _summed(received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some packets, and the sum of the counts of each."""
     keys = from_binary(received["keys"], np.uint64)
     order = np.argsort(keys)
-    starts, lengths = runs(keys[order])
-    in_blocks = from_binary(received["counts"], np.uint32)[order]
-    in_corpus = np.add.reduceat(in_blocks, starts, dtype=np.int64).clip(max=np.iinfo(np.uint32).max)
-    counts = np.repeat(in_corpus.astype(np.uint32), lengths)
-    shared = order[counts > 1]
-    return pa.table(packets("block", senders(received)[shared], keys=keys[shared], counts=counts[counts > 1]))
+    starts, _ = runs(keys[order])
+    counts = np.add.reduceat(from_binary(received["counts"], np.uint32)[order], starts, dtype=np.int64)
+    return keys[order[starts]], counts.clip(max=np.iinfo(np.uint32).max)
+
+
+def _answer(received: pa.Table, shared: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Tell each sender the counts of those of its keys that are among the sorted `shared` ones."""
+    keys = from_binary(received["keys"], np.uint64)
+    found, places = locate(shared, keys)
+    answers = packets("block", senders(received)[found], keys=keys[found], counts=counts[places].astype(np.uint32))
+    return pa.table(answers)
+
+
+def _answer_from_sums(received: pa.Table) -> pa.Table:
+    keys, counts = _summed(received)
+    return _answer(received, keys[counts > 1], counts[counts > 1])
+
+
+def _pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answer(received, *_summed(answers))
+
+
+def _send(sender: int, place: int, keys: np.ndarray, counts: np.ndarray, step: int, base: int) -> pa.RecordBatch:
+    """Packets for the shards whose numbers differ from `place` only in digit `step`, which the key decides."""
+    sent = packets("shard", shard_of(keys + np.uint64(step), base), keys=keys, counts=counts.astype(np.uint32))
+    shards = place + (np.asarray(sent["shard"]) - place // base**step % base) * base**step
+    return pa.record_batch({"block": np.full(len(shards), sender), **sent, "shard": shards})
+
+
+def _relay(sent: DataFrame, step: int, base: int) -> DataFrame:
+    def add_and_send(received: pa.Table) -> pa.Table:
+        shard = received["shard"][0].as_py()
+        return pa.table(_send(shard, shard, *_summed(received), step, base))
+
+    return sent.groupBy("shard").applyInArrow(add_and_send, _SENT)
 
 
 @dataclass(frozen=True)
@@ -85,6 +120,7 @@ class DocumentBlocks:
     """Whole documents in numbered, compressed blocks. They are written once, so a retry finds the same numbers."""
 
     table: DataFrame
+    n_blocks: int
     n_bytes: int
 
     @classmethod
@@ -92,7 +128,7 @@ class DocumentBlocks:
         """Group rows, with all their columns, into blocks of about `block_bytes` of `text`."""
         packed = docs.mapInArrow(lambda batches: _pack(batches, block_bytes), "n_bytes BIGINT, docs BINARY")
         table = settle(packed.withColumn("block", F.monotonically_increasing_id()))
-        return cls(table, table.agg(total("n_bytes")).first()[0])
+        return cls(table, *table.agg(F.count("*"), total("n_bytes")).first())
 
     def shared_keys(self, count_keys: KeyCounter, bytes_per_key: float) -> DataFrame:
         """For each block, packets of its `keys` that occur in several documents of the corpus, with their `counts`.
@@ -101,17 +137,25 @@ class DocumentBlocks:
         `bytes_per_key`, the usual amount of text behind one key, only sizes the shards.
         """
         n_shards = max(1, math.ceil(self.n_bytes / bytes_per_key / KEYS_PER_SHARD))
+        n_steps = max(1, math.ceil(math.log(n_shards, MAX_PARTNERS)))
+        base = math.ceil(n_shards ** (1 / n_steps))
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, docs in zip(batch["block"], batch["docs"]):
-                    keys, counts = count_keys(_unpack(docs))
-                    sent = packets("shard", shard_of(keys, n_shards), keys=keys, counts=counts.astype(np.uint32))
-                    yield pa.record_batch({"block": pa.repeat(block, len(sent["n"])), **sent})
-
-        sent = self.table.mapInArrow(send, f"block BIGINT, shard BIGINT, {_COUNTED_KEYS}")
-        answers = sent.groupBy("shard").applyInArrow(_answer_shared, f"block BIGINT, {_COUNTED_KEYS}")
-        return settle(answers)
+                for block, place, docs in zip(batch["block"].to_pylist(), batch["place"].to_pylist(), batch["docs"]):
+                    yield _send(block, place, *count_keys(_unpack(docs)), 0, base)
+
+        placed = self.table.withColumn("place", F.pmod(F.xxhash64("block"), F.lit(base**n_steps)))
+        sent, on_the_way = placed.mapInArrow(send, _SENT), []
+        for step in range(1, n_steps):
+            on_the_way.append(settle(sent))
+            sent = _relay(on_the_way[-1], step, base)
+        answers = settle(sent.groupBy("shard").applyInArrow(_answer_from_sums, _ANSWERS))
+        for received in reversed(on_the_way):
+            both = received.groupBy("shard").cogroup(answers.groupBy("block"))
+            answers, passed = settle(both.applyInArrow(_pass_back, _ANSWERS)), answers
+            discard(received, passed)
+        return answers
 
     def revisit(
         self,

@@ -6,7 +6,7 @@ substrings, so equal windows have one anchor, and neighbouring windows mostly do
 1. Anchors are counted over the corpus. A window whose anchor no other document has cannot match.
 2. Each block of documents settles its other windows among themselves. The first of each kind goes on to the
    shard of its anchor, and neighbours travel together as one stretch of text. The windows of a hot anchor are
-   dealt by their own bytes instead.
+   dealt by their own bytes instead, and salted if very many blocks send them.
 3. Each shard takes its suffixes in document order, in batches. A batch gets a suffix array and is scanned
    against the shard's levels, and levels of equal size merge (see `suffix_levels`).
 4. Matches return to their blocks, which cut them out.
@@ -16,17 +16,18 @@ Hashes only route the work. Every match is decided on the bytes themselves.
 
 import math
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latentshelf.functions.columns import total
 from latentshelf.kernels.arrays import starts_of, to_lists
 from latentshelf.llm import arrays
-from latentshelf.llm.blocks import BLOCK_BYTES, DocumentBlocks, document_counts, packets, senders, shard_of
+from latentshelf.llm.blocks import BLOCK_BYTES, MAX_PARTNERS, DocumentBlocks, document_counts, senders, shard_of
 from latentshelf.llm.frames import settle
 from latentshelf.llm.suffix_levels import prefixes_at, repeated_suffixes
 from latentshelf.sources.storage import discard
@@ -43,7 +44,6 @@ _NO_WINDOW = np.uint64(0)
 _LAST_ID = np.iinfo(np.int64).max
 
 _STRETCHES = "block BIGINT, shard BIGINT, n BIGINT, starts BINARY, lengths BINARY, owners BINARY, text BINARY"
-_MATCHES = "block BIGINT, n BIGINT, starts BINARY, lengths BINARY"
 _ADDED = "n_bytes BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
 
@@ -80,8 +80,12 @@ def remove_repeated_passages(
 
     def match(turn: int) -> DataFrame:
         route = partial(_route_stretches, width=min_bytes, turn=turn, n_shards=n_shards, hot_documents=hot_documents)
-        by_shard = blocks.revisit(shared, route, _STRETCHES).groupBy("shard")
-        return settle(by_shard.applyInArrow(lambda received: _match_shard(received, min_bytes), _MATCHES))
+        stretches, n_senders = blocks.revisit(shared, route, _STRETCHES), blocks.n_blocks
+        while n_senders > MAX_PARTNERS:
+            n_senders = math.ceil(n_senders / MAX_PARTNERS)
+            salt = F.when(F.col("shard") >= n_shards, F.pmod(F.xxhash64("block", F.lit(n_senders)), F.lit(n_senders)))
+            stretches = _match_in_shards(stretches, salt, min_bytes)
+        return settle(_match_in_shards(stretches, F.lit(None), min_bytes).select("block", "starts", "lengths"))
 
     matches = reduce(DataFrame.union, map(match, range(_TURNS)))
     discard(shared)
@@ -138,9 +142,48 @@ def _count_anchors(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.nda
     return once_per_document[firsts], counts
 
 
-def _stretches(positions: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First index and length of each run of consecutive positions in one group."""
-    return arrays.runs(positions - np.arange(len(positions)), groups)
+class _Windows(NamedTuple):
+    """Windows at some `places` of a text, each with its document and with the block and position it comes from."""
+
+    text: np.ndarray
+    places: np.ndarray
+    owners: np.ndarray
+    blocks: np.ndarray
+    positions: np.ndarray
+
+    @classmethod
+    def of(cls, stretches: pa.Table, width: int) -> "_Windows":
+        """The windows that some packets of stretches hold."""
+        lengths = arrays.from_binary(stretches["lengths"], np.int32)
+        return cls(
+            arrays.from_binary(stretches["text"], np.uint8),
+            arrays.expand_ranges(starts_of(lengths + (width - 1)), lengths),
+            np.repeat(arrays.from_binary(stretches["owners"], np.int64), lengths),
+            np.repeat(senders(stretches), lengths),
+            arrays.expand_ranges(arrays.from_binary(stretches["starts"], np.int32), lengths),
+        )
+
+    def only(self, chosen: np.ndarray) -> "_Windows":
+        """Some of the windows."""
+        return _Windows(self.text, *(column[chosen] for column in self[1:]))
+
+    def as_stretches(self, shards: np.ndarray | int, matched: np.ndarray | bool, width: int) -> pa.Table:
+        """Runs of neighbouring windows, a packet per shard and block. Matches get a negative shard and no text."""
+        shards, steps = np.where(matched, -1 - self.blocks, shards), np.arange(len(self.places))
+        firsts, sizes = arrays.runs(self.places - steps, self.positions - steps, self.blocks, shards)
+        order = np.lexsort([self.blocks[firsts], shards[firsts]])
+        firsts, sizes = firsts[order], sizes[order].astype(np.int32)
+        heads, counts = arrays.runs(shards[firsts], self.blocks[firsts])
+        n_bytes = np.where(shards[firsts] < 0, 0, sizes + (width - 1))
+        text = self.text[arrays.expand_ranges(self.places[firsts], n_bytes)]
+        columns = {"starts": self.positions[firsts].astype(np.int32), "lengths": sizes, "owners": self.owners[firsts]}
+        return pa.table({
+            "block": self.blocks[firsts[heads]],
+            "shard": shards[firsts[heads]],
+            "n": counts,
+            **{name: arrays.to_binary(values, counts) for name, values in columns.items()},
+            "text": arrays.to_binary(text, np.add.reduceat(n_bytes, heads)),
+        })
 
 
 def _window_hashes(text: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:
@@ -153,10 +196,7 @@ def _window_hashes(text: np.ndarray, positions: np.ndarray, width: int) -> np.nd
 def _route_stretches(
     block: int, docs: pa.RecordBatch, answers: pa.Table, width: int, turn: int, n_shards: int, hot_documents: int
 ) -> pa.Table:
-    """Address a block's possibly repeated windows to their shards.
-
-    Windows that the block has already matched carry no text. They pass through a negative shard of their own.
-    """
+    """Address this turn's possibly repeated windows to their shards. Hot ones have theirs from `n_shards` on."""
     text, bounds = arrays.flat_bytes(docs["text"])
     ids = np.asarray(docs["doc_id"].cast(pa.int64()).fill_null(_LAST_ID))
     starts, lengths, anchors = _anchor_runs(text, bounds, width)
@@ -169,41 +209,31 @@ def _route_stretches(
         matched = repeated_suffixes(text, positions, owners, width, SUFFIXES_PER_SHARD)
         shards = np.repeat(shard_of(anchors[chosen], n_shards).astype(np.int64), lengths[chosen])
         hot = np.repeat(counts[chosen] > hot_documents, lengths[chosen]) & ~matched
-        shards[hot] = shard_of(_window_hashes(text, positions[hot], width), n_shards)
-        shards[matched] = -1 - block
-
-        firsts, sizes = _stretches(positions, shards)
-        by_shard = np.argsort(shards[firsts], kind="stable")
-        firsts, sizes = firsts[by_shard], sizes[by_shard].astype(np.int32)
-        sent = packets(
-            "shard", shards[firsts], starts=positions[firsts].astype(np.int32), lengths=sizes, owners=owners[firsts]
-        )
-        n_bytes = np.where(matched[firsts], 0, sizes + width - 1)
-        packet_bytes = np.add.reduceat(n_bytes, starts_of(np.asarray(sent["n"])))
-        stretch_text = arrays.to_binary(text[arrays.expand_ranges(positions[firsts], n_bytes)], packet_bytes)
-        return pa.table({"block": np.full(len(packet_bytes), block), **sent, "text": stretch_text})
+        shards[hot] = shard_of(_window_hashes(text, positions[hot], width), n_shards).astype(np.int64) + n_shards
+        windows = _Windows(text, positions, owners, np.full(len(positions), block), positions)
+        return windows.as_stretches(shards, matched, width)
 
     parts = list(arrays.weighted_slices(lengths[shared], SUFFIXES_PER_SHARD)) or [slice(0)]
     return pa.concat_tables(route(shared[part]) for part in parts)
 
 
-def _match_shard(received: pa.Table, width: int) -> pa.Table:
-    """The stretches of a shard's windows that a lower document also has, addressed to their blocks."""
-    if received["shard"][0].as_py() < 0:
-        return received.select(["block", "n", "starts", "lengths"])
-    lengths = arrays.from_binary(received["lengths"], np.int32)
-    repeated = repeated_suffixes(
-        arrays.from_binary(received["text"], np.uint8),
-        arrays.expand_ranges(starts_of(lengths + (width - 1)), lengths),
-        np.repeat(arrays.from_binary(received["owners"], np.int64), lengths),
-        width,
-    )
-    blocks = np.repeat(senders(received), lengths)[repeated]
-    positions = arrays.expand_ranges(arrays.from_binary(received["starts"], np.int32), lengths)[repeated]
-    firsts, sizes = _stretches(positions, blocks)
-    return pa.table(
-        packets("block", blocks[firsts], starts=positions[firsts].astype(np.int32), lengths=sizes.astype(np.int32))
-    )
+def _match_in_shards(stretches: DataFrame, salt: Column, width: int) -> DataFrame:
+    """The stretches of windows that a lower document in their shard also has.
+
+    Rows with a `salt` are only a part of their shard, so their unmatched windows are handed on too.
+    """
+
+    def match(received: pa.Table) -> pa.Table:
+        shard = received["shard"][0].as_py()
+        if shard < 0:
+            return received.drop_columns("salt")
+        windows = _Windows.of(received, width)
+        matched = repeated_suffixes(windows.text, windows.places, windows.owners, width)
+        if received["salt"][0].is_valid:
+            return windows.as_stretches(shard, matched, width)
+        return windows.only(matched).as_stretches(shard, True, width)
+
+    return stretches.withColumn("salt", salt.cast("long")).groupBy("shard", "salt").applyInArrow(match, _STRETCHES)
 
 
 def _widen_to_characters(removed: np.ndarray, text: np.ndarray) -> None:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from latentshelf.llm import queries
+from latentshelf.llm import blocks, queries, repeated_passages
 from latentshelf.llm.repeated_passages import remove_repeated_passages
 from latentshelf.llm.suffix_levels import SuffixLevels, repeated_suffixes
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored_rows
@@ -71,6 +71,15 @@ def test_awkward_rows_match_brute_force(spark, sizes):
     assert outcome(remove_repeated_passages(documents(spark, rows), **sizes)) == Counter(brute_force(rows))
 
 
+def test_counting_and_matching_in_steps_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "KEYS_PER_SHARD", 1_000)
+    monkeypatch.setattr(blocks, "MAX_PARTNERS", 3)
+    monkeypatch.setattr(repeated_passages, "MAX_PARTNERS", 3)
+    rows = awkward_rows()
+    found = remove_repeated_passages(documents(spark, rows), block_bytes=2_000, suffixes_per_shard=500, hot_documents=3)
+    assert outcome(found) == Counter(brute_force(rows))
+
+
 def test_another_match_length(spark):
     rows = awkward_rows()
     assert outcome(remove_repeated_passages(documents(spark, rows), 17)) == Counter(brute_force(rows, 17))
