@@ -24,7 +24,8 @@ LONGEST_GRAM = 4
 MAX_TRAINING_ROWS = 8_000
 N_LANDMARKS = 256
 RIDGE = 0.05
-MIN_SCORE = 0.4
+# A text is placed if its best language outweighs all others together.
+MIN_SCORE = 0.5
 
 _GRAM_BITS = 16
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
