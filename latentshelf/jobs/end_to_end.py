@@ -11,7 +11,7 @@ from latentshelf.models.settings import AlsSettings
 from latentshelf.operators.cleaning import keep_active_users, rating_triples
 from latentshelf.operators.lists import list_entries
 from latentshelf.sources.files import fingerprint
-from latentshelf.sources.shelf_csv import read_shelf_csv
+from latentshelf.sources.shelf_csv import read_shelf_rows
 from latentshelf.sources.storage import Workspace, freeing_intermediates, materialize
 
 
@@ -29,7 +29,7 @@ def recommend_from_csv(
     ratings = workspace.stage(
         "ratings",
         {"csv": fingerprint(spark, csv_path)},
-        lambda: keep_active_users(materialize(rating_triples(read_shelf_csv(spark, csv_path)))),
+        lambda: keep_active_users(materialize(rating_triples(read_shelf_rows(spark, csv_path)))),
     )
     model = FactorModel.stage(
         workspace, {"ratings": workspace.version("ratings"), **asdict(settings)}, lambda: fit_als(ratings, settings)

@@ -9,6 +9,9 @@ from latentshelf.kernels.arrays import similar_groups, starts_of, tiles, to_entr
 
 ITERATIONS = 4
 
+# Well above the relative rounding error of a dot product in double precision.
+_ROUNDING_MARGIN = 1e-12
+
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     half_squares, nearest = (centres**2).sum(axis=1) / 2, np.empty(len(vectors), np.int32)
@@ -93,3 +96,22 @@ def probe_requests(
                 .append_column("shard", pa.array(requests % n_shards, pa.int32()))
                 .append_column("cells", to_lists(lengths, cells.astype(np.int32)))
             )
+
+
+def shards_in_reach(batches: Iterable[pa.RecordBatch], cells: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One row per query and `shard` with a cell in which some score could reach the query's `floor`.
+
+    No score in a cell exceeds the query's length times the cell's `longest`, or the score of the best corner of the
+    box from its `lowest` to its `highest` elements.
+    """
+    cells = cells.sort_by("shard")
+    shards, first_cells = np.unique(cells["shard"].to_numpy(), return_index=True)
+    highest, lowest, longest = to_matrix(cells["highest"]).T, to_matrix(cells["lowest"]).T, cells["longest"].to_numpy()
+    for batch in batches:
+        queries, floors = to_matrix(batch["features"]), batch["floor"].to_numpy()
+        for rows in tiles(np.arange(len(queries)), len(cells)):
+            by_length = np.linalg.norm(queries[rows], axis=1, keepdims=True) * longest
+            by_corner = queries[rows].clip(min=0) @ highest + queries[rows].clip(max=0) @ lowest
+            in_reach = np.minimum(by_length, by_corner) + _ROUNDING_MARGIN * by_length >= floors[rows, None]
+            askers, asked = np.nonzero(np.logical_or.reduceat(in_reach, first_cells, axis=1))
+            yield batch.take(rows[askers]).append_column("shard", pa.array(shards[asked], pa.int32()))

@@ -17,6 +17,8 @@ from latentshelf.kernels.cells import best_leaves
 # How many of a shard's longest vectors are scored first, to learn how far down a query has to look.
 LEAD_ITEMS = 8192
 
+# Queries share a product only if each needs at least this much of it.
+_ALIKE_REACH = 0.9
 _LARGEST_ROUGH_SCORE = np.finfo(np.float32).max
 
 
@@ -103,6 +105,7 @@ def exact_matches(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.Rec
     while len(waiting):
         width = reach[waiting[0]]
         rows = next(tiles(waiting, width))
+        rows = rows[reach[rows] >= _ALIKE_REACH * width]
         waiting = waiting[len(rows) :]
         owners, places = np.divmod(block.shortlist(prefix_scores(rows, width), floors[rows]), width)
         yield block.ranked(rows, owners, places, np.full(len(rows), width))

@@ -19,7 +19,7 @@ from latentshelf.operators.ranking_metrics import (
 )
 from latentshelf.plans.inputs import DataFolder
 from latentshelf.sources.schemas import PAIR
-from latentshelf.sources.storage import Workspace, materialize
+from latentshelf.sources.storage import Workspace, freeing_intermediates, materialize
 from latentshelf.sources.tables import literal_rows
 
 
@@ -120,7 +120,8 @@ def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a mean plus user and book offsets, as the error to beat; save the offsets and trace the error."""
-    data = DataFolder(spark, data_dir)
-    model = OffsetModel(data.training_ratings())
-    Workspace(spark, output_dir).save("offsets", stack_sides(*model.offsets[-1].values()), partition_by=["side"])
-    return model.error_trace(data.held_out_ratings())
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
+    with freeing_intermediates():
+        model = OffsetModel(data.training_ratings())
+        workspace.save("offsets", stack_sides(*model.offsets[-1].values()), partition_by=["side"])
+        return workspace.report("error_trace", model.error_trace(data.held_out_ratings()))

@@ -1,21 +1,26 @@
-"""Exact top-k search that prunes by vector length (Teflioudi, Gemulla and Mykytiuk, 2015).
+"""Exact top-k search that prunes by length and direction (Teflioudi, Gemulla and Mykytiuk, 2015).
 
-The catalogue is cut into shards from the longest vectors to the shortest. Every query searches the
-first shard, which gives it a floor: a score that its final k-th match is sure to reach. A dot product
-is at most the product of the lengths, so the query then visits only the shards that could reach it.
+The first shard holds the longest vectors. Every query searches it, which gives the query a floor: a score that
+its final k-th match is sure to reach. The other shards hold k-means cells of similar vectors, and a query visits
+only those with a cell that could reach its floor. There it scores only the vectors that are long enough.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentshelf.functions.columns import literal_array
-from latentshelf.functions.vectors import norm
+from latentshelf.functions.vectors import elementwise, norm
+from latentshelf.kernels.arrays import starts_of
+from latentshelf.kernels.cells import shards_in_reach
 from latentshelf.kernels.top_k import exact_matches
 from latentshelf.operators.blocks import vector_shape
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.numbering import number_rows
+from latentshelf.search.clustering import BROADCAST_CELLS, with_cells
 from latentshelf.search.shards import (
     as_queries,
     drop_surplus_copies,
@@ -26,9 +31,6 @@ from latentshelf.search.shards import (
 )
 from latentshelf.sources.storage import materialize
 
-# Well above the relative rounding error of a dot product in double precision.
-_ROUNDING_MARGIN = 1e-12
-
 
 def exact_top_k(
     queries: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None, shard_size: int | None = None
@@ -49,8 +51,7 @@ def exact_top_k(
     if n_items <= shard_size:
         shards = packed.withColumn("shard", F.lit(0))
     else:
-        by_length = number_rows(packed.withColumn("norm", norm("features", length)), [F.desc("norm"), "item"])
-        shards = by_length.withColumn("shard", ((F.col("row_num") - 1) / shard_size).cast("int")).drop("row_num")
+        shards, cells = _cut_into_shards(packed, n_items, length, shard_size)
 
     def search(requests: DataFrame) -> DataFrame:
         if exclude is None:
@@ -63,9 +64,8 @@ def exact_top_k(
     answers = search(as_queries(queries).withColumns({"shard": F.lit(0), "floor": F.lit(-math.inf)}))
     if n_items > shard_size:
         first_answers = materialize(answers)
-        longest = [row[1] for row in sorted(shards.groupBy("shard").max("norm").collect())]
-        further = search(_further_requests(as_queries(queries), first_answers, longest, length, k))
-        answers = merge_answers(first_answers.unionByName(further), len(longest), k)
+        further = search(_further_requests(as_queries(queries), first_answers, cells, k))
+        answers = merge_answers(first_answers.unionByName(further), len(cells["shard"].unique()) + 1, k)
     return answers.select(F.col("query_id").alias(query_name), "matches")
 
 
@@ -80,15 +80,34 @@ def _banned_per_shard(pairs: DataFrame, shards: DataFrame) -> DataFrame:
     )
 
 
-def _further_requests(
-    queries: DataFrame, first_answers: DataFrame, longest: list[float], length: int, k: int
-) -> DataFrame:
-    """A request for each later shard whose `longest` vector could reach the query's floor."""
-    floor = F.coalesce(F.get("matches", k - 1)["score"], F.lit(-math.inf))
-    in_reach = F.filter(literal_array(longest[1:], "double"), lambda best: best * F.col("stretch") >= F.col("floor"))
-    return (
-        queries.join(first_answers.select("query_id", floor.alias("floor")), "query_id")
-        .withColumn("stretch", norm("features", length) * (1 + _ROUNDING_MARGIN))
-        .select("query_id", "features", "floor", F.posexplode(in_reach).alias("place", "longest"))
-        .select("query_id", "features", "floor", (F.col("place") + 1).alias("shard"))
+def _cut_into_shards(items: DataFrame, n_items: int, length: int, shard_size: int) -> tuple[DataFrame, pa.Table]:
+    """The items with their `shard`, and the bounds and shard of each cell beyond the first shard.
+
+    A shard is filled with cells of about one length and, among those, of one direction.
+    """
+    by_length = number_rows(items.withColumn("norm", norm("features", length)), [F.desc("norm"), "item"])
+    is_first = F.col("row_num") <= shard_size
+    n_cells = min(BROADCAST_CELLS, math.ceil(2 * math.sqrt(n_items)))
+    others = with_cells(by_length.where(~is_first), n_items, n_cells, shard_size)
+    bounds = others.groupBy("cell").agg(
+        F.count("*").alias("size"),
+        F.max("norm").alias("longest"),
+        elementwise("max(features[{i}])", length).alias("highest"),
+        elementwise("min(features[{i}])", length).alias("lowest"),
     )
+    cells = bounds.toArrow().sort_by("cell")
+    bands = np.array_split(np.argsort(-cells["longest"].to_numpy()), math.ceil(math.sqrt(n_items / shard_size)))
+    order, homes = np.concatenate(list(map(np.sort, bands))), np.empty(len(cells), np.int64)
+    homes[order] = 1 + starts_of(cells["size"].to_numpy()[order]) // shard_size
+    first = by_length.where(is_first).select(*items.columns, F.lit(0).alias("shard"))
+    shards = first.union(others.select(*items.columns, F.get(literal_array(homes.tolist(), "int"), "cell")))
+    return shards, cells.append_column("shard", [homes])
+
+
+def _further_requests(queries: DataFrame, first_answers: DataFrame, cells: pa.Table, k: int) -> DataFrame:
+    """A request for each later shard that could reach the query's floor."""
+    floor = F.coalesce(F.get("matches", k - 1)["score"], F.lit(-math.inf))
+    floored = queries.join(first_answers.select("query_id", floor.alias("floor")), "query_id")
+    bounds = queries.sparkSession.sparkContext.broadcast(cells)
+    schema = f"{floored.schema.toDDL()}, shard INT"
+    return materialize(floored.mapInArrow(lambda batches: shards_in_reach(batches, bounds.value), schema))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentshelf.functions.columns import any_of, computed_once
-from latentshelf.sources.lines import drop_blank, read_lines
+from latentshelf.sources.lines import drop_blank, read_body_lines, read_lines
 from latentshelf.sources.schemas import SHELF_COLUMNS
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
@@ -27,7 +27,7 @@ def parse_shelf_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     lost_a_value = any_of((text != "") & F.isnull(name) for text, name in zip(texts, SHELF_COLUMNS))
     return (
         body.withColumn("fields", F.split("raw_line", ",", width + 1))
-        .select("file_name", "line_no", "fields", computed_once(*values))
+        .select(*lines.drop("raw_line").columns, "fields", computed_once(*values))
         .withColumn("is_malformed", (F.size("fields") != width) | lost_a_value)
         .drop("fields")
     )
@@ -36,3 +36,8 @@ def parse_shelf_lines(lines: DataFrame, header: bool = True) -> DataFrame:
 def read_shelf_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read and type the export, from CSV files or from a table of their lines."""
     return parse_shelf_lines(read_lines(spark, path), header)
+
+
+def read_shelf_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The five typed columns alone, for jobs that need not know where a line stood."""
+    return parse_shelf_lines(read_body_lines(spark, path), header=False).select(*SHELF_COLUMNS)

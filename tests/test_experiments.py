@@ -188,7 +188,7 @@ def test_the_end_to_end_run_goes_on_from_its_last_finished_stage(spark, odd_dir,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(FactorModel, "recommend", stop)
         csv_to_recommendations(spark, odd_dir, out)
-    monkeypatch.setattr(end_to_end, "read_shelf_csv", stop)
+    monkeypatch.setattr(end_to_end, "read_shelf_rows", stop)
     monkeypatch.setattr(end_to_end, "fit_als", stop)
     entries = sorted(map(tuple, csv_to_recommendations(spark, odd_dir, out).collect()))
 

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from latentshelf.plans.exploration import queries
+from latentshelf.plans.inputs import DataFolder
 from latentshelf.search import exact, shards
 from latentshelf.search.approximate import CellIndex, approximate_top_k, index_members
 from latentshelf.search.exact import exact_top_k
-from latentshelf.sources.storage import Workspace
+from latentshelf.sources.storage import Workspace, materialize
 from latentshelf.sources.tables import literal_rows
 from tests.helpers import bag, brute_force_top_k, stored_vectors, vector_table
 
@@ -105,6 +106,25 @@ def test_most_shards_of_short_vectors_are_never_asked(users, books, monkeypatch)
     assert sum(n_requests) < 0.2 * len(USERS) * 20
 
 
+def test_cell_bounds_spare_pairs_that_length_alone_would_score(spark, medium_dir, monkeypatch):
+    n_scored, model = [], DataFolder(spark, medium_dir).model()
+
+    def counting(*arguments):
+        answers = materialize(shards.search_shards(*arguments))
+        n_scored.append(answers.agg(F.sum("n_scored")).first()[0])
+        return answers
+
+    monkeypatch.setattr(exact, "search_shards", counting)
+    found = as_lists(exact_top_k(model.users, model.books, 3, shard_size=150))
+    users, books = stored_vectors(medium_dir, "user"), np.array(list(stored_vectors(medium_dir, "book").values()))
+    lengths, long_enough = np.linalg.norm(books, axis=1), 0
+    for user, vector in users.items():
+        third_best = np.partition(books @ vector, -3)[-3]
+        assert found[user][2][1] == pytest.approx(third_best)
+        long_enough += (lengths * np.linalg.norm(vector) >= third_best).sum()
+    assert sum(n_scored) < long_enough
+
+
 def test_item_columns_ride_along(users, books):
     keyed = books.withColumn("book_key", F.when(F.col("book_id") > 0, F.col("book_id").cast("string")))
     for row in exact_top_k(users, keyed, 5, shard_size=100).collect():

@@ -7,11 +7,11 @@ import pytest
 from latentshelf.jobs.ingestion import convert_genre_json, convert_shelf_csv
 from latentshelf.sources import schemas
 from latentshelf.sources.lines import read_lines
-from latentshelf.sources.shelf_csv import parse_shelf_lines
+from latentshelf.sources.shelf_csv import parse_shelf_lines, read_shelf_csv, read_shelf_rows
 from latentshelf.sources.storage import Workspace
 from latentshelf.sources.tables import literal_rows, read_id_map, read_interactions
-from tests.helpers import bag, write_parquet
-from tests.odd_rows import JSON_LINES, numbered
+from tests.helpers import bag, executed_plan, write_parquet
+from tests.odd_rows import CSV_LINES, JSON_LINES, numbered
 
 CSV_CASES = {
     "1,2,1,5,0": (1, 2, 1, 5, 0, False),
@@ -75,3 +75,13 @@ def test_id_map_keys_from_csv_stay_text(spark, tmp_path):
     id_map = read_id_map(spark, str(tmp_path / "map.csv"), "book")
     assert id_map.columns == ["book_id", "book_key"]
     assert set(bag(id_map)) == {(0, "0042"), (1, "b7")}
+
+
+def test_a_scan_without_line_numbers_gives_the_same_rows(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    lines = [*CSV_LINES, '"1",2,1,5,0', "#1,2,1,5,0", "1\\,2,1,5,0"]
+    (tmp_path / "a.csv").write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "b.csv").write_text("100,50,1,5,0\r\n100,51,1,5,0\r\n")
+    unnumbered = read_shelf_rows(spark, str(tmp_path))
+    assert bag(unnumbered) == bag(read_shelf_csv(spark, str(tmp_path)).select(unnumbered.columns))
+    assert "Exchange" not in executed_plan(unnumbered)
