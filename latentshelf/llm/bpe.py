@@ -8,18 +8,19 @@ Splitting and the broadcast joins work on Arrow arrays inside the tasks. A Spark
 cost several times as much as everything else.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from latentshelf.kernels.arrays import to_lists
 from latentshelf.llm import arrays
-from latentshelf.llm.frames import id_and_text, map_texts, settle, text_slices
+from latentshelf.llm.frames import id_and_text, map_texts, settle, slices, text_slices
 from latentshelf.llm.vocabulary import Vocabulary, split_words
 from latentshelf.operators.joins import lookup
 from latentshelf.sources.storage import discard
@@ -27,9 +28,9 @@ from latentshelf.sources.storage import discard
 BROADCAST_WORDS = 1 << 19
 BROADCAST_WORD_BYTES = 24
 
-_SLICE_BYTES = 6 << 20
-_COUNTED_WORDS = 1 << 20
-_IDS_PER_STEP = 1 << 20
+_SLICE_BYTES = 4 << 20
+_COUNTED_WORDS = 1 << 19
+_ITEMS_PER_STEP = 1 << 18
 _TEXT_KEY = ["id", "text_hash"]
 _WORD_END = -1
 
@@ -52,8 +53,9 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct `word` of the corpus with its count `n` and its `ids`."""
 
     def add_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_words = vocabulary.word_encoder()
         for batch in batches:
-            yield batch.append_column("ids", vocabulary.encode_words(arrays.to_strings(batch["word"])))
+            yield batch.append_column("ids", encode_words(batch["word"]))
 
     partial_counts = docs.select("text").mapInArrow(_count_words, "word BINARY, n BIGINT")
     counts = partial_counts.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
@@ -71,7 +73,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROAD
     table = settle(word_table(texts, vocabulary))
     short = table.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
     commonest = short.where(F.col("n") > _count_beyond(short, broadcast_words))
-    common = docs.sparkSession.sparkContext.broadcast(commonest.select(F.col("word").cast("binary"), "ids").toArrow())
+    ranked = commonest.withColumn("word", F.col("word").cast("binary")).toArrow().sort_by([("n", "descending")])
+    common = docs.sparkSession.sparkContext.broadcast(ranked.drop_columns("n"))
 
     rare = map_texts(texts, lambda rows: _rare_words(rows, common.value), "rare ARRAY<BINARY>", _TEXT_KEY, _SLICE_BYTES)
     occurrences = rare.select(*_TEXT_KEY, F.posexplode(F.col("rare").cast("array<string>")).alias("place", "word"))
@@ -81,8 +84,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROAD
     rare_ids = settle(by_text.agg(F.flatten(F.sort_array(F.collect_set(closed)).getField("ids")).alias("rare")))
     discard(table)
 
-    joined = lookup(texts, rare_ids, _TEXT_KEY, "left")
-    return map_texts(joined, lambda rows: _assemble_ids(rows, common.value), "ids ARRAY<INT>", ["doc_id"], _SLICE_BYTES)
+    keep, added = ["doc_id", *_TEXT_KEY], "n_words BIGINT, numbers BINARY"
+    numbered = map_texts(texts, lambda rows: _word_numbers(rows, common.value), added, keep, _SLICE_BYTES)
+    joined = lookup(numbered, rare_ids, _TEXT_KEY, "left")
+    return joined.mapInArrow(lambda batches: _assemble_ids(batches, common.value), "doc_id BIGINT, ids ARRAY<INT>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -93,13 +98,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
+    def n_ids(rows: pa.RecordBatch) -> np.ndarray:
+        return np.asarray(pc.list_value_length(rows["ids"]).fill_null(0))
+
     def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = np.asarray(pc.list_value_length(batch["ids"]).fill_null(0))
-            for rows in arrays.weighted_slices(lengths + 1, _IDS_PER_STEP):
-                data, bounds = arrays.flat_bytes(_left_join(batch["ids"][rows].flatten(), pieces.value))
-                texts = arrays.to_binary(data, np.diff(bounds[np.cumsum(lengths[rows])], prepend=0))
-                yield batch[rows].drop_columns("ids").append_column("text", pa.array(arrays.to_strings(texts)))
+        for rows in slices(batches, lambda batch: n_ids(batch) + 1, _ITEMS_PER_STEP):
+            matches = pc.index_in(rows["ids"].flatten(), pieces.value["id"])
+            data, bounds = arrays.flat_bytes(pieces.value["piece"].take(matches))
+            texts = arrays.to_binary(data, np.diff(bounds[np.cumsum(n_ids(rows))], prepend=0))
+            yield rows.drop_columns("ids").append_column("text", pa.array(arrays.to_strings(texts)))
 
     schema = StructType([*encoded.drop("ids", "text").schema, StructField("text", StringType())])
     return encoded.drop("text").mapInArrow(join_pieces, schema)
@@ -114,24 +121,36 @@ def _count_beyond(table: DataFrame, n_words: int) -> int:
     return 0
 
 
-def _left_join(keys: pa.Array, table: pa.Table) -> pa.Array:
-    """For each key, in order, its value in a table of unique keys and values; null if it has none."""
-    return table[1].combine_chunks().take(pc.index_in(keys, table[0]))
-
-
 def _rare_words(docs: pa.RecordBatch, common: pa.Table) -> dict[str, pa.Array]:
     words = split_words(docs["text"])
     is_rare = ~np.asarray(pc.is_in(words.values, common["word"]))
     return {"rare": to_lists(arrays.sum_by_text(is_rare, np.asarray(words.offsets)), words.values.filter(is_rare))}
 
 
-def _assemble_ids(docs: pa.RecordBatch, common: pa.Table) -> dict[str, pa.Array]:
-    """Put each text's rare words, in order, in the places that the common words leave open."""
-    words = split_words(docs["text"])
-    known, rare_ids = _left_join(words.values, common), np.asarray(docs["rare"].flatten())
-    is_rare, lengths = np.asarray(known.is_null()), np.array(known.value_lengths().fill_null(0))
-    lengths[is_rare] = np.diff(np.flatnonzero(rare_ids == _WORD_END), prepend=-1) - 1
-    from_rare = np.repeat(is_rare, lengths)
-    ids = np.empty(len(from_rare), np.int32)
-    ids[from_rare], ids[~from_rare] = rare_ids[rare_ids != _WORD_END], known.flatten()
-    return {"ids": to_lists(arrays.sum_by_text(lengths, np.asarray(words.offsets)), ids)}
+def _word_numbers(docs: pa.RecordBatch, common: pa.Table) -> dict[str, Sequence]:
+    """Each text as the numbers of its words among the common ones, from 1, and 0 for a rare word.
+
+    Compressed byte plane by byte plane, they are about half the size of the shuffled text.
+    """
+    words, compress = split_words(docs["text"]), zstandard.ZstdCompressor(1).compress
+    numbers = np.asarray(pc.index_in(words.values, common["word"]).fill_null(-1), "<i4") + 1
+    planes, bounds = numbers.view(np.uint8).reshape(-1, 4), np.asarray(words.offsets)
+    packed = [compress(own.T.tobytes()) for own in np.split(planes, bounds[1:-1])]
+    return {"n_words": np.diff(bounds), "numbers": packed}
+
+
+def _assemble_ids(batches: Iterable[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Give each common word its ids, and put each text's rare words, in order, in the places that are left."""
+    common_ids, decompress = common["ids"].combine_chunks(), zstandard.ZstdDecompressor().decompress
+    for docs in slices(batches, lambda batch: np.asarray(batch["n_words"]) + 1, _ITEMS_PER_STEP):
+        planes = [np.frombuffer(decompress(own), np.uint8).reshape(4, -1) for own in docs["numbers"].to_pylist()]
+        numbers = np.frombuffer(np.hstack(planes).T.tobytes(), "<i4")
+        is_rare, rare_ids = numbers == 0, np.asarray(docs["rare"].flatten())
+        known = common_ids.take(pa.array(numbers - 1, mask=is_rare))
+        lengths = np.array(known.value_lengths().fill_null(0))
+        lengths[is_rare] = np.diff(np.flatnonzero(rare_ids == _WORD_END), prepend=-1) - 1
+        from_rare = np.repeat(is_rare, lengths)
+        ids = np.empty(len(from_rare), np.int32)
+        ids[from_rare], ids[~from_rare] = rare_ids[rare_ids != _WORD_END], known.flatten()
+        n_ids = arrays.sum_by_text(lengths, np.append(0, np.cumsum(docs["n_words"])))
+        yield pa.record_batch({"doc_id": docs["doc_id"], "ids": to_lists(n_ids, ids)})

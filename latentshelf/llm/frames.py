@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,22 @@ ROW_BYTES = 64
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of whole rows with about `limit` bytes of `text`, which bounds working memory."""
+def slices(
+    batches: Iterable[pa.RecordBatch], weights: Callable[[pa.RecordBatch], np.ndarray], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of whole rows that weigh about `limit`, which bounds working memory.
+
+    A Python worker outlives its task, so the memory that Arrow has cached is handed back at the end.
+    """
     for batch in batches:
-        for rows in weighted_slices(byte_lengths(batch["text"]) + ROW_BYTES, limit):
+        for rows in weighted_slices(weights(batch), limit):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices with about `limit` bytes of `text`."""
+    return slices(batches, lambda batch: byte_lengths(batch["text"]) + ROW_BYTES, limit)
 
 
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:

@@ -7,8 +7,11 @@ they go, dearest first, to the cheapest sequence that has room (Graham, 1969).
 
 import heapq
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -78,14 +81,14 @@ class _TextEncoder:
     """Encodes texts word by word, and remembers a bounded number of words."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._encode_words = vocabulary.word_encoder()
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
         words, known = split_words(texts), self._words[:_CACHED_WORDS]
         coded = pa.concat_arrays([known, words.values]).dictionary_encode()
-        new_ids = self._vocabulary.encode_words(arrays.to_strings(coded.dictionary[len(known) :]))
+        new_ids = self._encode_words(coded.dictionary[len(known) :])
         self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[: len(known)], new_ids])
         ids = self._ids.take(coded.indices[len(known) :])
         counts = arrays.sum_by_text(np.asarray(pc.list_value_length(ids)), np.asarray(words.offsets))
@@ -102,7 +105,8 @@ class _Packer:
 
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, next_sequence = _TextEncoder(self.vocabulary), 0
-        for pool, docs in self._rounds(batches):
+        for (pool, _), parts in groupby(self._by_round(batches), itemgetter(0)):
+            docs = pa.Table.from_batches([part for _, part in parts])
             ids, counts = encode(docs["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), self.end_id).astype("<u4"), counts + 1
             pieces = sorted(assign_pieces(counts.tolist(), self.capacity, self.hidden_size))
@@ -121,25 +125,17 @@ class _Packer:
                 }
             )
 
-    def _rounds(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-        """The documents of each pool. One that has grown to twice the usual size is packed in several rounds."""
-        held, current, seen = [], None, 0
+    def _by_round(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        """Slices of documents under their (pool, round). A pool of over twice the usual size takes several rounds."""
+        seen = Counter()
         for batch in batches:
-            pools = np.asarray(batch["pool"])
+            pools, weights = np.asarray(batch["pool"]), arrays.byte_lengths(batch["text"]) + ROW_BYTES
             for first, count in zip(*arrays.runs(pools)):
-                docs, pool = batch.slice(first, count), int(pools[first])
-                weights = arrays.byte_lengths(docs["text"]) + ROW_BYTES
-                seen = seen if current and current[0] == pool else 0
-                rounds = (seen + starts_of(weights)) // (2 * self.pool_bytes)
-                seen += weights.sum()
+                pool, own_weights = int(pools[first]), weights[first : first + count]
+                rounds = (seen[pool] + starts_of(own_weights)) // (2 * self.pool_bytes)
+                seen[pool] += own_weights.sum()
                 for start, size in zip(*arrays.runs(rounds)):
-                    if held and current != (pool, rounds[start]):
-                        yield current[0], pa.Table.from_batches(held)
-                        held = []
-                    current = (pool, rounds[start])
-                    held.append(docs.slice(start, size))
-        if held:
-            yield current[0], pa.Table.from_batches(held)
+                    yield (pool, rounds[start]), batch.slice(first + start, size)
 
 
 def pack_documents(

@@ -5,8 +5,8 @@ import os
 import re
 import string
 import zlib
-from collections.abc import Iterable
-from functools import cached_property, reduce
+from collections.abc import Callable
+from functools import cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from latentshelf.kernels.arrays import ArrowColumn, to_lists
-from latentshelf.llm.arrays import flat_bytes, to_binary
+from latentshelf.llm.arrays import flat_bytes, to_binary, to_strings
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -77,42 +77,44 @@ class Vocabulary:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self._packed = zlib.compress(source, 1)
 
-    def __getstate__(self) -> dict:
-        return {"_packed": self._packed}
-
-    @cached_property
     def _tokens(self) -> tuple[dict[bytes, int], dict[str, int]]:
+        """The ids of the merged pieces, and those of the added tokens."""
         settings, to_byte = json.loads(zlib.decompress(self._packed)), _byte_of_symbol()
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         symbols = settings["model"]["vocab"].items()
         ranks = {piece.translate(to_byte).encode("latin-1"): rank for piece, rank in symbols if piece not in added}
         return ranks, added
 
-    @cached_property
-    def _rank_encoder(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._tokens[0], special_tokens={})
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_buffer(zlib.decompress(self._packed))
-
     def pieces(self) -> pa.Table:
         """Every `id` with the bytes of its `piece`."""
-        ranks, added = self._tokens
+        ranks, added = self._tokens()
         ids = pa.array([*ranks.values(), *added.values()], pa.int32())
         return pa.table({"id": ids, "piece": [*ranks, *map(str.encode, added)]})
 
-    def encode_words(self, words: Iterable[str]) -> pa.ListArray:
-        """The ids of each word, as `tokenizers` gives them without adding special tokens.
+    def word_encoder(self) -> Callable[[ArrowColumn], pa.ListArray]:
+        """A function, for one task, from words to the ids that `tokenizers` gives without adding special tokens.
 
         Plain words go through `tiktoken`, which applies the same merges about five times as fast.
         """
-        is_plain, by_rank = _PLAIN_WORD.fullmatch, self._rank_encoder.encode_ordinary
-        has_added = re.compile("|".join(map(re.escape, self._tokens[1])) or "(?!)").search
-        ids = (
-            by_rank(word)
-            if is_plain(word) and not has_added(word)
-            else self._tokenizer.encode(word, add_special_tokens=False).ids
-            for word in words
-        )
-        return pa.array(ids, pa.list_(pa.int32()))
+
+        @cache
+        def by_rank() -> tuple[Callable[[str], list[int]], re.Pattern]:
+            ranks, added = self._tokens()
+            encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            return encoding.encode_ordinary, re.compile("|".join(map(re.escape, added)) or "(?!)")
+
+        @cache
+        def tokenizer() -> Tokenizer:
+            return Tokenizer.from_buffer(zlib.decompress(self._packed))
+
+        def encode(words: ArrowColumn) -> pa.ListArray:
+            encode_plain, added_token = by_rank()
+            ids = (
+                encode_plain(word)
+                if _PLAIN_WORD.fullmatch(word) and not added_token.search(word)
+                else tokenizer().encode(word, add_special_tokens=False).ids
+                for word in to_strings(words)
+            )
+            return pa.array(ids, pa.list_(pa.int32()))
+
+        return encode
