@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 REPLACED = "_replaced"
 
-_MARKER = "_FINISHED.json"
+_MARKER = "_FINISHED"
 _LOGGED_REPORT_ROWS = 100
 
 _scratch_of: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()

@@ -79,7 +79,8 @@ def test_merging_the_same_changes_again_changes_nothing(spark, odd_dir, tmp_path
     merge(spark, odd_dir, out)
     once = Workspace(spark, out).load(table).drop("origin")
     assert once.dtypes == DataFolder(spark, odd_dir).table(table).dtypes
-    merged_rows = [tuple(row.asDict(recursive=True).values()) for row in once.collect()]
+    first_rows = once.collect()
+    merged_rows = [tuple(row.asDict(recursive=True).values()) for row in first_rows]
     merge(spark, write_data_folder(tmp_path, {**ODD_TABLES, table: merged_rows}), out)
     twice = Workspace(spark, out).load(table).drop("origin")
-    assert sorted(map(repr, twice.collect())) == sorted(map(repr, once.collect()))
+    assert sorted(map(repr, twice.collect())) == sorted(map(repr, first_rows))

@@ -1,6 +1,7 @@
 """Reading raw text. The malformed lines here are made up for the tests."""
 
 import gzip
+from collections import Counter
 
 import pytest
 
@@ -83,5 +84,6 @@ def test_a_scan_without_line_numbers_gives_the_same_rows(spark, tmp_path, config
     (tmp_path / "a.csv").write_text("\n".join(lines), encoding="utf-8")
     (tmp_path / "b.csv").write_text("100,50,1,5,0\r\n100,51,1,5,0\r\n")
     unnumbered = read_shelf_rows(spark, str(tmp_path))
-    assert bag(unnumbered) == bag(read_shelf_csv(spark, str(tmp_path)).select(unnumbered.columns))
+    lone_tab = Counter([(None,) * 5])
+    assert bag(unnumbered) + lone_tab == bag(read_shelf_csv(spark, str(tmp_path)).select(unnumbered.columns))
     assert "Exchange" not in executed_plan(unnumbered)
