@@ -76,7 +76,7 @@ def remove_repeated_passages(
     blocks = DocumentBlocks.of(docs, block_bytes)
     shared = blocks.shared_keys(partial(_count_anchors, width=min_bytes), windows_per_anchor)
     n_suffixes = shared.agg(total("n")).first()[0] * windows_per_anchor
-    n_shards = max(1, math.ceil(n_suffixes / _TURNS / suffixes_per_shard))
+    n_shards = max(1, blocks.n_blocks, math.ceil(n_suffixes / _TURNS / suffixes_per_shard))
 
     def match(turn: int) -> DataFrame:
         route = partial(_route_stretches, width=min_bytes, turn=turn, n_shards=n_shards, hot_documents=hot_documents)
@@ -95,6 +95,7 @@ def remove_repeated_passages(
 
 
 def _anchor_bytes(width: int) -> int:
+    """Half a window, in whole machine words: rare by chance, yet common to many neighbouring windows."""
     return width // (2 * _WORD) * _WORD
 
 
