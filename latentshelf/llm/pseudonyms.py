@@ -5,10 +5,12 @@ shape, until one of the same kind comes: a card number that passes the Luhn chec
 needs no table and no shuffle, is the same in every document, and is undone by the same key.
 """
 
+import ipaddress
 import logging
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -25,28 +27,67 @@ log = logging.getLogger(__name__)
 KEY_SETTING = "spark.latentshelf.pseudonyms.secret"
 _TRIAL_KEY = "for trials only"
 
+# A character that continues a word. In Thai, Lao, Chinese, Japanese and Korean, words touch the values beside them.
+_WORD = r"[^\W\u0e00-\u0eff\u3000-\u9fff\uac00-\ud7ff]"
+_HEX_GROUP = "[0-9A-Fa-f]{1,4}"
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+
 # Characters and numbers are only exchanged for others of their own class.
-_ACCENTED = "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
-_DIGITS = (string.digits,)
-_LETTERS_AND_DIGITS = (*_DIGITS, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED + "ß", _ACCENTED.upper())
+_LETTERS_AND_DIGITS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _HEX_AND_OTHERS = (string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:])
 _OCTETS = tuple([str(octet) for octet in range(*ends)] for ends in ((0, 10), (10, 100), (100, 256)))
 
-_DATE_LAYOUTS = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d-%m-%Y")
+# The countries whose IBANs have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+
+_NUMERIC_DATES = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d-%m-%Y", "%m-%d-%Y")
+_WRITTEN_DATES = ("%d %B %Y", "%d %b %Y", "%B %d, %Y", "%b %d, %Y")
 _FIRST_DAY, _END_DAY = datetime(1900, 1, 1), datetime(2100, 1, 1)
 
 # Moves a number below some size to its neighbour on the keyed cycle.
 Step = Callable[[int, int], int]
+# What a part of a value may be exchanged for; nothing if it stays.
+ClassOf = Callable[[str], Sequence[str]]
+
+
+def _among(*classes: Sequence[str]) -> ClassOf:
+    return lambda part: next((members for members in classes if part in members), ())
+
 
+def _alphabet_of(character: str) -> Sequence[str]:
+    """The letters of its case, or the digits, in its 128 code points. Unicode 3.2 is the same in every Python."""
+    if character.isascii():
+        return _among(*_LETTERS_AND_DIGITS)(character)
+    category_of = unicodedata.ucd_3_2_0.category
+    category, first = category_of(character), ord(character) // 128 * 128
+    neighbours = map(chr, range(first, first + 128)) if category[0] in "LN" else ()
+    return [other for other in neighbours if category_of(other) == category and other.isalnum()]
 
-def _by_class(
-    classes: Sequence[Sequence[str]], parts_of: Callable[[str], list[str]] = list
-) -> Callable[[str, Step], str]:
+
+def _by_class(class_of: ClassOf, parts_of: Callable[[str], list[str]] = list) -> Callable[[str, Step], str]:
     """Step a value as one number whose digits are its parts, each in the base of its class. Other parts stay."""
 
     def step_value(value: str, step: Step) -> str:
         parts = parts_of(value)
-        slots = [(place, members) for place, part in enumerate(parts) for members in classes if part in members]
+        slots = [(place, members) for place, part in enumerate(parts) if (members := class_of(part))]
         number = 0
         for place, members in slots:
             number = number * len(members) + members.index(parts[place])
@@ -59,8 +100,16 @@ def _by_class(
     return step_value
 
 
+def _write_date(day: datetime, layout: str, like: str) -> str | None:
+    """A day whose fields are as wide as those of another date in that layout; None if it cannot be written so."""
+    widths = [len(part) for part in re.split(r"\b", like)]
+    parts = zip(re.split(r"\b", day.strftime(layout)), widths)
+    fitted = [part.removeprefix("0") if width == 1 else part for part, width in parts]
+    return "".join(fitted) if list(map(len, fitted)) == widths else None
+
+
 def _read_date(value: str) -> tuple[datetime, str] | None:
-    for layout in _DATE_LAYOUTS:
+    for layout in _WRITTEN_DATES if " " in value else _NUMERIC_DATES:
         try:
             day = datetime.strptime(value, layout)
         except ValueError:
@@ -73,8 +122,8 @@ def _step_date(value: str, step: Step) -> str:
     day, layout = _read_date(value)
     while True:
         day = _FIRST_DAY + timedelta(step((day - _FIRST_DAY).days, (_END_DAY - _FIRST_DAY).days))
-        if _read_date(day.strftime(layout))[1] == layout:
-            return day.strftime(layout)
+        if (written := _write_date(day, layout, value)) and _read_date(written)[1] == layout:
+            return written
 
 
 def passes_luhn(number: str) -> bool:
@@ -89,6 +138,13 @@ def is_iban(value: str) -> bool:
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so that an amount after it is not taken in. Others end where they can."""
+    known = (f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+    other = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+    return f"(?=[A-Z]{{2}}[0-9])({'|'.join([*known, other])})"
+
+
 def _is_social_security_number(value: str) -> bool:
     area, group, serial = map(int, value.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
@@ -98,13 +154,21 @@ def _is_ip_address(value: str) -> bool:
     return all(str(int(octet)) == octet and int(octet) < 256 for octet in value.split("."))
 
 
+def _is_ipv6_address(value: str) -> bool:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return any(map(str.isdigit, value))
+
+
 @dataclass(frozen=True)
 class _Shape:
     """A pattern whose one group is the private part, that part's kind (None if invalid), and how to step it."""
 
     pattern: str
     kind_of: Callable[[str], str | None]
-    step_value: Callable[[str, Step], str] = _by_class(_DIGITS)
+    step_value: Callable[[str, Step], str] = _by_class(_among(string.digits))
 
 
 def _kind(name: str, is_valid: Callable[[str], bool] = bool) -> Callable[[str], str | None]:
@@ -112,29 +176,39 @@ def _kind(name: str, is_valid: Callable[[str], bool] = bool) -> Callable[[str],
 
 
 _SHAPES = (
-    _Shape(r"([\w.%+-]{1,64})@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _kind("email"), _by_class(_LETTERS_AND_DIGITS)),
+    _Shape(
+        rf"((?:{_WORD}|[.%+-]){{1,64}})@(?:[\w-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+        _kind("email", lambda value: any(len(_alphabet_of(character)) > 1 for character in value)),
+        _by_class(_alphabet_of),
+    ),
     _Shape(
         r"(?:AKIA|gh[opsu]_|sk[-_]live[-_]|xox[bp]-)([A-Za-z0-9-]{16,255})",
         _kind("secret"),
-        _by_class(_HEX_AND_OTHERS),
+        _by_class(_among(*_HEX_AND_OTHERS)),
     ),
     _Shape(
         r"(?i:(?:api|access|secret)[_-]?(?:key|token)|token|secret|password)"
         r"""["']? ?[=:] ?["']?([A-Za-z0-9+/_-]{12,255})""",
         _kind("secret", lambda value: any(map(str.isdigit, value))),
-        _by_class(_HEX_AND_OTHERS),
+        _by_class(_among(*_HEX_AND_OTHERS)),
     ),
-    _Shape(r"([A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?))", _kind("iban", is_iban)),
+    _Shape(_iban_pattern(), _kind("iban", is_iban)),
     _Shape(
         r"((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.[0-9])",
         _kind("ip_address", _is_ip_address),
-        _by_class(_OCTETS, re.compile(r"(\.)").split),
+        _by_class(_among(*_OCTETS), re.compile(r"(\.)").split),
+    ),
+    _Shape(
+        f"(?=[0-9A-Fa-f]{{4}}:)((?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{1,6}}(?::{_HEX_GROUP}){{1,6}})",
+        _kind("ip_address", _is_ipv6_address),
+        _by_class(_among(*_HEX_AND_OTHERS)),
     ),
     _Shape(
-        r"([0-9]{4}[/-][0-9]{2}[/-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})(?:T[0-9]{2})?",
+        r"([0-9]{4}[/-][0-9]{1,2}[/-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})(?:T[0-9]{2})?",
         _kind("date", _read_date),
         _step_date,
     ),
+    _Shape(f"((?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},) [0-9]{{4}})", _kind("date", _read_date), _step_date),
     _Shape(r"([0-9]{3}-[0-9]{2}-[0-9]{4})", _kind("social_security", _is_social_security_number)),
     _Shape(
         r"([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
@@ -147,7 +221,7 @@ _SHAPES = (
     ),
 )
 
-_ANY_SHAPE = re.compile(rf"(?<!\w)(?<![0-9]\.)(?:{'|'.join(shape.pattern for shape in _SHAPES)})(?!\w)")
+_ANY_SHAPE = re.compile(rf"(?<!{_WORD})(?<![0-9]\.)(?:{'|'.join(shape.pattern for shape in _SHAPES)})(?!{_WORD})")
 _MAY_HOLD_ANY = re.compile("[0-9@_-]|AKIA")
 _ADDED = "text STRING, findings ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 
@@ -182,9 +256,10 @@ def configured_key(spark: SparkSession) -> bytes:
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in each whole `text`, and add `findings`: the kind and character range of each value.
 
-    It covers cards and other long account numbers, IBANs, social security and phone numbers, IPv4 addresses,
-    numeric dates from 1900 to 2099, the part of an e-mail address before the @, and access tokens. Lengths and
-    separators stay, and no value is its own pseudonym. A value that fails its validation is left alone.
+    It covers cards and other long account numbers, IBANs, social security and phone numbers, IP addresses, dates
+    from 1900 to 2099 in digits or with English month names, the part of an e-mail address before the @, and access
+    tokens. Lengths and separators stay, and no value is its own pseudonym. A value that fails its validation is left
+    alone. Two spellings of a day share a pseudonym only if that day can be spelled both ways at the same widths.
 
     Null and empty texts stay as they are, with no findings. Repeated rows stay repeated. Other columns pass
     through, except one named `findings`. An empty table stays empty.
