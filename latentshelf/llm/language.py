@@ -113,7 +113,7 @@ def train_language_model(
     letters teach nothing. Without any labelled text the model knows no language.
     """
     rows = labelled.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().dropna().limit(n_landmarks + 1).collect())
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).limit(n_landmarks + 1).collect())
     if len(sizes) > n_landmarks:
         raise ValueError("there are more languages than landmarks")
     sample = settle(_draw(rows, sizes, max_training_rows // max(1, len(sizes))))
@@ -132,7 +132,10 @@ def train_language_model(
 
 
 def _draw(rows: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
-    """Up to `quota` distinct texts per language, each with its `place` in a random order."""
+    """Up to `quota` distinct texts per language, each with its `place` in a random order.
+
+    `sizes`, each language's estimated number of distinct texts, decides what share of them is shuffled.
+    """
     limit = F.coalesce(
         *(F.when(F.col("lang") == name, min(1.0, 1.5 * quota / size) * _DRAW_RANGE) for name, size in sizes.items()),
         F.lit(0.0),

@@ -52,6 +52,15 @@ def test_held_out_accuracy_on_the_stored_documents(spark, small_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_a_heap_of_copies_does_not_change_the_model(spark):
+    plain, heaped = (
+        train_language_model(documents(spark, rows), max_training_rows=30)
+        for rows in (LABELLED, LABELLED + LABELLED[:1] * 3_000)
+    )
+    assert heaped.languages == plain.languages
+    np.testing.assert_allclose(heaped.weights, plain.weights, atol=1e-4)
+
+
 def test_awkward_rows(spark, model):
     long_text = "12 " * 100_000 + prose(5, 20_000, "cc")
     rows = [*enumerate(ODD_TEXTS), (None, long_text), *[(50, prose(77, 8, "bb").upper())] * 2]
