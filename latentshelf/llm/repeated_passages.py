@@ -6,7 +6,8 @@ substrings, so equal windows have one anchor, and neighbouring windows mostly do
 1. Anchors are counted over the corpus. A window whose anchor no other document has cannot match.
 2. Each block of documents settles its other windows among themselves. The first of each kind goes on to the
    shard of its anchor, and neighbours travel together as one stretch of text. The windows of a hot anchor are
-   dealt by their own bytes instead, and salted if very many blocks send them.
+   dealt by their own bytes instead, and salted if very many blocks send them. Equal ones within a document,
+   which periodic text is full of, are *twins*: one travels, and the others share its verdict.
 3. Each shard takes its suffixes in document order, in batches. A batch gets a suffix array and is scanned
    against the shard's levels, and levels of equal size merge (see `suffix_levels`).
 4. Matches return to their blocks, which cut them out.
@@ -38,12 +39,16 @@ HOT_ANCHOR_DOCUMENTS = 1_000
 
 # Stretches overlap, so they outweigh their text. Anchors take turns, and only one turn's stretches are on disk.
 _TURNS = 2
+# So many windows count like a further document, so that an anchor which fills a few long texts is hot too.
+_WINDOWS_PER_COUNT = 512
 _WORD = 8
 _TILE_BYTES = 1 << 15
 _NO_WINDOW = np.uint64(0)
 _LAST_ID = np.iinfo(np.int64).max
 
-_STRETCHES = "block BIGINT, shard BIGINT, n BIGINT, starts BINARY, lengths BINARY, owners BINARY, text BINARY"
+_STRETCHES = (
+    "block BIGINT, shard BIGINT, n BIGINT, starts BINARY, lengths BINARY, owners BINARY, text BINARY, twins BINARY"
+)
 _ADDED = "n_bytes BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
 
@@ -85,7 +90,7 @@ def remove_repeated_passages(
             n_senders = math.ceil(n_senders / MAX_PARTNERS)
             salt = F.when(F.col("shard") >= n_shards, F.pmod(F.xxhash64("block", F.lit(n_senders)), F.lit(n_senders)))
             stretches = _match_in_shards(stretches, salt, min_bytes)
-        return settle(_match_in_shards(stretches, F.lit(None), min_bytes).select("block", "starts", "lengths"))
+        return settle(_match_in_shards(stretches, F.lit(None), min_bytes).drop("shard", "n", "owners", "text"))
 
     matches = reduce(DataFrame.union, map(match, range(_TURNS)))
     discard(shared)
@@ -137,10 +142,10 @@ def _row_at(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def _count_anchors(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     text, bounds = arrays.flat_bytes(docs["text"])
-    starts, _, anchors = _anchor_runs(text, bounds, width)
-    once_per_document = anchors[arrays.run_heads(anchors, _row_at(bounds, starts))]
-    firsts, counts = arrays.runs(once_per_document)
-    return once_per_document[firsts], counts
+    starts, lengths, anchors = _anchor_runs(text, bounds, width)
+    firsts, _ = arrays.runs(anchors)
+    n_documents = np.add.reduceat(arrays.run_heads(anchors, _row_at(bounds, starts)), firsts, dtype=np.int64)
+    return anchors[firsts], n_documents + np.add.reduceat(lengths, firsts) // _WINDOWS_PER_COUNT
 
 
 class _Windows(NamedTuple):
@@ -184,6 +189,7 @@ class _Windows(NamedTuple):
             "n": counts,
             **{name: arrays.to_binary(values, counts) for name, values in columns.items()},
             "text": arrays.to_binary(text, np.add.reduceat(n_bytes, heads)),
+            "twins": pa.nulls(len(heads), pa.binary()),
         })
 
 
@@ -194,6 +200,19 @@ def _window_hashes(text: np.ndarray, positions: np.ndarray, width: int) -> np.nd
     return hashes
 
 
+def _first_equal(text: np.ndarray, positions: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each window, the position of the first with its hash if their bytes are equal, and else its own."""
+    _, firsts, kinds = np.unique(hashes, return_index=True, return_inverse=True)
+    originals = positions[firsts[kinds]]
+    return np.where(prefixes_at(text, originals, width) == prefixes_at(text, positions, width), originals, positions)
+
+
+def _twin_packet(block: int, positions: np.ndarray, originals: np.ndarray) -> pa.Table:
+    """A block's note to itself of the windows that stay behind, each with the equal one that travels."""
+    pairs = np.column_stack([positions, originals])[positions != originals].astype(np.int32)
+    return pa.table({"block": [block], "shard": [-1 - block], "twins": [pairs.tobytes()]})
+
+
 def _route_stretches(
     block: int, docs: pa.RecordBatch, answers: pa.Table, width: int, turn: int, n_shards: int, hot_documents: int
 ) -> pa.Table:
@@ -210,9 +229,14 @@ def _route_stretches(
         matched = repeated_suffixes(text, positions, owners, width, SUFFIXES_PER_SHARD)
         shards = np.repeat(shard_of(anchors[chosen], n_shards).astype(np.int64), lengths[chosen])
         hot = np.repeat(counts[chosen] > hot_documents, lengths[chosen]) & ~matched
-        shards[hot] = shard_of(_window_hashes(text, positions[hot], width), n_shards).astype(np.int64) + n_shards
-        windows = _Windows(text, positions, owners, np.full(len(positions), block), positions)
-        return windows.as_stretches(shards, matched, width)
+        hashes = _window_hashes(text, positions[hot], width)
+        shards[hot] = shard_of(hashes, n_shards).astype(np.int64) + n_shards
+        originals = _first_equal(text, positions[hot], hashes, width)
+        sent = np.ones(len(positions), bool)
+        sent[hot] = originals == positions[hot]
+        windows = _Windows(text, positions, owners, np.full(len(positions), block), positions).only(sent)
+        stretches = windows.as_stretches(shards[sent], matched[sent], width)
+        return pa.concat_tables([stretches, _twin_packet(block, positions[hot], originals)], promote_options="default")
 
     parts = list(arrays.weighted_slices(lengths[shared], SUFFIXES_PER_SHARD)) or [slice(0)]
     return pa.concat_tables(route(shared[part]) for part in parts)
@@ -244,13 +268,27 @@ def _widen_to_characters(removed: np.ndarray, text: np.ndarray) -> None:
         removed[touched] = removed[touched - 1] = True
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which places lie in any of some ranges. No two ranges have the same start or the same end."""
+    steps = np.zeros(size + 1, np.int32)
+    steps[starts] += 1
+    steps[ends] -= 1
+    return np.cumsum(steps[:-1], dtype=np.int32) > 0
+
+
+def _removed_bytes(matches: pa.Table, size: int, width: int) -> np.ndarray:
+    """Which bytes of a block lie under a matched window, or under a twin of one."""
+    starts = arrays.from_binary(matches["starts"], np.int32)
+    ends = starts + arrays.from_binary(matches["lengths"], np.int32)
+    twins, originals = arrays.from_binary(matches["twins"], np.int32).reshape(-1, 2).T
+    if len(twins):
+        twins = twins[_covered(starts, ends, size)[originals]]
+    return _covered(np.append(starts, twins), np.append(ends - 1, twins) + width, size)
+
+
 def _cut_matches(_: int, docs: pa.RecordBatch, matches: pa.Table, width: int, whole_characters: bool) -> pa.Table:
     text, bounds = arrays.flat_bytes(docs["text"])
-    starts = arrays.from_binary(matches["starts"], np.int32)
-    steps = np.zeros(len(text) + 1, np.int32)
-    steps[starts] += 1
-    steps[starts + arrays.from_binary(matches["lengths"], np.int32) + (width - 1)] -= 1
-    removed = np.cumsum(steps[:-1], dtype=np.int32) > 0
+    removed = _removed_bytes(matches, len(text), width)
     if whole_characters:
         _widen_to_characters(removed, text)
 

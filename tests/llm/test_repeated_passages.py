@@ -80,6 +80,19 @@ def test_counting_and_matching_in_steps_change_nothing(spark, monkeypatch):
     assert outcome(found) == Counter(brute_force(rows))
 
 
+def test_periodic_texts_send_each_distinct_window_once(spark, monkeypatch):
+    match_in_shards, sent_bytes = repeated_passages._match_in_shards, []
+
+    def measured(stretches, *arguments):
+        sent_bytes.append(stretches.agg(F.sum(F.length("text"))).first()[0] or 0)
+        return match_in_shards(stretches, *arguments)
+
+    monkeypatch.setattr(repeated_passages, "_match_in_shards", measured)
+    rows = [(seed, f"{prose(seed, 20)} {'=-+' * 30_000} {prose(-seed, 20, 'cc')}") for seed in range(1, 9)]
+    assert outcome(remove_repeated_passages(documents(spark, rows), block_bytes=2_000)) == Counter(brute_force(rows))
+    assert 0 < sum(sent_bytes) < len(rows) * 3_000
+
+
 def test_another_match_length(spark):
     rows = awkward_rows()
     assert outcome(remove_repeated_passages(documents(spark, rows), 17)) == Counter(brute_force(rows, 17))
