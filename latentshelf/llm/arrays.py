@@ -20,6 +20,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable argsort of 64-bit hashes. A plain sort, with each place in the low bits, does nearly all of it."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    rough = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return rough[np.argsort(hashes[rough], kind="stable")]
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """True for the first row and wherever any column differs from the row before."""
     heads = np.ones(len(columns[0]), bool)

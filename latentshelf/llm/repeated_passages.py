@@ -9,7 +9,8 @@ substrings, so equal windows have one anchor, and neighbouring windows mostly do
    dealt by their own bytes instead, and salted if very many blocks send them. Equal ones within a document,
    which periodic text is full of, are *twins*: one travels, and the others share its verdict.
 3. Each shard takes its suffixes in document order, in batches. A batch gets a suffix array and is scanned
-   against the shard's levels, and levels of equal size merge (see `suffix_levels`).
+   against the shard's levels, and levels of equal size merge (see `suffix_levels`). The suffixes that start a
+   stretch go first: a match as long as the stretch settles all its windows at once.
 4. Matches return to their blocks, which cut them out.
 
 Hashes only route the work. Every match is decided on the bytes themselves.
@@ -132,7 +133,7 @@ def _anchor_runs(text: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.n
         real = anchors[starts] != _NO_WINDOW
         found.append((starts[real] + first, lengths[real], anchors[starts[real]]))
     starts, lengths, anchors = map(np.concatenate, zip(*found))
-    order = np.argsort(anchors, kind="stable")
+    order = arrays.stable_order(anchors)
     return starts[order], lengths[order], anchors[order]
 
 
@@ -148,14 +149,44 @@ def _count_anchors(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.nda
     return anchors[firsts], n_documents + np.add.reduceat(lengths, firsts) // _WINDOWS_PER_COUNT
 
 
+def _shares_anchor(text: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Which of the windows at `starts` have the same anchor as another of them."""
+    anchors, step = np.zeros(len(starts), np.uint64), math.ceil(_TILE_BYTES / width)
+    for first in range(0, len(starts), step):
+        windows = prefixes_at(text, starts[first : first + step], width)
+        anchors[first : first + step] = _window_anchors(windows.view(np.uint8), width)[::width]
+    _, kinds, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    return counts[kinds] > 1
+
+
+def _repeated_windows(
+    text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, owners: np.ndarray, width: int
+) -> np.ndarray:
+    """For stretches of `lengths` windows with one anchor each: which windows a lower document also has.
+
+    A stretch that matches whole need not be indexed further, since its lower copy has all its suffixes.
+    """
+    is_copy = np.zeros(len(starts), bool)
+    for length in np.unique(lengths[lengths <= width]).tolist():
+        alike = np.flatnonzero(lengths == length)
+        is_copy[alike] = repeated_suffixes(text, starts[alike], owners[alike], length + width - 1)
+    is_open = ~is_copy
+    is_open[~is_copy] = _shares_anchor(text, starts[~is_copy], width)
+    places = arrays.expand_ranges(starts[is_open], lengths[is_open])
+    matched = np.repeat(is_copy, lengths)
+    matched[is_open.repeat(lengths)] = repeated_suffixes(text, places, owners[is_open].repeat(lengths[is_open]), width)
+    return matched
+
+
 class _Windows(NamedTuple):
-    """Windows at some `places` of a text, each with its document and with the block and position it comes from."""
+    """Windows at some `places` of a text, each with its document, its home block and position, and its stretch."""
 
     text: np.ndarray
     places: np.ndarray
     owners: np.ndarray
     blocks: np.ndarray
     positions: np.ndarray
+    stretches: np.ndarray
 
     @classmethod
     def of(cls, stretches: pa.Table, width: int) -> "_Windows":
@@ -167,16 +198,22 @@ class _Windows(NamedTuple):
             np.repeat(arrays.from_binary(stretches["owners"], np.int64), lengths),
             np.repeat(senders(stretches), lengths),
             arrays.expand_ranges(arrays.from_binary(stretches["starts"], np.int32), lengths),
+            np.repeat(np.arange(len(lengths), dtype=np.int32), lengths),
         )
 
+    def repeated(self, width: int) -> np.ndarray:
+        """Which windows a lower document among them also has."""
+        firsts, lengths = arrays.runs(self.stretches)
+        return _repeated_windows(self.text, self.places[firsts], lengths, self.owners[firsts], width)
+
     def only(self, chosen: np.ndarray) -> "_Windows":
         """Some of the windows."""
-        return _Windows(self.text, *(column[chosen] for column in self[1:]))
+        return self if chosen.all() else _Windows(self.text, *(column[chosen] for column in self[1:]))
 
     def as_stretches(self, shards: np.ndarray | int, matched: np.ndarray | bool, width: int) -> pa.Table:
         """Runs of neighbouring windows, a packet per shard and block. Matches get a negative shard and no text."""
         shards, steps = np.where(matched, -1 - self.blocks, shards), np.arange(len(self.places))
-        firsts, sizes = arrays.runs(self.places - steps, self.positions - steps, self.blocks, shards)
+        firsts, sizes = arrays.runs(self.stretches, self.places - steps, shards)
         order = np.lexsort([self.blocks[firsts], shards[firsts]])
         firsts, sizes = firsts[order], sizes[order].astype(np.int32)
         heads, counts = arrays.runs(shards[firsts], self.blocks[firsts])
@@ -226,7 +263,9 @@ def _route_stretches(
     def route(chosen: np.ndarray) -> pa.Table:
         positions = arrays.expand_ranges(starts[chosen], lengths[chosen])
         owners = np.repeat(ids[_row_at(bounds, starts[chosen])], lengths[chosen])
-        matched = repeated_suffixes(text, positions, owners, width, SUFFIXES_PER_SHARD)
+        numbers = np.repeat(chosen.astype(np.int32), lengths[chosen])
+        windows = _Windows(text, positions, owners, np.full(len(positions), block), positions, numbers)
+        matched = windows.repeated(width)
         shards = np.repeat(shard_of(anchors[chosen], n_shards).astype(np.int64), lengths[chosen])
         hot = np.repeat(counts[chosen] > hot_documents, lengths[chosen]) & ~matched
         hashes = _window_hashes(text, positions[hot], width)
@@ -234,8 +273,7 @@ def _route_stretches(
         originals = _first_equal(text, positions[hot], hashes, width)
         sent = np.ones(len(positions), bool)
         sent[hot] = originals == positions[hot]
-        windows = _Windows(text, positions, owners, np.full(len(positions), block), positions).only(sent)
-        stretches = windows.as_stretches(shards[sent], matched[sent], width)
+        stretches = windows.only(sent).as_stretches(shards[sent], matched[sent], width)
         return pa.concat_tables([stretches, _twin_packet(block, positions[hot], originals)], promote_options="default")
 
     parts = list(arrays.weighted_slices(lengths[shared], SUFFIXES_PER_SHARD)) or [slice(0)]
@@ -253,7 +291,7 @@ def _match_in_shards(stretches: DataFrame, salt: Column, width: int) -> DataFram
         if shard < 0:
             return received.drop_columns("salt")
         windows = _Windows.of(received, width)
-        matched = repeated_suffixes(windows.text, windows.places, windows.owners, width)
+        matched = windows.repeated(width)
         if received["salt"][0].is_valid:
             return windows.as_stretches(shard, matched, width)
         return windows.only(matched).as_stretches(shard, True, width)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from latentshelf.llm import blocks, queries, repeated_passages
+from latentshelf.llm import arrays, blocks, queries, repeated_passages
 from latentshelf.llm.repeated_passages import remove_repeated_passages
 from latentshelf.llm.suffix_levels import SuffixLevels, repeated_suffixes
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored_rows
@@ -126,6 +126,12 @@ def test_an_empty_table_and_one_without_text(spark):
     assert outcome(remove_repeated_passages(documents(spark, [(1, None)]))) == {(1, 0, 0, (), b""): 1}
 
 
+def test_hashes_that_differ_only_in_low_bits_are_ordered_stably():
+    draw = np.random.default_rng(2)
+    hashes = draw.integers(0, 4, 500, np.uint64) << np.uint64(62) | draw.integers(0, 40, 500, np.uint64)
+    assert list(arrays.stable_order(hashes)) == list(np.argsort(hashes, kind="stable"))
+
+
 def test_levels_follow_the_binary_digits_of_the_batch_count():
     text = np.random.default_rng(1).integers(0, 256, 2_000, np.uint8)
     family = SuffixLevels(16)
