@@ -11,9 +11,10 @@ import math
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ _IBAN_COUNTRIES = {
 }
 
 _NUMERIC_DATES = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d-%m-%Y", "%m-%d-%Y")
-_WRITTEN_DATES = ("%d %B %Y", "%d %b %Y", "%B %d, %Y", "%b %d, %Y")
+_WRITTEN_DATES = ("%d %B %Y", "%d %b %Y", "%B %d, %Y", "%b %d, %Y", "%B %d %Y", "%b %d %Y")
 _FIRST_DAY, _END_DAY = datetime(1900, 1, 1), datetime(2100, 1, 1)
 
 # Moves a number below some size to its neighbour on the keyed cycle.
@@ -139,10 +140,14 @@ def is_iban(value: str) -> bool:
 
 
 def _iban_pattern() -> str:
-    """An IBAN ends at its country's length, so that an amount after it is not taken in. Others end where they can."""
+    """An IBAN ends at its country's length, so that an amount after it is not taken in.
+
+    That of another country ends where it can, but a code before four groups of digits is the label of a card.
+    """
     known = (f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
-    other = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
-    return f"(?=[A-Z]{{2}}[0-9])({'|'.join([*known, other])})"
+    other_country = f"(?!{'|'.join(_IBAN_COUNTRIES.values())})[A-Z]{{2}}"
+    rest = "[0-9]{2}(?!(?: [0-9]{4}){4}(?! [0-9]))(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+    return f"(?=[A-Z]{{2}}[0-9])({'|'.join([*known, other_country + rest])})"
 
 
 def _is_social_security_number(value: str) -> bool:
@@ -208,10 +213,10 @@ _SHAPES = (
         _kind("date", _read_date),
         _step_date,
     ),
-    _Shape(f"((?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},) [0-9]{{4}})", _kind("date", _read_date), _step_date),
+    _Shape(f"((?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},?) [0-9]{{4}})", _kind("date", _read_date), _step_date),
     _Shape(r"([0-9]{3}-[0-9]{2}-[0-9]{4})", _kind("social_security", _is_social_security_number)),
     _Shape(
-        r"([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
+        r"([0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})",
         lambda value: "card" if passes_luhn(value) else "account",
     ),
     _Shape(r"(?:\+[0-9][ .-]?)?((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})", _kind("phone")),
@@ -221,28 +226,68 @@ _SHAPES = (
     ),
 )
 
-_ANY_SHAPE = re.compile(rf"(?<!{_WORD})(?<![0-9]\.)(?:{'|'.join(shape.pattern for shape in _SHAPES)})(?!{_WORD})")
+
+def _standing_alone(pattern: str) -> re.Pattern:
+    return re.compile(rf"(?<!{_WORD})(?<![0-9]\.)(?:{pattern})(?!{_WORD})")
+
+
+_EACH_SHAPE = [(shape, _standing_alone(shape.pattern)) for shape in _SHAPES]
+_ANY_SHAPE = _standing_alone("|".join(shape.pattern for shape in _SHAPES))
 _MAY_HOLD_ANY = re.compile("[0-9@_-]|AKIA")
 _ADDED = "text STRING, findings ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 
 
+class _Reading(NamedTuple):
+    """A stretch of a text, taken as a value of one shape."""
+
+    shape: _Shape
+    match: re.Match
+
+    def kind_with(self, value: str, start: int) -> str | None:
+        """The kind that it has once `value` is written over the text from `start`."""
+        written, own = dict(enumerate(value, start)), enumerate(self.match[1], self.match.start(1))
+        return self.shape.kind_of("".join(written.get(place, character) for place, character in own))
+
+
+def _readings(text: str, start: int) -> Iterator[_Reading]:
+    """Every shape that fits at `start`, each also without its last words, which may belong to what follows."""
+    for shape, pattern in _EACH_SHAPE:
+        end = len(text)
+        while end > start and (match := pattern.match(text, start, end)):
+            yield _Reading(shape, match)
+            end = text.rfind(" ", start, match.end())
+
+
+def _valid_readings(text: str) -> Iterator[tuple[str, _Reading, list[_Reading]]]:
+    """From left to right, each value's kind and reading, and the invalid lookalikes that reach into it."""
+    place, lookalikes = 0, []
+    while candidate := _ANY_SHAPE.search(text, place):
+        place = candidate.start() + 1
+        lookalikes = [other for other in lookalikes if other.match.end() >= place]
+        for reading in _readings(text, candidate.start()):
+            if kind := reading.shape.kind_of(reading.match[1]):
+                yield kind, reading, lookalikes
+                place = reading.match.end()
+                break
+            lookalikes.append(reading)
+
+
 def substitute(text: str, key: bytes, direction: int = 1) -> tuple[str, list[tuple[str, int, int]]]:
-    """A text with its personal data replaced, and (kind, start, end) of each value. Direction -1 undoes it."""
-    findings = []
-
-    def replace(match: re.Match) -> str:
-        shape, value = _SHAPES[match.lastindex - 1], match[match.lastindex]
-        kind = shape.kind_of(value)
-        if kind is None:
-            return match[0]
+    """A text with its personal data replaced, and (kind, start, end) of each value. Direction -1 undoes it.
+
+    A pseudonym that would make a lookalike around it valid is passed over, so that the result is read the same way.
+    """
+    pieces, findings, end = [], [], 0
+    for kind, (shape, match), lookalikes in _valid_readings(text) if _MAY_HOLD_ANY.search(text) else ():
+        value, start = match[1], match.start(1)
         while True:
             value = shape.step_value(value, lambda number, size: Permutation(key, kind, size).step(number, direction))
-            if shape.kind_of(value) == kind:
-                start, end = match.span(match.lastindex)
-                findings.append((kind, start, end))
-                return text[match.start() : start] + value + text[end : match.end()]
-
-    return _ANY_SHAPE.sub(replace, text) if _MAY_HOLD_ANY.search(text) else text, findings
+            if shape.kind_of(value) == kind and not any(other.kind_with(value, start) for other in lookalikes):
+                break
+        pieces += [text[end:start], value]
+        end = match.end(1)
+        findings.append((kind, start, end))
+    return "".join([*pieces, text[end:]]), findings
 
 
 def configured_key(spark: SparkSession) -> bytes:
@@ -258,8 +303,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     It covers cards and other long account numbers, IBANs, social security and phone numbers, IP addresses, dates
     from 1900 to 2099 in digits or with English month names, the part of an e-mail address before the @, and access
-    tokens. Lengths and separators stay, and no value is its own pseudonym. A value that fails its validation is left
-    alone. Two spellings of a day share a pseudonym only if that day can be spelled both ways at the same widths.
+    tokens. Lengths and separators stay, and no value is its own pseudonym. What fails its validation is left
+    alone, except for valid values inside it. Two spellings of a day share a pseudonym only if that day can be spelled
+    both ways at the same widths. A number inside a mistyped IBAN gets another pseudonym if its own would mend the IBAN.
 
     Null and empty texts stay as they are, with no findings. Repeated rows stay repeated. Other columns pass
     through, except one named `findings`. An empty table stays empty.
