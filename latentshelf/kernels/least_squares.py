@@ -1,6 +1,7 @@
 """One ridge regression per user or book of a block, for each of several models.
 
-A block has `terms`, one per entity and partner, and the vectors of those partners, one per model.
+A block has `terms`, one per entity and partner, and the vectors of those partners, one per model. A term names
+the `partner_block` in which the other side keeps it, so each solution comes with the `blocks` that need it next.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from latentshelf.kernels.arrays import tiles, to_matrix, to_vectors
+from latentshelf.kernels.arrays import tiles, to_lists, to_matrix, to_vectors
 from latentshelf.kernels.nonnegative import solve_from_rows, solve_from_systems
 
 # Histories whose lengths differ by less than this factor are padded to one length and solved together.
@@ -32,11 +33,19 @@ class _Histories(NamedTuple):
     entity_id: np.ndarray
     n_ratings: np.ndarray
     squares: np.ndarray
+    blocks: pa.ListArray
     partner_rows: np.ndarray
     scales: np.ndarray
     targets: np.ndarray
 
 
+def _distinct_per_run(numbers: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """The distinct 32-bit numbers in each of the runs of these lengths."""
+    pairs = np.sort(np.repeat(np.arange(len(lengths)), lengths) << 32 | numbers.astype(np.uint32))
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
+    return to_lists(np.bincount(pairs >> 32), pairs.astype(np.int32))
+
+
 def _group_by_length(terms: pa.Table, rank: int) -> Iterator[_Histories]:
     terms = terms.take(np.lexsort([terms["partner_id"].to_numpy(), terms["entity_id"].to_numpy()]))
     entities, starts, lengths = np.unique(terms["entity_id"].to_numpy(), return_index=True, return_counts=True)
@@ -44,6 +53,7 @@ def _group_by_length(terms: pa.Table, rank: int) -> Iterator[_Histories]:
     n_ratings, squares = (np.add.reduceat(terms[name].to_numpy(), starts) for name in ("n", "square"))
     scales = np.sqrt(terms["weight"].to_numpy())
     targets = terms["target"].to_numpy() / scales
+    blocks = _distinct_per_run(terms["partner_block"].to_numpy(), lengths)
 
     bands = np.ceil(np.log(lengths) / np.log(_LENGTH_STEP))
     for band in np.unique(bands):
@@ -52,7 +62,7 @@ def _group_by_length(terms: pa.Table, rank: int) -> Iterator[_Histories]:
             is_real = places < lengths[group, None]
             rows = starts[group, None] + places * is_real
             padded = partner_rows[rows], scales[rows] * is_real, targets[rows] * is_real
-            yield _Histories(entities[group], n_ratings[group], squares[group], *padded)
+            yield _Histories(entities[group], n_ratings[group], squares[group], blocks.take(group), *padded)
 
 
 def _by_model(vectors: pa.Table, key: str) -> Iterator[tuple[int, pa.Table]]:
@@ -84,19 +94,20 @@ def _solve_grams(grams: np.ndarray, moments: np.ndarray, ridges: np.ndarray, pro
 
 def _solutions(
     model_no: int,
-    entities: tuple[np.ndarray, np.ndarray, np.ndarray],
+    entities: tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray],
     best: np.ndarray,
     moments: np.ndarray,
     partner_squares: np.ndarray,
     reg_param: float,
 ) -> pa.RecordBatch:
     """At its optimum x, an entity's whole loss is its sum of squared ratings less x'Y'r."""
-    entity_id, n_ratings, squares = entities
+    entity_id, n_ratings, squares, blocks = entities
     penalty = reg_param * n_ratings * np.einsum("ni,ni->n", best, best)
     return pa.record_batch({
         "entity_id": entity_id,
         "model_no": np.full(len(best), model_no, np.int32),
         "n_ratings": n_ratings,
+        "blocks": blocks,
         "features": to_vectors(best),
         "squared_error": np.maximum(squares - np.einsum("ni,ni->n", best, moments) - penalty, 0),
         "penalty": penalty,
@@ -113,7 +124,7 @@ def solve_block(terms: pa.Table, partners: pa.Table, problem: Problem) -> Iterat
             best = solve_from_rows(rows, group.targets, reg_param * group.n_ratings)
         else:
             best = _solve_grams(rows.transpose(0, 2, 1) @ rows, moments, reg_param * group.n_ratings, problem)
-        yield _solutions(model_no, group[:3], best, moments, np.einsum("nri,nri->n", rows, rows), reg_param)
+        yield _solutions(model_no, group[:4], best, moments, np.einsum("nri,nri->n", rows, rows), reg_param)
 
 
 def equation_shares(terms: pa.Table, partners: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -123,6 +134,7 @@ def equation_shares(terms: pa.Table, partners: pa.Table) -> Iterator[pa.RecordBa
             "entity_id": group.entity_id,
             "model_no": np.full(len(rows), model_no, np.int32),
             "n_ratings": group.n_ratings,
+            "blocks": group.blocks,
             "squares": group.squares,
             "moments": to_vectors(moments),
             "gram": to_vectors((rows.transpose(0, 2, 1) @ rows).reshape(len(rows), -1)),
@@ -134,6 +146,7 @@ def add_shares(shares: pa.Table) -> pa.Table:
     return pa.table({
         **{name: shares[name][:1] for name in ("entity_id", "model_no")},
         **{name: shares[name].to_numpy().sum(keepdims=True) for name in ("n_ratings", "squares")},
+        "blocks": to_vectors(np.unique(pc.list_flatten(shares["blocks"]))[None]),
         **{name: to_vectors(to_matrix(shares[name]).sum(axis=0, keepdims=True)) for name in ("moments", "gram")},
     })
 
@@ -146,7 +159,7 @@ def solve_shares(shares: pa.Table, problem: Problem) -> pa.Table:
     n_ratings, squares = (whole[name].to_numpy() for name in ("n_ratings", "squares"))
     reg_param = problem.reg_params[model_no]
     best = _solve_grams(grams, moments, reg_param * n_ratings, problem)
-    entity = shares["entity_id"].to_numpy()[:1], n_ratings, squares
+    entity = shares["entity_id"].to_numpy()[:1], n_ratings, squares, whole["blocks"].combine_chunks()
     return pa.table(_solutions(model_no, entity, best, moments, np.einsum("nii->n", grams), reg_param))
 
 

@@ -5,18 +5,19 @@ refreshing a stored model and fitting a grid in one go all need the step itself.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentshelf.functions.columns import total
 from latentshelf.kernels.least_squares import Problem, add_shares, equation_shares, solve_block, solve_shares
-from latentshelf.operators.blocks import LinkedBlocks
+from latentshelf.operators.blocks import Blocks
 from latentshelf.operators.joins import lookup
-from latentshelf.session import task_count
+from latentshelf.session import concurrently, task_count
 from latentshelf.sources.schemas import PAIR
 from latentshelf.sources.storage import materialize
 
@@ -24,7 +25,7 @@ TERMS_PER_BLOCK = 500_000
 MIN_TERMS_PER_BLOCK = 5_000
 SHARES_PER_SUM = 64
 
-_ENTITY = "entity_id BIGINT, model_no INT, n_ratings BIGINT"
+_ENTITY = "entity_id BIGINT, model_no INT, n_ratings BIGINT, blocks ARRAY<INT>"
 _SOLUTIONS = f"{_ENTITY}, features ARRAY<DOUBLE>, squared_error DOUBLE, penalty DOUBLE, partner_penalty DOUBLE"
 _SHARES = f"{_ENTITY}, squares DOUBLE, moments ARRAY<DOUBLE>, gram ARRAY<DOUBLE>"
 
@@ -51,58 +52,96 @@ def implicit_terms(strengths: DataFrame, alpha: float) -> DataFrame:
     )
 
 
-def term_blocks(
-    rows: DataFrame,
-    n_rows: int,
-    keys: Sequence[Column | str],
-    links: Column | str,
-    n_models: int = 1,
-    rows_per_block: int = TERMS_PER_BLOCK,
-) -> LinkedBlocks:
-    """Hash rows by `keys` into enough blocks to bound their size and to use the cores.
+class BlockCounts(NamedTuple):
+    """How many blocks some rows are cut into, and in how many lanes of models each block is worked on."""
+
+    n_blocks: int
+    n_lanes: int
+
+
+def block_counts(spark: SparkSession, n_rows: int, n_models: int, rows_per_block: int = TERMS_PER_BLOCK) -> BlockCounts:
+    """Enough blocks to bound their size and to use the cores.
 
     Spare cores go to lanes of models first, because a further block needs its own copy of the vectors.
     """
-    n_tasks = task_count(rows.sparkSession, n_rows * n_models, MIN_TERMS_PER_BLOCK, rows_per_block * n_models)
+    n_tasks = task_count(spark, n_rows * n_models, MIN_TERMS_PER_BLOCK, rows_per_block * n_models)
     n_lanes = min(n_models, n_tasks // max(1, math.ceil(n_rows / rows_per_block)))
-    n_blocks = n_tasks // n_lanes
-    return LinkedBlocks(rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(n_blocks))), n_blocks, links, n_lanes)
+    return BlockCounts(n_tasks // n_lanes, n_lanes)
 
 
-class SideSolver:
-    """Solves for the vectors of all users or all books of some `terms`, again and again.
-
-    An entity's terms normally lie in one block and are solved there. One with more than an eighth of a
-    block is salted over several; each sends its share of the normal equations, and those are summed in steps.
-    The terms are read more than once, and so are the partners if the solver `is_salted`.
-    """
+class _Layout:
+    """Where one side keeps its terms. Whole histories lie in blocks 0, 1, ... and salted ones in blocks -1, -2, ..."""
 
-    def __init__(self, terms: DataFrame, side: str, terms_per_block: int = TERMS_PER_BLOCK, n_models: int = 1):
-        self.key = f"{side}_id"
-        self._partner_key = "book_id" if side == "user" else "user_id"
-        terms = terms.withColumnsRenamed({self.key: "entity_id", self._partner_key: "partner_id"})
+    def __init__(self, terms: DataFrame, side: str, terms_per_block: int, n_models: int):
+        self.key, self.partner_key = PAIR if side == "user" else reversed(PAIR)
         part_size = math.ceil(terms_per_block / 8)
-        sizes = terms.groupBy("entity_id").count().withColumn("n_parts", F.ceil(F.col("count") / part_size))
+        sizes = terms.groupBy(self.key).count().withColumn("n_parts", F.ceil(F.col("count") / part_size))
         is_heavy = F.col("n_parts") > 1
-        n_light, n_heavy, self._most_parts = sizes.agg(
+        n_light, n_heavy, self.most_parts = sizes.agg(
             total("count", ~is_heavy), total("count", is_heavy), F.max("n_parts")
         ).first()
         self.n_terms = n_light + n_heavy
+        self.light = block_counts(terms.sparkSession, n_light, n_models, terms_per_block)
+        self.heavy = block_counts(terms.sparkSession, n_heavy, n_models, terms_per_block) if n_heavy else None
+        self._heavy_entities = materialize(sizes.where(is_heavy).drop("count")) if n_heavy else None
+
+    def place(self, terms: DataFrame, name: str) -> DataFrame:
+        """Add each term's block, as a column of this name."""
+        block = F.pmod(F.xxhash64(self.key), F.lit(self.light.n_blocks))
+        if not self.heavy:
+            return terms.withColumn(name, block.cast("int"))
+        part = F.pmod(F.xxhash64(self.partner_key), "n_parts")
+        salted = -1 - F.pmod(F.xxhash64(self.key, part), F.lit(self.heavy.n_blocks))
+        block = F.when(F.isnull("n_parts"), block).otherwise(salted)
+        return lookup(terms, self._heavy_entities, self.key, "left").withColumn(name, block.cast("int")).drop("n_parts")
+
+
+class SideSolver:
+    """Solves for the vectors of all users or all books of some terms, again and again.
+
+    An entity's terms normally lie in one block and are solved there. One with more than an eighth of a
+    block is salted over several; each sends its share of the normal equations, and those are summed in steps.
+    The terms are read more than once, and so are the partners if the solver `is_salted`.
+
+    `addresses` has a row per partner, with the `blocks` that need its vector. No block is listed twice, however
+    many terms the partner has.
+    """
 
-        in_blocks = partial(term_blocks, links="partner_id", n_models=n_models, rows_per_block=terms_per_block)
-        self.is_salted, self._heavy = n_heavy > 0, None
-        if self.is_salted:
-            heavy = materialize(sizes.where(is_heavy))
-            part = F.pmod(F.xxhash64("partner_id"), "n_parts")
-            self._heavy = in_blocks(lookup(terms, heavy, "entity_id"), n_heavy, ["entity_id", part])
-            terms = lookup(terms, heavy, "entity_id", "anti")
-        self._light = in_blocks(terms, n_light, ["entity_id"])
+    def __init__(self, terms: DataFrame, layout: _Layout, partner_layout: _Layout | None = None):
+        self.key, self.n_terms, self.is_salted, self._layout = layout.key, layout.n_terms, bool(layout.heavy), layout
+        terms = layout.place(terms, "block")
+        self.addresses = terms.groupBy(layout.partner_key).agg(F.collect_set("block").alias("blocks"))
+        if partner_layout:
+            terms = partner_layout.place(terms, "partner_block")
+        else:
+            terms = terms.withColumn("partner_block", F.lit(0))
+        terms = terms.withColumnsRenamed({layout.key: "entity_id", layout.partner_key: "partner_id"})
+        self._light = Blocks(terms.where("block >= 0"), *layout.light)
+        self._heavy = layout.heavy and Blocks(_in_salted_blocks(terms), *layout.heavy)
+
+    @classmethod
+    def of(cls, terms: DataFrame, side: str, terms_per_block: int = TERMS_PER_BLOCK, n_models: int = 1) -> "SideSolver":
+        """The solver of the `user` or the `book` side alone."""
+        return cls(terms, _Layout(terms, side, terms_per_block, n_models))
+
+    @classmethod
+    def pair(
+        cls, terms: DataFrame, terms_per_block: int = TERMS_PER_BLOCK, n_models: int = 1
+    ) -> tuple["SideSolver", "SideSolver"]:
+        """The users' and the books' solver, each of which addresses its solutions to the other's blocks."""
+        layouts = (partial(_Layout, terms, side, terms_per_block, n_models) for side in ("user", "book"))
+        of_users, of_books = concurrently(terms.sparkSession, *layouts)
+        return cls(terms, of_users, of_books), cls(terms, of_books, of_users)
 
     @contextmanager
     def kept_in_place(self) -> Iterator[None]:
         """Keep the terms where they are for repeated solves, so that only vectors are shuffled."""
-        with self._light.kept_in_place(), self._heavy.kept_in_place() if self._heavy else nullcontext():
-            yield
+        self.addresses.persist()
+        try:
+            with self._light.kept_in_place(), self._heavy.kept_in_place() if self._heavy else nullcontext():
+                yield
+        finally:
+            self.addresses.unpersist()
 
     def solve(self, partners: DataFrame, reg_param: float) -> DataFrame:
         """Each entity's non-negative vector of least `squared_error` + `penalty`, given every partner's.
@@ -114,12 +153,24 @@ class SideSolver:
 
     def solve_many(self, partners: DataFrame, problem: Problem) -> DataFrame:
         """The same for any `problem`, and for several models at once, told apart by `model_no` from 0."""
+        key = self._layout.partner_key
+        addressed = partners.select(key, "model_no", "features").join(self.addresses, key)
+        return self.solve_addressed(addressed, problem).drop("blocks")
+
+    def solve_addressed(self, partners: DataFrame, problem: Problem) -> DataFrame:
+        """The same for partners that name their `blocks`, with one shuffle and no join.
+
+        The solutions of one solver of a `pair` are such partners for the other.
+        """
         if min(problem.reg_params) <= 0:
             raise ValueError(f"solutions are only unique for a positive reg_param, not {min(problem.reg_params)}")
-        partners = partners.selectExpr(f"{self._partner_key} AS partner_id", "model_no", "features")
-        solutions = self._light.apply(partners, partial(solve_block, problem=problem), _SOLUTIONS, "model_no")
+        key = self._layout.partner_key
+        sent = partners.selectExpr(f"{key} AS partner_id", "model_no", "features", "explode(blocks) AS block")
+        to_light = sent.where("block >= 0") if self._heavy else sent
+        solutions = self._light.apply(to_light, partial(solve_block, problem=problem), _SOLUTIONS, "model_no")
         if self._heavy:
-            shares, n_shares = self._heavy.apply(partners, equation_shares, _SHARES, "model_no"), self._most_parts
+            shares = self._heavy.apply(_in_salted_blocks(sent), equation_shares, _SHARES, "model_no")
+            n_shares = self._layout.most_parts
             while n_shares > SHARES_PER_SUM:
                 n_shares = math.ceil(n_shares / SHARES_PER_SUM)
                 dealt = shares.withColumn("part", F.pmod(F.xxhash64("moments"), F.lit(n_shares)))
@@ -127,3 +178,8 @@ class SideSolver:
             by_entity = shares.groupBy("entity_id", "model_no")
             solutions = solutions.union(by_entity.applyInArrow(lambda parts: solve_shares(parts, problem), _SOLUTIONS))
         return solutions.withColumnRenamed("entity_id", self.key)
+
+
+def _in_salted_blocks(rows: DataFrame) -> DataFrame:
+    """The rows of blocks -1, -2, ..., renumbered from 0."""
+    return rows.where("block < 0").withColumn("block", -1 - F.col("block"))

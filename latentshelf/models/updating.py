@@ -11,7 +11,6 @@ from latentshelf.functions.vectors import dot
 from latentshelf.models.factors import FactorModel
 from latentshelf.models.least_squares import SideSolver, explicit_terms
 from latentshelf.operators.joins import complete, lookup
-from latentshelf.session import concurrently
 from latentshelf.sources.storage import Workspace, materialize
 from latentshelf.sources.tables import literal_rows
 
@@ -20,7 +19,7 @@ def fold_in(model: FactorModel, ratings: DataFrame, reg_param: float = defaults.
     """(user_id, n_ratings, features, loss) for the users whom the model lacks, from its book vectors."""
     of_new_users = lookup(explicit_terms(ratings), model.users, "user_id", "anti")
     terms = materialize(lookup(of_new_users, model.books, "book_id", "semi"))
-    solved = SideSolver(terms, "user").solve(model.books, reg_param)
+    solved = SideSolver.of(terms, "user").solve(model.books, reg_param)
     return solved.select("user_id", "n_ratings", "features", (F.col("squared_error") + F.col("penalty")).alias("loss"))
 
 
@@ -44,9 +43,7 @@ def refresh(
     terms = materialize(
         lookup(lookup(explicit_terms(ratings), model.users, "user_id", "semi"), model.books, "book_id", "semi")
     )
-    user_solver, book_solver = concurrently(
-        workspace.spark, lambda: SideSolver(terms, "user"), lambda: SideSolver(terms, "book")
-    )
+    user_solver, book_solver = SideSolver.pair(terms)
     inputs = {**inputs, "reg_param": reg_param}
     users, swept = model.users, []
     with user_solver.kept_in_place(), book_solver.kept_in_place():

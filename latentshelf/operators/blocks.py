@@ -24,59 +24,66 @@ def _into_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
 class Blocks:
     """Rows cut by their `block`, from 0 to `n_blocks` - 1, into tasks of their own.
 
-    The caller keeps blocks small enough to fit in memory.
+    The caller keeps blocks small enough to fit in memory. With `n_lanes`, every block exists that many times, so
+    that it can work on different sets of other rows side by side.
     """
 
-    def __init__(self, rows: DataFrame, n_blocks: int):
-        self.rows, self.n_blocks = _into_blocks(rows, n_blocks), n_blocks
+    def __init__(self, rows: DataFrame, n_blocks: int, n_lanes: int = 1):
+        if n_lanes > 1:
+            lanes = F.expr(f"explode(sequence(block * {n_lanes}, (block + 1) * {n_lanes} - 1))")
+            rows = rows.withColumn("block", lanes)
+        self._n_lanes, self.n_tasks = n_lanes, n_blocks * n_lanes
+        self._rows = _into_blocks(rows, self.n_tasks).sortWithinPartitions("block")
 
-    def apply(self, others: DataFrame, kernel: BlockKernel, schema: StructType | str) -> DataFrame:
-        """Run `kernel` on each block's rows and the `others` that name the same block."""
+    def apply(self, others: DataFrame, kernel: BlockKernel, schema: StructType | str, lane: str = "0") -> DataFrame:
+        """Run `kernel` on each block's rows and the `others` that name the same block and are in one `lane`."""
 
         def run(own_rows, other_rows):
             if not (len(own_rows) and len(other_rows)):
                 return pa.table({})
             return pa.Table.from_batches(list(kernel(own_rows, other_rows)))
 
-        other_blocks = _into_blocks(others, self.n_blocks).groupBy("block")
-        return self.rows.groupBy("block").cogroup(other_blocks).applyInArrow(run, schema)
+        if self._n_lanes > 1:
+            others = others.withColumn("block", F.expr(f"block * {self._n_lanes} + {lane} % {self._n_lanes}"))
+        other_blocks = _into_blocks(others, self.n_tasks).groupBy("block")
+        return self._rows.groupBy("block").cogroup(other_blocks).applyInArrow(run, schema)
+
+    @contextmanager
+    def kept_in_place(self) -> Iterator[None]:
+        """Cache the blocks for a loop, which then shuffles only the other rows. A lost block is computed again."""
+        self._rows.persist()
+        try:
+            yield
+        finally:
+            self._rows.unpersist()
 
 
 class LinkedBlocks:
     """Blocks whose rows refer to changing values, such as the vectors of the books that users rated.
 
-    `links` yields the keys that a row refers to, under the names that the values have for them. With
-    `n_lanes`, every block exists that many times, and different sets of values are worked on side by side.
-    A key is needed at most once per block, so even the hottest one joins few rows.
+    `links` yields the keys that a row refers to, under the names that the values have for them. A key is needed
+    at most once per block, so even the hottest one joins few rows.
     """
 
     def __init__(self, rows: DataFrame, n_blocks: int, links: Column | str, n_lanes: int = 1):
         self._needs = materialize(rows.select(links, "block").distinct())
-        self._n_lanes = n_lanes
-        lanes = F.expr(f"explode(sequence(block * {n_lanes}, (block + 1) * {n_lanes} - 1))")
-        self._blocks = Blocks(rows.withColumn("block", lanes), n_blocks * n_lanes)
+        self._blocks = Blocks(rows, n_blocks, n_lanes)
 
     def apply(self, values: DataFrame, kernel: BlockKernel, schema: str, lane: str = "0") -> DataFrame:
         """Send each value once to every block that refers to it, in its `lane`, and run `kernel` there."""
-        sent = self._needs.join(values, self._needs.columns[:-1])
-        in_lane = F.expr(f"block * {self._n_lanes} + {lane} % {self._n_lanes}")
-        return self._blocks.apply(sent.withColumn("block", in_lane), kernel, schema)
+        return self._blocks.apply(self._needs.join(values, self._needs.columns[:-1]), kernel, schema, lane)
 
     @contextmanager
     def kept_in_place(self) -> Iterator[None]:
-        """Cache the blocks and their needs for a loop, which then shuffles only values, and free both after it.
-
-        A lost partition is simply computed again.
-        """
+        """Cache the blocks and their needs for a loop, and free both after it."""
         written, keys = self._needs, self._needs.columns[:-1]
         n_partitions = int(written.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        placed = written.repartition(min(n_partitions, self._blocks.n_blocks), *keys)
+        placed = written.repartition(min(n_partitions, self._blocks.n_tasks), *keys)
         self._needs = placed.sortWithinPartitions(*keys).persist()
-        self._blocks.rows.persist()
         try:
-            yield
+            with self._blocks.kept_in_place():
+                yield
         finally:
-            self._blocks.rows.unpersist()
             self._needs.unpersist()
             discard(written)
 

@@ -128,7 +128,7 @@ def test_a_batch_fits_each_cell_as_well_as_mllib_does(spark, small_dir):
 def test_small_blocks_and_a_salted_bulk_account_give_the_same_model(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(least_squares, "SHARES_PER_SUM", 2)
     rows, ratings = rating_rows(tiny_dir), DataFolder(spark, tiny_dir).training_ratings()
-    assert SideSolver(explicit_terms(ratings), "user", 150).is_salted
+    assert SideSolver.of(explicit_terms(ratings), "user", 150).is_salted
     whole, salted = (fit_als(ratings, AlsSettings(5, iterations=3), terms_per_block=size) for size in (100_000, 150))
     users, books = vectors_by_id(salted.users), vectors_by_id(salted.books)
     assert dict(salted.users.drop("features").collect()) == Counter(user for user, _, _ in rows)
@@ -137,6 +137,24 @@ def test_small_blocks_and_a_salted_bulk_account_give_the_same_model(spark, tiny_
     assert_same_vectors(books, vectors_by_id(whole.books))
 
 
+def test_solutions_name_exactly_the_blocks_that_need_them_even_if_both_sides_are_salted(spark):
+    rows = [(user, book, 3) for user in range(40) for book in range(40) if user * book % 13 == 0]
+    user_solver, book_solver = SideSolver.pair(materialize(explicit_terms(literal_rows(spark, rows, TRIPLES))), 64)
+    assert user_solver.is_salted and book_solver.is_salted
+    users = book_solver.addresses.withColumns({"model_no": F.lit(0), "features": F.array(F.lit(1.0))})
+    books = book_solver.solve_addressed(users, Problem([REG_PARAM]))
+    named, needed = (table.select("book_id", F.sort_array("blocks")) for table in (books, user_solver.addresses))
+    assert dict(named.collect()) == dict(needed.collect())
+
+
+def test_a_sweep_joins_nothing(spark):
+    user_solver, book_solver = SideSolver.pair(materialize(explicit_terms(literal_rows(spark, [(1, 2, 3)], TRIPLES))))
+    users = book_solver.addresses.withColumns({"model_no": F.lit(0), "features": F.array(F.lit(1.0))})
+    swept = user_solver.solve_addressed(book_solver.solve_addressed(users, Problem([1.0])), Problem([1.0]))
+    assert "Join" not in swept._jdf.queryExecution().optimizedPlan().toString()
+    assert swept.first().features == pytest.approx([3 * 1.5 / (1.5**2 + 1)])
+
+
 @pytest.mark.parametrize("terms_per_block", [100_000, 240])
 def test_implicit_vectors_solve_the_weighted_problem_over_all_books(spark, tiny_dir, terms_per_block):
     strengths = {(user, book): stars for user, book, stars in rating_rows(tiny_dir) if stars > 0}
@@ -169,7 +187,7 @@ def test_a_history_cut_into_parts_gives_the_same_vector(spark, tiny_dir, terms_p
     terms = materialize(explicit_terms(literal_rows(spark, ratings, TRIPLES)))
     models = F.posexplode(F.array(F.slice("features", 1, 3), F.slice("features", 1, 6), "features"))
     partners = DataFolder(spark, tiny_dir).model().books.select("book_id", models.alias("model_no", "features"))
-    solver = SideSolver(terms, "user", terms_per_block, n_models=3)
+    solver = SideSolver.of(terms, "user", terms_per_block, n_models=3)
     solved = materialize(solver.solve_many(partners, Problem([5.0, REG_PARAM, REG_PARAM])))
     for model_no, rank in [(1, 6), (2, 20)]:
         expected = best_vectors(ratings, {book: vector[:rank] for book, vector in books.items()})
