@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from latentshelf.session import start_session
 from latentshelf.sources import storage
 from latentshelf.sources.tables import register_views
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+
 
 def run_query(spark: SparkSession, query_name: str, data_dir: str, output_dir: str) -> DataFrame:
     """Run a ready-made query on a data folder, and save what it returns as `result`."""
@@ -28,7 +30,7 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+COMMANDS: Commands = {
     "ingest-csv": ingestion.convert_shelf_csv,
     "ingest-genres": ingestion.convert_genre_json,
     "ingest-supplements": ingestion.convert_supplementary_files,
@@ -72,22 +74,32 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per entry of COMMANDS."""
-    parser = argparse.ArgumentParser(prog="latentshelf", description="Book recommendation analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
+def parser_of(commands: Commands, program: str, purpose: str) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, job in commands.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+def run_command(commands: Commands, parsed: argparse.Namespace) -> None:
+    """Run the job that a command line names and print the first rows of its result."""
+    arguments = dict(vars(parsed))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job = COMMANDS[arguments.pop("command")]
+    job = commands[arguments.pop("command")]
     job(start_session(), **arguments).show(truncate=40)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per entry of COMMANDS."""
+    return parser_of(COMMANDS, "latentshelf", "Book recommendation analytics on Spark.")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one of COMMANDS."""
+    run_command(COMMANDS, build_parser().parse_args(argv))
