@@ -14,12 +14,13 @@ from tests.llm.corpora import DOCUMENTS, prose
 # Made up for the test.
 PHONE = "202-555-0143"
 TEXTS = [prose(1, 80, "aa"), prose(1, 80, "aa"), f"{prose(2, 80, 'bb')} {PHONE} MIT License", ""]
+LANGUAGES = ["aa", None, "bb", None]
 
 
 @pytest.fixture
 def run(spark, tmp_path, out):
     """Run a command on the texts, or on another table, and give one column of what it saved, in order of `doc_id`."""
-    rows = [(key, text, name, "web", len(text)) for (key, text), name in zip(enumerate(TEXTS), ["aa", None, "bb", None])]
+    rows = [(key, text, LANGUAGES[key], "web", len(text)) for key, text in enumerate(TEXTS)]
     write_parquet(tmp_path / "documents.parquet", rows, DOCUMENTS)
 
     def column_of(command, saved, column, table=tmp_path / "documents.parquet"):
