@@ -1,23 +1,28 @@
 """Ratings as a graph of users and books: its dense core, and books that share raters."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latentshelf import defaults
+from latentshelf.kernels.co_rating import co_rated, pack_group
 from latentshelf.kernels.peeling import peel
 from latentshelf.operators.joins import lookup
+from latentshelf.operators.racks import PARCELS, post, stream_past
 from latentshelf.session import task_count
 from latentshelf.sources.schemas import PAIR
 from latentshelf.sources.storage import discard, materialize
 
 PAIRS_PER_TASK = 1_000_000
+PAIRS_PER_GROUP = 2_000_000
+GROUPS_PER_RACK = 32
 BOOKS_PER_SALT = 256
 NEIGHBOURS = 10
 
 _FEWEST_PAIRS_PER_TASK = 50_000
-_FEWEST_MEETINGS_PER_TASK, _MOST_MEETINGS_PER_TASK = 100_000, 4_000_000
+_CANDIDATES = "book_id BIGINT, neighbour_id BIGINT, n_common BIGINT, similarity DOUBLE"
 
 
 def dense_core(
@@ -46,46 +51,68 @@ def dense_core(
         discard(counted)
 
 
-def co_rated_pairs(ratings: DataFrame, books_per_salt: int = BOOKS_PER_SALT) -> DataFrame:
-    """Each two books, `low` and `high`, with at least two raters in common: `n_common` and Jaccard `similarity`.
+def co_rated_pairs(
+    ratings: DataFrame, books_per_salt: int = BOOKS_PER_SALT, pairs_per_group: int = PAIRS_PER_GROUP
+) -> DataFrame:
+    """Each two books, `low` and `high`, with at least two raters in common: `n_common` and Jaccard `similarity`."""
+    both_ways = _candidates(ratings, None, books_per_salt, pairs_per_group)
+    return both_ways.toDF("low", "high", "n_common", "similarity").where(F.col("low") < F.col("high"))
+
+
+def closest_by_raters(
+    ratings: DataFrame,
+    k: int = NEIGHBOURS,
+    books_per_salt: int = BOOKS_PER_SALT,
+    pairs_per_group: int = PAIRS_PER_GROUP,
+) -> DataFrame:
+    """Each book's `k` most similar `co_rated_pairs`, ranked from 1. Ties go to the lower `neighbour_id`."""
+    place = F.row_number().over(Window.partitionBy("book_id").orderBy(F.desc("similarity"), "neighbour_id"))
+    candidates = _candidates(ratings, k, books_per_salt, pairs_per_group)
+    ranked = candidates.select("book_id", place.alias("list_rank"), "neighbour_id", "n_common", "similarity")
+    return ranked.where(F.col("list_rank") <= k)
+
+
+def _candidates(ratings: DataFrame, k: int | None, books_per_salt: int, pairs_per_group: int) -> DataFrame:
+    """Pairs of books with two raters in common, in both directions: at least each book's `k` best, or all.
+
+    Books are dealt into bounded groups. A task holds one group and counts its pairs with a rack of groups, so a
+    pair that makes no list never leaves the task.
 
     Books meet through a rater unless that rater is the busiest of both; such a rater is added to the count later.
     No pair is lost, as it has a second rater, and a bulk account, the busiest rater of all its books, makes no
-    pairs at all. Other long histories are salted over several tasks.
+    pairs at all.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct())
+    pairs = materialize(ratings.select(*(F.col(key).cast("bigint") for key in PAIR)).distinct())
     shelved = lookup(pairs, pairs.groupBy("user_id").agg(F.count("*").alias("n_books")), "user_id")
     busiest = F.max(F.struct("n_books", "user_id"))["user_id"]
     books = shelved.groupBy("book_id").agg(F.count("*").alias("n_raters"), busiest.alias("busiest"))
     entries = materialize(lookup(shelved, books.where(F.col("n_raters") > 1), "book_id"))
     discard(pairs)
 
-    n_salts, is_busiest = F.ceil(F.col("n_books") / books_per_salt), F.col("user_id") == F.col("busiest")
-    book = F.struct("book_id", "n_raters", "busiest")
+    entries = entries.withColumn("fits", F.col("n_raters") <= pairs_per_group)
+    n_entries, n_fitting = entries.agg(F.count("*"), F.count_if("fits")).first()
+    n_groups = task_count(ratings.sparkSession, n_fitting, _FEWEST_PAIRS_PER_TASK, pairs_per_group)
+    n_racks, group = math.ceil(n_groups / GROUPS_PER_RACK), F.pmod(F.xxhash64("book_id"), F.lit(n_groups)).cast("int")
+    dealt = entries.where("fits").select(*PAIR, "busiest", group.alias("group"), (group % n_racks).alias("rack"))
+    by_group = dealt.repartitionById(n_groups, "group").groupBy("group")
+    groups = post(by_group.applyInArrow(pack_group, f"{PARCELS}, group INT"))
+    hosts = groups.repartitionById(n_groups, "group").select("parcel")
+    found = stream_past(((rack, hosts) for rack in range(n_racks)), groups, partial(co_rated, k=k), _CANDIDATES)
+    return found if n_fitting == n_entries else found.union(_pairs_of_large_books(entries, books_per_salt))
+
+
+def _pairs_of_large_books(entries: DataFrame, books_per_salt: int) -> DataFrame:
+    """The same for the few books with more raters than a group holds, by a join in which histories are salted."""
+    n_salts, book = F.ceil(F.col("n_books") / books_per_salt), F.struct("book_id", "n_raters", "fits")
     hosts = entries.select("user_id", F.pmod(F.xxhash64("book_id"), n_salts).alias("salt"), book.alias("host"))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
-    guests = entries.where(~is_busiest).select("user_id", every_salt, book.alias("guest"))
-    n_meetings = entries.where(~is_busiest).agg(F.sum("n_books")).first()[0] or 0
-    n_tasks = task_count(ratings.sparkSession, n_meetings, _FEWEST_MEETINGS_PER_TASK, _MOST_MEETINGS_PER_TASK)
+    guests = entries.where(~F.col("fits")).select("user_id", every_salt, book.alias("guest"))
 
     host, guest = F.col("host"), F.col("guest")
-    once = (F.col("user_id") == host.busiest) | (guest.book_id < host.book_id)
-    meetings = hosts.repartition(n_tasks, "user_id", "salt").join(guests, ["user_id", "salt"]).where(once)
+    meetings = hosts.join(guests, ["user_id", "salt"]).where(host.fits | (guest.book_id < host.book_id))
     counts = meetings.groupBy(
-        F.least(host.book_id, guest.book_id).alias("low"),
-        F.greatest(host.book_id, guest.book_id).alias("high"),
-        (host.n_raters + guest.n_raters).alias("n_raters"),
-        (host.busiest == guest.busiest).cast("int").alias("n_skipped"),
-    ).count()
-    common = counts.withColumn("n_common", F.col("count") + F.col("n_skipped")).where(F.col("n_common") > 1)
+        host.book_id.alias("one"), guest.book_id.alias("other"), (host.n_raters + guest.n_raters).alias("n_raters")
+    ).agg(F.count("*").alias("n_common"))
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("book_id", "neighbour_id")
     similarity = F.col("n_common") / (F.col("n_raters") - F.col("n_common"))
-    return common.select("low", "high", "n_common", similarity.alias("similarity"))
-
-
-def closest_by_raters(ratings: DataFrame, k: int = NEIGHBOURS, books_per_salt: int = BOOKS_PER_SALT) -> DataFrame:
-    """Each book's `k` most similar `co_rated_pairs`, ranked from 1. Ties go to the lower `neighbour_id`."""
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("book_id", "neighbour_id")
-    place = F.row_number().over(Window.partitionBy("book_id").orderBy(F.desc("similarity"), "neighbour_id"))
-    candidates = co_rated_pairs(ratings, books_per_salt).select(both_ways, "n_common", "similarity")
-    ranked = candidates.select("book_id", place.alias("list_rank"), "neighbour_id", "n_common", "similarity")
-    return ranked.where(F.col("list_rank") <= k)
+    return counts.where(F.col("n_common") > 1).select(both_ways, "n_common", similarity.alias("similarity"))

@@ -47,12 +47,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage, by way of a Parquet table in the shared folder."""
     spark = rows.sparkSession
     scratch = files.ScratchFolder(spark, shared_folder(spark))
     _scope.get([]).append(scratch)
-    rows.write.parquet(scratch.path, mode="append")
+    rows.write.options(**options or {}).parquet(scratch.path, "append", list(partition_by) or None)
     written = spark.read.schema(rows.schema).parquet(scratch.path)
     _scratch_of[written] = scratch
     return written

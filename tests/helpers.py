@@ -1,5 +1,6 @@
 """Small conveniences for building inputs and looking at results."""
 
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -126,6 +127,22 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled(spark, action):
+    """How many rows the jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    assert stages
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def lose_executors(spark):
     """Forget every shuffle output and cached partition, as Spark does for an executor that is gone."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

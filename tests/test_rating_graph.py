@@ -5,12 +5,13 @@ from itertools import product
 
 import pytest
 
+from latentshelf.operators import rating_graph
 from latentshelf.operators.rating_graph import closest_by_raters, co_rated_pairs, dense_core
 from latentshelf.plans import catalog
 from latentshelf.plans.inputs import DataFolder
 from latentshelf.plans.preparation.queries import prune_to_dense_core
 from latentshelf.sources.tables import literal_rows
-from tests.helpers import bag, rating_rows, select
+from tests.helpers import bag, rating_rows, rows_shuffled, select
 
 PAIRS = "user_id BIGINT, book_id BIGINT"
 
@@ -48,3 +49,21 @@ def test_a_bulk_account_counts_without_making_its_five_billion_pairs(spark):
     bulk = spark.range(100_000).selectExpr("0L AS user_id", "id AS book_id")
     others = literal_rows(spark, [(1, 5), (1, 6), (1, 6), (2, 6), (2, -1), (1, -1)], PAIRS)
     assert sorted(co_rated_pairs(bulk.union(others)).collect()) == [(-1, 6, 2, 2 / 3), (5, 6, 2, 2 / 3)]
+
+
+@pytest.mark.parametrize("pairs_per_group", [20, 400])
+def test_groups_racks_and_books_too_large_for_a_group_change_no_neighbour(spark, monkeypatch, pairs_per_group):
+    monkeypatch.setattr(rating_graph, "GROUPS_PER_RACK", 4)
+    raters = {book: {user for user in range(40) if user % (book // 2 + 1) == 0} for book in range(30)}
+    rows = literal_rows(spark, [(user, book) for book in raters for user in raters[book]], PAIRS)
+    expected = Counter()
+    for book, own in raters.items():
+        others = sorted((-len(own & its) / len(own | its), other, len(own & its)) for other, its in raters.items())
+        best = [(other, n_common, -cost) for cost, other, n_common in others if other != book and n_common > 1][:3]
+        expected.update((book, place, *match) for place, match in enumerate(best, 1))
+    assert bag(closest_by_raters(rows, 3, 4, pairs_per_group)) == expected
+
+
+def test_pairs_that_make_no_list_are_not_shuffled(spark):
+    rows = spark.range(3000).selectExpr("id % 3 AS user_id", "id DIV 3 AS book_id")
+    assert rows_shuffled(spark, lambda: closest_by_raters(rows).collect()) < 50_000
