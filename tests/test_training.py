@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -30,6 +31,7 @@ from tests.helpers import (
     held_out_rows,
     rating_rows,
     root_mean_square,
+    rows_shuffled,
     select,
     stored_vectors,
     vectors_by_id,
@@ -137,6 +139,27 @@ def test_small_blocks_and_a_salted_bulk_account_give_the_same_model(spark, tiny_
     assert_same_vectors(books, vectors_by_id(whole.books))
 
 
+@pytest.mark.parametrize("cells", [settings_grid([2, 5], [0.1]), [replace(IMPLICIT, rank=3)]])
+def test_several_racks_give_the_same_models_as_shuffles(spark, monkeypatch, cells):
+    monkeypatch.setattr(least_squares, "BLOCKS_PER_RACK", 2)
+    rows = [(user, book, 1 + user * book % 5) for user in range(40) for book in range(40) if user * book % 13 < 2]
+    terms = materialize(explicit_terms(literal_rows(spark, rows, TRIPLES)))
+    cells = [replace(cell, iterations=2) for cell in cells]
+    shuffled, racked = ModelBatch(terms, cells), ModelBatch(terms, cells, 100)
+    for cell in cells:
+        assert_same_vectors(vectors_by_id(racked.model(cell).users), vectors_by_id(shuffled.model(cell).users))
+        assert_same_vectors(vectors_by_id(racked.model(cell).books), vectors_by_id(shuffled.model(cell).books))
+
+
+def test_further_sweeps_of_a_large_fit_shuffle_nothing(spark):
+    ratings = spark.range(400).selectExpr("id % 20 AS user_id", "id DIV 20 AS book_id", "1 + id % 3 AS rating")
+    short, long = (
+        rows_shuffled(spark, partial(fit_als, ratings, AlsSettings(2, iterations=n), terms_per_block=200))
+        for n in (1, 2)
+    )
+    assert short == long
+
+
 def test_solutions_name_exactly_the_blocks_that_need_them_even_if_both_sides_are_salted(spark):
     rows = [(user, book, 3) for user in range(40) for book in range(40) if user * book % 13 == 0]
     user_solver, book_solver = SideSolver.pair(materialize(explicit_terms(literal_rows(spark, rows, TRIPLES))), 64)
