@@ -45,6 +45,10 @@ def exact_top_k(
     shard_size = shard_size or items_per_shard(length)
     if exclude is None:
         items = drop_surplus_copies(items, k)
+        if n_items > shard_size:
+            # What is left may fit one shard, and then there is nothing to cluster.
+            items = materialize(items)
+            n_items = items.count()
     packed = items.select(F.struct(*items.drop("features").columns).alias("item"), "features")
     if not n_items:
         return queries.select(query_name, F.array().cast(matches_type(packed)).alias("matches"))

@@ -87,6 +87,11 @@ def test_dropping_surplus_copies_changes_no_list(users, books):
     assert found == {user: brute_force_top_k(vector, BOOKS, 20) for user, vector in USERS.items()}
 
 
+def test_a_catalogue_that_fits_one_shard_only_without_its_copies(users, books):
+    found = as_lists(exact_top_k(users, books, 7, shard_size=len(BOOKS) - 1))
+    assert found == {user: brute_force_top_k(vector, BOOKS, 7) for user, vector in USERS.items()}
+
+
 def test_a_shard_in_high_demand_is_copied_in_steps(users, books, monkeypatch):
     monkeypatch.setattr(shards, "MAX_QUERIES_PER_TASK", 28)
     monkeypatch.setattr(shards, "BRANCHING", 3)
