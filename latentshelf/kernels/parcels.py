@@ -27,6 +27,14 @@ def pack_rows(table: pa.Table, rack: int) -> Iterator[pa.RecordBatch]:
     return (pack(table.slice(start, step), rack) for start in range(0, len(table), step))
 
 
+def pack_by_rack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition in parcels for the `rack` that each names."""
+    for batch in batches:
+        racks = batch["rack"].to_numpy()
+        for rack in np.unique(racks):
+            yield from pack_rows(pa.table(batch).drop_columns("rack").filter(racks == rack), rack)
+
+
 def pack_arrays(arrays: Mapping[str, np.ndarray], rack: int = 0) -> pa.RecordBatch:
     """Named arrays of any lengths as one compressed parcel."""
     return pack(pa.table({name: to_vectors(values[None]) for name, values in arrays.items()}), rack, "lz4")

@@ -5,23 +5,32 @@ error. The shortlist is then scored in double precision and in element order. Fi
 equal those of the SQL dot product, equal vectors tie exactly, and ties go to the lower id.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from latentshelf.kernels.arrays import starts_of, tiles, to_entries, to_lists, to_matrix
+from latentshelf.kernels.arrays import TILE_VALUES, starts_of, tiles, to_entries, to_lists, to_matrix
 from latentshelf.kernels.cells import best_leaves
+from latentshelf.kernels.parcels import gathered
 
 # How many of a shard's longest vectors are scored first, to learn how far down a query has to look.
 LEAD_ITEMS = 8192
+# How much of a streamed shard is in memory at a time.
+PIECE_BYTES = 8 << 20
 
 # Queries share a product only if each needs at least this much of it.
 _ALIKE_REACH = 0.9
+_QUERIES_AT_ONCE = 64
+_STAGE_GROWTH = 3
 _LARGEST_ROUGH_SCORE = np.finfo(np.float32).max
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ni,ni->n", vectors, vectors, dtype=np.float64))
+
+
 class _Block:
     """The queries and items of one task.
 
@@ -31,17 +40,17 @@ class _Block:
     def __init__(self, queries: pa.Table, items: pa.Table, k: int):
         self.k = k
         self.query_ids, self.items = queries["query_id"].combine_chunks(), items["item"].combine_chunks()
-        self.queries, vectors = to_matrix(queries["features"]), to_matrix(items["features"])
+        self.queries, vectors = to_matrix(queries["features"]), to_matrix(items["features"], None)
         self.columns = np.ascontiguousarray(vectors.T)
         self.by_id = np.argsort(self.items.field(0))
         self.id_ranks = np.argsort(self.by_id)
 
-        query_norms, item_norms = np.linalg.norm(self.queries, axis=1), np.linalg.norm(vectors, axis=1)
+        query_norms, item_norms = _lengths(self.queries), _lengths(vectors)
         self.is_zero = query_norms == 0
         query_norms[self.is_zero], longest = 1, item_norms.max() or 1
         self.scales, self.item_lengths = query_norms * longest, item_norms / longest
         self.rough_queries = (self.queries / query_norms[:, None]).astype(np.float32)
-        self.rough_columns = (self.columns / longest).astype(np.float32)
+        self.rough_columns = np.divide(self.columns, longest, np.empty(self.columns.shape, np.float32), dtype=float)
         self.margin = (len(self.columns) + 4) * np.finfo(np.float32).eps
 
     def kth_best(self, rough: np.ndarray) -> np.ndarray:
@@ -52,9 +61,14 @@ class _Block:
 
     def shortlist(self, rough: np.ndarray, floors: np.ndarray | float = -np.inf) -> np.ndarray:
         """Flat positions of the rough scores that may be among the best. Minus infinity never is."""
-        cuts = np.maximum(self.kth_best(rough), floors) - self.margin
-        finite_cuts = cuts.clip(-_LARGEST_ROUGH_SCORE, _LARGEST_ROUGH_SCORE).astype(np.float32)
-        return np.flatnonzero(rough >= finite_cuts[:, None])
+        is_high = rough >= self.cuts(floors)[..., None]
+        if np.count_nonzero(is_high) > self.k * len(rough):
+            is_high = rough >= self.cuts(np.maximum(self.kth_best(rough), floors))[:, None]
+        return np.flatnonzero(is_high)
+
+    def cuts(self, floors: np.ndarray | float) -> np.ndarray:
+        """The lowest rough scores that may stand for these floors."""
+        return np.clip(floors - self.margin, -_LARGEST_ROUGH_SCORE, _LARGEST_ROUGH_SCORE).astype(np.float32)
 
     def ranked(self, rows: np.ndarray, owners: np.ndarray, places: np.ndarray, n_scored: np.ndarray) -> pa.RecordBatch:
         """Score the item at each of `places` for query `rows[owner]`, and list each query's best k."""
@@ -76,39 +90,125 @@ class _Block:
         })
 
 
-def exact_matches(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+class _Scan:
+    """A walk through a block's items from the longest down, in growing stages. Each stage raises the floors."""
+
+    def __init__(self, block: _Block, queries: pa.Table, prune: bool):
+        self.block, self.prune, self.n_scored = block, prune, np.zeros(len(queries), np.int64)
+        self.floors = np.where(block.is_zero, -np.inf, queries["floor"].to_numpy() / block.scales)
+        owners, ids = to_entries(queries["banned"].combine_chunks())
+        item_ids = block.items.field(0).to_numpy()
+        places = block.by_id[np.searchsorted(item_ids[block.by_id], ids).clip(max=len(item_ids) - 1)]
+        is_here = item_ids[places] == ids
+        self.banned = to_lists(np.bincount(owners[is_here], minlength=len(queries)), places[is_here])
+
+    def _stage(self, rows: np.ndarray, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(owners, places, rough scores) of the items from `start` to `stop` that reach the floors."""
+        block = self.block
+        needed = self.floors[rows] if self.prune else np.full(len(rows), -np.inf)
+        reach = np.searchsorted(-block.item_lengths[start:stop], block.margin - needed, side="right")
+        waiting = np.argsort(-reach)[: np.count_nonzero(reach)]
+        while len(waiting):
+            alike, end = waiting[:_QUERIES_AT_ONCE], start + reach[waiting[0]]
+            alike = alike[start + reach[alike] >= _ALIKE_REACH * end]
+            waiting, own = waiting[len(alike) :], rows[alike]
+            banners, banned = to_entries(self.banned.take(own))
+            self.n_scored[own] = end
+            for first in range(start, end, LEAD_ITEMS):
+                last = min(first + LEAD_ITEMS, end)
+                rough = block.rough_queries[own] @ block.rough_columns[:, first:last]
+                # A zero query ties with everything, so it is shortlisted by id instead of by score.
+                rough[block.is_zero[own]] = -block.id_ranks[first:last]
+                is_here = (first <= banned) & (banned < last)
+                rough[banners[is_here], banned[is_here] - first] = -np.inf
+                found = block.shortlist(rough, self.floors[own])
+                owners, places = np.divmod(found, last - first)
+                yield alike[owners], first + places, rough.ravel()[found]
+
+    def answers(self, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The lists of some queries. If ties make their shortlists too long, they are taken in halves."""
+        block, start, stop = self.block, 0, LEAD_ITEMS
+        owners, places, rough = np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32)
+        while start < len(block.items):
+            found, n_found = [(owners, places, rough)], len(owners)
+            for part in self._stage(rows, start, stop):
+                found.append(part)
+                n_found += len(part[0])
+                if n_found > TILE_VALUES and len(rows) > 1:
+                    del found, owners, places, rough
+                    for half in np.array_split(rows, 2):
+                        yield from self.answers(half)
+                    return
+            owners, places, rough = self._raise_floors(rows, *map(np.concatenate, zip(*found)))
+            start, stop = stop, stop * _STAGE_GROWTH
+        for first in range(0, len(rows), 2 * _QUERIES_AT_ONCE):
+            own = rows[first : first + 2 * _QUERIES_AT_ONCE]
+            part = slice(*np.searchsorted(owners, [first, first + len(own)]))
+            yield block.ranked(own, owners[part] - first, places[part], self.n_scored[own])
+
+    def _raise_floors(self, rows: np.ndarray, owners: np.ndarray, places: np.ndarray, rough: np.ndarray) -> tuple:
+        """Raise each floor to the k-th best rough score so far, and return what reaches it, in order of owners."""
+        k, order, counts = self.block.k, np.argsort(owners, kind="stable"), np.bincount(owners, minlength=len(rows))
+        rough, is_full = rough[order], counts >= k
+        for row, start, count in zip(rows[is_full], starts_of(counts)[is_full], counts[is_full]):
+            self.floors[row] = max(self.floors[row], np.partition(rough[start : start + count], -k)[-k])
+        is_high = rough >= self.block.cuts(self.floors[rows]).repeat(counts)
+        return owners[order[is_high]], places[order[is_high]], rough[is_high]
+
+
+def exact_matches(queries: pa.Table, items: pa.Table, k: int, prune: bool = True) -> Iterator[pa.RecordBatch]:
     """Each query's best k items that reach its `floor` and are not among its `banned` ids.
 
-    A score is at most the product of the two lengths. With items sorted by length, a query that
-    knows a lower bound on its k-th score need only look at a prefix of them.
+    A score is at most the product of the two lengths. With items sorted by length, a query that knows a lower
+    bound on its k-th score need only look at a prefix of them. Without `prune` it scores them all.
     """
-    longest_first = np.argsort(-np.linalg.norm(to_matrix(items["features"]), axis=1))
-    block = _Block(queries, items.take(longest_first), k)
-    floors = np.where(block.is_zero, -np.inf, queries["floor"].to_numpy() / block.scales)
-    banned, sorted_ids = queries["banned"].combine_chunks(), block.items.field(0).to_numpy()[block.by_id]
-
-    def prefix_scores(rows: np.ndarray, width: int) -> np.ndarray:
-        rough = block.rough_queries[rows] @ block.rough_columns[:, :width]
-        # A zero query ties with everything, so it is shortlisted by id instead of by score.
-        rough[block.is_zero[rows]] = -block.id_ranks[:width]
-        owners, ids = to_entries(banned.take(rows))
-        places = block.by_id[np.searchsorted(sorted_ids, ids)]
-        rough[owners[places < width], places[places < width]] = -np.inf
-        return rough
-
-    if len(items) > 2 * LEAD_ITEMS:
-        for rows in tiles(np.flatnonzero(np.isinf(floors)), LEAD_ITEMS):
-            floors[rows] = block.kth_best(prefix_scores(rows, LEAD_ITEMS))
-    reach = np.searchsorted(-block.item_lengths, block.margin - floors, side="right")
-
-    waiting = np.argsort(-reach)
-    while len(waiting):
-        width = reach[waiting[0]]
-        rows = next(tiles(waiting, width))
-        rows = rows[reach[rows] >= _ALIKE_REACH * width]
-        waiting = waiting[len(rows) :]
-        owners, places = np.divmod(block.shortlist(prefix_scores(rows, width), floors[rows]), width)
-        yield block.ranked(rows, owners, places, np.full(len(rows), width))
+    block = _Block(queries, items.take(np.argsort(-_lengths(to_matrix(items["features"], None)))), k)
+    scan = _Scan(block, queries, prune)
+    for rows in tiles(np.argsort(scan.floors), 6 * k):
+        yield from scan.answers(rows)
+
+
+def _merged(answers: list[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """One answer for each query, in order, from several. Queries are numbered from 0 without gaps."""
+    table = pa.Table.from_batches(answers)
+    numbers, lists = table["query_id"].to_numpy(), table["matches"].combine_chunks()
+    by_query, n_lists = np.argsort(numbers), np.bincount(numbers)
+    starts, n_scored = starts_of(n_lists), np.bincount(numbers, table["n_scored"].to_numpy()).astype(np.int64)
+    for rows in tiles(np.arange(len(n_lists)), 16 * k):
+        own = lists.take(by_query[starts[rows[0]] : starts[rows[-1]] + n_lists[rows[-1]]])
+        matches, counts = own.flatten(), np.add.reduceat(own.value_lengths().to_numpy(), starts_of(n_lists[rows]))
+        # Complex numbers sort by two keys at once, and a stable sort merely merges lists that are in order.
+        keys = np.arange(len(rows), dtype=complex).repeat(counts)
+        keys.imag = -matches.field("score").to_numpy()
+        order = np.argsort(keys, kind="stable")
+        is_repeat = np.append(False, np.diff(keys[order]) == 0)
+        ties = np.flatnonzero(is_repeat | np.roll(is_repeat, -1))
+        order[ties] = order[ties][np.lexsort([matches.field(0).to_numpy()[order[ties]], np.cumsum(~is_repeat[ties])])]
+        best = matches.take(order[np.arange(len(order)) - starts_of(counts).repeat(counts) < k])
+        merged = to_lists(np.minimum(counts, k), best)
+        yield pa.record_batch({"query_id": rows, "matches": merged, "n_scored": n_scored[rows]})
+
+
+def streamed_matches(
+    queries: pa.Table, parcels: Iterable[pa.Table], k: int, prune: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """`exact_matches` among items that pass by in any order. The lists so far set the floors for the next piece."""
+    floors, answers, n_new = np.array(queries["floor"]), [], 0
+    numbered = queries.select(["features", "banned"]).append_column("query_id", pa.array(np.arange(len(queries))))
+    for items in gathered(parcels, PIECE_BYTES):
+        if 2 * n_new > k * len(queries):
+            answers, n_new = list(_merged(answers, k)), 0
+            for answer in answers:
+                lists = answer["matches"]
+                is_full = lists.value_lengths().to_numpy() == k
+                rows, lasts = answer["query_id"].to_numpy()[is_full], lists.offsets.to_numpy()[1:][is_full] - 1
+                floors[rows] = np.maximum(floors[rows], lists.values.field("score").to_numpy()[lasts])
+        for answer in exact_matches(numbered.append_column("floor", pa.array(floors)), items, k, prune):
+            answers.append(answer)
+            n_new += len(answer) + len(answer["matches"].values)
+    query_ids = queries["query_id"].combine_chunks()
+    for answer in _merged(answers, k):
+        yield answer.set_column(0, "query_id", query_ids.take(answer["query_id"]))
 
 
 def leaf_matches(queries: pa.Table, items: pa.Table, k: int, share: float) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from latentshelf.kernels.parcels import StreamKernel, pack_arrays, run_on_stream
 from latentshelf.sources.storage import discard, materialize
@@ -34,7 +35,7 @@ def post(parcels: DataFrame) -> DataFrame:
 
 
 def stream_past(
-    residents: Iterable[tuple[int, DataFrame]], parcels: DataFrame, kernel: StreamKernel, schema: str
+    residents: Iterable[tuple[int, DataFrame]], parcels: DataFrame, kernel: StreamKernel, schema: StructType | str
 ) -> DataFrame:
     """For each (rack, rows), run `kernel` on every partition of the rows and on that rack's posted parcels.
 

@@ -3,6 +3,8 @@
 The first shard holds the longest vectors. Every query searches it, which gives the query a floor: a score that
 its final k-th match is sure to reach. The other shards hold k-means cells of similar vectors, and a query visits
 only those with a cell that could reach its floor. There it scores only the vectors that are long enough.
+
+A large shard passes its queries piece by piece while their lists stay in the task, so only finished lists leave it.
 """
 
 import math
@@ -16,7 +18,7 @@ from latentshelf.functions.columns import literal_array
 from latentshelf.functions.vectors import elementwise, norm
 from latentshelf.kernels.arrays import starts_of
 from latentshelf.kernels.cells import shards_in_reach
-from latentshelf.kernels.top_k import exact_matches
+from latentshelf.kernels.top_k import exact_matches, streamed_matches
 from latentshelf.operators.blocks import vector_shape
 from latentshelf.operators.joins import lookup
 from latentshelf.operators.numbering import number_rows
@@ -24,7 +26,8 @@ from latentshelf.search.clustering import BROADCAST_CELLS, with_cells
 from latentshelf.search.shards import (
     as_queries,
     drop_surplus_copies,
-    items_per_shard,
+    is_worth_streaming,
+    items_per_streamed_shard,
     matches_type,
     merge_answers,
     search_shards,
@@ -42,7 +45,7 @@ def exact_top_k(
     """
     query_name, item_name = queries.columns[0], items.columns[0]
     n_items, length = vector_shape(items)
-    shard_size = shard_size or items_per_shard(length)
+    shard_size = shard_size or items_per_streamed_shard(length)
     if exclude is None:
         items = drop_surplus_copies(items, k)
         if n_items > shard_size:
@@ -63,7 +66,8 @@ def exact_top_k(
         else:
             banned = _banned_per_shard(exclude.select(query_name, item_name), shards)
             requests = materialize(requests.join(banned, ["query_id", "shard"], "left"))
-        return search_shards(requests, shards, exact_matches, k)
+        streamed = is_worth_streaming(min(n_items, shard_size), length)
+        return search_shards(requests, shards, streamed_matches if streamed else exact_matches, k, streamed)
 
     answers = search(as_queries(queries).withColumns({"shard": F.lit(0), "floor": F.lit(-math.inf)}))
     if n_items > shard_size:

@@ -1,7 +1,8 @@
 """Sending queries to the shards of a catalogue that they need, and merging the answers.
 
 Nothing is broadcast or collected except one count per shard. A task holds one shard and a bounded
-number of the queries that asked for it, so its memory does not grow with either table.
+number of the queries that asked for it, so its memory does not grow with either table. A small shard is
+copied to each of its tasks. A larger one is written once and streamed past them.
 """
 
 import math
@@ -16,17 +17,22 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from latentshelf.functions.columns import literal_array, total
 from latentshelf.functions.draws import random_bits
+from latentshelf.kernels.parcels import pack_by_rack
 from latentshelf.operators.blocks import Blocks
+from latentshelf.operators.racks import PARCELS, post, stream_past
 from latentshelf.session import core_count
 
 VALUES_PER_SHARD = 1 << 23
 MATCHES_PER_TASK = 1 << 23
+# A shard is streamed above the first size. It can be as large as the second, since a task holds a piece at a time.
+MIN_STREAMED_VALUES, VALUES_PER_STREAMED_SHARD = 1 << 20, 1 << 29
+MATCHES_PER_STREAMING_TASK = 1 << 21
 MAX_QUERIES_PER_TASK = 1 << 16
 MIN_QUERIES_PER_TASK = 128
 # The most copies that one task makes of an item, and about the most lists that one row gathers.
 BRANCHING = 32
 
-SearchKernel = Callable[[pa.Table, pa.Table, int], Iterable[pa.RecordBatch]]
+SearchKernel = Callable[[pa.Table, pa.Table | Iterable[pa.Table], int], Iterable[pa.RecordBatch]]
 
 
 def items_per_shard(length: int) -> int:
@@ -34,6 +40,16 @@ def items_per_shard(length: int) -> int:
     return VALUES_PER_SHARD // max(length, 1)
 
 
+def items_per_streamed_shard(length: int) -> int:
+    """The same for a kernel that takes a shard piece by piece."""
+    return VALUES_PER_STREAMED_SHARD // max(length, 1)
+
+
+def is_worth_streaming(n_items: int, length: int) -> bool:
+    """Whether a shard of so many vectors is too large to be copied to every task."""
+    return n_items * length > MIN_STREAMED_VALUES
+
+
 def as_queries(rows: DataFrame) -> DataFrame:
     """(query_id, features)."""
     return rows.select(F.col(rows.columns[0]).cast("bigint").alias("query_id"), "features")
@@ -56,24 +72,37 @@ def matches_type(shards: DataFrame) -> ArrayType:
     return ArrayType(StructType([item_id, StructField("score", DoubleType()), *carried]))
 
 
-def search_shards(requests: DataFrame, shards: DataFrame, kernel: SearchKernel, k: int) -> DataFrame:
+def search_shards(
+    requests: DataFrame, shards: DataFrame, kernel: SearchKernel, k: int, streamed: bool = False
+) -> DataFrame:
     """Answer each (query_id, shard) request from the `item` rows of that shard.
 
     Returns (query_id, matches, n_scored) per request. A shard in high demand is salted into as many
     lanes as its requests need, and its items are copied to each lane. Every k `banned` ids weigh as one more request.
+    If `streamed`, the lanes read one copy instead, and the kernel gets it as a series of tables.
     """
     if k < 1:
         raise ValueError(f"a list needs at least one place, not {k}")
     n_banned = total(F.array_size("banned")) if "banned" in requests.columns else F.lit(0)
     demand = dict(requests.groupBy("shard").agg(F.count("*") + n_banned / k).collect())
     even_share = max(MIN_QUERIES_PER_TASK, math.ceil(sum(demand.values()) / core_count(shards.sparkSession)))
-    per_task = min(even_share, MAX_QUERIES_PER_TASK, math.ceil(MATCHES_PER_TASK / k))
+    n_matches = MATCHES_PER_STREAMING_TASK if streamed else MATCHES_PER_TASK
+    per_task = min(even_share, MAX_QUERIES_PER_TASK, math.ceil(n_matches / k))
     lanes = [math.ceil(demand.get(shard, 0) / per_task) for shard in range(max(demand, default=0) + 1)]
     n_lanes = F.get(literal_array(lanes, "int"), "shard")
     first_lane = F.get(literal_array(accumulate(lanes, initial=0), "int"), "shard")
 
     answer = StructType().add("query_id", "long").add("matches", matches_type(shards)).add("n_scored", "long")
-    salted = requests.withColumn("block", first_lane + F.pmod(F.xxhash64("query_id"), n_lanes))
+    lane = F.pmod(F.xxhash64("query_id"), n_lanes).cast("int")
+    if streamed:
+        parcels = post(shards.withColumnRenamed("shard", "rack").mapInArrow(pack_by_rack, PARCELS))
+        asking = (
+            (shard, requests.where(F.col("shard") == shard).repartitionById(max(n, 1), lane))
+            for shard, n in enumerate(lanes)
+            if n or not demand
+        )
+        return stream_past(asking, parcels, partial(kernel, k=k), answer)
+    salted = requests.withColumn("block", first_lane + lane)
     wanted = shards.where(n_lanes > 0).withColumns({"block": first_lane, "last_block": first_lane + n_lanes - 1})
     return Blocks(salted, sum(lanes)).apply(_copy_to_lanes(wanted, lanes), partial(kernel, k=k), answer)
 

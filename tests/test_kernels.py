@@ -56,6 +56,27 @@ def test_exact_matches_equal_brute_force(seed, n_items, k, rank):
     assert found == [brute_force_top_k(query, items, k, ids or ()) for query, ids in zip(queries, banned)]
 
 
+@MANY_CASES
+@given(SEEDS, st.integers(1, 60), st.integers(1, 12), st.integers(1, 30), st.booleans())
+def test_items_that_pass_in_pieces_give_the_same_lists(seed, n_items, k, piece, prune):
+    random = np.random.default_rng(seed)
+    queries = awkward_vectors(random, 12, 3)
+    items = dict(zip(random.permutation(n_items).tolist(), awkward_vectors(random, n_items, 3)))
+    banned = [random.permutation(n_items)[: random.integers(0, n_items + 1)].tolist() or None for _ in queries]
+    columns = {"floor": np.full(len(queries), -np.inf), "banned": pa.array(banned, pa.list_(pa.int64()))}
+
+    def in_pieces(asking, shard, k):
+        pieces = (shard.slice(start, piece) for start in range(0, n_items, piece))
+        return top_k.streamed_matches(asking, pieces, k, prune)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(top_k, "PIECE_BYTES", 1)
+        patch.setattr(top_k, "TILE_VALUES", 20)
+        found, answers = search_block(in_pieces, queries, items, k, columns, {})
+    assert found == [brute_force_top_k(query, items, k, ids or ()) for query, ids in zip(queries, banned)]
+    assert prune or all(answer["n_scored"] == n_items for answer in answers)
+
+
 @MANY_CASES
 @given(SEEDS, st.integers(1, 60), st.integers(1, 12), st.sampled_from([-1.0, 0.0, 0.5, 1e9]))
 def test_a_floor_loses_no_match_that_reaches_it(seed, n_items, k, floor):

@@ -11,7 +11,7 @@ from latentshelf.search.approximate import CellIndex, approximate_top_k, index_m
 from latentshelf.search.exact import exact_top_k
 from latentshelf.sources.storage import Workspace, materialize
 from latentshelf.sources.tables import literal_rows
-from tests.helpers import bag, brute_force_top_k, stored_vectors, vector_table
+from tests.helpers import bag, brute_force_top_k, rows_shuffled, stored_vectors, vector_table
 
 
 def random_vectors(seed, n, id_step=1):
@@ -92,6 +92,25 @@ def test_a_catalogue_that_fits_one_shard_only_without_its_copies(users, books):
     assert found == {user: brute_force_top_k(vector, BOOKS, 7) for user, vector in USERS.items()}
 
 
+@pytest.fixture
+def streamed(monkeypatch):
+    monkeypatch.setattr(shards, "MIN_STREAMED_VALUES", 0)
+
+
+def test_streamed_shards_give_the_exact_lists_without_what_is_excluded(spark, users, books, streamed):
+    best = {user: brute_force_top_k(vector, BOOKS, 8) for user, vector in USERS.items()}
+    exclude = literal_rows(spark, [(user, own[0][0]) for user, own in best.items()], "user_id BIGINT, book_id BIGINT")
+    assert as_lists(exact_top_k(users, books, 7, exclude, 250)) == {user: own[1:] for user, own in best.items()}
+    assert as_lists(exact_top_k(users.limit(0), books, 7)) == {}
+
+
+def test_a_large_catalogue_is_not_copied_for_every_task(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_QUERIES_PER_TASK", 10)
+    features = F.array(*(F.sin(F.col("id") * place) for place in range(1, 41))).alias("features")
+    users, books = (spark.range(n).select(F.col("id").alias(key), features) for key, n in [("u", 60), ("b", 30_000)])
+    assert rows_shuffled(spark, lambda: exact_top_k(users, books, 3).collect()) < 2 * 30_000
+
+
 def test_a_shard_in_high_demand_is_copied_in_steps(users, books, monkeypatch):
     monkeypatch.setattr(shards, "MAX_QUERIES_PER_TASK", 28)
     monkeypatch.setattr(shards, "BRANCHING", 3)
