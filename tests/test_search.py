@@ -11,7 +11,7 @@ from latentshelf.search.approximate import CellIndex, approximate_top_k, index_m
 from latentshelf.search.exact import exact_top_k
 from latentshelf.sources.storage import Workspace, materialize
 from latentshelf.sources.tables import literal_rows
-from tests.helpers import bag, brute_force_top_k, rows_shuffled, stored_vectors, vector_table
+from tests.helpers import bag, brute_force_top_k, executed_plan, rows_shuffled, stored_vectors, vector_table
 
 
 def random_vectors(seed, n, id_step=1):
@@ -161,6 +161,13 @@ def test_a_modest_depth_finds_most_of_the_best(users, books, shard_size):
     assert recall_of(lists, USERS, BOOKS, 10) >= 0.9
 
 
+def test_full_depth_scores_every_pair_without_merging_a_list_per_shard(users, books):
+    index = CellIndex(books.withColumns({"cell": F.pmod("book_id", F.lit(7)).cast("int"), "leaf": F.lit(0)}), 10, 60)
+    searched = index.search(users, len(BOOKS))
+    assert "collect_list" not in executed_plan(searched)
+    assert {row.n_scored for row in searched.collect()} == {len(BOOKS)}
+
+
 def test_the_index_does_not_depend_on_partitions(books):
     first, second = (bag(index_members(rows, 10).drop("features")) for rows in (books, books.repartition(7)))
     assert first == second
