@@ -78,14 +78,15 @@ def spot_check_recommendations(
 def publish_recommendation_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one record per user with their ranked books, text keys and whole-star scores.
 
-    Book keys ride along through the search, which spares exploding, joining and regrouping every list.
+    User and book keys ride along through the search, so no finished list is joined or shuffled.
     """
     data = DataFolder(spark, data_dir)
     model, (user_map, book_map) = data.model(), data.id_maps()
-    lists = exact_top_k(model.users, model.books.join(book_map, "book_id", "left"), defaults.LIST_LENGTH)
-    records = lists.where(F.size("matches") > 0).join(user_map, "user_id", "left").select(
-        "user_id",
-        "user_key",
+    keyed = model.users.join(user_map, "user_id", "left")
+    users = keyed.select(F.struct("user_id", "user_key").alias("user"), "features")
+    lists = exact_top_k(users, model.books.join(book_map, "book_id", "left"), defaults.LIST_LENGTH)
+    records = lists.where(F.size("matches") > 0).select(
+        "user.*",
         F.col("matches.book_id").alias("book_ids"),
         F.col("matches.book_key").alias("book_keys"),
         F.transform("matches.score", whole_stars).alias("stars"),

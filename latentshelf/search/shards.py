@@ -51,8 +51,9 @@ def is_worth_streaming(n_items: int, length: int) -> bool:
 
 
 def as_queries(rows: DataFrame) -> DataFrame:
-    """(query_id, features)."""
-    return rows.select(F.col(rows.columns[0]).cast("bigint").alias("query_id"), "features")
+    """(query_id, features). The id is a whole number, or a struct of whatever should come back with the list."""
+    query_id, is_struct = F.col(rows.columns[0]), isinstance(rows.schema[0].dataType, StructType)
+    return rows.select((query_id if is_struct else query_id.cast("bigint")).alias("query_id"), "features")
 
 
 def drop_surplus_copies(items: DataFrame, k: int) -> DataFrame:
@@ -92,7 +93,8 @@ def search_shards(
     n_lanes = F.get(literal_array(lanes, "int"), "shard")
     first_lane = F.get(literal_array(accumulate(lanes, initial=0), "int"), "shard")
 
-    answer = StructType().add("query_id", "long").add("matches", matches_type(shards)).add("n_scored", "long")
+    answer = StructType().add("query_id", requests.schema["query_id"].dataType)
+    answer = answer.add("matches", matches_type(shards)).add("n_scored", "long")
     lane = F.pmod(F.xxhash64("query_id"), n_lanes).cast("int")
     if streamed:
         parcels = post(shards.withColumnRenamed("shard", "rack").mapInArrow(pack_by_rack, PARCELS))

@@ -155,6 +155,15 @@ def test_item_columns_ride_along(users, books):
         assert all(match.book_key == (str(match.book_id) if match.book_id > 0 else None) for match in row.matches)
 
 
+@pytest.mark.parametrize("shard_size", [None, 200])
+def test_query_columns_ride_along(users, books, streamed, shard_size):
+    key = F.when(F.col("user_id") > 0, F.col("user_id").cast("string")).alias("user_key")
+    keyed = users.select(F.struct("user_id", key).alias("user"), "features")
+    found = as_lists(exact_top_k(keyed, books, 5, shard_size=shard_size))
+    keys = {user: str(user) for user in USERS if user > 0}
+    assert found == {(user, keys.get(user)): brute_force_top_k(vector, BOOKS, 5) for user, vector in USERS.items()}
+
+
 @pytest.mark.parametrize("shard_size", [None, 30])
 def test_a_modest_depth_finds_most_of_the_best(users, books, shard_size):
     lists = as_lists(approximate_top_k(users, books, 10, shard_size=shard_size))
