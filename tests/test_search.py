@@ -177,6 +177,15 @@ def test_full_depth_scores_every_pair_without_merging_a_list_per_shard(users, bo
     assert {row.n_scored for row in searched.collect()} == {len(BOOKS)}
 
 
+def test_a_streamed_index_finds_the_same_lists_without_holding_them(users, books, monkeypatch):
+    index = CellIndex(books.withColumns({"cell": F.pmod("book_id", F.lit(7)).cast("int"), "leaf": F.lit(0)}), 10, 200)
+    copied = as_lists(index.search(users))
+    monkeypatch.setattr(shards, "MIN_STREAMED_VALUES", 0)
+    searched = index.search(users)
+    assert "CoGroups" not in executed_plan(searched)
+    assert as_lists(searched) == copied
+
+
 def test_the_index_does_not_depend_on_partitions(books):
     first, second = (bag(index_members(rows, 10).drop("features")) for rows in (books, books.repartition(7)))
     assert first == second
