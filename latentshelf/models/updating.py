@@ -1,5 +1,7 @@
 """Bringing a stored model up to date without training it from scratch."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any
 
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 from latentshelf import defaults
 from latentshelf.functions.vectors import dot
 from latentshelf.models.factors import FactorModel
-from latentshelf.models.least_squares import SideSolver, explicit_terms
+from latentshelf.models.least_squares import TERMS_PER_BLOCK, RackedSolver, SideSolver, explicit_terms
 from latentshelf.operators.joins import complete, lookup
-from latentshelf.sources.storage import Workspace, materialize
+from latentshelf.sources.storage import Workspace, freeing_intermediates, materialize
 from latentshelf.sources.tables import literal_rows
 
 
@@ -30,6 +32,7 @@ def refresh(
     inputs: dict[str, Any],
     sweeps: int = defaults.ITERATIONS,
     reg_param: float = defaults.REG_PARAM,
+    terms_per_block: int = TERMS_PER_BLOCK,
 ) -> tuple[FactorModel, DataFrame]:
     """Go on training from the model's own vectors; return the new model and its convergence trace.
 
@@ -43,15 +46,19 @@ def refresh(
     terms = materialize(
         lookup(lookup(explicit_terms(ratings), model.users, "user_id", "semi"), model.books, "book_id", "semi")
     )
-    user_solver, book_solver = SideSolver.pair(terms)
+    user_solver, book_solver = SideSolver.pair(terms, terms_per_block)
     inputs = {**inputs, "reg_param": reg_param}
     users, swept = model.users, []
-    with user_solver.kept_in_place(), book_solver.kept_in_place():
+    is_read_twice = user_solver.is_salted and not user_solver.is_large
+    with _kept(user_solver) as of_users, _kept(book_solver) as of_books:
         for sweep in range(1, sweeps + 1):
-            books = book_solver.solve(users, reg_param)
-            if sweep == sweeps or user_solver.is_salted:
-                books = materialize(books)
-            users = workspace.stage(f"sweeps/{sweep}", inputs, partial(user_solver.solve, books, reg_param))
+            with freeing_intermediates() as keep:
+                books = of_books.solve(users, reg_param)
+                if sweep == sweeps:
+                    books = keep(materialize(books))
+                elif is_read_twice:
+                    books = materialize(books)
+                users = workspace.stage(f"sweeps/{sweep}", inputs, partial(of_users.solve, books, reg_param))
             swept.append(users.withColumn("round_no", F.lit(sweep)))
 
     losses = reduce(DataFrame.unionByName, swept).select(
@@ -66,6 +73,12 @@ def refresh(
     return refreshed, complete(literal_rows(workspace.spark, zip(range(sweeps + 1)), "round_no INT"), trace)
 
 
+@contextmanager
+def _kept(solver: SideSolver) -> Iterator[SideSolver | RackedSolver]:
+    with solver.in_racks() if solver.is_large else solver.kept_in_place() as racked:
+        yield racked or solver
+
+
 def _starting_losses(model: FactorModel, terms: DataFrame, reg_param: float) -> DataFrame:
     users = model.users.select("user_id", F.col("features").alias("x"))
     books = model.books.select("book_id", F.col("features").alias("y"))

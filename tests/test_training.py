@@ -253,6 +253,17 @@ def test_refreshing_follows_exact_alternating_least_squares(spark, odd_dir, out)
     assert_same_vectors(vectors_by_id(saved.books), books)
 
 
+def test_a_large_refresh_gives_the_same_vectors_in_racks(spark, tiny_dir, out):
+    data, (users, books) = DataFolder(spark, tiny_dir), (stored_vectors(tiny_dir, side) for side in ("user", "book"))
+    ratings = [row for row in rating_rows(tiny_dir) if row[0] in users and row[1] in books]
+    for _ in range(2):
+        books |= best_vectors([(book, user, stars) for user, book, stars in ratings], users)
+        users |= best_vectors(ratings, books)
+    model, _ = refresh(data.model(), data.training_ratings(), Workspace(spark, out), {}, 2, terms_per_block=400)
+    assert_same_vectors(vectors_by_id(model.users), users)
+    assert_same_vectors(vectors_by_id(model.books), books)
+
+
 def test_a_stopped_refresh_goes_on_to_the_same_result(spark, tiny_dir, out):
     data, resumed = DataFolder(spark, tiny_dir), Workspace(spark, out)
     refresh(data.model(), data.training_ratings(), resumed, {}, sweeps=1)
