@@ -194,7 +194,7 @@ def streamed_matches(
     queries: pa.Table, parcels: Iterable[pa.Table], k: int, prune: bool = True
 ) -> Iterator[pa.RecordBatch]:
     """`exact_matches` among items that pass by in any order. The lists so far set the floors for the next piece."""
-    floors, answers, n_new = np.array(queries["floor"]), [], 0
+    floors, answers, n_new = queries["floor"].to_numpy().copy(), [], 0
     numbered = queries.select(["features", "banned"]).append_column("query_id", pa.array(np.arange(len(queries))))
     for items in gathered(parcels, PIECE_BYTES):
         if 2 * n_new > k * len(queries):
