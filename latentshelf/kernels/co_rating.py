@@ -65,6 +65,8 @@ def _cut(found: list[pa.Table], k: int, floors: np.ndarray) -> pa.Table:
 
 def co_rated(resident: pa.Table, others: Iterable[pa.Table], k: int | None) -> Iterator[pa.RecordBatch]:
     """For each book of one group, the books of `others` that share two raters with it: the best k, or all."""
+    if not len(resident):
+        return
     hosts = arrays_of(unpack(resident["parcel"][0]))
     floors, found, n_new = np.zeros(len(hosts["book_ids"])), [], 0
 

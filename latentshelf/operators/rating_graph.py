@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from latentshelf import defaults
 from latentshelf.kernels.co_rating import co_rated, pack_group
+from latentshelf.kernels.parcels import run_on_stream
 from latentshelf.kernels.peeling import peel
 from latentshelf.operators.joins import lookup
-from latentshelf.operators.racks import PARCELS, post, stream_past
+from latentshelf.operators.racks import PARCELS, post
 from latentshelf.session import task_count
 from latentshelf.sources.schemas import PAIR
 from latentshelf.sources.storage import discard, materialize
@@ -96,11 +97,20 @@ def _candidates(ratings: DataFrame, k: int | None, books_per_salt: int, pairs_pe
     dealt = entries.where("fits").select(*PAIR, "busiest", group.alias("group"), (group % n_racks).alias("rack"))
     by_group = dealt.repartitionById(n_groups, "group").groupBy("group")
     groups = post(by_group.applyInArrow(pack_group, f"{PARCELS}, group INT"))
-    hosts = groups.repartitionById(n_groups, "group").select("parcel")
-    found = stream_past(((rack, hosts) for rack in range(n_racks)), groups, partial(co_rated, k=k), _CANDIDATES)
+    by_task = _with_racks(groups, n_groups, n_racks)
+    found = by_task.mapInArrow(partial(run_on_stream, kernel=partial(co_rated, k=k)), _CANDIDATES)
     return found if n_fitting == n_entries else found.union(_pairs_of_large_books(entries, books_per_salt))
 
 
+def _with_racks(groups: DataFrame, n_groups: int, n_racks: int) -> DataFrame:
+    """A partition for each packed group and rack: first the group as `resident`, then each `parcel` of the rack."""
+    n_tasks, first = n_groups * n_racks, F.col("group") * n_racks
+    as_host, as_guest = F.sequence(first, first + n_racks - 1), F.sequence("rack", F.lit(n_tasks - 1), F.lit(n_racks))
+    hosts = groups.select(F.explode(as_host).alias("task"), F.struct("parcel").alias("resident"))
+    both = hosts.unionByName(groups.select(F.explode(as_guest).alias("task"), "parcel"), allowMissingColumns=True)
+    return both.repartitionById(n_tasks, "task").sortWithinPartitions(F.isnotnull("parcel"))
+
+
 def _pairs_of_large_books(entries: DataFrame, books_per_salt: int) -> DataFrame:
     """The same for the few books with more raters than a group holds, by a join in which histories are salted."""
     n_salts, book = F.ceil(F.col("n_books") / books_per_salt), F.struct("book_id", "n_raters", "fits")
