@@ -1,7 +1,6 @@
 """Small Arrow tables as single binary values, which Spark moves without looking at their rows."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,8 +70,16 @@ def gathered(tables: Iterable[pa.Table], n_bytes: int) -> Iterator[pa.Table]:
 def run_on_stream(batches: Iterable[pa.RecordBatch], kernel: StreamKernel) -> Iterator[pa.RecordBatch]:
     """Gather a task's `resident` rows, which come first, and run `kernel` on them and the parcels that follow."""
     batches, residents = iter(batches), []
+
+    def passing() -> Iterator[pa.Table]:
+        # A batch holds many parcels, so it is let go before the next one is read.
+        nonlocal batch
+        while batch is not None:
+            yield from (unpack(parcel) for parcel in batch["parcel"] if parcel.is_valid)
+            batch = None
+            batch = next(batches, None)
+
     for batch in batches:
         residents.append(pa.RecordBatch.from_struct_array(batch["resident"].drop_null()))
         if batch["parcel"].null_count < len(batch):
-            parcels = (parcel for part in chain([batch], batches) for parcel in part["parcel"] if parcel.is_valid)
-            yield from kernel(pa.Table.from_batches(residents), map(unpack, parcels))
+            yield from kernel(pa.Table.from_batches(residents), passing())
