@@ -31,6 +31,14 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ni,ni->n", vectors, vectors, dtype=np.float64))
 
 
+def _true_places(mask: np.ndarray) -> np.ndarray:
+    """`np.flatnonzero` for a sparse mask, which is searched eight places at a time."""
+    octets = np.packbits(mask.ravel())
+    filled = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[filled]).view(bool))
+    return filled[bits >> 3] << 3 | bits & 7
+
+
 class _Block:
     """The queries and items of one task.
 
@@ -64,7 +72,7 @@ class _Block:
         is_high = rough >= self.cuts(floors)[..., None]
         if np.count_nonzero(is_high) > self.k * len(rough):
             is_high = rough >= self.cuts(np.maximum(self.kth_best(rough), floors))[:, None]
-        return np.flatnonzero(is_high)
+        return _true_places(is_high)
 
     def cuts(self, floors: np.ndarray | float) -> np.ndarray:
         """The lowest rough scores that may stand for these floors."""

@@ -29,9 +29,9 @@ _FEW_LARGE_ROWS = {
 }
 
 
-def post(parcels: DataFrame) -> DataFrame:
-    """Materialize `PARCELS` so that each rack can be read alone."""
-    return materialize(parcels, partition_by=["rack"], options=_FEW_LARGE_ROWS)
+def post(parcels: DataFrame, *by: str) -> DataFrame:
+    """Materialize `PARCELS` so that each rack, and each group within it, can be read alone."""
+    return materialize(parcels, partition_by=["rack", *by], options=_FEW_LARGE_ROWS)
 
 
 def stream_past(

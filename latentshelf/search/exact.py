@@ -5,6 +5,7 @@ its final k-th match is sure to reach. The other shards hold k-means cells of si
 only those with a cell that could reach its floor. There it scores only the vectors that are long enough.
 
 A large shard passes its queries piece by piece while their lists stay in the task, so only finished lists leave it.
+Its longest vectors pass first, which raises the floors early and lets most queries skip the later pieces.
 """
 
 import math
@@ -67,7 +68,8 @@ def exact_top_k(
             banned = _banned_per_shard(exclude.select(query_name, item_name), shards)
             requests = materialize(requests.join(banned, ["query_id", "shard"], "left"))
         streamed = is_worth_streaming(min(n_items, shard_size), length)
-        return search_shards(requests, shards, streamed_matches if streamed else exact_matches, k, streamed)
+        kernel = streamed_matches if streamed else exact_matches
+        return search_shards(requests, shards, kernel, k, streamed, -norm("features", length))
 
     answers = search(as_queries(queries).withColumns({"shard": F.lit(0), "floor": F.lit(-math.inf)}))
     if n_items > shard_size:

@@ -7,11 +7,11 @@ copied to each of its tasks. A larger one is written once and streamed past them
 
 import math
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -31,6 +31,8 @@ MAX_QUERIES_PER_TASK = 1 << 16
 MIN_QUERIES_PER_TASK = 128
 # The most copies that one task makes of an item, and about the most lists that one row gathers.
 BRANCHING = 32
+# A shard that is streamed in order is sorted by so many tasks.
+TIERS_PER_SHARD = 16
 
 SearchKernel = Callable[[pa.Table, pa.Table | Iterable[pa.Table], int], Iterable[pa.RecordBatch]]
 
@@ -74,13 +76,19 @@ def matches_type(shards: DataFrame) -> ArrayType:
 
 
 def search_shards(
-    requests: DataFrame, shards: DataFrame, kernel: SearchKernel, k: int, streamed: bool = False
+    requests: DataFrame,
+    shards: DataFrame,
+    kernel: SearchKernel,
+    k: int,
+    streamed: bool = False,
+    order: Column | None = None,
 ) -> DataFrame:
     """Answer each (query_id, shard) request from the `item` rows of that shard.
 
     Returns (query_id, matches, n_scored) per request. A shard in high demand is salted into as many
     lanes as its requests need, and its items are copied to each lane. Every k `banned` ids weigh as one more request.
-    If `streamed`, the lanes read one copy instead, and the kernel gets it as a series of tables.
+    If `streamed`, the lanes read one copy instead, and the kernel gets it as a series of tables. Those normally
+    follow `order`, which may make the kernel faster but must not change its answers.
     """
     if k < 1:
         raise ValueError(f"a list needs at least one place, not {k}")
@@ -97,7 +105,7 @@ def search_shards(
     answer = answer.add("matches", matches_type(shards)).add("n_scored", "long")
     lane = F.pmod(F.xxhash64("query_id"), n_lanes).cast("int")
     if streamed:
-        parcels = post(shards.withColumnRenamed("shard", "rack").mapInArrow(pack_by_rack, PARCELS))
+        parcels = _posted(shards.withColumnRenamed("shard", "rack"), len(lanes), order)
         asking = (
             (shard, requests.where(F.col("shard") == shard).repartitionById(max(n, 1), lane))
             for shard, n in enumerate(lanes)
@@ -109,6 +117,16 @@ def search_shards(
     return Blocks(salted, sum(lanes)).apply(_copy_to_lanes(wanted, lanes), partial(kernel, k=k), answer)
 
 
+def _posted(items: DataFrame, n_shards: int, order: Column | None) -> DataFrame:
+    """Parcels of the first `n_shards` racks. With an `order`, they are written in tiers and read tier after tier."""
+    if order is None:
+        return post(items.mapInArrow(pack_by_rack, PARCELS))
+    ranges = items.where(F.col("rack") < n_shards).repartitionByRange(TIERS_PER_SHARD * n_shards, order, "item")
+    packed = ranges.sortWithinPartitions("rack", order).mapInArrow(pack_by_rack, PARCELS)
+    parcels = post(packed.withColumn("tier", (F.spark_partition_id() / n_shards).cast("int")), "tier")
+    return reduce(DataFrame.union, (parcels.where(F.col("tier") == tier) for tier in range(TIERS_PER_SHARD)))
+
+
 def _copy_to_lanes(items: DataFrame, lanes: list[int]) -> DataFrame:
     """Copy each item to every block from its `block` to its `last_block`.
 
