@@ -36,6 +36,21 @@ def pack_by_rack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pack_rows(pa.table(batch).drop_columns("rack").filter(racks == rack), rack)
 
 
+def pack_by_range(batches: Iterable[pa.RecordBatch], bounds: list[float]) -> Iterator[pa.RecordBatch]:
+    """Parcels whose `rack` is the range of their rows' `key`. Ranges share a frequent key by the rows' `draw`."""
+    for table in gathered(map(pa.table, batches), _SORTED_BYTES):
+        first, last = (np.searchsorted(bounds, table["key"].to_numpy(), side) for side in ("left", "right"))
+        ranges = first + table["draw"].to_numpy() % (last - first + 1)
+        for number in np.unique(ranges):
+            yield from pack_rows(table.drop_columns("draw").filter(ranges == number), number)
+
+
+def pack_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in the parcels of one range, sorted by `key` and packed for the `rack` that each names."""
+    if parts := list(unpack_all(batches)):
+        yield from pack_by_rack(pa.Table.from_batches(parts).sort_by("key").drop_columns("key").to_batches())
+
+
 def pack_by_block(batches: Iterable[pa.RecordBatch], blocks_per_rack: int) -> Iterator[pa.RecordBatch]:
     """The rows of a partition in compressed parcels of one `block` each, with that block's `place` in its rack."""
     for table in gathered(map(pa.table, batches), _SORTED_BYTES):

@@ -17,10 +17,11 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from latentshelf.functions.columns import literal_array, total
 from latentshelf.functions.draws import random_bits
-from latentshelf.kernels.parcels import pack_by_rack
+from latentshelf.kernels.parcels import pack_by_rack, pack_by_range, pack_in_order
 from latentshelf.operators.blocks import Blocks
 from latentshelf.operators.racks import PARCELS, post, stream_past
 from latentshelf.session import core_count
+from latentshelf.sources.storage import discard, materialize
 
 VALUES_PER_SHARD = 1 << 23
 MATCHES_PER_TASK = 1 << 23
@@ -121,9 +122,13 @@ def _posted(items: DataFrame, n_shards: int, order: Column | None) -> DataFrame:
     """Parcels of the first `n_shards` racks. With an `order`, they are written in tiers and read tier after tier."""
     if order is None:
         return post(items.mapInArrow(pack_by_rack, PARCELS))
-    ranges = items.where(F.col("rack") < n_shards).repartitionByRange(TIERS_PER_SHARD * n_shards, order, "item")
-    packed = ranges.sortWithinPartitions("rack", order).mapInArrow(pack_by_rack, PARCELS)
+    n_ranges = TIERS_PER_SHARD * n_shards
+    keyed = materialize(items.where(F.col("rack") < n_shards).withColumns({"key": order, "draw": F.xxhash64("item")}))
+    bounds = keyed.approxQuantile("key", [place / n_ranges for place in range(1, n_ranges)], 0.1 / n_ranges)
+    ranges = keyed.mapInArrow(partial(pack_by_range, bounds=bounds), PARCELS).repartitionById(n_ranges, "rack")
+    packed = ranges.mapInArrow(pack_in_order, PARCELS)
     parcels = post(packed.withColumn("tier", (F.spark_partition_id() / n_shards).cast("int")), "tier")
+    discard(keyed)
     return reduce(DataFrame.union, (parcels.where(F.col("tier") == tier) for tier in range(TIERS_PER_SHARD)))
 
 
