@@ -127,8 +127,8 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_shuffled(spark, action):
-    """How many rows the jobs of an action write to shuffles."""
+def stages_of(spark, action):
+    """Spark's figures for each stage of the jobs of an action."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -140,7 +140,23 @@ def rows_shuffled(spark, action):
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
     assert stages
-    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [engine.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark, action):
+    """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def bytes_moved(spark, action):
+    """How many bytes the jobs of an action write to shuffles and to files."""
+    return sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages_of(spark, action))
+
+
+def random_vectors(spark, name, n, rank):
+    """A DataFrame of ids from 0 and of `features` that hardly compress."""
+    features = f"transform(sequence(1, {rank}), place -> FLOAT(xxhash64('{name}', id, place) / 1e19)) AS features"
+    return spark.range(0, n, 1, 2).selectExpr(f"id AS {name}", features)
 
 
 def lose_executors(spark):
