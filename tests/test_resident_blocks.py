@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from latentshelf.kernels.parcels import arrays_of, unpack
 from latentshelf.operators.racks import kept_in_racks
-from tests.helpers import rows_shuffled
+from tests.helpers import rows_shuffled, stages_of
 
 
 def test_blocks_are_whole_without_shuffling_single_rows(spark):
@@ -18,3 +19,16 @@ def test_blocks_are_whole_without_shuffling_single_rows(spark):
     assert rows_shuffled(spark, keep) <= 2 * 3
     blocks = [(rack, arrays_of(unpack(pa.scalar(parcel)))["ids"].tolist()) for rack, parcel in found]
     assert blocks == [(block // 2, list(range(block, 3000, 3))) for block in range(3)]
+
+
+@pytest.mark.parametrize("n_racks, is_written", [(2, False), (5, True)])
+def test_rows_are_written_on_their_way_only_for_many_racks(spark, n_racks, is_written):
+    rows, found = spark.range(0, 100, 1, 2).selectExpr("id", f"INT(id % {n_racks}) AS block"), []
+
+    def keep():
+        with kept_in_racks(rows, n_racks, 1, lambda block: {"ids": np.sort(block["id"])}) as residents:
+            found.extend(row.parcel for _, blocks in residents for row in blocks.collect())
+
+    assert any(stage.outputBytes() for stage in stages_of(spark, keep)) == is_written
+    blocks = [arrays_of(unpack(pa.scalar(parcel)))["ids"].tolist() for parcel in found]
+    assert blocks == [list(range(block, 100, n_racks)) for block in range(n_racks)]
