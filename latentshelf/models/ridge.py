@@ -1,20 +1,36 @@
 """Ridge regression of vectors on sparse features, for a vocabulary of any size."""
 
 import logging
+import math
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latentshelf.functions.columns import literal_array
+from latentshelf.functions.columns import total
 from latentshelf.functions.vectors import elementwise
+from latentshelf.kernels.parcels import unpack_all
+from latentshelf.kernels.ridge import (
+    SUMS_RACK,
+    arrange_entries,
+    arrange_features,
+    block_products,
+    first_residuals,
+    next_residuals,
+    summed_effects,
+)
 from latentshelf.operators.joins import lookup
+from latentshelf.operators.racks import PARCELS, kept_in_racks, post, stream_past
+from latentshelf.session import task_count
 from latentshelf.sources.storage import discard, freeing_intermediates, materialize
 
 log = logging.getLogger(__name__)
 
 TOLERANCE = 2e-3
 MAX_STEPS = 200
+MIN_ENTRIES_PER_BLOCK, ENTRIES_PER_BLOCK = 50_000, 1_000_000
+VALUES_PER_SHARD = 1 << 21
 
 
 def sum_effects(features: DataFrame, effects: DataFrame, rank: int) -> DataFrame:
@@ -28,11 +44,6 @@ def _sum_per_feature(features: DataFrame, vectors: DataFrame, rank: int, *others
     return lookup(features, vectors, "book_id").groupBy("feature_name").agg(summed.alias("sum"), *others)
 
 
-def _plus(base: str, factor: Column, other: str) -> Column:
-    """`base` + `factor` * `other`, with one factor per element."""
-    return F.transform(base, lambda value, place: value + F.get(factor, place) * F.get(other, place))
-
-
 def ridge_effects(
     features: DataFrame, targets: DataFrame, rank: int, penalty: Column, tolerance: float = TOLERANCE
 ) -> DataFrame:
@@ -40,53 +51,75 @@ def ridge_effects(
 
     `features` has (book_id, feature_name, feature_value) for the books of `targets`, which has (book_id, vector).
     The normal equations are solved by conjugate gradients, scaled by their diagonal, until the residual has shrunk
-    to `tolerance`. In the form of Chronopoulos and Gear (1989), a step writes one table and collects two sums per
-    dimension; no effect is collected or broadcast.
+    to `tolerance`. Blocks of books and shards of features stay in place. A step writes one vector per feature, which
+    every block reads, and one sum per feature of each block. No effect is collected or broadcast.
     """
+    features = features.where(F.isnotnull("feature_name") & F.isnotnull("feature_value"))
     with freeing_intermediates() as keep:
         diagonal = (F.sum(F.col("feature_value") ** 2) + penalty).alias("diagonal")
-        state = _sum_per_feature(features, targets, rank, diagonal).withColumnRenamed("sum", "residual")
-        state = written = materialize(
-            state.withColumns(dict.fromkeys(["effect", "direction", "change"], F.array_repeat(F.lit(0.0), rank)))
+        sums = _sum_per_feature(features, targets, rank, diagonal, F.count("*").alias("n_entries"))
+        vocabulary = materialize(
+            sums.withColumns({"feature_no": F.monotonically_increasing_id(), "penalty": penalty.cast("double")})
+        )
+        n_features, n_entries = vocabulary.agg(F.count("*"), total("n_entries")).first()
+        if not n_features:
+            return keep(materialize(vocabulary.select("feature_name", F.col("sum").alias("effect"))))
+
+        n_blocks = task_count(features.sparkSession, n_entries, MIN_ENTRIES_PER_BLOCK, ENTRIES_PER_BLOCK)
+        n_shards = math.ceil(n_features * rank / VALUES_PER_SHARD)
+        numbers = vocabulary.select("feature_name", "feature_no")
+        entries = lookup(features, numbers, "feature_name").selectExpr(
+            "book_id", "feature_no", "feature_value", f"INT(pmod(xxhash64(book_id), {n_blocks})) AS block"
+        )
+        equations = vocabulary.selectExpr(
+            "feature_no", "diagonal", "penalty", "sum AS moments", f"INT(feature_no % {n_shards}) AS block"
         )
-        first_size, last_size, last_step = None, np.zeros(rank), np.zeros(rank)
-        for _ in range(MAX_STEPS):
-            state = state.withColumn("scaled", F.transform("residual", lambda value: value / F.col("diagonal")))
-            fitted = sum_effects(features, state.select("feature_name", F.col("scaled").alias("effect")), rank)
-            state = state.join(_sum_per_feature(features, fitted, rank), "feature_name")
-            image = _plus("sum", F.array_repeat(penalty, rank), "scaled")
-            state = materialize(state.withColumn("image", image).drop("sum"))
-            discard(written)
-            written = state
-
-            sums = (_column_products("scaled", name, rank) for name in ("residual", "image"))
-            size, curvature = map(np.array, state.agg(*sums).first())
-            first_size = first_size or size.sum()
-            if size.sum() <= tolerance**2 * first_size:
-                break
-            carried = _ratio(size, last_size)
-            last_size, last_step = size, _ratio(size, curvature - _ratio(carried * size, last_step))
-            state = _advanced(state, carried, last_step)
-        else:
-            log.warning("the ridge fit has not reached its tolerance in %d steps", MAX_STEPS)
-        return keep(materialize(state.select("feature_name", "effect")))
-
-
-def _column_products(left: str, right: str, rank: int) -> Column:
-    """Aggregate: per dimension, the dot product of two columns over all features."""
-    return elementwise(f"coalesce(sum({left}[{{i}}] * {right}[{{i}}]), 0)", rank)
-
-
-def _advanced(state: DataFrame, carried: np.ndarray, step: np.ndarray) -> DataFrame:
-    """Turn the search `direction`, and `change`, its image under the normal equations; then move along them."""
-    carry, forward, back = (literal_array(values.tolist(), "double") for values in (carried, step, -step))
-    return state.withColumns({
-        "direction": _plus("scaled", carry, "direction"),
-        "change": _plus("image", carry, "change"),
-    }).withColumns({
-        "effect": _plus("effect", forward, "direction"),
-        "residual": _plus("residual", back, "change"),
-    })
+        with (
+            kept_in_racks(entries, n_blocks, n_blocks, arrange_entries) as blocks,
+            kept_in_racks(equations, n_shards, 1, arrange_features) as shards,
+        ):
+            effects = _conjugate_gradients(blocks, shards, rank, tolerance)
+            return keep(materialize(numbers.join(effects, "feature_no").select("feature_name", "effect")))
+
+
+def _conjugate_gradients(blocks: list, shards: list, rank: int, tolerance: float) -> DataFrame:
+    """(feature_no, effect), with the step lengths of Chronopoulos and Gear (1989).
+
+    Each residual follows from the two before it. The search direction and the effects are weighted sums of the
+    scaled residuals, so only their weights are carried from step to step, and the effects are summed once.
+    """
+    n_shards = len(shards)
+    equations = reduce(DataFrame.union, (rows for _, rows in shards))
+    residuals = [post(equations.mapInArrow(partial(first_residuals, n_shards=n_shards), PARCELS))]
+    multiply = partial(block_products, rank=rank, n_shards=n_shards)
+    direction, weights = np.zeros((0, rank)), np.zeros((1, rank))
+    first_size, last_size, last_step = None, np.zeros(rank), np.zeros(rank)
+    for step_no in range(MAX_STEPS):
+        for_all = residuals[-1].where(F.col("rack") != SUMS_RACK).withColumn("rack", F.lit(0))
+        products = post(stream_past(blocks, for_all, multiply, PARCELS))
+        size, curvature = _posted_sums(residuals[-1].union(products))
+        first_size = first_size or size.sum()
+        if size.sum() <= tolerance**2 * first_size:
+            break
+        carried = _ratio(size, last_size)
+        step = _ratio(size, curvature - _ratio(carried * size, last_step))
+        momentum, last_size, last_step = _ratio(step * carried, last_step), size, step
+        direction = np.vstack([carried * direction, np.ones(rank)])
+        weights = np.vstack([weights + step * direction, np.zeros(rank)])
+
+        advance = partial(next_residuals, step_no=step_no, step=step, momentum=momentum, n_shards=n_shards)
+        residuals.append(post(stream_past(shards, reduce(DataFrame.union, residuals[-2:], products), advance, PARCELS)))
+        discard(products)
+    else:
+        log.warning("the ridge fit has not reached its tolerance in %d steps", MAX_STEPS)
+    add_up = partial(summed_effects, weights=weights)
+    return stream_past(shards, reduce(DataFrame.union, residuals), add_up, "feature_no BIGINT, effect ARRAY<DOUBLE>")
+
+
+def _posted_sums(parcels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Per dimension, the size of the residual and the curvature along it. Each task has posted its share of both."""
+    shares = list(unpack_all(parcels.where(F.col("rack") == SUMS_RACK).toArrow().to_batches()))
+    return tuple(sum(share[name].to_numpy() for share in shares) for name in ("size", "curvature"))
 
 
 def _ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
