@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from latentshelf.kernels.arrays import TILE_VALUES, starts_of, tiles, to_entries, to_lists, to_matrix
@@ -39,6 +40,20 @@ def _true_places(mask: np.ndarray) -> np.ndarray:
     return filled[bits >> 3] << 3 | bits & 7
 
 
+def _places_among(lists: pa.ChunkedArray, ids: pa.Array) -> pa.ListArray:
+    """Where the elements of each list stand in `ids`, if they do. However long, the lists are read a tile at a time."""
+    counts, places = [], [np.zeros(0, np.int32)]
+    for chunk in lists.chunks:
+        elements, found = chunk.flatten(), [np.zeros(0, int)]
+        for start in range(0, len(elements), TILE_VALUES):
+            in_ids = pc.index_in(elements.slice(start, TILE_VALUES), ids)
+            found.append(start + np.flatnonzero(in_ids.is_valid()))
+            places.append(in_ids.drop_null().to_numpy())
+        ends = np.cumsum(chunk.value_lengths().fill_null(0).to_numpy())
+        counts.append(np.diff(np.searchsorted(np.concatenate(found), ends), prepend=0))
+    return to_lists(np.concatenate(counts), np.concatenate(places))
+
+
 class _Block:
     """The queries and items of one task.
 
@@ -104,11 +119,7 @@ class _Scan:
     def __init__(self, block: _Block, queries: pa.Table, prune: bool):
         self.block, self.prune, self.n_scored = block, prune, np.zeros(len(queries), np.int64)
         self.floors = np.where(block.is_zero, -np.inf, queries["floor"].to_numpy() / block.scales)
-        owners, ids = to_entries(queries["banned"].combine_chunks())
-        item_ids = np.asarray(block.items.field(0))
-        places = block.by_id[np.searchsorted(item_ids[block.by_id], ids).clip(max=len(item_ids) - 1)]
-        is_here = item_ids[places] == ids
-        self.banned = to_lists(np.bincount(owners[is_here], minlength=len(queries)), places[is_here])
+        self.banned = _places_among(queries["banned"], block.items.field(0))
 
     def _stage(self, rows: np.ndarray, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(owners, places, rough scores) of the items from `start` to `stop` that reach the floors."""
